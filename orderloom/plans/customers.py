@@ -1,0 +1,62 @@
+"""What the keep-first customer dimension leaves out: earlier versions, and shared identities."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.feed import ORDER_DATE, ROW_NO
+from orderloom.functions.text import match_form
+from orderloom.operators.components import connected_components
+from orderloom.operators.ordered import consecutive_runs
+from orderloom.operators.skew import with_group_minimum
+from orderloom.plans.cleaning import tidy
+from orderloom.scratch import materialize
+
+TRACKED = ("customer_street", "customer_zipcode", "customer_segment")
+HOME = ("customer_lname", "customer_street", "customer_zipcode")
+
+
+def customer_history(rows: DataFrame) -> DataFrame:
+    """Every version of each customer's address and segment, with its period of validity.
+
+    ``rows`` are accepted feed rows; those without an order date are ignored. A version starts
+    whenever a tracked value differs from that of the customer's previous row.
+    """
+    dated = tidy(rows.select("customer_id", ORDER_DATE, ROW_NO, *TRACKED)).dropna(subset=ORDER_DATE)
+    return consecutive_runs(dated, ["customer_id"], [ORDER_DATE, ROW_NO], TRACKED).select(
+        "customer_id",
+        F.col("run_number").cast("int").alias("version"),
+        *TRACKED,
+        F.col(ORDER_DATE).alias("valid_from"),
+        F.col("next_run")[ORDER_DATE].alias("valid_to"),
+        F.col("run_length").alias("item_count"),
+    )
+
+
+def identity_groups(customers: DataFrame) -> DataFrame:
+    """Group the customer ids that chains of shared mail addresses or homes connect.
+
+    Returns ``customer_id``, the group's lowest id as ``master_id``, and ``group_size``. Everyone
+    who shares a value is linked only to the lowest id with that value, so a popular address makes
+    as many links as it has holders, not as many as it has pairs.
+    """
+    mail = match_form(F.col("customer_email"))
+    home = F.array(*(match_form(F.col(name)) for name in HOME))
+    traits = customers.select("customer_id", mail.alias("mail"), home.alias("home"))
+    usable = F.array(
+        F.when(F.col("mail").contains("@"), F.array("mail")),
+        F.when(F.forall("home", lambda part: part != ""), F.col("home")),
+    )
+    holders = materialize(
+        traits.select("customer_id", F.explode(F.array_compact(usable)).alias("trait"))
+    )
+    links = with_group_minimum(holders, ["trait"], "customer_id", "lowest_id")
+    followers = connected_components(links, "customer_id", "lowest_id").toDF(
+        "customer_id", "master_id"
+    )
+    sizes = materialize(followers.groupBy("master_id").agg((F.count("*") + 1).alias("group_size")))
+    return (
+        customers.join(followers, "customer_id", "left")
+        .select("customer_id", F.coalesce("master_id", "customer_id").alias("master_id"))
+        .join(sizes, "master_id", "left")
+        .select("customer_id", "master_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    )
