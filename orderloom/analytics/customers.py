@@ -12,7 +12,7 @@ from orderloom.functions.dates import month_index, month_start
 from orderloom.functions.numbers import SKETCH_BITS, cents
 from orderloom.operators.columns import stack
 from orderloom.operators.ordered import group_total, scan_in_order, sum_before
-from orderloom.scratch import materialize_observing
+from orderloom.scratch import materialize_and_measure
 
 SCORES = 5
 
@@ -20,7 +20,7 @@ SCORES = 5
 def _with_recency(activity: DataFrame) -> DataFrame:
     """Replace ``last_day`` by ``recency_days``, counted back from anyone's latest order."""
     last_day = F.unix_date("last_day")
-    customers, seen = materialize_observing(activity, latest=F.max(last_day))
+    customers, seen = materialize_and_measure(activity, latest=F.max(last_day))
     recency = F.lit(seen["latest"]).cast("int") - last_day
     return customers.withColumn("recency_days", recency).drop("last_day")
 

@@ -20,7 +20,7 @@ from orderloom.analytics.delivery import lead_days
 from orderloom.analytics.views import Tables
 from orderloom.feed import ORDER_DATE
 from orderloom.functions.dates import timestamp_literal
-from orderloom.scratch import materialize_observing
+from orderloom.scratch import materialize_and_measure
 
 FEATURES = ("shipping_mode_id", "region_id", "weekday")
 HASH_SLOTS = 2**14
@@ -66,7 +66,7 @@ def _fit_settings(orders: int) -> dict:
 def predict_late_delivery(tables: Tables, cutoff: date) -> DataFrame:
     """Each new order's ``late_probability``, by logistic regression; 0.5 without any history."""
     past, new = _split(tables, cutoff)
-    cells, seen = materialize_observing(
+    cells, seen = materialize_and_measure(
         past.dropna(subset="late_delivery_risk")
         .groupBy(*FEATURES, F.col("late_delivery_risk").cast("double").alias("label"))
         .agg(F.count("*").alias("orders")),
@@ -83,7 +83,7 @@ def predict_late_delivery(tables: Tables, cutoff: date) -> DataFrame:
 def predict_lead_time(tables: Tables, cutoff: date) -> DataFrame:
     """Each new order's ``predicted_days`` to shipping, by ridge regression; 0 without history."""
     past, new = (rows.withColumn("lead_days", lead_days()) for rows in _split(tables, cutoff))
-    cells, seen = materialize_observing(
+    cells, seen = materialize_and_measure(
         past.dropna(subset="lead_days")
         .groupBy(*FEATURES)
         .agg(F.avg("lead_days").alias("label"), F.count("*").alias("orders")),

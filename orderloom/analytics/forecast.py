@@ -14,7 +14,7 @@ from orderloom.analytics import views
 from orderloom.analytics.views import Tables
 from orderloom.feed import ORDER_DATE
 from orderloom.functions.numbers import sum_or_zero
-from orderloom.scratch import materialize_observing
+from orderloom.scratch import materialize_and_measure
 
 YEAR = 52
 RECENT_WEEKS = 12
@@ -34,7 +34,7 @@ def forecast_demand(tables: Tables, first_week: date, weeks: int = 12) -> DataFr
         raise ValueError(f"a forecast covers 1 to {YEAR - SEASON_RADIUS} weeks")
     sold = views.items_with_orders(tables, ORDER_DATE).where(F.col(ORDER_DATE).isNotNull())
     week = F.floor(F.datediff(F.col(ORDER_DATE).cast("date"), F.lit(first_week)) / 7)
-    weekly, seen = materialize_observing(
+    weekly, seen = materialize_and_measure(
         views.with_category(sold, tables)
         .where(F.col("category_id").isNotNull())
         .groupBy("category_id", week.alias("week"))

@@ -21,7 +21,7 @@ from orderloom.feed import ORDER_DATE
 from orderloom.functions.dates import timestamp_literal
 from orderloom.operators.ordered import position, scan_in_order
 from orderloom.operators.rows import top_per_key
-from orderloom.scratch import materialize_observing
+from orderloom.scratch import materialize_and_measure
 
 TASTE_GROUPS = 16
 PRIOR_CUSTOMERS = 200
@@ -32,7 +32,7 @@ PURCHASES_PER_BLOCK = 500_000
 
 def recommend_products(tables: Tables, cutoff: date, count: int = 10, seed: int = 42) -> DataFrame:
     """Up to ``count`` unbought products per customer, learned from the orders before ``cutoff``."""
-    purchases, seen = materialize_observing(
+    purchases, seen = materialize_and_measure(
         views.items_with_orders(tables, "customer_id", ORDER_DATE)
         .where((F.col(ORDER_DATE) < timestamp_literal(cutoff)) & F.col("product_id").isNotNull())
         .select("customer_id", "product_id")
@@ -40,7 +40,7 @@ def recommend_products(tables: Tables, cutoff: date, count: int = 10, seed: int
         size=F.count("*"),
     )
     per_group = F.array(*(F.count_if(F.col("taste") == group) for group in range(TASTE_GROUPS)))
-    customers, seen = materialize_observing(
+    customers, seen = materialize_and_measure(
         _with_taste_groups(purchases, seen["size"], seed), group_sizes=per_group
     )
     group_sizes = seen["group_sizes"]

@@ -13,7 +13,7 @@ from orderloom.functions.numbers import cents, safe_ratio, sum_or_zero
 from orderloom.operators.columns import listing, stack, union_all
 from orderloom.operators.ordered import group_total, position, scan_in_order, sum_before
 from orderloom.operators.rows import top_per_key
-from orderloom.scratch import materialize, materialize_observing
+from orderloom.scratch import materialize, materialize_and_measure
 
 ABC_LIMITS = {"A": 80, "B": 95}
 """A product is in a class if those before it hold less than this percentage of the revenue."""
@@ -159,7 +159,7 @@ def frequent_product_sets(tables: Tables, one_in: int = 1_000, min_baskets: int
     all_baskets = contents.select("order_id").distinct().count()
     needed = max(min_baskets, -(-all_baskets // one_in))
     frequent = contents.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets, seen = materialize_observing(
+    baskets, seen = materialize_and_measure(
         contents.join(materialize(frequent), "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_list("product_id").alias("items"))

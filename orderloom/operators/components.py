@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import with_group_minimum
-from orderloom.scratch import materialize, materialize_observing
+from orderloom.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         )
     )
     while True:
-        links, seen = materialize_observing(
+        links, seen = materialize_and_measure(
             _small_star(_large_star(links)), moved=F.count_if("moved")
         )
         if not seen["moved"]:

@@ -1,65 +1,71 @@
 """Holding values to their declared types and lengths. Nothing is ever truncated or wrapped."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import Field
 
-INT_RANGE = (-(2**31), 2**31 - 1)
 BREACHES = "breaches"
-_BREACH_TYPE = "array<struct<column_name:string,problem:string,found:bigint>>"
+_BREACHES_TYPE = "array<struct<column_name:string,problem:string,found:bigint>>"
+_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def _limit(field: Field) -> tuple[str, Column, Column] | None:
-    """The problem's name, the measured value and the condition under which it is too much."""
-    value = F.col(field.name)
-    if field.max_length:
-        return "too_long", F.length(value), F.length(value) > field.max_length
-    if field.type == "int":
-        return "out_of_range", value, ~value.between(*INT_RANGE)
-    return None
+class _Limit(NamedTuple):
+    """A column's problem, with SQL for the value measured and for when that is too much."""
+
+    column: str
+    problem: str
+    found: str
+    exceeded: str
+
+
+def _limits(fields: Iterable[Field]) -> Iterator[_Limit]:
+    for field in fields:
+        name = field.name
+        if field.max_length:
+            yield _Limit(name, "too_long", f"length(`{name}`)", f"length(`{name}`) > {field.max_length}")
+        elif field.type == "int":
+            exceeded = f"(`{name}` < {_INT_MIN} OR `{name}` > {_INT_MAX})"
+            yield _Limit(name, "out_of_range", f"`{name}`", exceeded)
+
+
+def fields_at_risk(rows: DataFrame, fields: Iterable[Field]) -> list[Field]:
+    """The fields that need a cast or a check; the others hold by the types that ``rows`` have."""
+    types = dict(rows.dtypes)
+    return [field for field in fields if field.max_length or types[field.name] != field.type]
 
 
 def exceeds_limits(fields: Iterable[Field]) -> Column:
     """Whether some value of the row is beyond its limit. Nulls always fit."""
-    exceeds = F.lit(False)
-    for _, _, condition in filter(None, map(_limit, fields)):
-        exceeds |= condition
-    return F.coalesce(exceeds, F.lit(False))
+    any_exceeded = " OR ".join(limit.exceeded for limit in _limits(fields)) or "false"
+    return F.expr(f"coalesce({any_exceeded}, false)")
 
 
 def refused_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The rows that do not fit, whole, with ``breaches``: (column_name, problem, found) structs."""
-    breaches = []
-    for field in fields:
-        if limit := _limit(field):
-            problem, found, condition = limit
-            breach = F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(problem).alias("problem"),
-                found.cast("bigint").alias("found"),
-            )
-            breaches.append(F.when(condition, breach))
-    listed = F.array_compact(F.array(*breaches).cast(_BREACH_TYPE))
+    fields = fields_at_risk(rows, fields)
+    breaches = ", ".join(
+        f"if({limit.exceeded}, struct('{limit.column}', '{limit.problem}', 0L + {limit.found}), NULL)"
+        for limit in _limits(fields)
+    )
+    listed = F.array_compact(F.expr(f"array({breaches})").cast(_BREACHES_TYPE))
     return rows.where(exceeds_limits(fields)).withColumn(BREACHES, listed)
 
 
 def fitting_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The rows that fit, with the declared types."""
-    casts = {field.name: F.col(field.name).try_cast(field.type) for field in fields}
+    fields = fields_at_risk(rows, fields)
+    casts = {field.name: F.expr(f"try_cast(`{field.name}` AS {field.type})") for field in fields}
     return rows.where(~exceeds_limits(fields)).withColumns(casts)
 
 
 def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """All rows with the declared types. A value beyond its limit fails the job."""
-
-    def checked(field: Field) -> Column:
-        value = F.col(field.name).cast(field.type)
-        if limit := _limit(field):
-            problem, _, condition = limit
-            return F.when(condition, F.raise_error(f"{field.name}: {problem}")).otherwise(value)
-        return value
-
-    return rows.withColumns({field.name: checked(field) for field in fields})
+    fields = fields_at_risk(rows, fields)
+    values = {field.name: f"cast(`{field.name}` AS {field.type})" for field in fields}
+    for column, problem, _, exceeded in _limits(fields):
+        values[column] = f"if({exceeded}, raise_error('{column}: {problem}'), {values[column]})"
+    return rows.withColumns({name: F.expr(value) for name, value in values.items()})

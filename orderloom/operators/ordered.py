@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.scratch import materialize, materialize_observing
+from orderloom.scratch import materialize, materialize_and_measure
 
 ONE_RANGE_SETTING = "spark.orderloom.maxRowsInOneRange"
 DEFAULT_ONE_RANGE_ROWS = 200_000
@@ -101,7 +101,7 @@ def scan_in_order(
     there are no more than ``spark.orderloom.maxRowsInOneRange``, they form a single range.
     """
     limit = int(rows.sparkSession.conf.get(ONE_RANGE_SETTING, str(DEFAULT_ONE_RANGE_ROWS)))
-    ranged, seen = materialize_observing(rows.withColumn("_range", F.lit(0)), size=F.count("*"))
+    ranged, seen = materialize_and_measure(rows.withColumn("_range", F.lit(0)), size=F.count("*"))
     carries = {name: F.lit(None) for name in measures}
     if seen["size"] > limit:
         # Range bounds come from a sample, so the ranges are written before anything relies on them.

@@ -15,8 +15,9 @@ from orderloom.operators.columns import column
 from orderloom.operators.rows import parse_dates
 from orderloom.plans.cleaning import LOWEST_RATIO, RATIO, first_copies, with_verdicts
 from orderloom.scratch import materialize
-from orderloom.sources.csv_files import FILE_NAME, header_fields
+from orderloom.sources.csv_files import header_fields
 from orderloom.sources.lake import Lake
+from orderloom.sources.positions import FILE_NAME
 
 PERCENTILES = (5, 25, 50, 75, 95)
 

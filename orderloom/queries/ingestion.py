@@ -15,6 +15,7 @@ from orderloom.queries import dataset
 from orderloom.sources import csv_files, line_archive
 from orderloom.sources.bronze import LOAD
 from orderloom.sources.lake import Lake
+from orderloom.sources.positions import FILE_NAME
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = csv_files.read_lines(spark.read, dataset.csv_delivery(spark, data_dir).path)
     scan = csv_files.parse_lines(lines, feed.LAYOUT)
     dataset.scratch_lake(spark).quarantine("bad_lines", scan.bad_lines)
-    return scan.records.drop(*csv_files.POSITION)
+    return scan.records.select(FILE_NAME, *feed.LAYOUT.names)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

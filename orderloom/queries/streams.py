@@ -8,7 +8,7 @@ from orderloom.functions.dates import month_text
 from orderloom.functions.numbers import sum_or_zero
 from orderloom.queries import dataset
 from orderloom.scratch import new_path
-from orderloom.sources.csv_files import FILE_NAME
+from orderloom.sources.positions import FILE_NAME
 from orderloom.streaming.backfill import backfill_feed, backfill_files
 from orderloom.streaming.job import StreamingJob
 from orderloom.streaming.loads import CsvToBronze, ItemAppender

@@ -11,9 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from orderloom import files
 from orderloom.session import is_local
@@ -75,8 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, new_path(rows.sparkSession, "step"))
 
 
-def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also return aggregates taken during the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize`, and also return some aggregates of the result."""
+    written = materialize(rows)
+    return written, written.agg(*(value.alias(name) for name, value in measures.items())).first()

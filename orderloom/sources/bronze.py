@@ -17,7 +17,7 @@ from orderloom.functions.ids import run_prefix
 from orderloom.operators.columns import column, empty_frame, header_of, merge_spellings
 from orderloom.operators.rows import keep_first, parse_dates
 from orderloom.scratch import materialize
-from orderloom.sources.csv_files import FILE_NAME
+from orderloom.sources.positions import FILE_NAME
 
 FOLDER = "bronze/supply_chain"
 LOAD = ("year", "month", "load_name")

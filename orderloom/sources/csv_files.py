@@ -8,40 +8,38 @@ one spelling of null. So files are scanned as splittable text and each line goes
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from orderloom.operators.columns import column, normalized_name
+from orderloom.feed import ROW_NO
+from orderloom.operators.columns import normalized_name
 from orderloom.scratch import materialize
+from orderloom.sources.positions import FILE_NAME, OPENS_FILE, PATH, SEQUENCE, SPLIT, with_positions
 
 ENCODING = "ISO-8859-1"
-FILE_NAME = "file_name"
 
 # The spellings of a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "null", "NULL", "None", "NaN", "nan")
 
-# Where a line lies: its file, the start of its split and a number that rises within the split.
-PATH, SPLIT, SEQUENCE = POSITION = ("_path", "_split", "_sequence")
-
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-_DIALECT = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
+_DIALECT = {"escape": '"'}
 
 # Java would read "3d", "2f" and hexadecimal text as floating-point numbers.
-_JAVA_ONLY_NUMBER = r"[xX]|[\d.][dDfF]"
+_JAVA_ONLY_NUMBER = "[xXdD]|(?<![nN])[fF]"
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """A delivery's lines, sorted into three frames that all start with ``file_name``."""
+    """A delivery's lines, sorted into three frames that all have ``file_name`` and ``row_no``."""
 
     headers: DataFrame
     """Each file's first ``line``."""
 
     records: DataFrame
-    """The typed fields of every good line, and the ``POSITION`` columns."""
+    """The typed fields of every good line."""
 
     bad_lines: DataFrame
     """Every other non-empty ``line``, with its ``problem``."""
@@ -50,86 +48,69 @@ class CsvScan:
 def read_lines(
     reader: DataFrameReader | DataStreamReader, path: str, encoding: str = ENCODING
 ) -> DataFrame:
-    """The decoded lines of all files at or below ``path``, as a batch or as a stream.
-
-    Files inside a folder ``file_name=NAME`` count as pieces of one file called ``NAME``.
-    """
-    file_path = F.col("_metadata.file_path")
-    folder = F.nullif(F.regexp_extract(file_path, f"/{FILE_NAME}=([^/]+)/", 1), F.lit(""))
-    name = F.coalesce(_unescape(_unescape(folder)), _unescape(F.col("_metadata.file_name")))
+    """The decoded lines of all files at or below ``path``, as a batch or as a stream."""
     return (
         reader.option("recursiveFileLookup", True)
         .text(path)
         .select(
-            name.alias(FILE_NAME),
-            file_path.alias(PATH),
+            F.col("_metadata.file_path").alias(PATH),
             F.col("_metadata.file_block_start").alias(SPLIT),
             F.decode(F.col("value").cast("binary"), encoding).alias("line"),
         )
     )
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def parse_lines(lines: DataFrame, layout: StructType) -> CsvScan:
     """Read ``lines`` by position into ``layout``. Short lines are padded with nulls.
 
     The parse is written once, which also fixes each line's position for good.
     """
     numbered = lines.withColumn(SEQUENCE, F.monotonically_increasing_id())
-    parsed = materialize(_with_fields(numbered, layout))
-    first_lines = (
-        parsed.where(F.col(SPLIT) == 0).groupBy(PATH).agg(F.min(SEQUENCE).alias(SEQUENCE))
-    ).drop(PATH)
-    body = parsed.join(first_lines, SEQUENCE, "left_anti")
+    parsed = with_positions(materialize(_with_fields(numbered, layout)))
+    body = parsed.where(~F.col(OPENS_FILE))
+    slots = [f"_{index}" for index in range(len(layout))]
+    records = body.where(F.col("problem").isNull()).select(*slots, FILE_NAME, ROW_NO)
     return CsvScan(
-        headers=parsed.join(first_lines, SEQUENCE, "left_semi").select(FILE_NAME, PATH, "line"),
-        records=body.where(F.col("problem").isNull()).select(
-            FILE_NAME,
-            *(F.col(f"_{index}").alias(name) for index, name in enumerate(layout.names)),
-            *POSITION,
-        ),
-        bad_lines=body.where(F.col("problem") != "empty").select(FILE_NAME, "problem", "line"),
+        headers=parsed.where(OPENS_FILE).select(FILE_NAME, ROW_NO, "line"),
+        records=records.toDF(*layout.names, FILE_NAME, ROW_NO),
+        bad_lines=body.where("problem != 'empty'").select(FILE_NAME, ROW_NO, "problem", "line"),
     )
 
 
 def _with_fields(lines: DataFrame, layout: StructType) -> DataFrame:
     """Fields ``_0``, ``_1`` and so on, the line's ``problem`` and, if it has one, its text."""
-    carried = [FILE_NAME, *POSITION, "line"]
-    slots = [f"_{index}" for index in range(len(layout))]
-    split = F.from_csv("line", ", ".join(f"{slot} string" for slot in slots), _DIALECT)
-    null_tokens = F.array(*map(F.lit, NULL_TOKENS))
-    raw = [F.col(f"fields.{slot}") for slot in slots]
-    texts = lines.withColumn("fields", split).select(
-        *carried,
-        *(
-            F.when(~F.array_contains(null_tokens, text), text).alias(slot)
-            for text, slot in zip(raw, slots)
-        ),
+    types = dict(enumerate(field.dataType.simpleString() for field in layout))
+    numbers = [index for index, name in types.items() if name != "string"]
+    line = F.col("line")
+    fields = F.from_csv(line, ", ".join(f"_{index} string" for index in types), _DIALECT)
+
+    # Testing for null tokens field by field would generate a method too long for the JVM to
+    # compile, which runs many times slower than this loop over an array.
+    longest_token = max(map(len, NULL_TOKENS))
+    texts = F.transform(
+        F.expr("array(fields.*)"),
+        lambda text: F.when((F.octet_length(text) > longest_token) | ~text.isin(*NULL_TOKENS), text),
     )
+    typed = [f"try_cast(get(texts, {index}) AS {name}) AS _{index}" for index, name in types.items()]
 
-    numbers = {
-        slot: _number(F.col(slot), field)
-        for slot, field in zip(slots, layout)
-        if field.dataType != StringType()
-    }
-    unreadable = F.lit(False)
-    for slot, number in numbers.items():
-        unreadable |= F.col(slot).isNotNull() & number.isNull()
-    line = F.col("line")
+    lost = " OR ".join(f"(_{i} IS NULL AND get(texts, {i}) IS NOT NULL)" for i in numbers) or "false"
+    number_texts = F.concat_ws(",", *(F.get("texts", i) for i in numbers if types[i] == "double"))
     misshapen = F.when(line.rlike(_record_pattern("*")), "too_many_fields")
     problem = (
         F.when(line == "", "empty")
         .when(
-            ~line.rlike(_record_pattern(f"{{0,{len(layout) - 1}}}")),
+            ~line.rlike(_record_pattern(f"{{0,{len(types) - 1}}}")),
             misshapen.otherwise("unclosed_quote"),
         )
-        .when(unreadable, "unreadable_number")
+        .when(F.expr(lost) | number_texts.rlike(_JAVA_ONLY_NUMBER), "unreadable_number")
     )
-    return texts.withColumns(numbers | {"problem": problem}).withColumn(
-        "line", F.when(F.col("problem").isNotNull(), line)
+    return (
+        lines.withColumn("fields", fields)
+        .withColumn("texts", texts)
+        .selectExpr("*", *typed)
+        .withColumn("problem", problem)
+        .withColumn("line", F.when(F.col("problem").isNotNull(), line))
+        .drop("fields", "texts")
     )
 
 
@@ -137,13 +118,6 @@ def _record_pattern(further_fields: str) -> str:
     return rf"^{_FIELD}(?:,{_FIELD}){further_fields}+\z"
 
 
-def _number(text: Column, field: StructField) -> Column:
-    number = text.try_cast(field.dataType)
-    if field.dataType == DoubleType():
-        return F.when(~text.rlike(_JAVA_ONLY_NUMBER), number)
-    return number
-
-
 def header_fields(headers: DataFrame) -> DataFrame:
     """One row per field of each header ``line``: ``position``, ``raw_name`` and its ``name``."""
     others = [name for name in headers.columns if name != "line"]
@@ -159,7 +133,7 @@ def header_fields(headers: DataFrame) -> DataFrame:
             (F.col("index") + 1).alias("position"),
             raw_name.otherwise(field).alias("raw_name"),
         )
-        .withColumn("name", normalized_name(column("raw_name")))
+        .withColumn("name", normalized_name(F.col("raw_name")))
     )
 
 

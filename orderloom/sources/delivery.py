@@ -9,12 +9,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom import feed
 from orderloom.errors import HeaderError, LoadError
-from orderloom.operators.columns import column, normalize_name, require_columns
-from orderloom.operators.ordered import scan_in_order, sum_before
+from orderloom.feed import ROW_NO, RUN_TS
+from orderloom.operators.columns import normalize_name, require_columns
 from orderloom.sources import csv_files
-from orderloom.sources.csv_files import FILE_NAME, PATH, POSITION, SEQUENCE, SPLIT
+from orderloom.sources.positions import FILE_NAME, OPENS_FILE, PATH, SEQUENCE, SPLIT, with_positions
 
 FORMATS = ("csv", "parquet")
+_ADDED_COLUMNS = (FILE_NAME, ROW_NO, RUN_TS)
 
 
 @dataclass(frozen=True)
@@ -44,23 +45,19 @@ class Delivery:
             _require_same_layout(scan.headers, layout)
         scan.bad_lines.write.mode("append").parquet(quarantine)
 
-        header = csv_files.first_header(scan.headers.orderBy(FILE_NAME, PATH))
-        records = scan.records.toDF(FILE_NAME, *_usable_headers(header, layout.names), *POSITION)
-        return with_row_no(records)
+        header = csv_files.first_header(scan.headers.orderBy(ROW_NO))
+        return scan.records.toDF(*_usable_headers(header, layout.names), FILE_NAME, ROW_NO)
 
     def _read_parquet(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.parquet(self.path)
-        if feed.ROW_NO in map(normalize_name, rows.columns):
+        if ROW_NO in map(normalize_name, rows.columns):
             return rows
-        located = rows.withColumns(
-            {
-                FILE_NAME: F.col("_metadata.file_name"),
-                PATH: F.col("_metadata.file_path"),
-                SPLIT: F.lit(0),
-                SEQUENCE: F.col("_metadata.row_index"),
-            }
-        )
-        return with_row_no(located)
+        found_at = {
+            PATH: F.col("_metadata.file_path"),
+            SPLIT: F.lit(0),
+            SEQUENCE: F.col("_metadata.row_index"),
+        }
+        return with_positions(rows.withColumns(found_at)).drop(OPENS_FILE)
 
 
 def _layout_from_header(lines: DataFrame) -> StructType:
@@ -68,7 +65,7 @@ def _layout_from_header(lines: DataFrame) -> StructType:
     header = csv_files.first_header(lines.where(F.col(SPLIT) == 0))
     require_columns(header, feed.REQUIRED)
     names = [normalize_name(raw) or f"unnamed_{place}" for place, raw in enumerate(header, 1)]
-    taken = Counter([*names, FILE_NAME, feed.ROW_NO, feed.RUN_TS])
+    taken = Counter([*names, *_ADDED_COLUMNS])
     if repeated := sorted(name for name, count in taken.items() if count > 1):
         raise HeaderError(f"headers collide once normalised: {', '.join(repeated)}")
     known = {field.name: field.dataType for field in feed.LAYOUT}
@@ -81,40 +78,20 @@ def _require_same_layout(headers: DataFrame, layout: StructType) -> None:
     in_place = (F.col("name") == declared) & F.col("name").isin(*feed.REQUIRED)
     agreeing = (
         csv_files.header_fields(headers)
-        .groupBy(PATH)
+        .groupBy(ROW_NO)
         .agg(F.count_if(in_place).alias("found"))
         .where(F.col("found") == len(feed.REQUIRED))
     )
-    if odd := headers.join(agreeing, PATH, "left_anti").first():
+    if odd := headers.join(agreeing, ROW_NO, "left_anti").first():
         raise HeaderError(f"{odd[FILE_NAME]} does not order its columns as the other files do")
 
 
 def _usable_headers(header: list[str], names: list[str]) -> list[str]:
     """The raw headers, except where one is absent, ambiguous or hides a required column."""
     raw = (header + [""] * len(names))[: len(names)]
-    spelled = Counter(map(normalize_name, raw))
-    reserved = {*names, FILE_NAME, feed.ROW_NO, feed.RUN_TS}
+    uses = Counter([*map(normalize_name, raw), *names, *_ADDED_COLUMNS, ""])
 
     def usable(found: str, name: str) -> bool:
-        if found == name:
-            return True
-        return bool(found) and name not in feed.REQUIRED and found not in reserved and (
-            spelled[found] == 1
-        )
+        return found == name or (name not in feed.REQUIRED and uses[found] == 1)
 
     return [text if usable(normalize_name(text), name) else name for text, name in zip(raw, names)]
-
-
-def with_row_no(rows: DataFrame) -> DataFrame:
-    """Number rows by file name and then by place in the file. Only split totals are sorted."""
-    splits = rows.groupBy(FILE_NAME, PATH, SPLIT).agg(
-        F.min(SEQUENCE).alias("_first"), (F.max(SEQUENCE) - F.min(SEQUENCE) + 1).alias("_span")
-    )
-    offsets = scan_in_order(
-        splits, [], [FILE_NAME, PATH, SPLIT], _earlier=sum_before(F.col("_span"))
-    ).select(PATH, SPLIT, (F.col("_earlier") + 1 - F.col("_first")).alias("_offset"))
-    return rows.join(offsets, [PATH, SPLIT]).select(
-        *(column(name) for name in rows.columns if name not in (FILE_NAME, *POSITION)),
-        FILE_NAME,
-        (F.col(SEQUENCE) + F.col("_offset")).alias(feed.ROW_NO),
-    )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.csv_files import ENCODING, FILE_NAME
+from orderloom.sources.csv_files import ENCODING
+from orderloom.sources.positions import FILE_NAME
 
 LINES_PER_PIECE = 100_000
 

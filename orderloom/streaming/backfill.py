@@ -7,8 +7,9 @@ in the delivery and stops, just as it would under a scheduler.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.csv_files import FILE_NAME, read_lines
+from orderloom.sources.csv_files import read_lines
 from orderloom.sources.line_archive import restore_files
+from orderloom.sources.positions import FILE_NAME
 from orderloom.streaming.job import StreamingJob
 
 

@@ -13,7 +13,6 @@ from orderloom.plans import silver
 from orderloom.plans.cleaning import PER_BATCH, accepted_rows
 from orderloom.scratch import materialize, short_lived_scratch
 from orderloom.sources import csv_files
-from orderloom.sources.delivery import with_row_no
 from orderloom.sources.lake import Lake
 from orderloom.streaming.epochs import EPOCH, EpochTable
 from orderloom.streaming.job import StreamingJob
@@ -39,7 +38,7 @@ class CsvToBronze(StreamingJob):
             scan = csv_files.parse_lines(rows, feed.LAYOUT)
             self.bad_lines.write(scan.bad_lines, epoch)
             run_ts = datetime.now().replace(microsecond=0)
-            self.bronze.land_by_month(with_row_no(scan.records), run_ts, f"stream_{epoch}")
+            self.bronze.land_by_month(scan.records, run_ts, f"stream_{epoch}")
 
     def result(self) -> DataFrame:
         return self.bronze.read().where(F.col("load_name").startswith("stream_"))
