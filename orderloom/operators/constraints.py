@@ -9,21 +9,28 @@ from orderloom.model import Table
 from orderloom.operators.columns import stack, union_all
 
 
+def keyed_rows(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
+    """All tables stacked as ``table_name``, ``key_value`` and a struct column per table.
+
+    A row's own table's struct holds its other columns; the rest are null.
+    """
+    return union_all(
+        tables[table.name].selectExpr(
+            f"'{table.name}' AS table_name",
+            f"cast({table.key} AS bigint) AS key_value",
+            f"struct({', '.join(table.columns[1:])}) AS {table.name}",
+        )
+        for table in declared
+    )
+
+
 def primary_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
     """One row per table and key value that is null or repeated.
 
     ``row_count`` counts the rows with that key and ``distinct_rows`` the different ones among
     them, which tells a retried write from a real conflict.
     """
-    # A table's whole row sits in a struct column of its own, which is null for the other tables.
-    stacked = union_all(
-        tables[table.name].select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).cast("bigint").alias("key_value"),
-            F.struct(*table.columns[1:]).alias(table.name),
-        )
-        for table in declared
-    )
+    stacked = keyed_rows(tables, declared)
     versions = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("copies"))
     is_null = F.col("key_value").isNull()
     return (

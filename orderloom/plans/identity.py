@@ -1,37 +1,16 @@
-"""What the keep-first customer dimension leaves out: earlier versions, and shared identities."""
+"""Finding the customer ids that belong to one person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.feed import ORDER_DATE, ROW_NO
 from orderloom.functions.text import match_form
 from orderloom.operators.components import connected_components
-from orderloom.operators.ordered import consecutive_runs
 from orderloom.operators.skew import with_group_minimum
-from orderloom.plans.cleaning import tidy
 from orderloom.scratch import materialize
 
-TRACKED = ("customer_street", "customer_zipcode", "customer_segment")
 HOME = ("customer_lname", "customer_street", "customer_zipcode")
 
 
-def customer_history(rows: DataFrame) -> DataFrame:
-    """Every version of each customer's address and segment, with its period of validity.
-
-    ``rows`` are accepted feed rows; those without an order date are ignored. A version starts
-    whenever a tracked value differs from that of the customer's previous row.
-    """
-    dated = tidy(rows.select("customer_id", ORDER_DATE, ROW_NO, *TRACKED)).dropna(subset=ORDER_DATE)
-    return consecutive_runs(dated, ["customer_id"], [ORDER_DATE, ROW_NO], TRACKED).select(
-        "customer_id",
-        F.col("run_number").cast("int").alias("version"),
-        *TRACKED,
-        F.col(ORDER_DATE).alias("valid_from"),
-        F.col("next_run")[ORDER_DATE].alias("valid_to"),
-        F.col("run_length").alias("item_count"),
-    )
-
-
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group the customer ids that chains of shared mail addresses or homes connect.
 

@@ -1,4 +1,4 @@
-"""Where the model's shortcuts lose or distort information. All take accepted feed rows."""
+"""Where the model's shortcuts lose or distort information. ``rows`` are accepted feed rows."""
 
 from collections.abc import Mapping
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom import model
 from orderloom.feed import ROW_NO, RUN_TS
-from orderloom.operators.columns import stack, union_all
+from orderloom.operators.columns import listing, stack, union_all
+from orderloom.operators.constraints import keyed_rows
 from orderloom.operators.members import attach_keys, label_pairs, of_dimension, stack_members
 from orderloom.operators.rows import keep_first
 from orderloom.plans.cleaning import PER_BATCH, tidy
@@ -106,3 +107,34 @@ def batch_key_drift(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
             F.coalesce("row_count", F.lit(0)).alias("order_count"),
         )
     )
+
+
+def rebuild_impact(stored: Mapping[str, DataFrame], rebuilt: Mapping[str, DataFrame]) -> DataFrame:
+    """What replacing the stored tables with rebuilt ones would do to each table's keys.
+
+    Every distinct key is ``added``, ``removed``, ``changed`` (it would stand for other values) or
+    ``unchanged``. Both sides are counted under one grouping key, so no table is joined.
+    """
+    declared = model.SNOWFLAKE.values()
+    sides = [
+        keyed_rows(tables, declared).withColumn("is_new", F.lit(is_new))
+        for tables, is_new in ((stored, False), (rebuilt, True))
+    ]
+    old, new = F.col("in_old"), F.col("in_new")
+    keys = (
+        union_all(sides)
+        .groupBy("table_name", "key_value", *model.SNOWFLAKE)
+        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
+        .groupBy("table_name", "key_value")
+        .agg(F.bool_or(old).alias("in_old"), F.bool_or(new).alias("in_new"), F.every(old & new).alias("same"))
+    )
+    return (
+        union_all([keys, listing(keys.sparkSession, "table_name", model.SNOWFLAKE)])
+        .groupBy("table_name")
+        .agg(
+            F.count_if(~old).alias("added"),
+            F.count_if(~new).alias("removed"),
+            F.count_if(old & new & ~F.col("same")).alias("changed"),
+            F.count_if("same").alias("unchanged"),
+        )
+    )

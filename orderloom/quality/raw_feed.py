@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom import feed
-from orderloom.feed import ROW_NO
+from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.functions.dates import is_unreadable_timestamp, month_text
 from orderloom.functions.numbers import SKETCH_BITS, nan_to_null, sum_or_zero
 from orderloom.functions.text import tidy_label
@@ -15,6 +15,7 @@ from orderloom.operators.columns import column
 from orderloom.operators.rows import parse_dates
 from orderloom.plans.cleaning import LOWEST_RATIO, RATIO, first_copies, with_verdicts
 from orderloom.scratch import materialize
+from orderloom.sources.bronze import LOAD, batch_loads
 from orderloom.sources.csv_files import header_fields
 from orderloom.sources.lake import Lake
 from orderloom.sources.positions import FILE_NAME
@@ -32,6 +33,13 @@ def header_report(headers: DataFrame) -> DataFrame:
     )
 
 
+def batch_filing(batches: DataFrame) -> DataFrame:
+    """Each batch's Bronze load under day-and-minute names, and the batch it is ``replaced_by``."""
+    # Batches share a name only if they start in the same minute of the day, so few do.
+    next_namesake = F.lead(RUN_TS).over(Window.partitionBy(*LOAD).orderBy(RUN_TS))
+    return batch_loads(batches).withColumn("replaced_by", next_namesake)
+
+
 def label_spellings(rows: DataFrame) -> DataFrame:
     """Every raw spelling of a label with its rows, its tidied form and that form's spellings."""
     labels = [name for name in feed.LABELS if name in rows.columns]

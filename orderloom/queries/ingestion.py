@@ -10,7 +10,7 @@ from orderloom.feed import DATES, ORDER_DATE, ROW_NO, RUN_TS, SHIPPING_DATE
 from orderloom.functions.dates import seconds_between
 from orderloom.operators import rows as row_steps
 from orderloom.plans.recovery import replay_items
-from orderloom.quality.raw_feed import header_report
+from orderloom.quality.raw_feed import batch_filing, header_report
 from orderloom.queries import dataset
 from orderloom.sources import csv_files, line_archive
 from orderloom.sources.bronze import LOAD
@@ -53,6 +53,11 @@ def bronze_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read().select(*LOAD, RUN_TS, ROW_NO, "order_item_id", *DATES)
 
 
+def bronze_batch_filing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each batch would be filed, and which later batch of the same name would replace it."""
+    return batch_filing(dataset.batches(spark, data_dir))
+
+
 def bronze_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads left after landing the export, the batches and then a new full delivery."""
     lake = dataset.scratch_lake(spark)

@@ -61,6 +61,11 @@ SELECT year, month, load_name, run_ts, row_no, order_item_id,
     order_date_dateorders, shipping_date_dateorders
 FROM batch_loads"""
 
+BRONZE_BATCH_FILING = f"""
+WITH {_BATCH_LOADS}
+SELECT own.*, min(later.run_ts) FILTER (later.run_ts > own.run_ts) AS replaced_by
+FROM filing own JOIN filing later USING (year, month, load_name) GROUP BY ALL"""
+
 BRONZE_RELOAD = f"""
 WITH {CSV_RECORDS}, {_BATCH_LOADS},
 written AS (

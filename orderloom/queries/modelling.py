@@ -8,7 +8,7 @@ from orderloom.analytics import views
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.functions.ids import prefixed_id, run_prefix
 from orderloom.operators.rows import all_present, keep_first
-from orderloom.plans import cleaning, customers, silver, stored_keys
+from orderloom.plans import cleaning, history, identity, silver, stored_keys
 from orderloom.plans.cleaning import PER_BATCH
 from orderloom.queries import dataset
 from orderloom.queries.dataset import StoredTables, accepted_batches, accepted_export
@@ -69,6 +69,12 @@ def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.self_keyed_orders(rows)
 
 
+def fact_order_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact with cities keyed on their full ancestry, so that no order is misplaced."""
+    rows = materialize(accepted_export(spark, data_dir).select(*silver.ORDER_INPUT))
+    return silver.self_keyed_orders(rows, link_places_by="path")
+
+
 def fact_item_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item, with its amounts and profit ratio."""
     return silver.items(accepted_export(spark, data_dir))
@@ -133,9 +139,14 @@ def prefix_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each customer's address and segment, with its period of validity."""
-    return customers.customer_history(accepted_export(spark, data_dir))
+    return history.customer_versions(accepted_export(spark, data_dir))
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product's category and price, with its period of validity."""
+    return history.product_versions(accepted_export(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer ids that belong to one person, under the lowest of them."""
-    return customers.identity_groups(StoredTables(spark, data_dir)[model.CUSTOMER.name])
+    return identity.identity_groups(StoredTables(spark, data_dir)[model.CUSTOMER.name])

@@ -45,8 +45,7 @@ UNION ALL SELECT 'dim_country', country_id, country_name, region_id FROM dim_cou
 UNION ALL SELECT 'dim_state', state_id, state_name, country_id FROM dim_state
 UNION ALL SELECT 'dim_city', city_id, city_name, state_id FROM dim_city"""
 
-DIM_GEOGRAPHY_BY_PATH = f"""
-WITH {CLEAN_EXPORT},
+_NUMBERED_PATHS = """
 paths AS (
     SELECT depth, [market, order_region, order_country, order_state, order_city][:depth] AS path,
         min(row_no) AS first_row, count(*) AS item_count
@@ -55,7 +54,10 @@ paths AS (
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY depth ORDER BY if(depth = 1, 0, first_row), path) AS id
     FROM paths
-)
+)"""
+
+DIM_GEOGRAPHY_BY_PATH = f"""
+WITH {CLEAN_EXPORT}, {_NUMBERED_PATHS}
 SELECT {[level.name for level in model.PLACES]}[member.depth] AS dim_name,
     member.id::INTEGER AS member_id, member.path[-1] AS member_name, up.id::INTEGER AS parent_id,
     member.item_count
@@ -68,6 +70,12 @@ DIM_CUSTOMER = f"{MODELLED_EXPORT} FROM dim_customer"
 FACT_ORDER = f"{MODELLED_EXPORT} SELECT * EXCLUDE (run_ts) FROM fact_order"
 FACT_ITEM_ORDER = f"{MODELLED_EXPORT} FROM fact_item_order"
 
+FACT_ORDER_BY_PATH = f"""{MODELLED_EXPORT}, {_NUMBERED_PATHS}
+SELECT o.* EXCLUDE (run_ts) REPLACE (id::INTEGER AS city_id)
+FROM fact_order o
+JOIN (SELECT DISTINCT ON (order_id) * FROM clean ORDER BY row_no) c ON c.order_id = o.order_id
+JOIN numbered ON path = [market, order_region, order_country, order_state, order_city]"""
+
 SILVER_FULL = f"""
 WITH {CLEAN_EXPORT}, {FIRST_PARENTS}
 SELECT i.order_item_id, i.order_id, o.customer_id, c.customer_segment AS customer_segment_name,
@@ -104,23 +112,24 @@ SELECT DISTINCT row_no, {RUN_PREFIX} AS run_prefix,
         OR (order_item_id IS NOT NULL AND new_item_id IS NULL) AS unprefixable
 FROM order_batches"""
 
-CUSTOMER_HISTORY = f"""
+
+def _versions(key: str, tracked: str) -> str:
+    timeline = f"(PARTITION BY {key} ORDER BY order_date_dateorders, row_no)"
+    return f"""
 WITH {CLEAN_EXPORT},
 marked AS (
-    SELECT *, [customer_street, customer_zipcode, customer_segment] AS tracked,
-        tracked IS DISTINCT FROM lag(tracked) OVER timeline AS starts
-    FROM clean WHERE order_date_dateorders IS NOT NULL
-    WINDOW timeline AS (PARTITION BY customer_id ORDER BY order_date_dateorders, row_no)
+    SELECT *, row({tracked}) IS DISTINCT FROM lag(row({tracked})) OVER {timeline} AS starts
+    FROM (SELECT *, product_card_id AS product_id FROM clean)
+    WHERE order_date_dateorders IS NOT NULL AND {key} IS NOT NULL
 ),
-numbered AS (
-    SELECT *, (sum(starts::INTEGER) OVER timeline)::INTEGER AS version FROM marked
-    WINDOW timeline AS (PARTITION BY customer_id ORDER BY order_date_dateorders, row_no)
-)
-SELECT customer_id, version, customer_street, customer_zipcode, customer_segment,
-    min(order_date_dateorders) AS valid_from,
-    lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
-    count(*) AS item_count
-FROM numbered GROUP BY customer_id, version, customer_street, customer_zipcode, customer_segment"""
+numbered AS (SELECT *, (sum(starts::INTEGER) OVER {timeline})::INTEGER AS version FROM marked)
+SELECT {key}, version, {tracked}, min(order_date_dateorders) AS valid_from,
+    lead(valid_from) OVER (PARTITION BY {key} ORDER BY version) AS valid_to, count(*) AS item_count
+FROM numbered GROUP BY {key}, version, {tracked}"""
+
+
+CUSTOMER_HISTORY = _versions("customer_id", "customer_street, customer_zipcode, customer_segment")
+PRODUCT_HISTORY = _versions("product_id", "category_id, product_price")
 
 _HOME = ("customer_lname", "customer_street", "customer_zipcode")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import model
 from orderloom.feed import ROW_NO
+from orderloom.plans.silver import build_snowflake
 from orderloom.quality import modelling, raw_feed, runs
 from orderloom.queries import dataset
 from orderloom.queries.dataset import StoredTables, accepted_batches, accepted_export, export
@@ -61,6 +62,12 @@ def batch_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.batch_key_drift(accepted_batches(spark, data_dir), StoredTables(spark, data_dir))
 
 
+def rebuild_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of a full load: the keys that it would add, remove or give another meaning."""
+    rebuilt = build_snowflake(export(spark, data_dir))
+    return modelling.rebuild_impact(StoredTables(spark, data_dir), rebuilt)
+
+
 def audit_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log by month and load mode."""
     return runs.run_health(StoredTables(spark, data_dir)[model.RUN_LOG.name])

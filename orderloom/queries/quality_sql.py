@@ -1,6 +1,6 @@
 """What the exact queries in :mod:`orderloom.queries.quality` return, in DuckDB SQL."""
 
-from orderloom import feed
+from orderloom import feed, model
 from orderloom.queries.modelling_sql import FIRST_PARENTS
 from orderloom.queries.sql_parts import (
     AMOUNT,
@@ -101,6 +101,25 @@ BATCH_KEY_DRIFT = f"WITH {CLEAN_BATCHES}, {SNOWFLAKE}, {STORED}\n" + union(
     ORDER_LABELS,
 )
 
+
+def _key_changes(table: model.Table) -> str:
+    def meanings(source: str) -> str:
+        values = f"list_sort(list(DISTINCT row({', '.join(table.columns)})))"
+        return f"(SELECT {table.key} AS id, {values} AS meaning FROM {source} GROUP BY ALL)"
+
+    return f"""SELECT '{table.name}' AS table_name,
+        count(*) FILTER (held.meaning IS NULL) AS added,
+        count(*) FILTER (built.meaning IS NULL) AS removed,
+        count(*) FILTER (held.meaning::VARCHAR <> built.meaning::VARCHAR) AS changed,
+        count(*) FILTER (held.meaning::VARCHAR = built.meaning::VARCHAR) AS unchanged
+    FROM {meanings(f"stored_{table.name}")} held
+    FULL JOIN {meanings(table.name)} built ON held.id IS NOT DISTINCT FROM built.id"""
+
+
+REBUILD_IMPACT = f"WITH {CLEAN_EXPORT}, {SNOWFLAKE}, {STORED}\n" + "\nUNION ALL ".join(
+    map(_key_changes, model.SNOWFLAKE.values())
+)
+
 AUDIT_RUN_HEALTH = """
 WITH runs AS (
     SELECT *, strftime(fecha_ejecucion, '%Y-%m') AS month, estado <> 'SUCCESS' AS failed,
