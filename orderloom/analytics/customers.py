@@ -1,11 +1,10 @@
 """Who orders, how often, how recently and for how much."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.analytics import views
+from orderloom.analytics.clustering import with_clusters
 from orderloom.analytics.views import Tables
 from orderloom.feed import ORDER_DATE
 from orderloom.functions.dates import month_index, month_start
@@ -112,10 +111,6 @@ def behaviour_clusters(tables: Tables, clusters: int = 5, seed: int = 42) -> Dat
     moments = customers.agg(
         *(F.struct(F.avg(log).alias("mean"), F.stddev_pop(log).alias("spread")) for log in logs)
     ).first()
-    if not any(moment.spread for moment in moments):
-        return customers.withColumn("cluster_id", F.lit(0))
-
-    scaled = [(log - m.mean) / m.spread for log, m in zip(logs, moments) if m.spread]
-    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).drop("features")
+    scaled = [(log - m.mean) / m.spread if m.spread else F.lit(0.0) for log, m in zip(logs, moments)]
+    points = customers.withColumn("point", F.array(*scaled))
+    return with_clusters(points, "point", "cluster_id", clusters, max_iterations=50, seed=seed)

@@ -8,17 +8,16 @@ lie within its first (bought + wanted) places. Customers are never paired with t
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analytics import views
+from orderloom.analytics.clustering import with_clusters
 from orderloom.analytics.views import Tables
 from orderloom.feed import ORDER_DATE
 from orderloom.functions.dates import timestamp_literal
+from orderloom.functions.numbers import safe_ratio
 from orderloom.operators.ordered import position, scan_in_order
 from orderloom.operators.rows import top_per_key
 from orderloom.scratch import materialize_and_measure
@@ -86,8 +85,10 @@ def _with_taste_groups(purchases: DataFrame, size: int, seed: int) -> DataFrame:
         numItemBlocks=blocks,
         seed=seed,
     ).fit(ratings.withColumn("rating", F.lit(1.0)))
-    vectors = factorisation.userFactors.select("id", array_to_vector(F.col("features")).alias("raw"))
-    directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
-    k_means = KMeans(k=TASTE_GROUPS, maxIter=10, seed=seed, predictionCol="taste")
-    tastes = k_means.fit(directions).transform(directions).select("id", "taste")
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    direction = F.transform("features", lambda x: safe_ratio(x, F.col("length")))
+    points = factorisation.userFactors.withColumn("length", length).select(
+        "id", direction.alias("point")
+    )
+    tastes = with_clusters(points, "point", "taste", TASTE_GROUPS, max_iterations=10, seed=seed)
     return customers.join(tastes, F.hash("customer_id") == F.col("id")).drop("id")

@@ -55,6 +55,7 @@ def constraint_statements() -> list[str]:
     """The DDL that has a database enforce the model's primary and foreign keys."""
     tables = model.SNOWFLAKE.values()
     return [
+        *(f'ALTER TABLE {table.name} ALTER COLUMN "{table.key}" SET NOT NULL' for table in tables),
         *(f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.key}")' for table in tables),
         *(
             f'ALTER TABLE {table.name} ADD CONSTRAINT {key.name} FOREIGN KEY ("{key.column}") '
