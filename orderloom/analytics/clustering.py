@@ -1,6 +1,7 @@
 """K-means that also copes with very few distinct points."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,4 +29,5 @@ def with_clusters(
         tol=5e-3,
         seed=seed,
     )
-    return k_means.fit(rows).transform(rows).drop(point)
+    vectors = rows.withColumn(point, array_to_vector(F.col(point)))
+    return k_means.fit(vectors).transform(vectors).drop(point)
