@@ -20,7 +20,7 @@ from orderloom.functions.dates import timestamp_literal
 from orderloom.functions.numbers import safe_ratio
 from orderloom.operators.ordered import position, scan_in_order
 from orderloom.operators.rows import top_per_key
-from orderloom.scratch import materialize_and_measure
+from orderloom.scratch import materialize, materialize_and_measure
 
 TASTE_GROUPS = 16
 PRIOR_CUSTOMERS = 200
@@ -72,8 +72,14 @@ def _with_taste_groups(purchases: DataFrame, size: int, seed: int) -> DataFrame:
     if not size:
         return customers.withColumn("taste", F.lit(0))
 
-    # ALS takes 32-bit ids. Two ids with the same hash merely share a taste vector.
-    ratings = purchases.select(F.hash("customer_id").alias("user"), F.hash("product_id").alias("item"))
+    # ALS solves each product in one task, so a very popular one enters as several. It also takes
+    # only 32-bit ids; two ids with the same hash merely share a vector.
+    parts = F.ceil(F.count("*") / PURCHASES_PER_BLOCK).alias("parts")
+    popular = materialize(purchases.groupBy("product_id").agg(parts).where(F.col("parts") > 1))
+    user = F.hash("customer_id")
+    ratings = purchases.join(popular, "product_id", "left").select(
+        user.alias("user"), F.hash("product_id", F.pmod(user, "parts")).alias("item")
+    )
     blocks = 2 + size // PURCHASES_PER_BLOCK
     factorisation = ALS(
         rank=8,

@@ -2,25 +2,37 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from argparse import Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from orderloom import model
 from orderloom.errors import LoadError
+from orderloom.operators.columns import normalize_headers
 from orderloom.operators.constraints import foreign_key_violations, primary_key_violations
-from orderloom.plans.full_load import ModelOptions, restart_full_load
+from orderloom.plans import merges
+from orderloom.plans.full_load import ModelOptions, require_whole_warehouse, restart_full_load
 from orderloom.plans.recovery import repair_constraints, replay_items
-from orderloom.plans.run import run_load
+from orderloom.plans.run import as_batches, read_delivery, run_load, run_time
 from orderloom.plans.silver import PLACE_LINKS
+from orderloom.queries.catalogue import all_queries
 from orderloom.session import build_session
-from orderloom.sources.csv_files import ENCODING
+from orderloom.sources.bronze import Bronze, new_run_id
+from orderloom.sources.csv_files import ENCODING, read_lines
 from orderloom.sources.database import DatabaseWarehouse, credentials_from_environment
 from orderloom.sources.delivery import FORMATS, Delivery
 from orderloom.sources.lake import Lake
 from orderloom.sources.run_log import INCREMENTAL
 from orderloom.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
+from orderloom.streaming.loads import CsvToBronze
+
+_PLACES = {
+    "lake": "folder for Bronze, quarantines, reports and journals",
+    "warehouse": "a folder, catalog:DATABASE or a JDBC URL",
+    "target": "where the result goes",
+}
 
 logger = logging.getLogger(__name__)
 
@@ -34,21 +46,46 @@ def open_warehouse(spark: SparkSession, address: str) -> Warehouse:
     return ParquetWarehouse(spark, address)
 
 
-def load(arguments: argparse.Namespace, lake: Lake, warehouse: Warehouse) -> None:
-    """Load a delivery and log the run."""
-    delivery = Delivery(arguments.input, arguments.format, arguments.by_position, arguments.encoding)
-    options = ModelOptions(arguments.link_places_by, enforce_limits=not arguments.ignore_limits)
-    run_load(delivery, lake, warehouse, arguments.mode, arguments.run_time, options)
+def _stores(spark: SparkSession, given: Namespace) -> tuple[Lake, Warehouse]:
+    return Lake(spark, given.lake), open_warehouse(spark, given.warehouse)
+
+
+def _delivery(given: Namespace) -> Delivery:
+    return Delivery(given.input, given.format, given.by_position, given.encoding)
+
 
+def load(spark: SparkSession, given: Namespace) -> None:
+    """Land a delivery, rebuild the warehouse from it or append it, and log the run."""
+    options = ModelOptions(given.link_places_by, enforce_limits=not given.ignore_limits)
+    run_load(
+        _delivery(given),
+        *_stores(spark, given),
+        mode=given.mode,
+        run_ts=given.run_time,
+        options=options,
+        strict_dates=given.strict_dates,
+    )
 
-def restart(arguments: argparse.Namespace, lake: Lake, warehouse: Warehouse) -> None:
+
+def restart(spark: SparkSession, given: Namespace) -> None:
     """Finish a GLOBAL load that stopped while it was replacing the warehouse."""
-    if not restart_full_load(lake, warehouse):
+    if not restart_full_load(*_stores(spark, given)):
         print("No load is waiting to be finished.")
 
 
-def check(arguments: argparse.Namespace, lake: Lake, warehouse: Warehouse) -> None:
+def merge(spark: SparkSession, given: Namespace) -> None:
+    """Bring a delivery's new and changed members into the dimensions, keeping all stored ids."""
+    lake, warehouse = _stores(spark, given)
+    require_whole_warehouse(lake)
+    raw = read_delivery(_delivery(given), lake, new_run_id())
+    batches = normalize_headers(as_batches(raw, run_time(given.run_time)))
+    for job in merges.DIMENSION_MERGES + (merges.FACT_MERGES if given.facts else ()):
+        job(batches, lake, warehouse)
+
+
+def check(spark: SparkSession, given: Namespace) -> None:
     """Report broken primary and foreign keys, and fail if there are any."""
+    lake, warehouse = _stores(spark, given)
     tables, declared = warehouse.read_all(), model.SNOWFLAKE.values()
     keys = lake.report("primary_keys", primary_key_violations(tables, declared)).count()
     references = lake.report("foreign_keys", foreign_key_violations(tables, declared)).count()
@@ -56,49 +93,91 @@ def check(arguments: argparse.Namespace, lake: Lake, warehouse: Warehouse) -> No
         raise LoadError(f"{keys} bad keys and {references} missing parents; see the lake's reports")
 
 
-def repair(arguments: argparse.Namespace, lake: Lake, warehouse: Warehouse) -> None:
-    """Write a copy of the warehouse without the rows that break a key or a reference."""
-    target = open_warehouse(lake.spark, arguments.target)
-    repair_constraints(warehouse.read_all(), lake, target).show(truncate=False)
+def repair(spark: SparkSession, given: Namespace) -> None:
+    """Copy the warehouse to another without the rows that break a key or a reference."""
+    lake, warehouse = _stores(spark, given)
+    counts = repair_constraints(warehouse.read_all(), lake, open_warehouse(spark, given.target))
+    counts.orderBy("table_name").show(truncate=False)
 
 
-def replay(arguments: argparse.Namespace, lake: Lake, warehouse: Warehouse) -> None:
-    """Rebuild the item fact from Bronze."""
+def replay(spark: SparkSession, given: Namespace) -> None:
+    """Rebuild the item fact from the latest full delivery and all batches in Bronze."""
+    lake, warehouse = _stores(spark, given)
     replay_items(lake.bronze, warehouse)
 
 
+def compact(spark: SparkSession, given: Namespace) -> None:
+    """Copy Bronze's many batch loads to another lake as one load per order month."""
+    Bronze(spark, given.lake).compact_batches_into(Bronze(spark, given.target))
+
+
+def watch(spark: SparkSession, given: Namespace) -> None:
+    """Land each CSV file that arrives in a folder in Bronze, exactly once."""
+    lines = read_lines(spark.readStream, given.inbox)
+    CsvToBronze(spark, given.lake).start(lines, given.every).awaitTermination()
+
+
+def query(spark: SparkSession, given: Namespace) -> None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = all_queries()[given.name](spark, given.data)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description="Load and tend the warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    parsers = {}
-    for job in (load, restart, check, repair, replay):
-        command = parsers[job] = commands.add_parser(job.__name__, help=job.__doc__)
-        command.add_argument("--lake", required=True, help="folder for Bronze, quarantine, reports")
-        command.add_argument("--warehouse", required=True, help="folder, catalog:NAME or JDBC URL")
-        command.set_defaults(job=job)
-
-    option = parsers[load].add_argument
-    option("input", help="file or folder with the delivery")
+
+    def command(job: Callable, *places: str, **settings) -> Callable:
+        sub = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__, **settings)
+        sub.set_defaults(job=job)
+        for place in places:
+            sub.add_argument(f"--{place}", required=True, help=_PLACES[place])
+        return sub.add_argument
+
+    def delivery_command(job: Callable) -> Callable:
+        option = command(job, "lake", "warehouse")
+        option("input", help="file or folder with the delivery")
+        option("--format", default="csv", choices=FORMATS)
+        option("--encoding", default=ENCODING)
+        option("--by-position", action="store_true", help="ignore what the CSV headers say")
+        option("--run-time", type=datetime.fromisoformat, help="ISO date and time; by default now")
+        return option
+
+    option = delivery_command(load)
     option("--mode", default=INCREMENTAL, help="GLOBAL or INCREMENTAL (the default)")
-    option("--format", default="csv", choices=FORMATS)
-    option("--encoding", default=ENCODING)
-    option("--by-position", action="store_true", help="ignore what the CSV headers say")
-    option("--run-time", type=datetime.fromisoformat, help="ISO date and time; by default now")
     option("--link-places-by", default="name", choices=list(PLACE_LINKS))
     option("--ignore-limits", action="store_true", help="load values beyond the declared limits")
-    parsers[repair].add_argument("--target", required=True, help="where the repaired tables go")
+    option("--strict-dates", action="store_true", help="fail on an unreadable date")
+    command(restart, "lake", "warehouse")
+    option = delivery_command(merge)
+    option("--facts", action="store_true", help="also merge orders and items by their source ids")
+    command(check, "lake", "warehouse")
+    command(repair, "lake", "warehouse", "target")
+    command(replay, "lake", "warehouse")
+    command(compact, "lake", "target")
+    option = command(watch, "lake")
+    option("inbox", help="the folder to watch")
+    option("--every", help='keep running at this interval, such as "1 minute"')
+
+    queries = all_queries()
+    menu = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in queries.items())
+    option = command(query, epilog=menu, formatter_class=argparse.RawDescriptionHelpFormatter)
+    option("name", choices=list(queries), metavar="NAME", help="one of the queries below")
+    option("--data", required=True, help="the folder of tables")
+    option("--output", help="a new folder for the result; without one, its first rows are shown")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = _parser().parse_args(argv)
-    spark = spark or build_session()
+    given = _parser().parse_args(argv)
     try:
-        warehouse = open_warehouse(spark, arguments.warehouse)
-        arguments.job(arguments, Lake(spark, arguments.lake), warehouse)
+        given.job(spark or build_session(), given)
     except Exception as error:
         expected = isinstance(error, LoadError)
-        logger.error("%s failed: %s", arguments.job.__name__, error, exc_info=not expected)
+        logger.error("%s failed: %s", given.job.__name__, error, exc_info=not expected)
         return 1
     return 0

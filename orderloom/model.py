@@ -188,6 +188,7 @@ RUN_LOG = Table(
 
 PLACES = (MARKET, REGION, COUNTRY, STATE, CITY)
 ORDER_LOOKUPS = (PAYMENT_TYPE, ORDER_STATUS, DELIVERY_STATUS, SHIPPING_MODE)
+ORDER_KEYS = (CITY, *ORDER_LOOKUPS)
 LOOKUPS = (MARKET, *ORDER_LOOKUPS, SEGMENT)
 MEMBER_TABLES = (*PLACES, *ORDER_LOOKUPS, SEGMENT)
 FACTS = (ORDERS, ITEMS)

@@ -1,4 +1,4 @@
-"""Primary and foreign key checks. Each report is one aggregation over all tables together."""
+"""Primary and foreign key checks, each over all tables together."""
 
 from collections.abc import Iterable, Mapping
 
@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.model import Table
 from orderloom.operators.columns import stack, union_all
+from orderloom.scratch import materialize_and_measure
 
 
-def keyed_rows(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
-    """All tables stacked as ``table_name``, ``key_value`` and a struct column per table.
-
-    A row's own table's struct holds its other columns; the rest are null.
-    """
+def stacked_keys(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
+    """``table_name`` and ``key_value`` of every row of every table."""
     return union_all(
         tables[table.name].selectExpr(
-            f"'{table.name}' AS table_name",
-            f"cast({table.key} AS bigint) AS key_value",
-            f"struct({', '.join(table.columns[1:])}) AS {table.name}",
+            f"'{table.name}' AS table_name", f"cast({table.key} AS bigint) AS key_value"
         )
         for table in declared
     )
@@ -28,19 +24,34 @@ def primary_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[T
     """One row per table and key value that is null or repeated.
 
     ``row_count`` counts the rows with that key and ``distinct_rows`` the different ones among
-    them, which tells a retried write from a real conflict.
+    them, which tells a retried write from a real conflict. Only keys are shuffled to find the bad
+    ones; whole rows are compared just for those.
     """
-    stacked = keyed_rows(tables, declared)
-    versions = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("copies"))
+    declared = list(declared)
     is_null = F.col("key_value").isNull()
-    return (
-        versions.groupBy("table_name", "key_value")
+    bad_keys, seen = materialize_and_measure(
+        stacked_keys(tables, declared)
+        .groupBy("table_name", "key_value")
         .agg(
             F.when(is_null, "null_key").otherwise("duplicate").alias("problem"),
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
+            F.count("*").alias("row_count"),
         )
-        .where(is_null | (F.col("row_count") > 1))
+        .where(is_null | (F.col("row_count") > 1)),
+        tables=F.collect_set("table_name"),
+    )
+    if not seen["tables"]:
+        return bad_keys.withColumn("distinct_rows", F.col("row_count"))
+
+    def offending_rows(table: Table) -> DataFrame:
+        its_keys = bad_keys.where(F.col("table_name") == table.name)
+        matched = tables[table.name].join(its_keys, F.col(table.key).eqNullSafe(F.col("key_value")))
+        return matched.select(*bad_keys.columns, F.struct(*table.columns).alias(table.name))
+
+    return (
+        union_all(offending_rows(table) for table in declared if table.name in seen["tables"])
+        .distinct()
+        .groupBy(*bad_keys.columns)
+        .agg(F.count("*").alias("distinct_rows"))
     )
 
 

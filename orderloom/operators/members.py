@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import tidy_label
-from orderloom.model import Table
+from orderloom.model import SNOWFLAKE, Table
 from orderloom.operators.columns import stack, union_all
 from orderloom.operators.ordered import position, scan_in_order, sum_before
 from orderloom.operators.rows import tidy_labels
@@ -139,13 +139,8 @@ class NameNumbering:
 
     def key_map(self, dimension: Table) -> DataFrame:
         """The lowest id for each label, or for each pair of label and parent label."""
-        parent = _parents(self.dimensions).get(dimension.name)
-        return of_dimension(self.blocks, dimension).select(
-            *self.scope,
-            F.col("member_name").alias(dimension.label),
-            *([F.col("parent_name").alias(parent.label)] if parent else []),
-            (F.col("ids_before") + 1).cast("int").alias(dimension.key),
-        )
+        keys = self.blocks.withColumn("member_id", (F.col("ids_before") + 1).cast("int"))
+        return _key_map(keys, dimension, _parents(self.dimensions).get(dimension.name), self.scope)
 
     def members(self) -> DataFrame:
         parents = _parents(self.dimensions)
@@ -289,16 +284,46 @@ def attach_keys(rows: DataFrame, key_maps: Sequence[DataFrame]) -> DataFrame:
     return rows
 
 
-def stored_key_map(
-    tables: Mapping[str, DataFrame], dimension: Table, parent: Table | None = None
+def stored_names(tables: Mapping[str, DataFrame], dimensions: Sequence[Table]) -> DataFrame:
+    """Stacked members with their ``parent_name``. One whose parent is missing is left out."""
+
+    def named(dimension: Table) -> DataFrame:
+        members = stack_members(tables, [dimension])
+        if not dimension.foreign_keys:
+            return members.withColumn("parent_name", F.lit(None).cast("string"))
+        parent = _declared_parent(dimension)
+        names = tables[parent.name].select(parent.key, parent.name_column)
+        return members.join(names.toDF("parent_id", "parent_name"), "parent_id")
+
+    return union_all(map(named, dimensions))
+
+
+def stored_key_maps(tables: Mapping[str, DataFrame], dimensions: Sequence[Table]) -> list[DataFrame]:
+    """Per dimension, the lowest stored id for each label or each label and parent label."""
+    keys = materialize(
+        stored_names(tables, dimensions)
+        .groupBy("dim_name", "member_name", "parent_name")
+        .agg(F.min("member_id").alias("member_id"))
+    )
+    return [
+        _key_map(keys, table, _declared_parent(table) if table.foreign_keys else None)
+        for table in dimensions
+    ]
+
+
+def _declared_parent(dimension: Table) -> Table:
+    return SNOWFLAKE[dimension.foreign_keys[0].parent]
+
+
+def _key_map(
+    keys: DataFrame, dimension: Table, parent: Table | None, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The lowest stored id for each label or, given a ``parent``, each label and parent label."""
-    members = tables[dimension.name]
-    labels = [F.col(dimension.name_column).alias(dimension.label)]
-    if parent:
-        members = members.join(tables[parent.name], parent.key)
-        labels.append(F.col(parent.name_column).alias(parent.label))
-    return members.groupBy(*labels).agg(F.min(dimension.key).alias(dimension.key))
+    return of_dimension(keys, dimension).selectExpr(
+        *scope,
+        f"member_name AS {dimension.label}",
+        *([f"parent_name AS {parent.label}"] if parent else []),
+        f"member_id AS {dimension.key}",
+    )
 
 
 def _number_after_stored(

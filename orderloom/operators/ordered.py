@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.scratch import materialize, materialize_and_measure
+from orderloom.scratch import materialize, materialize_and_weigh
 
-ONE_RANGE_SETTING = "spark.orderloom.maxRowsInOneRange"
-DEFAULT_ONE_RANGE_ROWS = 200_000
+ONE_RANGE_SETTING = "spark.orderloom.maxBytesInOneRange"
+DEFAULT_ONE_RANGE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -97,13 +97,13 @@ def scan_in_order(
 ) -> DataFrame:
     """Add one column per measure, reading each group in ascending order, nulls first.
 
-    ``order_by`` must tell the rows of a group apart. ``rows`` are computed once and counted; if
-    there are no more than ``spark.orderloom.maxRowsInOneRange``, they form a single range.
+    ``order_by`` must tell the rows of a group apart. ``rows`` are computed once and written; if
+    they take no more than ``spark.orderloom.maxBytesInOneRange``, they form a single range.
     """
-    limit = int(rows.sparkSession.conf.get(ONE_RANGE_SETTING, str(DEFAULT_ONE_RANGE_ROWS)))
-    ranged, seen = materialize_and_measure(rows.withColumn("_range", F.lit(0)), size=F.count("*"))
+    limit = int(rows.sparkSession.conf.get(ONE_RANGE_SETTING, str(DEFAULT_ONE_RANGE_BYTES)))
+    ranged, size = materialize_and_weigh(rows.withColumn("_range", F.lit(0)))
     carries = {name: F.lit(None) for name in measures}
-    if seen["size"] > limit:
+    if size > limit:
         # Range bounds come from a sample, so the ranges are written before anything relies on them.
         spread = ranged.repartitionByRange(*group_by, *order_by)
         ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
@@ -125,9 +125,14 @@ def _with_carries(
     across = Window.partitionBy(*group_by).orderBy("_range")
     carry = F.struct(*(m.carry(F.col(name), across).alias(name) for name, m in measures.items()))
     carries = summaries.select(
-        *(F.col(name).alias(f"_of_{name}") for name in piece), carry.alias("_carry")
+        *(F.col(name).alias(f"_of_{name}") for name in piece),
+        carry.alias("_carry"),
+        _sum_of_all(F.lit(1), across).alias("_pieces"),
     )
-    return ranged.join(carries, [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece])
+    # Only a range's first and last group can reach into others: at most two rows per range.
+    cut_groups = F.broadcast(carries.where(F.col("_pieces") > 1))
+    same_piece = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece]
+    return ranged.join(cut_groups, same_piece, "left")
 
 
 def consecutive_runs(

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import feed
+from orderloom.errors import LoadError
 from orderloom.feed import ROW_NO
+from orderloom.functions.dates import is_unreadable_timestamp
 from orderloom.functions.numbers import as_flag, safe_ratio
-from orderloom.operators.columns import normalize_headers, require_columns, union_all
+from orderloom.operators.columns import normalize_headers, require_columns, stack, union_all
 from orderloom.operators.rows import all_present, keep_first, parse_dates, tidy_labels
 from orderloom.operators.skew import with_group_minimum
 
@@ -63,6 +65,21 @@ def clean(raw: DataFrame, scope: Sequence[str] = (), strict_dates: bool = False)
     return tidy(accepted_rows(normalize_headers(raw), scope), strict_dates)
 
 
+def unreadable_dates(rows: DataFrame) -> DataFrame:
+    """The date values, in any row, that a lenient load turns into null."""
+    as_text = {name: {"raw_value": F.col(name).cast("string")} for name in feed.DATES}
+    dates = stack(rows, [ROW_NO, "order_item_id"], "column_name", as_text)
+    unparsed = [name for name, data_type in rows.dtypes if data_type == "string" and name in as_text]
+    lost = F.col("column_name").isin(unparsed) & is_unreadable_timestamp(F.col("raw_value"))
+    return dates.where(lost).select(ROW_NO, "column_name", "raw_value", "order_item_id")
+
+
+def require_readable_dates(rows: DataFrame) -> None:
+    """Fail on the first of the :func:`unreadable_dates`."""
+    if bad := unreadable_dates(rows).orderBy(ROW_NO).first():
+        raise LoadError(f"row {bad[ROW_NO]} has an unreadable {bad.column_name}: {bad.raw_value!r}")
+
+
 def with_verdicts(rows: DataFrame) -> DataFrame:
     """Every row, with the ``reason`` why cleaning drops it (null if it is accepted).
 

@@ -24,24 +24,16 @@ from orderloom.sources.warehouse import LOAD_ID, Warehouse
 
 
 class BatchesRefused(LoadError):
-    """Some batches were not loaded. All have been logged, and ``outcomes`` lists them."""
+    """Some batches were not loaded. The others were, and each has its row in the run log."""
 
-    def __init__(self, message: str, outcomes: DataFrame):
-        super().__init__(message)
-        self.outcomes = outcomes
 
-
-def load_batches(batches: DataFrame, lake: Lake, warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Land every batch, append those that pass all checks, and log one row for each.
-
-    Returns the outcomes of :func:`append_batches`, or raises :class:`BatchesRefused` with them.
-    """
+def load_batches(batches: DataFrame, lake: Lake, warehouse: Warehouse, run_id: str) -> None:
+    """Land every batch, append those that pass all checks, and log one row for each."""
     lake.bronze.land_batches(batches, unique_names=True)
     outcomes = append_batches(batches, warehouse)
-    log_runs(warehouse, load_id, INCREMENTAL, outcomes)
-    if refused := outcomes.where(F.col("problem").isNotNull()).orderBy(RUN_TS).first():
-        raise BatchesRefused(f"the batch of {refused[RUN_TS]}: {refused.problem}", outcomes)
-    return outcomes
+    log_runs(warehouse, run_id, INCREMENTAL, outcomes)
+    if refused := outcomes.select(RUN_TS, "problem").dropna().orderBy(RUN_TS).first():
+        raise BatchesRefused(f"the batch of {refused[RUN_TS]}: {refused.problem}")
 
 
 def append_batches(batches: DataFrame, warehouse: Warehouse, check_keys: bool = True) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The progress of a full load, kept in the lake so that another process can finish it."""
+"""The progress of a job that replaces tables, kept in the lake so that a later run can finish it."""
 
 import json
 from dataclasses import dataclass
@@ -12,29 +12,33 @@ _BEGUN, _PLAN, _FINISHED = "begun", "plan.json", "finished"
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder of markers: begun, the approved plan, one per replaced table, and finished."""
+    """One attempt's folder of markers: begun, the approved plan, its own steps, and finished.
+
+    The attempts of a ``job`` must have ids that sort in the order in which they began.
+    """
 
     lake: Lake
-    load_id: str
+    job: str
+    attempt: str
 
     @classmethod
-    def begin(cls, lake: Lake, load_id: str) -> "Journal":
-        journal = cls(lake, load_id)
+    def begin(cls, lake: Lake, job: str, attempt: str) -> "Journal":
+        journal = cls(lake, job, attempt)
         journal.mark(_BEGUN)
         return journal
 
     @classmethod
-    def interrupted(cls, lake: Lake) -> "Journal | None":
-        """The latest load, if it passed its checks and did not finish.
-
-        An older load cannot be finished, because a later one has replaced its Bronze rows.
-        """
-        load_ids = files.list_names(lake.spark, lake.journal_path)
-        if not load_ids:
-            return None
-        journal = cls(lake, load_ids[-1])
-        steps = journal.steps()
-        return journal if _PLAN in steps and _FINISHED not in steps else None
+    def interrupted(cls, lake: Lake, job: str) -> "Journal | None":
+        """The last attempt that got as far as touching tables, unless it finished."""
+        for attempt in reversed(_attempts(lake, job)):
+            journal = cls(lake, job, attempt)
+            steps = journal.steps()
+            if _PLAN in steps:
+                return None if _FINISHED in steps else journal
+        return None
+
+    def is_latest(self) -> bool:
+        return self.attempt == _attempts(self.lake, self.job)[-1]
 
     def steps(self) -> set[str]:
         return set(files.list_names(self.lake.spark, self._path("")))
@@ -42,8 +46,8 @@ class Journal:
     def mark(self, step: str) -> None:
         files.write_text(self.lake.spark, self._path(step))
 
-    def approve(self, plan: dict[str, Any]) -> None:
-        """Record, before the first table is touched, what a restart must know."""
+    def approve(self, **plan: Any) -> None:
+        """Record, before the first table is touched, what it takes to finish the attempt."""
         files.write_text(self.lake.spark, self._path(_PLAN), json.dumps(plan))
 
     def plan(self) -> dict[str, Any]:
@@ -53,4 +57,8 @@ class Journal:
         self.mark(_FINISHED)
 
     def _path(self, step: str) -> str:
-        return f"{self.lake.journal_path}/{self.load_id}/{step}"
+        return f"{self.lake.journal_path(self.job)}/{self.attempt}/{step}"
+
+
+def _attempts(lake: Lake, job: str) -> list[str]:
+    return files.list_names(lake.spark, lake.journal_path(job))

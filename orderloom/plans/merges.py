@@ -1,8 +1,9 @@
 """Merging batches into a stored warehouse by source id, so that corrections replace rows.
 
-Each job rewrites its table and returns the merged rows with what happened to each. Running a job
-again leaves the same table. Running the dimension jobs before an incremental load lets batches
-with new customers, products, places or labels pass its checks.
+Each job first writes the merged rows, with what happened to each, to a report in the lake, and
+returns that report. Only then does it replace its tables. If it dies while replacing them, its
+next run restores them from the report before it does anything else. Merging the same batches
+again leaves the same tables.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,87 +20,132 @@ from orderloom.operators.merge import merge_by_key
 from orderloom.operators.rows import keep_first
 from orderloom.plans import silver, stored_keys
 from orderloom.plans.cleaning import PER_BATCH, accepted_rows
+from orderloom.plans.journal import Journal
 from orderloom.scratch import materialize
+from orderloom.sources.bronze import new_run_id
 from orderloom.sources.lake import Lake
 from orderloom.sources.warehouse import Warehouse
 
 
-def _latest_batch_first() -> list[Column]:
-    return [F.desc(RUN_TS), F.asc(ROW_NO)]
-
-
-def upsert_items(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
+def upsert_items(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each item's last accepted row in the feed. A rejected correction deletes nothing."""
     rows = accepted_rows(batches, PER_BATCH)
     incoming = silver.items(keep_first(rows, [model.ITEMS.key], [F.desc(ROW_NO)]))
-    return _upsert(warehouse, model.ITEMS, incoming)
+    return _upsert(model.ITEMS, incoming, lake, warehouse)
 
 
-def upsert_orders(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
+def upsert_orders(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each order's first row in its latest batch, keyed by the stored dimensions."""
     key_maps = stored_keys.order_key_maps(warehouse.read_all(stored_keys.ORDER_KEY_TABLES))
     rows = accepted_rows(batches, PER_BATCH)
     incoming = silver.orders(rows, key_maps, order_by=_latest_batch_first())
-    return _upsert(warehouse, model.ORDERS, incoming)
+    return _upsert(model.ORDERS, incoming, lake, warehouse)
 
 
 def upsert_customers(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each customer's first row in their latest batch, unless it exceeds a limit."""
-    segments = members.stored_key_map(warehouse.read_all([model.SEGMENT.name]), model.SEGMENT)
-    candidates = silver.customers(accepted_rows(batches, PER_BATCH), segments, _latest_batch_first())
+    [segments] = members.stored_key_maps(warehouse.read_all([model.SEGMENT.name]), [model.SEGMENT])
+    rows = accepted_rows(batches, PER_BATCH)
+    candidates = silver.customers(rows, segments, _latest_batch_first())
     text = [field for field in model.CUSTOMER.fields if field.max_length]
-    incoming = _within_limits(candidates, text, lake, model.CUSTOMER)
-    return _upsert(warehouse, model.CUSTOMER, incoming, compare_values=True)
+    incoming = _within_limits(model.CUSTOMER, candidates, text, lake)
+    return _upsert(model.CUSTOMER, incoming, lake, warehouse, compare_values=True)
 
 
 def upsert_products(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each product's first row in its latest batch, and show its ``previous_price``."""
     candidates = silver.products(accepted_rows(batches, PER_BATCH), _latest_batch_first())
     candidates = candidates.dropna(subset=[model.PRODUCT.key])
-    incoming = _within_limits(candidates, model.PRODUCT.fields, lake, model.PRODUCT)
+    incoming = _within_limits(model.PRODUCT, candidates, model.PRODUCT.fields, lake)
     previous = {"previous_price": "product_price"}
-    return _upsert(warehouse, model.PRODUCT, incoming, compare_values=True, previous=previous)
+    return _upsert(model.PRODUCT, incoming, lake, warehouse, compare_values=True, previous=previous)
 
 
-def extend_lookups(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
+def extend_lookups(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Add the batches' new labels to the six lookups. Returns all members with ``is_new``."""
-    return _extend(batches, warehouse, model.LOOKUPS, members.new_lookup_members, RUN_TS)
+    rows = accepted_rows(batches, PER_BATCH)
+    return _extend(
+        "lookups",
+        model.LOOKUPS,
+        lambda stored: members.new_lookup_members(rows, stored, model.LOOKUPS, RUN_TS),
+        lake,
+        warehouse,
+    )
 
 
-def extend_geography(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
+def extend_geography(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Add the batches' new places under their true parents. Returns all with ``is_new``."""
-    return _extend(batches, warehouse, model.PLACES, members.new_hierarchy_members, ROW_NO)
+    rows = accepted_rows(batches, PER_BATCH)
+    return _extend(
+        "geography",
+        model.PLACES,
+        lambda stored: members.new_hierarchy_members(rows, stored, model.PLACES, ROW_NO),
+        lake,
+        warehouse,
+    )
+
+
+DIMENSION_MERGES = (extend_lookups, extend_geography, upsert_customers, upsert_products)
+"""Run in this order before an incremental load, these let batches with new members pass it."""
+
+FACT_MERGES = (upsert_orders, upsert_items)
+
+
+def _latest_batch_first() -> list[Column]:
+    return [F.desc(RUN_TS), F.asc(ROW_NO)]
 
 
 def _within_limits(
-    candidates: DataFrame, fields: Sequence[model.Field], lake: Lake, table: Table
+    table: Table, candidates: DataFrame, fields: Sequence[model.Field], lake: Lake
 ) -> DataFrame:
     candidates = materialize(candidates)
     lake.quarantine(table.name, refused_rows(candidates, fields))
     return candidates.where(~exceeds_limits(fields))
 
 
-def _upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, **options) -> DataFrame:
-    stored = warehouse.read(table.name).dropna(subset=[table.key]).dropDuplicates([table.key])
-    # The table is about to be overwritten, so the merge must not depend on it any longer.
-    merged = materialize(merge_by_key(stored, incoming, table.key, **options))
-    warehouse.replace(table.name, merged.select(*stored.columns))
-    return merged
+def _upsert(
+    table: Table, incoming: DataFrame, lake: Lake, warehouse: Warehouse, **options
+) -> DataFrame:
+    def merge() -> DataFrame:
+        stored = warehouse.read(table.name).dropna(subset=table.key).dropDuplicates([table.key])
+        return merge_by_key(stored, incoming, table.key, **options)
+
+    def publish(merged: DataFrame) -> None:
+        warehouse.replace(table.name, merged.select(*table.columns))
+
+    return _rewrite(lake, table.name, merge, publish)
 
 
 def _extend(
-    batches: DataFrame,
-    warehouse: Warehouse,
+    name: str,
     dimensions: Sequence[Table],
-    find_new: Callable[..., DataFrame],
-    order_by: str,
+    find_new: Callable[[DataFrame], DataFrame],
+    lake: Lake,
+    warehouse: Warehouse,
 ) -> DataFrame:
-    tables = warehouse.read_all(dimension.name for dimension in dimensions)
-    stored = members.stack_members(tables, dimensions)
-    added = find_new(accepted_rows(batches, PER_BATCH), stored, dimensions, order_by)
-    merged = materialize(
-        stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-    )
-    extended = members.split_members(merged, dimensions)
-    warehouse.replace_all({name: rows.to(tables[name].schema) for name, rows in extended.items()})
+    def merge() -> DataFrame:
+        tables = warehouse.read_all(dimension.name for dimension in dimensions)
+        stored = members.stack_members(tables, dimensions)
+        added = find_new(stored).select(*(F.col(n).cast(kind) for n, kind in stored.dtypes))
+        return stored.withColumn("is_new", F.lit(False)).union(added.select("*", F.lit(True)))
+
+    def publish(merged: DataFrame) -> None:
+        warehouse.replace_all(members.split_members(merged, dimensions))
+
+    return _rewrite(lake, name, merge, publish)
+
+
+def _rewrite(
+    lake: Lake, name: str, merge: Callable[[], DataFrame], publish: Callable[[DataFrame], None]
+) -> DataFrame:
+    job = f"merge_{name}"
+    if interrupted := Journal.interrupted(lake, job):
+        publish(lake.read_report(job))
+        interrupted.finish()
+
+    merged = lake.report(job, merge())
+    journal = Journal(lake, job, new_run_id())
+    journal.approve()
+    publish(merged)
+    journal.finish()
     return merged

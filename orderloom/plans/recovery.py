@@ -74,9 +74,7 @@ def repair_constraints(tables: Mapping[str, DataFrame], lake: Lake, target: Ware
 def _with_faults(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct row with its number of ``copies`` and the ``fault`` that removes it."""
     versions = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    nulls_last = F.struct(
-        *(F.struct(F.col(name).isNull().alias("missing"), name).alias(name) for name in table.columns)
-    )
+    nulls_last = F.expr(f"struct({', '.join(f'{n} IS NULL, {n}' for n in table.columns[1:])})")
     ranked = with_group_minimum(versions.withColumn("_row", nulls_last), [table.key], "_row", "_best")
     fault = F.when(F.col(table.key).isNull(), "null_key").when(
         F.col("_row") > F.col("_best"), "duplicate_key"

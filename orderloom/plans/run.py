@@ -9,9 +9,11 @@ from orderloom import feed
 from orderloom.errors import LoadError
 from orderloom.functions.dates import timestamp_literal
 from orderloom.operators.columns import normalize_headers, require_columns
-from orderloom.plans.full_load import ModelOptions, load_in_full
+from orderloom.plans.cleaning import require_readable_dates
+from orderloom.plans.full_load import ModelOptions, load_in_full, require_whole_warehouse
 from orderloom.plans.incremental_load import BatchesRefused, load_batches
-from orderloom.sources.bronze import new_landing_id
+from orderloom.scratch import short_lived_scratch
+from orderloom.sources.bronze import new_run_id
 from orderloom.sources.delivery import Delivery
 from orderloom.sources.lake import Lake
 from orderloom.sources.run_log import GLOBAL, INCREMENTAL, MODES, log_run
@@ -25,39 +27,53 @@ def run_load(
     mode: str = INCREMENTAL,
     run_ts: datetime | None = None,
     options: ModelOptions = ModelOptions(),
+    strict_dates: bool = False,
 ) -> None:
     """Load a delivery: ``GLOBAL`` rebuilds the warehouse, ``INCREMENTAL`` appends facts.
 
     ``run_ts`` defaults to now. An incremental delivery with a ``run_ts`` column of its own is a
-    backlog of several batches. Every run is logged, and a failure is raised after it is logged.
-    A run that fails its checks leaves the warehouse's tables as they were.
+    backlog of several batches. With ``strict_dates``, an unreadable date in any row fails the run
+    instead of becoming null.
+
+    Every run is logged, and a failure is raised after it is logged. A run that fails its checks
+    leaves the warehouse's tables as they were.
     """
-    run_ts = (run_ts or datetime.now()).replace(microsecond=0, tzinfo=None)
-    load_id = new_landing_id()
+    run_id, run_ts = new_run_id(), run_time(run_ts)
     try:
         if mode not in MODES:
             raise LoadError(f"unknown mode {mode!r}; use {' or '.join(MODES)}")
-        raw = _validated(delivery.read(lake.spark, lake.quarantine_path(f"bad_lines/{load_id}")))
-        if mode == GLOBAL:
-            load_in_full(raw, lake, warehouse, load_id, run_ts, options)
-        else:
-            load_batches(_with_run_time(raw, run_ts), lake, warehouse, load_id)
+        with short_lived_scratch(lake.spark):
+            raw = read_delivery(delivery, lake, run_id)
+            if strict_dates:
+                require_readable_dates(normalize_headers(raw))
+            if mode == GLOBAL:
+                load_in_full(raw, lake, warehouse, run_id, run_ts, options)
+            else:
+                require_whole_warehouse(lake)
+                load_batches(as_batches(raw, run_ts), lake, warehouse, run_id)
     except BatchesRefused:
         raise
     except Exception as error:
-        log_run(warehouse, f"{load_id}-failed", mode, run_ts, error=error)
+        log_run(warehouse, f"{run_id}-failed", mode, run_ts, error=error)
         raise
 
 
-def _validated(raw: DataFrame) -> DataFrame:
-    """Refuse unusable headers. Only the bookkeeping columns lose their raw spelling."""
+def run_time(given: datetime | None = None) -> datetime:
+    """The given time, or now, in whole seconds and without a zone."""
+    return (given or datetime.now()).replace(microsecond=0, tzinfo=None)
+
+
+def read_delivery(delivery: Delivery, lake: Lake, run_id: str) -> DataFrame:
+    """The delivery's rows if its headers are usable. Only bookkeeping columns are respelled."""
+    raw = delivery.read(lake.spark, lake.quarantine_path(f"bad_lines/{run_id}"))
     names = normalize_headers(raw).columns
     require_columns(names, feed.REQUIRED)
     bookkeeping = (feed.ROW_NO, feed.RUN_TS)
     return raw.toDF(*(new if new in bookkeeping else old for old, new in zip(raw.columns, names)))
 
 
-def _with_run_time(raw: DataFrame, run_ts: datetime) -> DataFrame:
+def as_batches(raw: DataFrame, run_ts: datetime) -> DataFrame:
+    """Put the rows that name no run of their own into the batch of ``run_ts``."""
     own = F.col(feed.RUN_TS) if feed.RUN_TS in raw.columns else F.lit(None)
     return raw.withColumn(
         feed.RUN_TS, F.coalesce(own.cast("timestamp_ntz"), timestamp_literal(run_ts))

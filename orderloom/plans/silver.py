@@ -26,7 +26,6 @@ PLACE_LINKS = {"name": NameNumbering, "path": PathNumbering}
 """How a place finds its parent. By name alone, namesakes in different countries are confused."""
 
 ORDER_DIMENSIONS = (*model.PLACES, *model.ORDER_LOOKUPS)
-ORDER_KEYS = (model.CITY, *model.ORDER_LOOKUPS)
 
 ORDER_INPUT = (
     ROW_NO,
@@ -110,7 +109,7 @@ def self_keyed_orders(
 ) -> DataFrame:
     """The order fact under keys numbered from ``rows`` alone, which are read twice."""
     numbering = number_members(rows, ORDER_DIMENSIONS, scope, link_places_by)
-    return orders(rows, [numbering.key_map(dimension) for dimension in ORDER_KEYS], scope)
+    return orders(rows, [numbering.key_map(dimension) for dimension in model.ORDER_KEYS], scope)
 
 
 def build_snowflake(raw: DataFrame, link_places_by: str = "name") -> dict[str, DataFrame]:
@@ -128,7 +127,7 @@ def build_snowflake(raw: DataFrame, link_places_by: str = "name") -> dict[str, D
         model.CATEGORY.name: categories(rows),
         model.PRODUCT.name: products(rows),
         model.CUSTOMER.name: customers(rows, numbering.key_map(model.SEGMENT)),
-        model.ORDERS.name: orders(rows, [numbering.key_map(table) for table in ORDER_KEYS]),
+        model.ORDERS.name: orders(rows, [numbering.key_map(table) for table in model.ORDER_KEYS]),
     }
     built = dict(zip(plans, map_concurrently(raw.sparkSession, materialize, plans.values())))
     member_tables = split_members(built.pop("members"), model.MEMBER_TABLES)

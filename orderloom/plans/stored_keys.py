@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from orderloom import model
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.operators.columns import stack, union_all
-from orderloom.operators.members import label_pairs, of_dimension, stack_members, stored_key_map
+from orderloom.operators.members import label_pairs, of_dimension, stored_key_maps, stored_names
 from orderloom.plans.cleaning import PER_BATCH
 
-ORDER_KEY_TABLES = tuple(table.name for table in (model.STATE, model.CITY, *model.ORDER_LOOKUPS))
+ORDER_KEY_TABLES = tuple(table.name for table in (model.STATE, *model.ORDER_KEYS))
 """The stored tables that :func:`order_key_maps` reads."""
 
 REFERENCED_TABLES = (*ORDER_KEY_TABLES, model.CUSTOMER.name, model.PRODUCT.name)
@@ -20,10 +20,7 @@ REFERENCED_TABLES = (*ORDER_KEY_TABLES, model.CUSTOMER.name, model.PRODUCT.name)
 
 def order_key_maps(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     """The stored keys for an order's city, matched together with its state, and its four labels."""
-    return [
-        stored_key_map(tables, model.CITY, parent=model.STATE),
-        *(stored_key_map(tables, lookup) for lookup in model.ORDER_LOOKUPS),
-    ]
+    return stored_key_maps(tables, model.ORDER_KEYS)
 
 
 def unknown_members(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -47,24 +44,14 @@ def unknown_members(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
         .withColumn("member_name", F.col("id").cast("string"))
     )
 
-    cities = tables[model.CITY.name].join(tables[model.STATE.name], model.STATE.key)
-    stored_names = union_all(
-        [
-            stack_members(tables, model.ORDER_LOOKUPS).select("dim_name", "member_name"),
-            cities.select(
-                F.lit(model.CITY.name).alias("dim_name"),
-                F.col(model.CITY.name_column).alias("member_name"),
-                F.col(model.STATE.name_column).alias("parent_name"),
-            ),
-        ]
-    )
+    stored = stored_names(tables, model.ORDER_KEYS)
     # Structs compare null fields as equal, which lets lookups match without a parent name.
     names = F.struct("dim_name", "member_name", "parent_name")
     unknown_names = (
-        label_pairs(rows, (model.STATE, model.CITY, *model.ORDER_LOOKUPS), ROW_NO, PER_BATCH)
+        label_pairs(rows, (model.STATE, *model.ORDER_KEYS), ROW_NO, PER_BATCH)
         .where(F.col("dim_name") != model.STATE.name)
         .withColumn("names", names)
-        .join(stored_names.select(names.alias("names")), "names", "left_anti")
+        .join(stored.select(names.alias("names")), "names", "left_anti")
     )
     return union_all([unknown_names, unknown_ids]).select(
         RUN_TS,

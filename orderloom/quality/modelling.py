@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderloom import model
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.operators.columns import listing, stack, union_all
-from orderloom.operators.constraints import keyed_rows
 from orderloom.operators.members import attach_keys, label_pairs, of_dimension, stack_members
 from orderloom.operators.rows import keep_first
 from orderloom.plans.cleaning import PER_BATCH, tidy
@@ -113,20 +112,22 @@ def rebuild_impact(stored: Mapping[str, DataFrame], rebuilt: Mapping[str, DataFr
     """What replacing the stored tables with rebuilt ones would do to each table's keys.
 
     Every distinct key is ``added``, ``removed``, ``changed`` (it would stand for other values) or
-    ``unchanged``. Both sides are counted under one grouping key, so no table is joined.
+    ``unchanged``. Both sides are grouped together instead of being joined.
     """
-    declared = model.SNOWFLAKE.values()
-    sides = [
-        keyed_rows(tables, declared).withColumn("is_new", F.lit(is_new))
-        for tables, is_new in ((stored, False), (rebuilt, True))
-    ]
     old, new = F.col("in_old"), F.col("in_new")
+    presence = (F.bool_or(old).alias("in_old"), F.bool_or(new).alias("in_new"))
+
+    def distinct_rows(table: model.Table) -> DataFrame:
+        before = stored[table.name].selectExpr(*table.columns, "true AS in_old", "false AS in_new")
+        after = rebuilt[table.name].selectExpr(*table.columns, "false", "true")
+        versions = before.union(after).groupBy(*table.columns).agg(*presence)
+        key = F.col(table.key).cast("bigint").alias("key")
+        return versions.select(F.lit(table.name).alias("table_name"), key, old, new)
+
     keys = (
-        union_all(sides)
-        .groupBy("table_name", "key_value", *model.SNOWFLAKE)
-        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
-        .groupBy("table_name", "key_value")
-        .agg(F.bool_or(old).alias("in_old"), F.bool_or(new).alias("in_new"), F.every(old & new).alias("same"))
+        union_all(map(distinct_rows, model.SNOWFLAKE.values()))
+        .groupBy("table_name", "key")
+        .agg(*presence, F.every(old & new).alias("same"))
     )
     return (
         union_all([keys, listing(keys.sparkSession, "table_name", model.SNOWFLAKE)])

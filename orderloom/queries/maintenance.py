@@ -25,14 +25,14 @@ def _read_back(warehouse: Warehouse, table: Table, merged: DataFrame) -> DataFra
 def fact_item_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored item fact with the batches' corrections and new items merged in."""
     warehouse = warehouse_copy(spark, data_dir, [model.ITEMS.name])
-    merged = merges.upsert_items(batches(spark, data_dir), warehouse)
+    merged = merges.upsert_items(batches(spark, data_dir), scratch_lake(spark), warehouse)
     return _read_back(warehouse, model.ITEMS, merged)
 
 
 def fact_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order fact with the batches' corrections and new orders merged in."""
     warehouse = warehouse_copy(spark, data_dir, [model.ORDERS.name, *stored_keys.ORDER_KEY_TABLES])
-    merged = merges.upsert_orders(batches(spark, data_dir), warehouse)
+    merged = merges.upsert_orders(batches(spark, data_dir), scratch_lake(spark), warehouse)
     return _read_back(warehouse, model.ORDERS, merged)
 
 
@@ -53,13 +53,13 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_lookup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lookups extended by the batches' new labels."""
     warehouse = warehouse_copy(spark, data_dir, [table.name for table in model.LOOKUPS])
-    return merges.extend_lookups(batches(spark, data_dir), warehouse).drop("parent_id")
+    return merges.extend_lookups(batches(spark, data_dir), scratch_lake(spark), warehouse).drop("parent_id")
 
 
 def dim_geography_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored geography extended by the batches' new places."""
     warehouse = warehouse_copy(spark, data_dir, [table.name for table in model.PLACES])
-    return merges.extend_geography(batches(spark, data_dir), warehouse)
+    return merges.extend_geography(batches(spark, data_dir), scratch_lake(spark), warehouse)
 
 
 def rekey_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_item_id",
         "order_id",
         "customer_id",
-        *(table.key for table in silver.ORDER_KEYS),
+        *(table.key for table in model.ORDER_KEYS),
         "order_item_total",
     )
 
@@ -118,7 +118,7 @@ def fact_order_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's orders under the stored dimensions' keys, and whether all of them resolved."""
     key_maps = stored_keys.order_key_maps(StoredTables(spark, data_dir))
     orders = silver.orders(accepted_batches(spark, data_dir), key_maps, PER_BATCH)
-    return orders.withColumn("resolved", all_present(table.key for table in silver.ORDER_KEYS))
+    return orders.withColumn("resolved", all_present(table.key for table in model.ORDER_KEYS))
 
 
 def prefix_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import model
 from orderloom.feed import ROW_NO
-from orderloom.plans.silver import build_snowflake
+from orderloom.plans import cleaning, silver
 from orderloom.quality import modelling, raw_feed, runs
 from orderloom.queries import dataset
 from orderloom.queries.dataset import StoredTables, accepted_batches, accepted_export, export
@@ -15,9 +15,12 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_feed.label_spellings(export(spark, data_dir))
 
 
-def strict_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date values on which ``clean(..., strict_dates=True)`` would stop."""
-    return raw_feed.unreadable_dates(export(spark, data_dir))
+def strict_date_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The date values on which a strict load stops. With ``strict``, fail as that load would."""
+    rows = export(spark, data_dir)
+    if strict:
+        cleaning.require_readable_dates(rows)
+    return cleaning.unreadable_dates(rows)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def batch_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of a full load: the keys that it would add, remove or give another meaning."""
-    rebuilt = build_snowflake(export(spark, data_dir))
+    rebuilt = silver.build_snowflake(export(spark, data_dir))
     return modelling.rebuild_impact(StoredTables(spark, data_dir), rebuilt)
 
 

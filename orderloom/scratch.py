@@ -51,7 +51,7 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the intermediate tables that this thread wrote inside the block.
+    """Remove, on leaving, the intermediate tables that were written inside the block.
 
     An application that never ends, such as a stream, would otherwise keep them for ever.
     """
@@ -63,15 +63,20 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table at ``path`` and return a scan of it."""
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
-    return write_and_read(rows, new_path(rows.sparkSession, "step"))
+    return _write_and_read(rows, new_path(rows.sparkSession, "step"))
+
+
+def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also return the bytes written, which costs no job."""
+    path = new_path(rows.sparkSession, "step")
+    return _write_and_read(rows, path), files.size(rows.sparkSession, path)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:

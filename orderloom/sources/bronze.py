@@ -24,11 +24,14 @@ LOAD = ("year", "month", "load_name")
 GLOBAL_LOAD = "global_load"
 COMPACTED_LOAD = "compacted"
 
-LANDING_ID = "landing_id"
+RUN_ID = "run_id"
 """Tells the rows of one full delivery from those that earlier ones left in other months."""
 
+# Columns that only some loads have. They read as null for the others.
+_LINEAGE = {FILE_NAME: "string", RUN_ID: "string", "filed_year": "int", "filed_month": "string"}
 
-def new_landing_id() -> str:
+
+def new_run_id() -> str:
     """An id that sorts after all earlier ones."""
     return datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
 
@@ -66,9 +69,9 @@ class Bronze:
         self.spark = spark
         self.path = f"{lake}/{FOLDER}"
 
-    def land_full(self, rows: DataFrame, run_ts: datetime, landing_id: str | None = None) -> None:
+    def land_full(self, rows: DataFrame, run_ts: datetime, run_id: str | None = None) -> None:
         """File every row under its order date's month, as that month's global load."""
-        tagged = rows.withColumn(LANDING_ID, F.lit(landing_id or new_landing_id()))
+        tagged = rows.withColumn(RUN_ID, F.lit(run_id or new_run_id()))
         self.land_by_month(tagged, run_ts, GLOBAL_LOAD)
 
     def land_by_month(self, rows: DataFrame, run_ts: datetime, load_name: str) -> None:
@@ -95,30 +98,26 @@ class Bronze:
         row first lay, so compacting the result again changes nothing. This store stays as it is.
         """
         rows = self.read().where(F.col("load_name") != GLOBAL_LOAD)
-        filed = {
-            f"filed_{part}": F.coalesce(*(n for n in (f"filed_{part}", part) if n in rows.columns))
-            for part in ("year", "month")
-        }
-        identity = [name for name in (RUN_TS, FILE_NAME, ROW_NO) if name in rows.columns]
-        once = keep_first(rows.withColumns(filed), identity, list(filed))
+        filed = {f"filed_{part}": F.coalesce(f"filed_{part}", part) for part in ("year", "month")}
+        once = keep_first(rows.withColumns(filed), [RUN_TS, FILE_NAME, ROW_NO], list(filed))
         refiled = month_columns(F.col(feed.ORDER_DATE)) | {"load_name": F.lit(COMPACTED_LOAD)}
         target._write(once.withColumns(refiled))
 
     def read(self) -> DataFrame:
         """All loads under normalised headers. Filters on ``LOAD`` columns skip whole folders."""
-        if not any(name.startswith("year=") for name in files.list_names(self.spark, self.path)):
-            return self._nothing()
-        loads = self.spark.read.option("mergeSchema", True).parquet(self.path)
-        return merge_spellings(loads).withColumns(
-            {"year": F.col("year").cast("int"), "month": two_digits(F.col("month"))}
+        if any(name.startswith("year=") for name in files.list_names(self.spark, self.path)):
+            loads = merge_spellings(self.spark.read.option("mergeSchema", True).parquet(self.path))
+        else:
+            loads = self._nothing()
+        absent = {n: F.lit(None).cast(kind) for n, kind in _LINEAGE.items() if n not in loads.columns}
+        return loads.withColumns(
+            absent | {"year": F.col("year").cast("int"), "month": two_digits(F.col("month"))}
         )
 
-    def read_full_delivery(self, landing_id: str | None = None) -> DataFrame:
+    def read_full_delivery(self, run_id: str | None = None) -> DataFrame:
         """The rows of one full delivery, by default the latest."""
         rows = self.read().where(F.col("load_name") == GLOBAL_LOAD)
-        if LANDING_ID not in rows.columns:
-            return rows
-        return rows.where(F.col(LANDING_ID) == (landing_id or rows.agg(F.max(LANDING_ID)).first()[0]))
+        return rows.where(F.col(RUN_ID) == (run_id or rows.agg(F.max(RUN_ID)).first()[0]))
 
     def _nothing(self) -> DataFrame:
         fields = [f"{field.name} {field.dataType.simpleString()}" for field in feed.LAYOUT]

@@ -10,7 +10,9 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
+from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +46,25 @@ _SQL_TYPES = {
 _LOAD_ID_FIELD = Field(LOAD_ID, "string", 64)
 _LEDGER_FIELDS = (Field("table_name", "string", 128), _LOAD_ID_FIELD, Field("row_count", "bigint"))
 
-Execute = Callable[[str], int]
-
 
 class _Miscount(LoadError):
     """The staging table does not hold each row exactly once."""
 
 
+@dataclass(frozen=True)
+class _Staged:
+    """A filled staging table, with the fields and the number of rows that it stands for."""
+
+    name: str
+    fields: tuple[Field, ...]
+    has_declared_types: bool
+    due_rows: int
+
+    def expect(self, arrived: int) -> None:
+        if arrived != self.due_rows:
+            raise _Miscount(f"{self.due_rows} rows were sent to the database, but {arrived} arrived")
+
+
 def constraint_statements() -> list[str]:
     """The DDL that has a database enforce the model's primary and foreign keys."""
     tables = model.SNOWFLAKE.values()
@@ -125,19 +139,24 @@ class DatabaseWarehouse(Warehouse):
         return statistics.withColumns({name: F.col(name).cast("bigint") for name in numbers})
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        fields = _fields(name, rows)
-
-        def publish(staging: str, expected: int) -> None:
+        def publish(staged: _Staged) -> None:
             existed, has_ledger = self.exists(name), self.exists(LEDGER)
-            with self._transaction() as execute:
+            with self._transaction() as session:
                 if existed:
-                    execute(f"DROP TABLE {name}" + ("" if self._is_derby else " CASCADE"))
+                    session.execute(f"DROP TABLE {name}" + ("" if self._is_derby else " CASCADE"))
                 if has_ledger:
-                    execute(f"DELETE FROM {LEDGER} WHERE \"table_name\" = '{name}'")
-                execute(self._create_statement(name, fields))
-                _expect(expected, execute(_copy_statement(staging, name, fields)))
-
-        self._send(rows, fields, publish)
+                    session.execute(f"DELETE FROM {LEDGER} WHERE \"table_name\" = '{name}'")
+                if staged.has_declared_types:
+                    verb = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+                    session.execute(verb.format(staged.name, name))
+                else:
+                    session.execute(self._create_statement(name, staged.fields))
+                    session.execute(_copy_statement(staged.name, name, staged.fields))
+                counted = session.executeQuery(f"SELECT COUNT(*) FROM {name}")
+                counted.next()
+                staged.expect(counted.getLong(1))
+
+        self._send(rows, _fields(name, rows), publish)
 
     def append(self, name: str, rows: DataFrame) -> None:
         fields = _fields(name, rows.drop(LOAD_ID))
@@ -146,12 +165,13 @@ class DatabaseWarehouse(Warehouse):
                 if not self.exists(table):
                     self.execute(self._create_statement(table, its_fields))
 
-        def publish(staging: str, expected: int) -> None:
-            with self._transaction() as execute:
-                _expect(expected, execute(_copy_statement(staging, name, fields)))
-                execute(
-                    f"INSERT INTO {LEDGER} SELECT '{name}', id, COUNT(*) FROM "
-                    f"(SELECT {_staged_value(_LOAD_ID_FIELD)} AS id FROM {staging}) sent GROUP BY id"
+        def publish(staged: _Staged) -> None:
+            load_ids = f"SELECT {_staged_value(_LOAD_ID_FIELD)} AS id FROM {staged.name}"
+            with self._transaction() as session:
+                staged.expect(session.executeLargeUpdate(_copy_statement(staged.name, name, fields)))
+                session.execute(
+                    f"INSERT INTO {LEDGER} "
+                    f"SELECT '{name}', id, COUNT(*) FROM ({load_ids}) sent GROUP BY id"
                 )
 
         unsent = rows.join(self.loads(name), LOAD_ID, "left_anti")
@@ -159,32 +179,34 @@ class DatabaseWarehouse(Warehouse):
 
     def execute(self, *statements: str) -> None:
         """Run statements, such as :func:`constraint_statements`, in one transaction."""
-        with self._transaction() as execute:
+        with self._transaction() as session:
             for statement in statements:
-                execute(statement)
+                session.execute(statement)
 
     def _send(
-        self, rows: DataFrame, fields: tuple[Field, ...], publish: Callable[[str, int], None]
+        self, rows: DataFrame, fields: tuple[Field, ...], publish: Callable[[_Staged], None]
     ) -> None:
-        """Fill a staging table in parallel and hand it, with the due row count, to ``publish``."""
+        """Fill a staging table in parallel and hand it to ``publish``."""
         doubles = {f.name: nan_to_null(F.col(f.name)) for f in fields if f.type == "double"}
         typed = conform(rows.select(*(field.name for field in fields)), fields).withColumns(doubles)
         options = {"batchsize": str(ROWS_PER_CHUNK), "numPartitions": str(self.connections)}
-        # Spark sends a null string as the database's unbounded text type, which Derby refuses
-        # for a column with a length.
-        unbounded = tuple(Field(field.name, field.type) for field in fields)
-        expected = typed.count()
+        if self._is_derby:
+            due_rows, fields, staging_fields = _fit_to_derby(typed, fields)
+        else:
+            due_rows, staging_fields = typed.count(), fields
+
         for attempts_left in reversed(range(SEND_ATTEMPTS)):
-            staging = f"staging_{uuid.uuid4().hex}"
-            self.execute(self._create_statement(staging, unbounded))
+            staged = _Staged(f"staging_{uuid.uuid4().hex}", fields, staging_fields == fields, due_rows)
+            self.execute(self._create_statement(staged.name, staging_fields))
             try:
-                typed.write.jdbc(self.url, staging, "append", self.properties | options)
-                return publish(staging, expected)
+                typed.write.jdbc(self.url, staged.name, "append", self.properties | options)
+                return publish(staged)
             except _Miscount:
                 if not attempts_left:
                     raise
             finally:
-                self.execute(f"DROP TABLE {staging}")
+                if self.exists(staged.name):
+                    self.execute(f"DROP TABLE {staged.name}")
 
     def _create_statement(self, name: str, fields: tuple[Field, ...]) -> str:
         def sql_type(field: Field) -> str:
@@ -208,12 +230,13 @@ class DatabaseWarehouse(Warehouse):
         return java.sql.DriverManager.getConnection(self.url, properties)
 
     @contextmanager
-    def _transaction(self) -> Iterator[Execute]:
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement object whose work is committed together, or not at all."""
         with self._one_transaction, closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as statement:
-                    yield statement.executeLargeUpdate
+                    yield statement
                 connection.commit()
             except BaseException:
                 connection.rollback()
@@ -268,6 +291,17 @@ def _copy_statement(staging: str, target: str, fields: tuple[Field, ...]) -> str
     return f"INSERT INTO {target} ({columns}) SELECT {values} FROM {staging}"
 
 
-def _expect(expected: int, moved: int) -> None:
-    if moved != expected:
-        raise _Miscount(f"{expected} rows were sent to the database, but {moved} arrived")
+def _fit_to_derby(
+    rows: DataFrame, fields: tuple[Field, ...]
+) -> tuple[int, tuple[Field, ...], tuple[Field, ...]]:
+    """The row count, and the fields of the table and of its staging table.
+
+    Derby counts a character beyond U+FFFF as two, so a column is widened if a permitted value
+    needs that. Staged text has no length, since Derby refuses Spark's nulls for a column with one.
+    """
+    bounded = [field.name for field in fields if field.max_length]
+    units = (f"coalesce(max(octet_length(encode({name}, 'UTF-16BE'))), 0) div 2" for name in bounded)
+    count, *longest = rows.selectExpr("count(*)", *units).first()
+    needed = dict(zip(bounded, longest))
+    widened = (Field(f.name, f.type, f.max_length and max(f.max_length, needed[f.name])) for f in fields)
+    return count, tuple(widened), tuple(Field(field.name, field.type) for field in fields)

@@ -18,9 +18,8 @@ class Lake:
     def bronze(self) -> Bronze:
         return Bronze(self.spark, self.root)
 
-    @property
-    def journal_path(self) -> str:
-        return f"{self.root}/journal"
+    def journal_path(self, job: str) -> str:
+        return f"{self.root}/journal/{job}"
 
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
@@ -33,6 +32,9 @@ class Lake:
         """Write a report, replacing an earlier one of that name, and return it read back."""
         return self._save(f"{self.root}/reports/{name}", rows, "overwrite")
 
+    def read_report(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/reports/{name}")
+
     def _save(self, path: str, rows: DataFrame, mode: str) -> DataFrame:
         rows.write.parquet(path, mode)
         return self.spark.read.schema(rows.schema).parquet(path)

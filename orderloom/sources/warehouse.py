@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import files, model
@@ -79,7 +79,7 @@ class PartitionedWarehouse(Warehouse):
         """The table's rows, with ``load_id`` if the table can be appended to."""
 
     @abstractmethod
-    def _overwrite_table(self, name: str, writer: DataFrameWriter) -> None: ...
+    def _overwrite_table(self, name: str, rows: DataFrame, partitions: list[str]) -> None: ...
 
     @abstractmethod
     def _overwrite_loads(self, name: str, rows: DataFrame) -> None: ...
@@ -93,14 +93,13 @@ class PartitionedWarehouse(Warehouse):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         if name in model.TABLES and model.TABLES[name].appendable:
-            writer = rows.withColumn(LOAD_ID, F.lit(BASE_LOAD)).write.partitionBy(LOAD_ID)
+            self._overwrite_table(name, rows.withColumn(LOAD_ID, F.lit(BASE_LOAD)), [LOAD_ID])
         else:
-            writer = rows.write
-        self._overwrite_table(name, writer)
+            self._overwrite_table(name, rows, [])
 
     def append(self, name: str, rows: DataFrame) -> None:
         if not self.exists(name):
-            self._overwrite_table(name, rows.hint("rebalance", LOAD_ID).write.partitionBy(LOAD_ID))
+            self._overwrite_table(name, rows.hint("rebalance", LOAD_ID), [LOAD_ID])
             return
         # Stored columns may be wider than declared, and all files of a table must agree.
         casts = (F.col(field.name).cast(field.dataType) for field in self._appendable(name).schema)
@@ -132,17 +131,18 @@ class ParquetWarehouse(PartitionedWarehouse):
         path = f"{self.root}/{name}"
         if not self.exists(name):
             raise LoadError(f"the warehouse at {self.root} has no table {name}")
-        if all(entry.startswith(("_", ".")) for entry in files.list_names(self.spark, path)):
-            # Spark writes no file for an empty partitioned table, so none tells its columns.
-            return empty_frame(self.spark, f"{model.TABLES[name].schema}, {LOAD_ID} string")
         stored = self.spark.read.parquet(path)
         if dict(stored.dtypes).get(LOAD_ID, "string") == "string":
             return stored
         # Load ids that are all digits would be taken for numbers and lose their leading zeros.
         return self.spark.read.schema(stored.drop(LOAD_ID).schema.add(LOAD_ID, "string")).parquet(path)
 
-    def _overwrite_table(self, name: str, writer: DataFrameWriter) -> None:
-        writer.option("partitionOverwriteMode", "static").parquet(f"{self.root}/{name}", "overwrite")
+    def _overwrite_table(self, name: str, rows: DataFrame, partitions: list[str]) -> None:
+        path = f"{self.root}/{name}"
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitions)
+        if partitions and not any(LOAD_ID in entry for entry in files.list_names(self.spark, path)):
+            # An empty partitioned table would have no file to tell its columns.
+            rows.drop(LOAD_ID).limit(0).write.parquet(f"{path}/{LOAD_ID}={BASE_LOAD}")
 
     def _overwrite_loads(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.partitionBy(LOAD_ID).option("partitionOverwriteMode", "dynamic")
@@ -162,10 +162,10 @@ class CatalogWarehouse(PartitionedWarehouse):
     def read_with_loads(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 
-    def _overwrite_table(self, name: str, writer: DataFrameWriter) -> None:
+    def _overwrite_table(self, name: str, rows: DataFrame, partitions: list[str]) -> None:
         # The option is saved with the table and governs later inserts.
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.saveAsTable(f"{self.database}.{name}", "parquet", "overwrite")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.saveAsTable(f"{self.database}.{name}", "parquet", "overwrite", partitions)
 
     def _overwrite_loads(self, name: str, rows: DataFrame) -> None:
         rows.write.insertInto(f"{self.database}.{name}", overwrite=True)

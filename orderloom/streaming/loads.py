@@ -1,7 +1,6 @@
 """Streams that land CSV files in Bronze and append item facts."""
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.operators.conformance import conform
 from orderloom.plans import silver
 from orderloom.plans.cleaning import PER_BATCH, accepted_rows
+from orderloom.plans.run import run_time
 from orderloom.scratch import materialize, short_lived_scratch
 from orderloom.sources import csv_files
 from orderloom.sources.lake import Lake
@@ -37,8 +37,7 @@ class CsvToBronze(StreamingJob):
         with short_lived_scratch(self.spark):
             scan = csv_files.parse_lines(rows, feed.LAYOUT)
             self.bad_lines.write(scan.bad_lines, epoch)
-            run_ts = datetime.now().replace(microsecond=0)
-            self.bronze.land_by_month(scan.records, run_ts, f"stream_{epoch}")
+            self.bronze.land_by_month(scan.records, run_time(), f"stream_{epoch}")
 
     def result(self) -> DataFrame:
         return self.bronze.read().where(F.col("load_name").startswith("stream_"))

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from orderloom import cli, model
+from orderloom.analytics.views import wide_items
 from orderloom.errors import LimitError, LoadError
 from orderloom.plans import merges
 from orderloom.plans.full_load import restart_full_load
@@ -16,6 +17,7 @@ from orderloom.sources.lake import Lake
 from orderloom.sources.warehouse import ParquetWarehouse
 from tests.builders import LATER_RUN, RUN, batch_rows, feed_rows, stored_tables, values
 
+ITEMS = model.ITEMS.name
 TAKEN_ID = 250620037239
 HISTORY = ({}, {"order_id": TAKEN_ID, "type": "cash", "department_name": "Garden"})
 
@@ -96,13 +98,15 @@ def test_a_restart_needs_only_the_lake_and_logs_success_once(spark, lake, loaded
         run_load(delivery, lake, FailsOn(loaded, "dim_city"), "GLOBAL", LATER_RUN)
     delivery_of(feed_rows(spark), tmp_path / "in")
     written = table_files(loaded, "dim_state")
+    with pytest.raises(LoadError, match="restart it first"):
+        run_load(delivery, lake, loaded)
 
     assert restart_full_load(lake, loaded)
     assert not restart_full_load(lake, loaded)
     assert table_files(loaded, "dim_state") == written
     assert values(loaded.read("dim_city")) == [(1, "Newtown", 1)]
     assert values(loaded.read("fact_order"), "order_id") == [9]
-    assert logged(loaded, "estado", "filas_insertadas")[1:] == [("FAILED", 0), ("SUCCESS", 1)]
+    assert logged(loaded, "estado", "filas_insertadas")[1:] == [("FAILED", 0)] * 2 + [("SUCCESS", 1)]
 
 
 def test_each_batch_passes_or_fails_whole(spark, lake, loaded, tmp_path):
@@ -157,16 +161,39 @@ def test_the_command_line_reports_failures_by_status(spark, lake, loaded, tmp_pa
     assert cli.main(["check", *targets], spark) == 1
 
 
+def test_strict_dates_stop_a_load_even_in_a_dropped_row(spark, lake, loaded, tmp_path):
+    rows = feed_rows(spark, {}, {"order_id": None, "shipping_date_dateorders": "soon"})
+    with pytest.raises(LoadError, match="row 2 has an unreadable shipping_date_dateorders: 'soon'"):
+        run_load(delivery_of(rows, tmp_path / "in"), lake, loaded, strict_dates=True)
+
+
+def test_a_batch_with_new_members_loads_once_they_are_merged(spark, lake, loaded, tmp_path):
+    news = {"customer_id": 51, "product_card_id": 201, "type": "barter", "order_city": "Newtown"}
+    delivery = delivery_of(batch_rows(spark, news), tmp_path / "in")
+    arguments = [delivery.path, "--format=parquet", "--lake", lake.root, "--warehouse", loaded.root]
+    assert [cli.main([job, *arguments], spark) for job in ("load", "merge", "load")] == [1, 0, 0]
+    appended = wide_items(loaded.read_all()).where("customer_id = 51")
+    assert values(appended, "type_name", "city_name", "market_name") == [("Barter", "Newtown", "North")]
+
+
+def test_a_merge_that_died_while_writing_loses_no_stored_row(spark, lake, loaded):
+    with pytest.raises(OSError):
+        merges.upsert_items(batch_rows(spark, {"order_item_id": 7}), lake, FailsOn(loaded, ITEMS))
+    loaded.replace(ITEMS, stored_tables(spark)[ITEMS])
+    merges.upsert_items(batch_rows(spark, {"order_item_id": 8}), lake, loaded)
+    assert values(loaded.read(ITEMS), "order_item_id") == [7, 8, 101, 102]
+
+
 def test_merging_again_changes_nothing(spark, lake, loaded):
     news = {"customer_id": 51, "type": "barter", "order_country": "Beland", "product_price": 30.0}
     batch = batch_rows(spark, news, {"customer_zipcode": "9" * 21})
     jobs = {
-        "dim_type": lambda: merges.extend_lookups(batch, loaded),
-        "dim_city": lambda: merges.extend_geography(batch, loaded),
+        "dim_type": lambda: merges.extend_lookups(batch, lake, loaded),
+        "dim_city": lambda: merges.extend_geography(batch, lake, loaded),
         "dim_customer": lambda: merges.upsert_customers(batch, lake, loaded),
         "dim_product": lambda: merges.upsert_products(batch, lake, loaded),
-        "fact_order": lambda: merges.upsert_orders(batch, loaded),
-        "fact_item_order": lambda: merges.upsert_items(batch, loaded),
+        "fact_order": lambda: merges.upsert_orders(batch, lake, loaded),
+        "fact_item_order": lambda: merges.upsert_items(batch, lake, loaded),
     }
     merged = {}
     for name, job in jobs.items():

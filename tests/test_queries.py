@@ -1,24 +1,20 @@
 """Every ready-made query that has a DuckDB statement returns exactly what that statement does."""
 
 import importlib
-import inspect
 
 import pytest
 
+from orderloom.queries.catalogue import all_queries
 from tests.comparison import assert_matches_sql
 
-AREAS = ("ingestion", "modelling", "loads", "maintenance", "quality", "reports", "streams")
-
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 def queries_with_statements():
-    for area in AREAS:
-        module = importlib.import_module(f"orderloom.queries.{area}")
-        statements = importlib.import_module(f"orderloom.queries.{area}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize("query, statement", list(queries_with_statements()))

@@ -57,7 +57,7 @@ def test_loads_are_appended_once_and_forgotten_by_a_replacement(spark, any_wareh
 
 
 def test_text_nulls_and_undeclared_tables_survive(spark, any_warehouse):
-    names = [(1, None), (2, ""), (3, " Décor ")]
+    names = [(1, None), (2, ""), (3, " Décor "), (4, "😀" * 50)]
     notes = frame(spark, "id int, note string", names)
     any_warehouse.replace_all({"dim_type": notes.toDF("type_id", "type_name"), "notes": notes})
     assert values(any_warehouse.read("dim_type")) == values(any_warehouse.read("notes")) == names
