@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import Table
@@ -20,16 +20,16 @@ def stacked_keys(tables: Mapping[str, DataFrame], declared: Iterable[Table]) ->
     )
 
 
-def primary_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
-    """One row per table and key value that is null or repeated.
+def bad_keys(
+    tables: Mapping[str, DataFrame], declared: Iterable[Table]
+) -> tuple[DataFrame, dict[Table, DataFrame]]:
+    """The null and repeated keys with their ``row_count``: all together, and per offending table.
 
-    ``row_count`` counts the rows with that key and ``distinct_rows`` the different ones among
-    them, which tells a retried write from a real conflict. Only keys are shuffled to find the bad
-    ones; whole rows are compared just for those.
+    Only keys are read and shuffled.
     """
     declared = list(declared)
     is_null = F.col("key_value").isNull()
-    bad_keys, seen = materialize_and_measure(
+    found, seen = materialize_and_measure(
         stacked_keys(tables, declared)
         .groupBy("table_name", "key_value")
         .agg(
@@ -39,20 +39,32 @@ def primary_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[T
         .where(is_null | (F.col("row_count") > 1)),
         tables=F.collect_set("table_name"),
     )
-    if not seen["tables"]:
-        return bad_keys.withColumn("distinct_rows", F.col("row_count"))
+    offenders = (table for table in declared if table.name in seen["tables"])
+    return found, {table: found.where(F.col("table_name") == table.name) for table in offenders}
 
-    def offending_rows(table: Table) -> DataFrame:
-        its_keys = bad_keys.where(F.col("table_name") == table.name)
-        matched = tables[table.name].join(its_keys, F.col(table.key).eqNullSafe(F.col("key_value")))
-        return matched.select(*bad_keys.columns, F.struct(*table.columns).alias(table.name))
 
-    return (
-        union_all(offending_rows(table) for table in declared if table.name in seen["tables"])
-        .distinct()
-        .groupBy(*bad_keys.columns)
-        .agg(F.count("*").alias("distinct_rows"))
+def has_bad_key(table: Table) -> Column:
+    """The condition for joining a table with its :func:`bad_keys`."""
+    return F.col(table.key).eqNullSafe(F.col("key_value"))
+
+
+def primary_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
+    """One row per table and key value that is null or repeated.
+
+    ``row_count`` counts the rows with that key and ``distinct_rows`` the different ones among
+    them, which tells a retried write from a real conflict. Only those rows are compared whole.
+    """
+    found, per_table = bad_keys(tables, declared)
+    if not per_table:
+        return found.withColumn("distinct_rows", F.col("row_count"))
+    offending_rows = union_all(
+        tables[table.name]
+        .join(keys, has_bad_key(table))
+        .select(*found.columns, F.struct(*table.columns).alias(table.name))
+        for table, keys in per_table.items()
     )
+    versions = offending_rows.distinct().groupBy(*found.columns)
+    return versions.agg(F.count("*").alias("distinct_rows"))
 
 
 def foreign_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
@@ -65,7 +77,7 @@ def foreign_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[T
     constraints = [key for table in declared for key in table.foreign_keys]
 
     def side(name: str, is_child: bool) -> dict:
-        return {"missing_key": F.col(name).cast("bigint"), "is_child": F.lit(is_child)}
+        return {"missing_key": F.expr(f"bigint({name})"), "is_child": F.lit(is_child)}
 
     sides = []
     for table in declared:

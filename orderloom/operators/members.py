@@ -1,21 +1,18 @@
-"""Lookups and hierarchies: dimensions that give surrogate keys to the labels in a feed.
+"""Members: the rows of the lookups and place levels, which give surrogate keys to labels.
 
-All of them are built together in one stacked frame of *members*, with the columns ``dim_name``,
-``member_id``, ``member_name`` and ``parent_id``, so the number of scans and shuffles does not
-grow with the number of dimensions. ``scope`` names columns whose groups are numbered apart.
+Jobs handle all member tables together in one stacked frame with the columns ``dim_name``,
+``member_id``, ``member_name`` and ``parent_id``, so that the number of scans and shuffles does not
+grow with the number of dimensions. A *key map* is a frame of labels whose last column is their key.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import tidy_label
 from orderloom.model import SNOWFLAKE, Table
 from orderloom.operators.columns import stack, union_all
-from orderloom.operators.ordered import position, scan_in_order, sum_before
-from orderloom.operators.rows import tidy_labels
 from orderloom.scratch import materialize
 
 MEMBER_COLUMNS = ("dim_name", "member_id", "member_name", "parent_id")
@@ -24,264 +21,72 @@ MEMBER_COLUMNS = ("dim_name", "member_id", "member_name", "parent_id")
 def stack_members(tables: Mapping[str, DataFrame], dimensions: Sequence[Table]) -> DataFrame:
     """The stacked form of separate member tables."""
     return union_all(
-        tables[dimension.name].select(
-            F.lit(dimension.name).alias("dim_name"),
-            F.col(dimension.key).alias("member_id"),
-            F.col(dimension.name_column).alias("member_name"),
-            _parent_key(dimension).alias("parent_id"),
+        tables[table.name].selectExpr(
+            f"'{table.name}' AS dim_name",
+            f"{table.key} AS member_id",
+            f"{table.name_column} AS member_name",
+            f"{table.foreign_keys[0].column if table.foreign_keys else 'int(NULL)'} AS parent_id",
         )
-        for dimension in dimensions
+        for table in dimensions
     )
 
 
 def split_members(members: DataFrame, dimensions: Sequence[Table]) -> dict[str, DataFrame]:
     """Stacked members as one table per dimension, under that table's own column names."""
     return {
-        dimension.name: of_dimension(members, dimension).select(
-            *(F.col(old).alias(new) for old, new in zip(MEMBER_COLUMNS[1:], dimension.columns))
+        table.name: of_dimension(members, table).selectExpr(
+            *(f"{old} AS {new}" for old, new in zip(MEMBER_COLUMNS[1:], table.columns))
         )
-        for dimension in dimensions
+        for table in dimensions
     }
 
 
 def of_dimension(stacked: DataFrame, dimension: Table) -> DataFrame:
-    return stacked.where(F.col("dim_name") == dimension.name)
-
+    return stacked.where(f"dim_name = '{dimension.name}'")
 
-def _parent_key(dimension: Table) -> Column:
-    keys = dimension.foreign_keys
-    return F.col(keys[0].column) if keys else F.lit(None).cast("int")
 
-
-def _parents(dimensions: Sequence[Table]) -> dict[str, Table]:
+def parents_among(dimensions: Sequence[Table]) -> dict[Table, Table]:
     """The parent of each dimension whose parent is among ``dimensions`` too."""
-    by_name = {dimension.name: dimension for dimension in dimensions}
+    by_name = {table.name: table for table in dimensions}
     return {
-        dimension.name: by_name[key.parent]
-        for dimension in dimensions
-        for key in dimension.foreign_keys
+        table: by_name[key.parent]
+        for table in dimensions
+        for key in table.foreign_keys
         if key.parent in by_name
     }
 
 
-def _parent_dimension(dimensions: Sequence[Table]) -> Column:
-    name = F.lit(None).cast("string")
-    for child, parent in _parents(dimensions).items():
-        name = F.when(F.col("dim_name") == child, parent.name).otherwise(name)
-    return name
-
-
 def label_pairs(
     rows: DataFrame, dimensions: Sequence[Table], order_by: str, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each dimension's distinct tidied ``member_name`` and ``parent_name``, in one scan.
 
-    ``first_seen`` is the pair's lowest ``order_by`` and ``row_count`` its number of rows. Rows
-    are grouped by their raw spellings first, so each spelling is tidied once, not once per row.
+    ``first_seen`` is the pair's lowest ``order_by`` and ``row_count`` its number of rows, both
+    within each group of the ``scope`` columns. Rows are grouped by their raw spellings first, so
+    each spelling is tidied once, not once per row.
     """
-    parents = _parents(dimensions)
+    parents = parents_among(dimensions)
     variants = {
-        dimension.name: {
-            "member_name": F.col(dimension.label).cast("string"),
-            "parent_name": (
-                F.col(parents[dimension.name].label) if dimension.name in parents else F.lit(None)
-            ).cast("string"),
+        table.name: {
+            "member_name": F.expr(f"string({table.label})"),
+            "parent_name": F.expr(f"string({parents[table].label if table in parents else 'NULL'})"),
         }
-        for dimension in dimensions
+        for table in dimensions
     }
-    spellings = (
-        stack(rows, list(dict.fromkeys([*scope, order_by])), "dim_name", variants)
-        .groupBy(*scope, "dim_name", "member_name", "parent_name")
+    pair = (*scope, "dim_name", "member_name", "parent_name")
+    has_parent = F.col("dim_name").isin([table.name for table in parents])
+    tidied = {
+        "member_name": tidy_label(F.col("member_name")),
+        "parent_name": F.when(has_parent, tidy_label(F.col("parent_name"))),
+    }
+    return (
+        stack(rows, [*scope, order_by], "dim_name", variants)
+        .groupBy(*pair)
         .agg(F.min(order_by).alias("first_seen"), F.count("*").alias("row_count"))
+        .withColumns(tidied)
+        .groupBy(*pair)
+        .agg(F.min("first_seen").alias("first_seen"), F.sum("row_count").alias("row_count"))
     )
-    has_parent = F.col("dim_name").isin(list(parents))
-    tidied = spellings.withColumns(
-        {
-            "member_name": tidy_label(F.col("member_name")),
-            "parent_name": F.when(has_parent, tidy_label(F.col("parent_name"))),
-        }
-    )
-    return tidied.groupBy(*scope, "dim_name", "member_name", "parent_name").agg(
-        F.min("first_seen").alias("first_seen"), F.sum("row_count").alias("row_count")
-    )
-
-
-@dataclass(frozen=True)
-class NameNumbering:
-    """Members that link to their parent by its name alone.
-
-    A dimension without a parent is numbered in sorted order. Below it, a (name, parent name)
-    pair makes one member under *every* parent of that name, numbered by the pair's first
-    appearance and then by parent. Each pair thus owns a block of consecutive ids. Only the blocks
-    are sorted, and facts get their keys from them without the members ever being listed.
-    """
-
-    blocks: DataFrame
-    dimensions: Sequence[Table]
-    scope: Sequence[str]
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, dimensions: Sequence[Table], order_by: str, scope: Sequence[str] = ()
-    ) -> "NameNumbering":
-        """Number the labels in ``rows``. ``dimensions`` list parents before their children."""
-        pairs = label_pairs(rows, dimensions, order_by, scope).drop("row_count")
-        sized = _with_block_sizes(pairs, dimensions, scope).withColumn(
-            "first_seen", F.when(F.col("parent_name").isNotNull(), F.col("first_seen"))
-        )
-        blocks = scan_in_order(
-            sized,
-            [*scope, "dim_name"],
-            ["first_seen", "member_name"],
-            ids_before=sum_before(F.col("size")),
-        )
-        return cls(blocks, dimensions, scope)
-
-    def key_map(self, dimension: Table) -> DataFrame:
-        """The lowest id for each label, or for each pair of label and parent label."""
-        keys = self.blocks.withColumn("member_id", (F.col("ids_before") + 1).cast("int"))
-        return _key_map(keys, dimension, _parents(self.dimensions).get(dimension.name), self.scope)
-
-    def members(self) -> DataFrame:
-        parents = _parents(self.dimensions)
-        member_id = (F.col("ids_before") + F.col("nth_parent")).cast("int")
-        if not parents:
-            return self.blocks.withColumn("nth_parent", F.lit(1)).select(
-                *self.scope,
-                "dim_name",
-                member_id.alias("member_id"),
-                "member_name",
-                F.lit(None).cast("int").alias("parent_id"),
-            )
-
-        def listed(blocks: DataFrame) -> DataFrame:
-            nth_parent = F.explode(F.sequence(F.lit(1), F.col("size").cast("int")))
-            return blocks.withColumn("nth_parent", nth_parent).withColumn("member_id", member_id)
-
-        is_parent = F.col("dim_name").isin([parent.name for parent in parents.values()])
-        namesakes = Window.partitionBy(*self.scope, "dim_name", "member_name").orderBy("member_id")
-        ranked_parents = listed(self.blocks.where(is_parent)).select(
-            *self.scope,
-            F.col("dim_name").alias("parent_dimension"),
-            F.col("member_name").alias("parent_name"),
-            F.row_number().over(namesakes).alias("nth_parent"),
-            F.col("member_id").alias("parent_id"),
-        )
-        # Few blocks can hold many members, so they are spread out before they are listed.
-        tasks = self.blocks.sparkSession.sparkContext.defaultParallelism
-        return (
-            listed(self.blocks.repartition(tasks, "ids_before"))
-            .withColumn("parent_dimension", _parent_dimension(self.dimensions))
-            .join(
-                ranked_parents,
-                [*self.scope, "parent_dimension", "parent_name", "nth_parent"],
-                "left",
-            )
-            .select(*self.scope, *MEMBER_COLUMNS)
-        )
-
-
-def _with_block_sizes(
-    pairs: DataFrame, dimensions: Sequence[Table], scope: Sequence[str]
-) -> DataFrame:
-    """Add ``size``: how many members of the level above carry the pair's parent name."""
-    parents = _parents(dimensions)
-    # Names at the top of a hierarchy are unique, so only the third level and below can fan out.
-    fanning = {child: parent for child, parent in parents.items() if parent.name in parents}
-    if fanning:
-        pairs = materialize(pairs)
-    single = pairs.where(~F.col("dim_name").isin(list(fanning)))
-    single = single.withColumn("size", F.lit(1).cast("bigint"))
-    levels: dict[str, DataFrame] = {}
-    for child, parent in fanning.items():
-        above = levels[parent.name] if parent.name in levels else of_dimension(single, parent)
-        namesakes = above.groupBy(*scope, F.col("member_name").alias("parent_name")).agg(
-            F.sum("size").alias("size")
-        )
-        level = pairs.where(F.col("dim_name") == child)
-        levels[child] = level.join(namesakes, [*scope, "parent_name"], "left")
-    return union_all([single, *levels.values()])
-
-
-@dataclass(frozen=True)
-class PathNumbering:
-    """Members that are identified by their whole ancestry, so that namesakes stay apart.
-
-    A dimension without a parent is numbered in sorted order, any other by first appearance.
-    """
-
-    paths: DataFrame
-    dimensions: Sequence[Table]
-    scope: Sequence[str]
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, dimensions: Sequence[Table], order_by: str, scope: Sequence[str] = ()
-    ) -> "PathNumbering":
-        """Number the label paths in ``rows``."""
-        variants = {
-            dimension.name: {"path": F.array(*_ancestry(dimension, dimensions))}
-            for dimension in dimensions
-        }
-        paths = (
-            stack(rows, [*scope, order_by], "dim_name", variants)
-            .groupBy(*scope, "dim_name", "path")
-            .agg(F.min(order_by).alias("first_seen"), F.count("*").alias("row_count"))
-            .withColumn("path", F.transform("path", lambda label: tidy_label(label)))
-            .groupBy(*scope, "dim_name", "path")
-            .agg(F.min("first_seen").alias("first_seen"), F.sum("row_count").alias("row_count"))
-            .withColumn("first_seen", F.when(F.size("path") > 1, F.col("first_seen")))
-        )
-        numbered = scan_in_order(
-            paths, [*scope, "dim_name"], ["first_seen", "path"], member_id=position()
-        )
-        return cls(
-            numbered.withColumn("member_id", F.col("member_id").cast("int")), dimensions, scope
-        )
-
-    def key_map(self, dimension: Table) -> DataFrame:
-        """The id for each combination of labels from the top level down to this one."""
-        labels = _ancestry(dimension, self.dimensions)
-        return of_dimension(self.paths, dimension).select(
-            *self.scope,
-            *(F.get("path", step).alias(label) for step, label in enumerate(labels)),
-            F.col("member_id").alias(dimension.key),
-        )
-
-    def members(self) -> DataFrame:
-        """The members, each with the ``row_count`` of its path."""
-        parents = self.paths.select(
-            *self.scope,
-            F.col("dim_name").alias("parent_dimension"),
-            F.col("path").alias("parent_path"),
-            F.col("member_id").alias("parent_id"),
-        ).where(F.col("parent_dimension").isin([p.name for p in _parents(self.dimensions).values()]))
-        children = self.paths.withColumns(
-            {
-                "member_name": F.element_at("path", -1),
-                "parent_dimension": _parent_dimension(self.dimensions),
-                "parent_path": F.slice("path", 1, F.size("path") - 1),
-            }
-        )
-        return children.join(
-            parents, [*self.scope, "parent_dimension", "parent_path"], "left"
-        ).select(*self.scope, *MEMBER_COLUMNS, "row_count")
-
-
-def _ancestry(dimension: Table, dimensions: Sequence[Table]) -> list[str]:
-    parent = _parents(dimensions).get(dimension.name)
-    return [*(_ancestry(parent, dimensions) if parent else []), dimension.label]
-
-
-def attach_keys(rows: DataFrame, key_maps: Sequence[DataFrame]) -> DataFrame:
-    """Add each map's last column, matching on its other columns. No match gives null.
-
-    Spark broadcasts a map that it finds small enough; otherwise it shuffles both sides and
-    splits the partitions of hot labels.
-    """
-    for key_map in key_maps:
-        rows = rows.join(key_map, key_map.columns[:-1], "left")
-    return rows
 
 
 def stored_names(tables: Mapping[str, DataFrame], dimensions: Sequence[Table]) -> DataFrame:
@@ -289,35 +94,35 @@ def stored_names(tables: Mapping[str, DataFrame], dimensions: Sequence[Table]) -
 
     def named(dimension: Table) -> DataFrame:
         members = stack_members(tables, [dimension])
-        if not dimension.foreign_keys:
-            return members.withColumn("parent_name", F.lit(None).cast("string"))
         parent = _declared_parent(dimension)
+        if parent is None:
+            return members.withColumn("parent_name", F.lit(None).cast("string"))
         names = tables[parent.name].select(parent.key, parent.name_column)
         return members.join(names.toDF("parent_id", "parent_name"), "parent_id")
 
     return union_all(map(named, dimensions))
 
 
-def stored_key_maps(tables: Mapping[str, DataFrame], dimensions: Sequence[Table]) -> list[DataFrame]:
-    """Per dimension, the lowest stored id for each label or each label and parent label."""
+def stored_key_maps(
+    tables: Mapping[str, DataFrame], dimensions: Sequence[Table]
+) -> list[DataFrame]:
+    """Per dimension, the lowest stored id for each label, or each label and parent label."""
     keys = materialize(
         stored_names(tables, dimensions)
         .groupBy("dim_name", "member_name", "parent_name")
         .agg(F.min("member_id").alias("member_id"))
     )
-    return [
-        _key_map(keys, table, _declared_parent(table) if table.foreign_keys else None)
-        for table in dimensions
-    ]
+    return [key_map(keys, table, _declared_parent(table)) for table in dimensions]
 
 
-def _declared_parent(dimension: Table) -> Table:
-    return SNOWFLAKE[dimension.foreign_keys[0].parent]
+def _declared_parent(dimension: Table) -> Table | None:
+    return SNOWFLAKE[dimension.foreign_keys[0].parent] if dimension.foreign_keys else None
 
 
-def _key_map(
+def key_map(
     keys: DataFrame, dimension: Table, parent: Table | None, scope: Sequence[str] = ()
 ) -> DataFrame:
+    """One dimension's key map, from stacked ``keys`` with one ``member_id`` per pair of names."""
     return of_dimension(keys, dimension).selectExpr(
         *scope,
         f"member_name AS {dimension.label}",
@@ -326,59 +131,12 @@ def _key_map(
     )
 
 
-def _number_after_stored(
-    additions: DataFrame, stored: DataFrame, order_by: Sequence[str]
-) -> DataFrame:
-    highest = stored.groupBy("dim_name").agg(F.max("member_id").alias("highest_id"))
-    numbered = scan_in_order(additions, ["dim_name"], order_by, nth=position())
-    return (
-        numbered.join(highest, "dim_name", "left")
-        .withColumn("member_id", F.coalesce("highest_id", F.lit(0)) + F.col("nth"))
-        .select(*MEMBER_COLUMNS)
-    )
-
-
-def new_lookup_members(
-    rows: DataFrame, stored: DataFrame, lookups: Sequence[Table], order_by: str
-) -> DataFrame:
-    """The members that ``stored`` lookups lack, numbered on from their highest ids.
-
-    They are ordered by their lowest ``order_by`` and then by name.
-    """
-    additions = (
-        label_pairs(rows, lookups, order_by)
-        .join(stored, ["dim_name", "member_name"], "left_anti")
-        .withColumn("parent_id", F.lit(None).cast("bigint"))
-    )
-    return _number_after_stored(additions, stored, ["first_seen", "member_name"])
-
-
-def new_hierarchy_members(
-    rows: DataFrame, stored: DataFrame, levels: Sequence[Table], order_by: str
-) -> DataFrame:
-    """The members that a ``stored`` hierarchy lacks for the label paths in ``rows``.
+def attach_keys(rows: DataFrame, key_maps: Sequence[DataFrame]) -> DataFrame:
+    """Add each map's last column, matching on its other columns. No match gives null.
 
-    Each distinct path is walked from the top. A step takes the lowest stored member with its name
-    under the member just taken, or else a new one; new members are numbered by first appearance.
+    Spark broadcasts a map whose files are small enough; otherwise it shuffles both sides and
+    splits the partitions of hot labels.
     """
-    labels = [level.label for level in levels]
-    spellings = rows.groupBy(*labels).agg(F.min(order_by).alias("first_seen"))
-    paths = materialize(tidy_labels(spellings, labels))
-    paths = paths.withColumn("parent_id", F.lit(None).cast("bigint"))
-
-    added = []
-    for level in levels:
-        step = ["member_name", "parent_id"] if added else ["member_name"]
-        stored_level = of_dimension(stored, level)
-        paths = paths.withColumnRenamed(level.label, "member_name")
-        additions = (
-            paths.groupBy("member_name", "parent_id")
-            .agg(F.min("first_seen").alias("first_seen"))
-            .join(stored_level, step, "left_anti")
-            .withColumn("dim_name", F.lit(level.name))
-        )
-        added.append(_number_after_stored(additions, stored_level, ["first_seen"]))
-        ids = union_all([stored_level, added[-1]]).groupBy(*step).agg(F.min("member_id").alias("id"))
-        paths = paths.join(ids, step).drop("member_name", "parent_id")
-        paths = paths.withColumnRenamed("id", "parent_id")
-    return union_all(added)
+    for keys in key_maps:
+        rows = rows.join(keys, keys.columns[:-1], "left")
+    return rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom import model
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.model import Table
-from orderloom.operators import members
+from orderloom.operators import members, numbering
 from orderloom.operators.conformance import exceeds_limits, refused_rows
 from orderloom.operators.merge import merge_by_key
 from orderloom.operators.rows import keep_first
@@ -67,7 +67,7 @@ def extend_lookups(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> Data
     return _extend(
         "lookups",
         model.LOOKUPS,
-        lambda stored: members.new_lookup_members(rows, stored, model.LOOKUPS, RUN_TS),
+        lambda stored: numbering.new_lookup_members(rows, stored, model.LOOKUPS, RUN_TS),
         lake,
         warehouse,
     )
@@ -79,7 +79,7 @@ def extend_geography(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> Da
     return _extend(
         "geography",
         model.PLACES,
-        lambda stored: members.new_hierarchy_members(rows, stored, model.PLACES, ROW_NO),
+        lambda stored: numbering.new_hierarchy_members(rows, stored, model.PLACES, ROW_NO),
         lake,
         warehouse,
     )

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import feed, model
-from orderloom.concurrency import map_concurrently
+from orderloom.concurrency import map_concurrently, run_together
 from orderloom.errors import LoadError
 from orderloom.functions.ids import run_prefix
 from orderloom.functions.numbers import sum_or_zero
 from orderloom.model import Table
 from orderloom.operators.columns import listing, union_all
-from orderloom.operators.constraints import foreign_key_violations, primary_key_violations
+from orderloom.operators.constraints import (
+    bad_keys,
+    foreign_key_violations,
+    has_bad_key,
+    primary_key_violations,
+)
 from orderloom.operators.skew import with_group_minimum
 from orderloom.plans import silver
 from orderloom.plans.cleaning import PER_BATCH, accepted_rows
@@ -53,51 +58,72 @@ def repair_constraints(tables: Mapping[str, DataFrame], lake: Lake, target: Ware
     cycle, so judging parents before their children removes all orphans, and the orphans of those,
     in one pass. Removed rows go to the quarantine ``repairs``. Returns the counts per table.
     """
+    _, keys_to_settle = bad_keys(tables, model.SNOWFLAKE.values())
     judged: dict[str, DataFrame] = {}
     sound: dict[str, DataFrame] = {}
 
     def judge(name: str) -> None:
         table = model.SNOWFLAKE[name]
-        judged[name] = materialize(_with_faults(tables[name], table, sound))
+        keyed = _with_key_faults(tables[name], table, keys_to_settle.get(table))
+        judged[name] = materialize(_with_reference_faults(keyed, table, sound))
         sound[name] = judged[name].where(F.col("fault").isNull()).select(*table.columns)
 
     for generation in model.generations(model.SNOWFLAKE):
         map_concurrently(lake.spark, judge, generation)
 
     fates = union_all(_fates(judged[name], table) for name, table in model.SNOWFLAKE.items())
-    lake.quarantine("repairs", fates.where(F.col("reason").isNotNull()))
-    target.replace_all(sound)
+    run_together(
+        lake.spark,
+        lambda: lake.quarantine("repairs", fates.where(F.col("reason").isNotNull())),
+        lambda: target.replace_all(sound),
+    )
     _confirm_constraints(target)
     return _repair_counts(fates)
 
 
-def _with_faults(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Each distinct row with its number of ``copies`` and the ``fault`` that removes it."""
-    versions = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+def _with_key_faults(rows: DataFrame, table: Table, its_bad_keys: DataFrame | None) -> DataFrame:
+    """Each distinct row with its ``copies`` and, if it may not keep its key, that ``fault``.
+
+    Only the rows with a bad key are grouped and ranked.
+    """
+    single = rows.selectExpr(*table.columns, "1L AS copies", "string(NULL) AS fault")
+    if its_bad_keys is None:
+        return single
     nulls_last = F.expr(f"struct({', '.join(f'{n} IS NULL, {n}' for n in table.columns[1:])})")
-    ranked = with_group_minimum(versions.withColumn("_row", nulls_last), [table.key], "_row", "_best")
-    fault = F.when(F.col(table.key).isNull(), "null_key").when(
-        F.col("_row") > F.col("_best"), "duplicate_key"
+    versions = (
+        rows.join(its_bad_keys, has_bad_key(table), "left_semi")
+        .groupBy(*table.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_row", nulls_last)
+    )
+    outranked = F.col("_row") > F.col("_best")
+    fault = F.when(F.col(table.key).isNull(), "null_key").when(outranked, "duplicate_key")
+    contested = with_group_minimum(versions, [table.key], "_row", "_best")
+    return single.join(its_bad_keys, has_bad_key(table), "left_anti").union(
+        contested.select(*table.columns, "copies", fault)
     )
+
+
+def _with_reference_faults(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Give a row that has no ``fault`` yet the name of the first reference that it breaks."""
+    checked, faults = rows, [F.col("fault")]
     for key in table.foreign_keys:
-        parent_keys = parents[key.parent].select(F.col(model.SNOWFLAKE[key.parent].key).alias(key.name))
-        ranked = ranked.join(parent_keys, F.col(key.column) == F.col(key.name), "left")
-        fault = fault.when(F.col(key.column).isNotNull() & F.col(key.name).isNull(), key.name)
-    return ranked.select(*table.columns, "copies", fault.alias("fault"))
+        known = parents[key.parent].select(model.SNOWFLAKE[key.parent].key).toDF(key.name)
+        checked = checked.join(known, F.expr(f"{key.column} = {key.name}"), "left")
+        faults.append(F.when(F.expr(f"{key.column} IS NOT NULL AND {key.name} IS NULL"), key.name))
+    return checked.select(*table.columns, "copies", F.coalesce(*faults).alias("fault"))
 
 
 def _fates(judged: DataFrame, table: Table) -> DataFrame:
     """One copy of a row shares the row's fate; any further copies are duplicates."""
-    surplus_reason = F.when(F.col("fault") == "null_key", "null_key").otherwise("duplicate_key")
-    shares = F.array(
-        F.struct(F.col("fault").alias("reason"), F.lit(1).cast("bigint").alias("copies")),
-        F.struct(surplus_reason.alias("reason"), (F.col("copies") - 1).alias("copies")),
-    )
-    return judged.select(
-        F.lit(table.name).alias("table_name"),
-        F.to_json(F.struct(*table.columns)).alias("row"),
-        F.inline(shares),
-    ).where(F.col("copies") > 0)
+    surplus = "if(fault <=> 'null_key', fault, 'duplicate_key'), copies - 1"
+    return judged.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"to_json(struct({', '.join(table.columns)})) AS row",
+        f"stack(2, fault, 1L, {surplus}) AS (reason, copies)",
+    ).where("copies > 0")
 
 
 def _confirm_constraints(warehouse: Warehouse) -> None:

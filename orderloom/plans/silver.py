@@ -17,7 +17,8 @@ from orderloom.functions.ids import is_unprefixable, prefixed_id, run_prefix
 from orderloom.functions.numbers import as_flag
 from orderloom.model import Table
 from orderloom.operators.columns import normalize_headers, require_columns
-from orderloom.operators.members import NameNumbering, PathNumbering, attach_keys, split_members
+from orderloom.operators.members import attach_keys, split_members
+from orderloom.operators.numbering import NameNumbering, PathNumbering
 from orderloom.operators.rows import keep_first
 from orderloom.plans.cleaning import PER_BATCH, RATIO, accepted_rows, tidy
 from orderloom.scratch import materialize
@@ -122,7 +123,7 @@ def build_snowflake(raw: DataFrame, link_places_by: str = "name") -> dict[str, D
     rows = materialize(accepted_rows(normalize_headers(raw)).select(ROW_NO, *feed.REQUIRED, RATIO))
     numbering = number_members(rows, link_places_by=link_places_by)
     plans = {
-        "members": numbering.members(),
+        "members": numbering.members().hint("rebalance", "dim_name"),
         model.DEPARTMENT.name: departments(rows),
         model.CATEGORY.name: categories(rows),
         model.PRODUCT.name: products(rows),
