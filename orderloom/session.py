@@ -1,13 +1,13 @@
 """A Spark session with the settings that the jobs run best under."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+CONTEXT_SETTINGS = {"spark.app.name": "orderloom", "spark.ui.enabled": "false"}
+
 DEFAULT_SETTINGS = {
-    "spark.app.name": "orderloom",
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,9 +22,15 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. No result depends on these settings, only speed."""
-    conf = SparkConf().setAll(list((DEFAULT_SETTINGS | (settings or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. No result depends on the defaults, only speed.
+
+    ``settings`` override what ``spark-submit`` and ``spark-defaults.conf`` say, and both override
+    the defaults.
+    """
+    conf = SparkConf().setAll(list((CONTEXT_SETTINGS | (settings or {})).items()))
+    chosen = SparkContext.getOrCreate(conf).getConf()
+    defaults = {key: value for key, value in DEFAULT_SETTINGS.items() if not chosen.contains(key)}
+    return SparkSession.builder.config(map=defaults).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
