@@ -81,12 +81,18 @@ def predict_late_delivery(tables: Tables, cutoff: date) -> DataFrame:
 
 
 def predict_lead_time(tables: Tables, cutoff: date) -> DataFrame:
-    """Each new order's ``predicted_days`` to shipping, by ridge regression; 0 without history."""
+    """Each new order's ``predicted_days`` to shipping, by ridge regression; 0 without history.
+
+    In training, a lead time counts for no more than twice the 99th percentile, so that one
+    mistyped year cannot move the model.
+    """
     past, new = (rows.withColumn("lead_days", lead_days()) for rows in _split(tables, cutoff))
+    timed = past.dropna(subset="lead_days")
+    ceiling = timed.agg(2 * F.percentile_approx("lead_days", 0.99, 1_000)).first()[0]
     cells, seen = materialize_and_measure(
-        past.dropna(subset="lead_days")
-        .groupBy(*FEATURES)
-        .agg(F.avg("lead_days").alias("label"), F.count("*").alias("orders")),
+        timed.groupBy(*FEATURES).agg(
+            F.avg(F.least("lead_days", F.lit(ceiling))).alias("label"), F.count("*").alias("orders")
+        ),
         orders=F.sum("orders"),
     )
     days = F.lit(0.0)

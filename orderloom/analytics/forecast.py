@@ -24,6 +24,9 @@ SEASON_RADIUS = 6
 SEASONS = 2
 GROWTH_RANGE = (0.5, 2.0)
 
+MAX_SEASONAL_LIFT = 5
+"""A season counts for at most this multiple of recent demand, so an old bulk order does not recur."""
+
 
 def forecast_demand(tables: Tables, first_week: date, weeks: int = 12) -> DataFrame:
     """``forecast_units`` and ``actual_units`` per category for ``weeks`` weeks from ``first_week``.
@@ -82,6 +85,7 @@ def _components(weekly: DataFrame, origin: int, weeks: int, oldest: int, growth:
         for back in range(1, SEASONS + 1)
         if oldest <= origin - back * YEAR - SEASON_RADIUS
     ]
+    seasonal = sum(seasons) / len(seasons) if seasons else recent
     return (
         weekly.withColumn("target", F.explode(F.sequence(F.lit(origin), F.lit(origin + weeks - 1))))
         .groupBy("category_id", "target")
@@ -89,7 +93,7 @@ def _components(weekly: DataFrame, origin: int, weeks: int, oldest: int, growth:
             (F.min("week") < origin).alias("has_history"),
             _units_between(target, target).alias("actual_units"),
             recent.alias("recent"),
-            (sum(seasons) / len(seasons) if seasons else recent).alias("seasonal"),
+            F.least(seasonal, MAX_SEASONAL_LIFT * (recent + 1)).alias("seasonal"),
         )
         .where("has_history")
     )

@@ -31,6 +31,13 @@ def test_a_reload_keeps_batches_and_absent_months_and_doubles_nothing(spark, lak
     assert values(lake.bronze.read_full_delivery(), "order_item_id") == [8]
 
 
+def test_loads_with_differently_spelled_headers_read_as_one_table(spark, lake):
+    lake.bronze.land_full(feed_rows(spark, {"type": "a"}), RUN)
+    respelled = {"type": "TYPE", "order_item_id": "Order Item Id"}
+    lake.bronze.land_batches(batch_rows(spark, {"type": "b"}).withColumnsRenamed(respelled))
+    assert values(lake.bronze.read(), "type", "order_item_id") == [("a", 101), ("b", 101)]
+
+
 def test_batches_of_one_minute_share_a_name_unless_names_are_unique(spark, tmp_path):
     batches = batch_rows(
         spark, {}, JANUARY, {"run_ts": RUN.replace(second=40)}, UNDATED | {"run_ts": LATER_RUN}
