@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.scratch import materialize
+
 SALTS = 4096
 """A hot group is spread over this many join keys."""
 
@@ -14,8 +16,9 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: s
 
     Rows are salted by a hash of ``value``, which should therefore vary within a group. Minima
     are taken per salt, combined over a group's at most ``SALTS`` partial results and joined back
-    on keys and salt. Groups of a single value need no answer and stay out of the join. A row with
-    a null key is a group of its own.
+    on keys and salt. Groups of a single value need no answer. The other answers are written out,
+    so that Spark can broadcast them if they are few and leave ``rows`` unshuffled. A row with a
+    null key is a group of its own.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
     partial = (
@@ -31,6 +34,6 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: s
         .where(F.col("_least") < F.col("_greatest"))
         .drop("_greatest")
     )
-    return salted.join(answers, [*keys, "_salt"], "left").select(
+    return salted.join(materialize(answers), [*keys, "_salt"], "left").select(
         *rows.columns, F.coalesce("_least", value).alias(name)
     )

@@ -17,6 +17,15 @@ ORDER_KEY_TABLES = tuple(table.name for table in (model.STATE, *model.ORDER_KEYS
 REFERENCED_TABLES = (*ORDER_KEY_TABLES, model.CUSTOMER.name, model.PRODUCT.name)
 """The stored tables that :func:`unknown_members` reads."""
 
+CHECKED_INPUT = (
+    RUN_TS,
+    ROW_NO,
+    "customer_id",
+    "product_card_id",
+    *(table.label for table in (model.STATE, *model.ORDER_KEYS)),
+)
+"""The columns of the accepted rows that :func:`unknown_members` reads, twice."""
+
 
 def order_key_maps(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     """The stored keys for an order's city, matched together with its state, and its four labels."""

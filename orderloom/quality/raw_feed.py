@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom import feed
@@ -84,19 +84,25 @@ def column_profile(rows: DataFrame) -> DataFrame:
     for name, data_type in rows.dtypes:
         value = column(name)
         longest = F.max(F.length(value)) if data_type == "string" else F.lit(None).cast("int")
-        # Sketches take no doubles and skip empty text, so they are fed hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
         profiles.append(
             F.struct(
                 F.lit(name).alias("column_name"),
                 (F.count("*") - F.count(value)).alias("null_count"),
                 longest.alias("max_length"),
-                F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+                _distinct_estimate(value, data_type).alias("distinct_estimate"),
             )
         )
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
+def _distinct_estimate(value: Column, data_type: str) -> Column:
+    """Sketches take only whole numbers and text, and they skip empty text."""
+    if data_type not in ("int", "bigint", "string"):
+        value = F.when(value.isNotNull(), F.xxhash64(value))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+    return estimate + F.least(F.count_if(value == ""), F.lit(1)) if data_type == "string" else estimate
+
+
 def profit_quantiles(rows: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Each category's profit ratios before the outlier rule, with ranks within 1/``accuracy``."""
     shares = [percent / 100 for percent in PERCENTILES]

@@ -46,6 +46,13 @@ def bronze_full_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_full_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the whole export as one global load per month, and count each load's rows."""
+    bronze = dataset.scratch_lake(spark).bronze
+    bronze.land_full(dataset.export(spark, data_dir), dataset.RUN_TIME)
+    return bronze.read().groupBy(*LOAD).agg(F.count("*").alias("row_count"))
+
+
 def bronze_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each batch as one load named by day and minute, and read them back."""
     bronze = dataset.scratch_lake(spark).bronze

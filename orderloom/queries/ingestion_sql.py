@@ -55,6 +55,9 @@ SELECT year, month, load_name, order_date_dateorders, shipping_date_dateorders,
     order_item_id, order_city, customer_zipcode, order_item_total
 FROM ({_global_load("records")})"""
 
+BRONZE_FULL_WRITE = f"""
+SELECT year, month, load_name, count(*) AS row_count FROM ({_global_load("order_export")}) GROUP BY ALL"""
+
 BRONZE_BATCH_INGEST = f"""
 WITH {_BATCH_LOADS}
 SELECT year, month, load_name, run_ts, row_no, order_item_id,

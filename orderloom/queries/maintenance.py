@@ -75,7 +75,7 @@ def rekey_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products, cities and labels in each batch that the warehouse lacks."""
-    rows = silver.accepted_batch_rows(batches(spark, data_dir))
+    rows = materialize(dataset.accepted_batches(spark, data_dir).select(*stored_keys.CHECKED_INPUT))
     return stored_keys.unknown_members(rows, StoredTables(spark, data_dir))
 
 

@@ -12,6 +12,9 @@ from orderloom.sources.line_archive import restore_files
 from orderloom.sources.positions import FILE_NAME
 from orderloom.streaming.job import StreamingJob
 
+MIN_ROWS_PER_PARTITION = 10_000
+"""Each state partition costs files in every epoch, so a small feed gets only a few."""
+
 
 def backfill_feed(
     job: StreamingJob, rows: DataFrame, inbox: str, together: str, deliveries: int = 3
@@ -20,10 +23,12 @@ def backfill_feed(
 
     Rows with the same value in the column ``together`` arrive in the same delivery.
     """
+    most_partitions = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most_partitions, 2 + rows.count() // MIN_ROWS_PER_PARTITION)
     delivery_of_row = F.pmod(F.xxhash64(together), F.lit(deliveries))
     for delivery in range(deliveries):
         rows.where(delivery_of_row == delivery).write.parquet(inbox, "append")
-        job.catch_up(job.spark.readStream.schema(rows.schema).parquet(inbox))
+        job.catch_up(job.spark.readStream.schema(rows.schema).parquet(inbox), partitions)
     return job.result()
 
 

@@ -5,6 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.session import changed_settings
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+"""State grows with the feed's keys, so it stays off the heap unless the session says otherwise."""
+
 
 class StreamingJob(ABC):
     """A stream, an optional stateful step and a sink, kept in the shared ``folder``."""
@@ -27,21 +38,31 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"`` or, without one, until nothing is left."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run at an interval such as ``"1 minute"`` or, without one, until nothing is left.
+
+        The state is split into ``partitions``, by default the session's shuffle partitions. The
+        first start fixes that number for good.
+        """
+        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.publish)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        # A stream keeps a copy of the settings that it was started under.
+        with changed_settings(self.spark, settings):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Resume from the saved progress, process all that has arrived, and stop."""
-        query = self.start(stream)
+        query = self.start(stream, partitions=partitions)
         try:
             query.awaitTermination()
         finally:

@@ -3,7 +3,7 @@
 Each job holds, per key, the row with the lowest position seen so far in Spark's state store. That
 choice does not depend on the order of arrival, and it is made on the map side first, so a hot key
 costs one row per task. No watermark applies, because a lower row counts however late it comes;
-state therefore grows with the keys, and a large feed needs the RocksDB state store.
+state therefore grows with the keys, and is kept on disk.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

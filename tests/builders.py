@@ -1,6 +1,5 @@
 """Small inputs for the tests. All names, addresses and amounts in the tests are made up."""
 
-from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow as pa
@@ -95,19 +94,3 @@ def values(rows: DataFrame, *names: str) -> list:
     found = [tuple(row) for row in (rows.select(*names) if names else rows).collect()]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] if len(row) == 1 else row for row in found]
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

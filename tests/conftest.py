@@ -3,10 +3,9 @@ import os
 import pytest
 
 from orderloom.operators.ordered import ONE_RANGE_SETTING
-from orderloom.session import build_session
+from orderloom.session import build_session, changed_settings
 from orderloom.sources.lake import Lake
 from orderloom.sources.warehouse import ParquetWarehouse
-from tests.builders import settings
 
 
 @pytest.fixture(scope="session")
@@ -53,5 +52,5 @@ def any_range_count(request, spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "7",
     }
-    with settings(spark, spread if request.param == "many_ranges" else {}):
+    with changed_settings(spark, spread if request.param == "many_ranges" else {}):
         yield

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from orderloom import feed
 from orderloom.errors import HeaderError
 from orderloom.quality.raw_feed import header_report
+from orderloom.session import changed_settings
 from orderloom.sources import csv_files, line_archive
 from orderloom.sources.delivery import Delivery
-from tests.builders import LINE, feed_rows, frame, settings, values
+from tests.builders import LINE, feed_rows, frame, values
 
 
 def scan(spark, folder, layout):
@@ -70,7 +71,7 @@ def test_positions_follow_names_and_lines_across_splits(spark, tmp_path):
     (tmp_path / "b.csv").write_text(csv_text([["n"], *([n] for n in range(10, 900))]))
     (tmp_path / "a.csv").write_text("\n" + csv_text([n] for n in range(10)))
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"0\n900\n"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         records = scan(spark, tmp_path, "n int").records
     assert [n for _, n in values(records, "row_no", "n")] == list(range(901))
 

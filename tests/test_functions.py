@@ -1,12 +1,13 @@
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given, settings as examples
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderloom.functions import dates, ids, numbers, text
-from tests.builders import RUN, frame, settings
+from orderloom.session import changed_settings
+from tests.builders import RUN, frame
 
 NAN = float("nan")
 
@@ -33,7 +34,7 @@ def test_labels_are_stripped_and_title_cased(spark):
     assert apply(spark, text.tidy_label, "label string", expected) == list(expected.values())
 
 
-@examples(max_examples=15, deadline=None, derandomize=True, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text(st.characters(max_codepoint=0x17F), max_size=12), min_size=100))
 def test_tidying_agrees_with_python(spark, labels):
     tidied = apply(spark, text.tidy_label, "label string", labels)
@@ -55,7 +56,7 @@ def test_only_real_dates_in_the_three_spellings_parse(spark, zone):
     }
     bad = ["", "junk", "13/1/2025 1:00", "2/30/2025 1:00", "1/1/2025 24:00", "2025-02-29", "2025"]
     bad += ["2025-1-1", " 2025-01-01", "2025-01-01\n", "2025-01-01 00:00:60", "0000-00-00", None]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         parsed = apply(spark, dates.parse_timestamp, "text string", [*good, *bad])
     assert parsed == [*good.values(), *[None] * len(bad)]
 
@@ -71,7 +72,7 @@ def test_strict_parsing_passes_nulls_and_fails_on_junk(spark):
 
 def test_a_day_has_24_hours_even_when_clocks_change(spark):
     span = (datetime(2025, 3, 8, 12), datetime(2025, 3, 9, 12, 0, 0, 500_000))
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         seconds = apply(spark, dates.seconds_between, "a timestamp_ntz, b timestamp_ntz", [span])
     assert seconds == [86_400.5]
 

@@ -9,7 +9,8 @@ from orderloom.analytics import views
 from orderloom.operators import ordered
 from orderloom.operators.skew import with_group_minimum
 from orderloom.queries import ingestion, maintenance, modelling, quality
-from tests.builders import settings, values
+from orderloom.session import changed_settings
+from tests.builders import values
 
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -62,12 +63,12 @@ def test_shuffles_are_few(spark, data_dir, plan_of, query, shuffles):
 
 
 def test_a_hot_group_gets_its_minimum_in_many_tasks(spark, skewed):
-    with settings(spark, NO_SHORTCUTS):
+    with changed_settings(spark, NO_SHORTCUTS):
         assert largest_share(with_group_minimum(skewed, ["key"], "id", "least"), "least") < 0.1
 
 
 def test_a_hot_group_is_scanned_in_many_tasks(spark, skewed):
-    with settings(spark, NO_SHORTCUTS):
+    with changed_settings(spark, NO_SHORTCUTS):
         scanned = ordered.scan_in_order(skewed, ["key"], ["id"], place=ordered.position())
         assert largest_share(scanned, "place") < 0.25
 
@@ -81,7 +82,7 @@ def test_the_items_of_a_huge_order_are_joined_in_several_tasks(spark, skewed, pl
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, NO_SHORTCUTS | small_partitions):
+    with changed_settings(spark, NO_SHORTCUTS | small_partitions):
         joined = views.items_with_orders(tables, "customer_id")
         assert len(joined.collect()) == 40_000
         assert "skew=true" in plan_of(joined)
