@@ -28,7 +28,7 @@ def customer_value(tables: Tables) -> DataFrame:
     """Score each customer from 1 to 5 on recency, frequency and spend.
 
     A score is the fifth of all customers in which a value falls, so equal values score alike.
-    Only the lowest value of each score is worked out, and customers are compared with those.
+    Only the lowest value of each score is collected, 15 in all, and customers are compared with it.
     """
     activity = views.customer_activity(tables, cents(F.col("order_item_total")))
     customers = _with_recency(activity).withColumnRenamed("spend", "spend_cents")

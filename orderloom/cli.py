@@ -79,8 +79,10 @@ def merge(spark: SparkSession, given: Namespace) -> None:
     require_whole_warehouse(lake)
     raw = read_delivery(_delivery(given), lake, new_run_id())
     batches = normalize_headers(as_batches(raw, run_time(given.run_time)))
-    for job in merges.DIMENSION_MERGES + (merges.FACT_MERGES if given.facts else ()):
-        job(batches, lake, warehouse)
+    merges.merge_dimensions(batches, lake, warehouse)
+    if given.facts:
+        merges.upsert_orders(batches, lake, warehouse)
+        merges.upsert_items(batches, lake, warehouse)
 
 
 def check(spark: SparkSession, given: Namespace) -> None:

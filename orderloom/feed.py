@@ -60,6 +60,8 @@ LAYOUT = (
 )
 """The feed's fields in their standard order, under their normalised names."""
 
+LAYOUT_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in LAYOUT)
+
 OPTIONAL = ("customer_city", "customer_state", "product_status", "order_note")
 REQUIRED = tuple(name for name in LAYOUT.names if name not in OPTIONAL)
 

@@ -36,3 +36,9 @@ def merge_by_key(
         *(old[source].alias(name) for name, source in (previous or {}).items()),
         action.alias(ACTION),
     )
+
+
+def stored_and_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Both sets of rows under the stored types, told apart by ``is_new``."""
+    typed = (F.col(field.name).cast(field.dataType) for field in stored.schema)
+    return stored.withColumn("is_new", F.lit(False)).union(new.select(*typed, F.lit(True)))

@@ -118,21 +118,25 @@ def scan_in_order(
 def _with_carries(
     ranged: DataFrame, group_by: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    piece = [*group_by, "_range"]
-    summaries = ranged.groupBy(*piece).agg(
-        *(m.summarize(F.struct(*order_by)).alias(name) for name, m in measures.items())
+    """Add ``_carry`` to the rows of the groups that are cut by a range border.
+
+    Only a range's first and last group can be, so both broadcasts have at most two rows per range.
+    """
+    pieces = ranged.withColumn("_piece", F.struct(*group_by, "_range"))
+    across = Window.partitionBy(*(f"_piece.{name}" for name in group_by)).orderBy("_piece._range")
+    of_cut_groups = (
+        pieces.select("_piece")
+        .distinct()
+        .withColumn("_pieces", _sum_of_all(F.lit(1), across))
+        .where(F.col("_pieces") > 1)
     )
-    across = Window.partitionBy(*group_by).orderBy("_range")
-    carry = F.struct(*(m.carry(F.col(name), across).alias(name) for name, m in measures.items()))
-    carries = summaries.select(
-        *(F.col(name).alias(f"_of_{name}") for name in piece),
-        carry.alias("_carry"),
-        _sum_of_all(F.lit(1), across).alias("_pieces"),
+    summaries = (
+        pieces.join(F.broadcast(of_cut_groups), "_piece", "left_semi")
+        .groupBy("_piece")
+        .agg(*(m.summarize(F.struct(*order_by)).alias(name) for name, m in measures.items()))
     )
-    # Only a range's first and last group can reach into others: at most two rows per range.
-    cut_groups = F.broadcast(carries.where(F.col("_pieces") > 1))
-    same_piece = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece]
-    return ranged.join(cut_groups, same_piece, "left")
+    carry = F.struct(*(m.carry(F.col(name), across).alias(name) for name, m in measures.items()))
+    return pieces.join(F.broadcast(summaries.select("_piece", carry.alias("_carry"))), "_piece", "left")
 
 
 def consecutive_runs(

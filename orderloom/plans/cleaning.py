@@ -67,11 +67,16 @@ def clean(raw: DataFrame, scope: Sequence[str] = (), strict_dates: bool = False)
 
 def unreadable_dates(rows: DataFrame) -> DataFrame:
     """The date values, in any row, that a lenient load turns into null."""
-    as_text = {name: {"raw_value": F.col(name).cast("string")} for name in feed.DATES}
-    dates = stack(rows, [ROW_NO, "order_item_id"], "column_name", as_text)
-    unparsed = [name for name, data_type in rows.dtypes if data_type == "string" and name in as_text]
-    lost = F.col("column_name").isin(unparsed) & is_unreadable_timestamp(F.col("raw_value"))
-    return dates.where(lost).select(ROW_NO, "column_name", "raw_value", "order_item_id")
+    types = dict(rows.dtypes)
+    texts = {
+        name: {"raw_value": F.col(name) if types[name] == "string" else F.lit(None).cast("string")}
+        for name in feed.DATES
+    }
+    return (
+        stack(rows, [ROW_NO, "order_item_id"], "column_name", texts)
+        .where(is_unreadable_timestamp(F.col("raw_value")))
+        .select(ROW_NO, "column_name", "raw_value", "order_item_id")
+    )
 
 
 def require_readable_dates(rows: DataFrame) -> None:

@@ -7,12 +7,13 @@ from typing import Any
 from orderloom import files
 from orderloom.sources.lake import Lake
 
-_BEGUN, _PLAN, _FINISHED = "begun", "plan.json", "finished"
+_BEGUN, _APPROVED, _FINISHED = "begun", "approved", "finished"
+_PLAN = "plan.json"
 
 
 @dataclass(frozen=True)
 class Journal:
-    """One attempt's folder of markers: begun, the approved plan, its own steps, and finished.
+    """One attempt's folder of markers: begun, approved, its own steps, and finished.
 
     The attempts of a ``job`` must have ids that sort in the order in which they began.
     """
@@ -33,7 +34,7 @@ class Journal:
         for attempt in reversed(_attempts(lake, job)):
             journal = cls(lake, job, attempt)
             steps = journal.steps()
-            if _PLAN in steps:
+            if _APPROVED in steps:
                 return None if _FINISHED in steps else journal
         return None
 
@@ -49,6 +50,7 @@ class Journal:
     def approve(self, **plan: Any) -> None:
         """Record, before the first table is touched, what it takes to finish the attempt."""
         files.write_text(self.lake.spark, self._path(_PLAN), json.dumps(plan))
+        self.mark(_APPROVED)
 
     def plan(self) -> dict[str, Any]:
         return json.loads(files.read_text(self.lake.spark, self._path(_PLAN)))

@@ -1,32 +1,49 @@
 """Merging batches into a stored warehouse by source id, so that corrections replace rows.
 
-Each job first writes the merged rows, with what happened to each, to a report in the lake, and
-returns that report. Only then does it replace its tables. If it dies while replacing them, its
-next run restores them from the report before it does anything else. Merging the same batches
-again leaves the same tables.
+Each job replaces its tables through :func:`orderloom.plans.rewrite.rewrite` and returns the merged
+rows with what happened to each. Merging the same batches again leaves the same tables.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom import model
+from orderloom import feed, model
+from orderloom.concurrency import map_concurrently
 from orderloom.feed import ROW_NO, RUN_TS
-from orderloom.model import Table
-from orderloom.operators import members, numbering
+from orderloom.model import Field, Table
 from orderloom.operators.conformance import exceeds_limits, refused_rows
-from orderloom.operators.merge import merge_by_key
+from orderloom.operators.members import stored_key_maps
+from orderloom.operators.merge import merge_by_key, stored_and_new
+from orderloom.operators.numbering import new_hierarchy_members, new_lookup_members
 from orderloom.operators.rows import keep_first
 from orderloom.plans import silver, stored_keys
-from orderloom.plans.cleaning import PER_BATCH, accepted_rows
-from orderloom.plans.journal import Journal
+from orderloom.plans.cleaning import PER_BATCH, accepted_rows, tidy
+from orderloom.plans.rewrite import finish_interrupted_rewrites, rewrite
 from orderloom.scratch import materialize
-from orderloom.sources.bronze import new_run_id
 from orderloom.sources.lake import Lake
 from orderloom.sources.warehouse import Warehouse
 
 
+def merge_dimensions(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
+    """Bring all 14 dimensions up to date, so that batches with new members can be appended.
+
+    Rows with a value beyond a declared limit are quarantined and add nothing.
+    """
+    finish_interrupted_rewrites(lake, warehouse)
+    rows = materialize(accepted_rows(batches, PER_BATCH).select(RUN_TS, ROW_NO, *feed.REQUIRED))
+    refused = materialize(refused_rows(tidy(rows), model.FEED_LIMITS))
+    lake.quarantine("refused_rows", refused)
+    fitting = rows.join(refused, [RUN_TS, ROW_NO], "left_anti")
+    # The lookups come first: they hold the customers' segments and the geography's markets.
+    for jobs in (
+        (extend_lookups, extend_departments, extend_categories),
+        (extend_geography, upsert_customers, upsert_products),
+    ):
+        map_concurrently(lake.spark, lambda job: job(fitting, lake, warehouse), jobs)
+
+
 def upsert_items(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each item's last accepted row in the feed. A rejected correction deletes nothing."""
     rows = accepted_rows(batches, PER_BATCH)
@@ -37,16 +54,14 @@ def upsert_items(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFr
 def upsert_orders(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each order's first row in its latest batch, keyed by the stored dimensions."""
     key_maps = stored_keys.order_key_maps(warehouse.read_all(stored_keys.ORDER_KEY_TABLES))
-    rows = accepted_rows(batches, PER_BATCH)
-    incoming = silver.orders(rows, key_maps, order_by=_latest_batch_first())
+    incoming = silver.orders(accepted_rows(batches, PER_BATCH), key_maps, order_by=_latest_batch_first())
     return _upsert(model.ORDERS, incoming, lake, warehouse)
 
 
 def upsert_customers(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each customer's first row in their latest batch, unless it exceeds a limit."""
-    [segments] = members.stored_key_maps(warehouse.read_all([model.SEGMENT.name]), [model.SEGMENT])
-    rows = accepted_rows(batches, PER_BATCH)
-    candidates = silver.customers(rows, segments, _latest_batch_first())
+    [segments] = stored_key_maps(warehouse.read_all([model.SEGMENT.name]), [model.SEGMENT])
+    candidates = silver.customers(accepted_rows(batches, PER_BATCH), segments, _latest_batch_first())
     text = [field for field in model.CUSTOMER.fields if field.max_length]
     incoming = _within_limits(model.CUSTOMER, candidates, text, lake)
     return _upsert(model.CUSTOMER, incoming, lake, warehouse, compare_values=True)
@@ -55,7 +70,7 @@ def upsert_customers(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> Da
 def upsert_products(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each product's first row in its latest batch, and show its ``previous_price``."""
     candidates = silver.products(accepted_rows(batches, PER_BATCH), _latest_batch_first())
-    candidates = candidates.dropna(subset=[model.PRODUCT.key])
+    candidates = candidates.dropna(subset=model.PRODUCT.key)
     incoming = _within_limits(model.PRODUCT, candidates, model.PRODUCT.fields, lake)
     previous = {"previous_price": "product_price"}
     return _upsert(model.PRODUCT, incoming, lake, warehouse, compare_values=True, previous=previous)
@@ -64,88 +79,56 @@ def upsert_products(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> Dat
 def extend_lookups(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Add the batches' new labels to the six lookups. Returns all members with ``is_new``."""
     rows = accepted_rows(batches, PER_BATCH)
-    return _extend(
-        "lookups",
-        model.LOOKUPS,
-        lambda stored: numbering.new_lookup_members(rows, stored, model.LOOKUPS, RUN_TS),
-        lake,
-        warehouse,
-    )
+
+    def extended(stored: DataFrame) -> DataFrame:
+        return stored_and_new(stored, new_lookup_members(rows, stored, model.LOOKUPS, RUN_TS))
+
+    return rewrite("lookups", lake, warehouse, extended)
 
 
 def extend_geography(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Add the batches' new places under their true parents. Returns all with ``is_new``."""
+    """Add the batches' new places under their true parents. Returns all members with ``is_new``."""
     rows = accepted_rows(batches, PER_BATCH)
-    return _extend(
-        "geography",
-        model.PLACES,
-        lambda stored: numbering.new_hierarchy_members(rows, stored, model.PLACES, ROW_NO),
-        lake,
-        warehouse,
-    )
 
+    def extended(stored: DataFrame) -> DataFrame:
+        return stored_and_new(stored, new_hierarchy_members(rows, stored, model.PLACES, ROW_NO))
+
+    return rewrite("geography", lake, warehouse, extended)
 
-DIMENSION_MERGES = (extend_lookups, extend_geography, upsert_customers, upsert_products)
-"""Run in this order before an incremental load, these let batches with new members pass it."""
 
-FACT_MERGES = (upsert_orders, upsert_items)
+def extend_departments(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Add the departments whose ids are new, each from its first row."""
+    return _add_new_keys(model.DEPARTMENT, batches, lake, warehouse)
+
+
+def extend_categories(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Add the categories whose ids are new, each from its first row."""
+    return _add_new_keys(model.CATEGORY, batches, lake, warehouse)
 
 
 def _latest_batch_first() -> list[Column]:
     return [F.desc(RUN_TS), F.asc(ROW_NO)]
 
 
-def _within_limits(
-    table: Table, candidates: DataFrame, fields: Sequence[model.Field], lake: Lake
-) -> DataFrame:
+def _within_limits(table: Table, candidates: DataFrame, fields: Sequence[Field], lake: Lake) -> DataFrame:
     candidates = materialize(candidates)
     lake.quarantine(table.name, refused_rows(candidates, fields))
     return candidates.where(~exceeds_limits(fields))
 
 
-def _upsert(
-    table: Table, incoming: DataFrame, lake: Lake, warehouse: Warehouse, **options
-) -> DataFrame:
-    def merge() -> DataFrame:
-        stored = warehouse.read(table.name).dropna(subset=table.key).dropDuplicates([table.key])
-        return merge_by_key(stored, incoming, table.key, **options)
-
-    def publish(merged: DataFrame) -> None:
-        warehouse.replace(table.name, merged.select(*table.columns))
-
-    return _rewrite(lake, table.name, merge, publish)
-
-
-def _extend(
-    name: str,
-    dimensions: Sequence[Table],
-    find_new: Callable[[DataFrame], DataFrame],
-    lake: Lake,
-    warehouse: Warehouse,
-) -> DataFrame:
-    def merge() -> DataFrame:
-        tables = warehouse.read_all(dimension.name for dimension in dimensions)
-        stored = members.stack_members(tables, dimensions)
-        added = find_new(stored).select(*(F.col(n).cast(kind) for n, kind in stored.dtypes))
-        return stored.withColumn("is_new", F.lit(False)).union(added.select("*", F.lit(True)))
-
-    def publish(merged: DataFrame) -> None:
-        warehouse.replace_all(members.split_members(merged, dimensions))
-
-    return _rewrite(lake, name, merge, publish)
-
-
-def _rewrite(
-    lake: Lake, name: str, merge: Callable[[], DataFrame], publish: Callable[[DataFrame], None]
-) -> DataFrame:
-    job = f"merge_{name}"
-    if interrupted := Journal.interrupted(lake, job):
-        publish(lake.read_report(job))
-        interrupted.finish()
-
-    merged = lake.report(job, merge())
-    journal = Journal(lake, job, new_run_id())
-    journal.approve()
-    publish(merged)
-    journal.finish()
-    return merged
+def _upsert(table: Table, incoming: DataFrame, lake: Lake, warehouse: Warehouse, **options) -> DataFrame:
+    def merged(stored: DataFrame) -> DataFrame:
+        once = stored.dropna(subset=table.key).dropDuplicates([table.key])
+        return merge_by_key(once, incoming, table.key, **options)
+
+    return rewrite(table.name, lake, warehouse, merged)
+
+
+def _add_new_keys(table: Table, batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    rows = accepted_rows(batches, PER_BATCH).dropna(subset=table.key)
+    incoming = tidy(keep_first(rows, [table.key], [ROW_NO]).select(*table.columns))
+
+    def extended(stored: DataFrame) -> DataFrame:
+        return stored_and_new(stored, incoming.join(stored, table.key, "left_anti"))
+
+    return rewrite(table.name, lake, warehouse, extended)

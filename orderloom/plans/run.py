@@ -12,6 +12,7 @@ from orderloom.operators.columns import normalize_headers, require_columns
 from orderloom.plans.cleaning import require_readable_dates
 from orderloom.plans.full_load import ModelOptions, load_in_full, require_whole_warehouse
 from orderloom.plans.incremental_load import BatchesRefused, load_batches
+from orderloom.plans.rewrite import finish_interrupted_rewrites
 from orderloom.scratch import short_lived_scratch
 from orderloom.sources.bronze import new_run_id
 from orderloom.sources.delivery import Delivery
@@ -46,6 +47,7 @@ def run_load(
             raw = read_delivery(delivery, lake, run_id)
             if strict_dates:
                 require_readable_dates(normalize_headers(raw))
+            finish_interrupted_rewrites(lake, warehouse)
             if mode == GLOBAL:
                 load_in_full(raw, lake, warehouse, run_id, run_ts, options)
             else:

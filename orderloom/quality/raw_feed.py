@@ -100,7 +100,9 @@ def _distinct_estimate(value: Column, data_type: str) -> Column:
     if data_type not in ("int", "bigint", "string"):
         value = F.when(value.isNotNull(), F.xxhash64(value))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
-    return estimate + F.least(F.count_if(value == ""), F.lit(1)) if data_type == "string" else estimate
+    if data_type == "string":
+        estimate += (F.count_if(value == "") > 0).cast("int")
+    return estimate
 
 
 def profit_quantiles(rows: DataFrame, accuracy: int = 1_000) -> DataFrame:

@@ -18,8 +18,6 @@ from orderloom.sources.warehouse import ParquetWarehouse
 RUN_TIME = datetime(2025, 7, 7, 2, 0)
 """The run time of the queries' full loads. It is fixed so that their results can be repeated."""
 
-_FEED_FIELDS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in feed.LAYOUT)
-
 _STORED_FILES = {
     model.DEPARTMENT.name: "stored_dim_department",
     model.CATEGORY.name: "stored_dim_category",
@@ -41,12 +39,12 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
 
 def export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history, a row per order item."""
-    return _read(spark, data_dir, "order_export", f"row_no bigint, {_FEED_FIELDS}")
+    return _read(spark, data_dir, "order_export", f"row_no bigint, {feed.LAYOUT_DDL}")
 
 
 def batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental feed. Rows with the same ``run_ts`` form a batch."""
-    schema = f"row_no bigint, run_ts timestamp_ntz, {_FEED_FIELDS}"
+    schema = f"row_no bigint, run_ts timestamp_ntz, {feed.LAYOUT_DDL}"
     return _read(spark, data_dir, "order_batches", schema)
 
 

@@ -32,14 +32,16 @@ FULL_LOAD_RESTART = f"""
 WITH {CLEAN_EXPORT}, {SNOWFLAKE}
 SELECT table_name, row_count, 1::BIGINT AS success_rows FROM ({TABLE_SIZES})"""
 
-INCREMENTAL_LOAD_RUN = f"""
+
+def _batch_outcomes(blocking_rows: str) -> str:
+    return f"""
 WITH {UNKNOWN_ROWS},
 new_ids AS (
     SELECT run_ts, {prefixed("order_id")} AS new_order, {prefixed("order_item_id")} AS new_item
     FROM clean
 ),
 failing AS (
-    SELECT run_ts FROM unknown_rows
+    SELECT run_ts FROM {blocking_rows}
     UNION SELECT run_ts FROM new_ids
     WHERE new_order IS NULL OR new_item IS NULL
         OR new_order IN (SELECT order_id FROM stored_fact_order)
@@ -57,6 +59,14 @@ SELECT run_ts, if(run_ts IN (FROM failing), 'FAILED', 'SUCCESS') AS estado,
         AS order_rows_after
 FROM runs"""
 
+
+INCREMENTAL_LOAD_RUN = _batch_outcomes("unknown_rows")
+
+MERGE_THEN_APPEND_RUN = _batch_outcomes(f"""(
+    FROM unknown_rows
+    QUALIFY bool_and(row_no IN (SELECT row_no FROM clean WHERE {beyond_limits(model.FEED_LIMITS)}))
+        OVER (PARTITION BY dim_name, member, state_name))""")
+
 INCREMENTAL_LOAD_RESUME = f"""
 WITH {PREFIXABLE_BATCHES}
 SELECT order_id, arg_min(customer_id, row_no) AS customer_id, count(*) AS item_count,

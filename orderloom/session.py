@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs run best under."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on the defaults, only speed.
@@ -40,15 +43,16 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Change session settings for the length of a block. Blocks of different threads take turns."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in changes}
+        try:
+            for key, value in changes.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -120,9 +120,8 @@ class Bronze:
         return rows.where(F.col(RUN_ID) == (run_id or rows.agg(F.max(RUN_ID)).first()[0]))
 
     def _nothing(self) -> DataFrame:
-        fields = [f"{field.name} {field.dataType.simpleString()}" for field in feed.LAYOUT]
-        lineage = f"{ROW_NO} bigint, {RUN_TS} timestamp_ntz, year int, month string, load_name string"
-        return _with_typed_dates(empty_frame(self.spark, ", ".join([*fields, lineage])))
+        added = f"{ROW_NO} bigint, {RUN_TS} timestamp_ntz, year int, month string, load_name string"
+        return _with_typed_dates(empty_frame(self.spark, f"{feed.LAYOUT_DDL}, {added}"))
 
     def _write(self, rows: DataFrame) -> None:
         # Rebalancing gives a small load one file and spreads a huge one over many tasks.

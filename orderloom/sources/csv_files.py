@@ -8,7 +8,7 @@ one spelling of null. So files are scanned as splittable text and each line goes
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -80,40 +80,43 @@ def parse_lines(lines: DataFrame, layout: StructType) -> CsvScan:
 def _with_fields(lines: DataFrame, layout: StructType) -> DataFrame:
     """Fields ``_0``, ``_1`` and so on, the line's ``problem`` and, if it has one, its text."""
     types = dict(enumerate(field.dataType.simpleString() for field in layout))
-    numbers = [index for index, name in types.items() if name != "string"]
-    line = F.col("line")
-    fields = F.from_csv(line, ", ".join(f"_{index} string" for index in types), _DIALECT)
-
+    all_text = ", ".join(f"_{index} string" for index in types)
+    typed = (f"try_cast(get(texts, {index}) AS {name}) AS _{index}" for index, name in types.items())
     # Testing for null tokens field by field would generate a method too long for the JVM to
     # compile, which runs many times slower than this loop over an array.
-    longest_token = max(map(len, NULL_TOKENS))
-    texts = F.transform(
-        F.expr("array(fields.*)"),
-        lambda text: F.when((F.octet_length(text) > longest_token) | ~text.isin(*NULL_TOKENS), text),
-    )
-    typed = [f"try_cast(get(texts, {index}) AS {name}) AS _{index}" for index, name in types.items()]
-
-    lost = " OR ".join(f"(_{i} IS NULL AND get(texts, {i}) IS NOT NULL)" for i in numbers) or "false"
-    number_texts = F.concat_ws(",", *(F.get("texts", i) for i in numbers if types[i] == "double"))
-    misshapen = F.when(line.rlike(_record_pattern("*")), "too_many_fields")
-    problem = (
-        F.when(line == "", "empty")
-        .when(
-            ~line.rlike(_record_pattern(f"{{0,{len(types) - 1}}}")),
-            misshapen.otherwise("unclosed_quote"),
-        )
-        .when(F.expr(lost) | number_texts.rlike(_JAVA_ONLY_NUMBER), "unreadable_number")
-    )
+    texts = F.transform(F.expr("array(fields.*)"), _unless_null_token)
     return (
-        lines.withColumn("fields", fields)
+        lines.withColumn("fields", F.from_csv("line", all_text, _DIALECT))
         .withColumn("texts", texts)
         .selectExpr("*", *typed)
-        .withColumn("problem", problem)
-        .withColumn("line", F.when(F.col("problem").isNotNull(), line))
+        .withColumn("problem", _problem(types))
+        .withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
         .drop("fields", "texts")
     )
 
 
+def _unless_null_token(text: Column) -> Column:
+    too_long_for_one = F.octet_length(text) > max(map(len, NULL_TOKENS))
+    return F.when(too_long_for_one | ~text.isin(*NULL_TOKENS), text)
+
+
+def _problem(types: dict[int, str]) -> Column:
+    """What is wrong with a line, given the types of its fields by position; null if nothing."""
+    numbers = [index for index, name in types.items() if name != "string"]
+    lost_in_cast = (f"(_{index} IS NULL AND get(texts, {index}) IS NOT NULL)" for index in numbers)
+    doubles = F.concat_ws(",", *(F.get("texts", index) for index in numbers if types[index] == "double"))
+    unreadable = F.expr(" OR ".join(lost_in_cast) or "false") | doubles.rlike(_JAVA_ONLY_NUMBER)
+
+    line = F.col("line")
+    fits_layout = line.rlike(_record_pattern(f"{{0,{len(types) - 1}}}"))
+    is_a_record = line.rlike(_record_pattern("*"))
+    return (
+        F.when(line == "", "empty")
+        .when(~fits_layout, F.when(is_a_record, "too_many_fields").otherwise("unclosed_quote"))
+        .when(unreadable, "unreadable_number")
+    )
+
+
 def _record_pattern(further_fields: str) -> str:
     return rf"^{_FIELD}(?:,{_FIELD}){further_fields}+\z"
 

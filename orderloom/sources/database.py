@@ -8,9 +8,8 @@ transaction then moves them into place, and commits only if their number is righ
 import os
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -24,6 +23,7 @@ from orderloom.model import Field
 from orderloom.operators.columns import empty_frame
 from orderloom.operators.conformance import conform
 from orderloom.session import is_local
+from orderloom.sources.dialects import dialect_of
 from orderloom.sources.warehouse import LOAD_ID, LOADS_SCHEMA, Warehouse
 
 URL_SETTING = "spark.orderloom.database.url"
@@ -35,51 +35,17 @@ SEND_ATTEMPTS = 3
 LEDGER = "appended_loads"
 """The table that lists, for each warehouse table, the loads appended to it."""
 
-_SQL_TYPES = {
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "double": "DOUBLE PRECISION",
-    "boolean": "BOOLEAN",
-    "date": "DATE",
-    "timestamp_ntz": "TIMESTAMP",
-}
 _LOAD_ID_FIELD = Field(LOAD_ID, "string", 64)
 _LEDGER_FIELDS = (Field("table_name", "string", 128), _LOAD_ID_FIELD, Field("row_count", "bigint"))
 
+Publish = Callable[[JavaObject, str, Sequence[Field]], int]
+"""Given a JDBC statement, a staging table and its fields, puts its rows in place and counts them."""
+
 
 class _Miscount(LoadError):
     """The staging table does not hold each row exactly once."""
 
 
-@dataclass(frozen=True)
-class _Staged:
-    """A filled staging table, with the fields and the number of rows that it stands for."""
-
-    name: str
-    fields: tuple[Field, ...]
-    has_declared_types: bool
-    due_rows: int
-
-    def expect(self, arrived: int) -> None:
-        if arrived != self.due_rows:
-            raise _Miscount(f"{self.due_rows} rows were sent to the database, but {arrived} arrived")
-
-
-def constraint_statements() -> list[str]:
-    """The DDL that has a database enforce the model's primary and foreign keys."""
-    tables = model.SNOWFLAKE.values()
-    return [
-        *(f'ALTER TABLE {table.name} ALTER COLUMN "{table.key}" SET NOT NULL' for table in tables),
-        *(f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.key}")' for table in tables),
-        *(
-            f'ALTER TABLE {table.name} ADD CONSTRAINT {key.name} FOREIGN KEY ("{key.column}") '
-            f'REFERENCES {key.parent} ("{model.SNOWFLAKE[key.parent].key}")'
-            for table in tables
-            for key in table.foreign_keys
-        ),
-    ]
-
-
 class DatabaseWarehouse(Warehouse):
     """Tables with the declared types and lengths in a PostgreSQL or Derby database.
 
@@ -98,7 +64,7 @@ class DatabaseWarehouse(Warehouse):
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
-        self._is_derby = url.startswith("jdbc:derby:")
+        self.dialect = dialect_of(url)
         self._one_transaction = threading.RLock()
 
     def exists(self, name: str) -> bool:
@@ -108,19 +74,17 @@ class DatabaseWarehouse(Warehouse):
             with closing(catalog.getTables(None, connection.getSchema(), spelled, None)) as found:
                 return found.next()
 
-    def query(self, sql: str) -> DataFrame:
-        """The result of a query that the database itself computes."""
-        return self.spark.read.jdbc(self.url, f"({sql}) result", properties=self._read_options())
-
     def read(self, name: str) -> DataFrame:
         if name not in model.TABLES:
             return self.query(f"SELECT * FROM {name}")
         # Prefixed ids lie far above all others, so ranges of the key would split the work badly.
         share = f'COALESCE(ABS(MOD("{model.TABLES[name].key}", {self.connections})), 0)'
         shares = [f"{share} = {index}" for index in range(self.connections)]
-        return self.spark.read.jdbc(
-            self.url, name, predicates=shares, properties=self._read_options()
-        )
+        return self.spark.read.jdbc(self.url, name, predicates=shares, properties=self._read_options())
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query that the database itself computes."""
+        return self.spark.read.jdbc(self.url, f"({sql}) result", properties=self._read_options())
 
     def loads(self, name: str) -> DataFrame:
         if not self.exists(LEDGER):
@@ -139,99 +103,77 @@ class DatabaseWarehouse(Warehouse):
         return statistics.withColumns({name: F.col(name).cast("bigint") for name in numbers})
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        def publish(staged: _Staged) -> None:
-            existed, has_ledger = self.exists(name), self.exists(LEDGER)
-            with self._transaction() as session:
-                if existed:
-                    session.execute(f"DROP TABLE {name}" + ("" if self._is_derby else " CASCADE"))
-                if has_ledger:
-                    session.execute(f"DELETE FROM {LEDGER} WHERE \"table_name\" = '{name}'")
-                if staged.has_declared_types:
-                    verb = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-                    session.execute(verb.format(staged.name, name))
-                else:
-                    session.execute(self._create_statement(name, staged.fields))
-                    session.execute(_copy_statement(staged.name, name, staged.fields))
-                counted = session.executeQuery(f"SELECT COUNT(*) FROM {name}")
-                counted.next()
-                staged.expect(counted.getLong(1))
+        clearing = []
+        if self.exists(name):
+            clearing.append(self.dialect.drop(name))
+        if self.exists(LEDGER):
+            clearing.append(f"""DELETE FROM {LEDGER} WHERE "table_name" = '{name}'""")
+
+        def publish(statement: JavaObject, staging: str, fields: Sequence[Field]) -> int:
+            for sql in (*clearing, *self.dialect.promote(staging, name, fields)):
+                statement.execute(sql)
+            counted = statement.executeQuery(f"SELECT COUNT(*) FROM {name}")
+            counted.next()
+            return counted.getLong(1)
 
         self._send(rows, _fields(name, rows), publish)
 
     def append(self, name: str, rows: DataFrame) -> None:
         fields = _fields(name, rows.drop(LOAD_ID))
-        with self._one_transaction:
-            for table, its_fields in ((name, fields), (LEDGER, _LEDGER_FIELDS)):
-                if not self.exists(table):
-                    self.execute(self._create_statement(table, its_fields))
-
-        def publish(staged: _Staged) -> None:
-            load_ids = f"SELECT {_staged_value(_LOAD_ID_FIELD)} AS id FROM {staged.name}"
-            with self._transaction() as session:
-                staged.expect(session.executeLargeUpdate(_copy_statement(staged.name, name, fields)))
-                session.execute(
-                    f"INSERT INTO {LEDGER} "
-                    f"SELECT '{name}', id, COUNT(*) FROM ({load_ids}) sent GROUP BY id"
-                )
+        self._create_if_missing(name, fields)
+        self._create_if_missing(LEDGER, _LEDGER_FIELDS)
+
+        def publish(statement: JavaObject, staging: str, _: Sequence[Field]) -> int:
+            sent = f"(SELECT {self.dialect.staged_value(_LOAD_ID_FIELD)} AS id FROM {staging}) sent"
+            statement.execute(f"INSERT INTO {LEDGER} SELECT '{name}', id, COUNT(*) FROM {sent} GROUP BY id")
+            return statement.executeLargeUpdate(self.dialect.copy(staging, name, fields))
 
         unsent = rows.join(self.loads(name), LOAD_ID, "left_anti")
         self._send(unsent, (*fields, _LOAD_ID_FIELD), publish)
 
     def execute(self, *statements: str) -> None:
-        """Run statements, such as :func:`constraint_statements`, in one transaction."""
-        with self._transaction() as session:
-            for statement in statements:
-                session.execute(statement)
-
-    def _send(
-        self, rows: DataFrame, fields: tuple[Field, ...], publish: Callable[[_Staged], None]
-    ) -> None:
-        """Fill a staging table in parallel and hand it to ``publish``."""
-        doubles = {f.name: nan_to_null(F.col(f.name)) for f in fields if f.type == "double"}
-        typed = conform(rows.select(*(field.name for field in fields)), fields).withColumns(doubles)
+        """Run SQL statements, such as the model's constraints, in one transaction."""
+        with self._transaction() as statement:
+            for sql in statements:
+                statement.execute(sql)
+
+    def _send(self, rows: DataFrame, declared: Sequence[Field], publish: Publish) -> None:
+        """Fill a staging table in parallel, with NaN as null, and hand it to ``publish``."""
+        typed = conform(rows.select(*(field.name for field in declared)), declared).withColumns(
+            {field.name: nan_to_null(F.col(field.name)) for field in declared if field.type == "double"}
+        )
         options = {"batchsize": str(ROWS_PER_CHUNK), "numPartitions": str(self.connections)}
-        if self._is_derby:
-            due_rows, fields, staging_fields = _fit_to_derby(typed, fields)
-        else:
-            due_rows, staging_fields = typed.count(), fields
-
+        due, fields = self.dialect.measure(typed, declared)
         for attempts_left in reversed(range(SEND_ATTEMPTS)):
-            staged = _Staged(f"staging_{uuid.uuid4().hex}", fields, staging_fields == fields, due_rows)
-            self.execute(self._create_statement(staged.name, staging_fields))
             try:
-                typed.write.jdbc(self.url, staged.name, "append", self.properties | options)
-                return publish(staged)
+                with self._staging_table(fields) as staging:
+                    typed.write.jdbc(self.url, staging, "append", self.properties | options)
+                    with self._transaction() as statement:
+                        if (arrived := publish(statement, staging, fields)) != due:
+                            raise _Miscount(f"{due} rows were sent to the database, but {arrived} arrived")
+                return
             except _Miscount:
                 if not attempts_left:
                     raise
-            finally:
-                if self.exists(staged.name):
-                    self.execute(f"DROP TABLE {staged.name}")
-
-    def _create_statement(self, name: str, fields: tuple[Field, ...]) -> str:
-        def sql_type(field: Field) -> str:
-            if field.max_length:
-                return f"VARCHAR({field.max_length})"
-            if field.type == "string":
-                return "CLOB" if self._is_derby else "TEXT"
-            return _SQL_TYPES.get(field.type, field.type.upper())
-
-        columns = ", ".join(f'"{field.name}" {sql_type(field)}' for field in fields)
-        return f"CREATE TABLE {name} ({columns})"
 
-    def _read_options(self) -> dict[str, str]:
-        return {"preferTimestampNTZ": "true", "fetchsize": str(ROWS_PER_CHUNK)} | self.properties
+    def _create_if_missing(self, name: str, fields: Sequence[Field]) -> None:
+        with self._one_transaction:
+            if not self.exists(name):
+                self.execute(self.dialect.create(name, fields))
 
-    def _connect(self):
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self.properties.items():
-            properties.setProperty(key, value)
-        return java.sql.DriverManager.getConnection(self.url, properties)
+    @contextmanager
+    def _staging_table(self, fields: Sequence[Field]) -> Iterator[str]:
+        name = f"staging_{uuid.uuid4().hex}"
+        self.execute(self.dialect.create(name, self.dialect.staging_fields(fields)))
+        try:
+            yield name
+        finally:
+            if self.exists(name):
+                self.execute(self.dialect.drop(name))
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
-        """A JDBC statement object whose work is committed together, or not at all."""
+        """A JDBC statement whose work is committed together, or not at all."""
         with self._one_transaction, closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
@@ -242,6 +184,28 @@ class DatabaseWarehouse(Warehouse):
                 connection.rollback()
                 raise
 
+    def _connect(self) -> JavaObject:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
+    def _read_options(self) -> dict[str, str]:
+        return {"preferTimestampNTZ": "true", "fetchsize": str(ROWS_PER_CHUNK)} | self.properties
+
+
+def _fields(name: str, rows: DataFrame) -> Sequence[Field]:
+    """The declared fields of a table or, for an undeclared one, those of its rows."""
+    if name in model.TABLES:
+        return model.TABLES[name].fields
+    return [Field(*column) for column in rows.dtypes]
+
+
+def credentials_from_environment() -> dict[str, str]:
+    """The JDBC user and password, as far as their environment variables are set."""
+    return {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+
 
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[DatabaseWarehouse]:
@@ -256,52 +220,11 @@ def configured_database(spark: SparkSession) -> Iterator[DatabaseWarehouse]:
     if not is_local(spark):
         raise LoadError(f"set {URL_SETTING} to a database that all executors can reach")
     url = f"jdbc:derby:memory:orderloom_{uuid.uuid4().hex}"
-    drivers = spark._jvm.java.sql.DriverManager
-    drivers.getConnection(f"{url};create=true").close()
+    connect = spark._jvm.java.sql.DriverManager.getConnection
+    connect(f"{url};create=true").close()
     try:
         yield DatabaseWarehouse(spark, url)
     finally:
         # Derby reports a successful drop by raising an error.
         with suppress(Py4JJavaError):
-            drivers.getConnection(f"{url};drop=true")
-
-
-def credentials_from_environment() -> dict[str, str]:
-    """The JDBC user and password, as far as their environment variables are set."""
-    return {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-
-
-def _fields(name: str, rows: DataFrame) -> tuple[Field, ...]:
-    """The declared fields of a table or, for an undeclared one, those of its rows."""
-    if name in model.TABLES:
-        return model.TABLES[name].fields
-    return tuple(Field(*column) for column in rows.dtypes)
-
-
-def _staged_value(field: Field) -> str:
-    # A cast to the declared length could cut text silently; twice that holds any checked value.
-    if field.max_length:
-        return f'CAST("{field.name}" AS VARCHAR({2 * field.max_length}))'
-    return f'"{field.name}"'
-
-
-def _copy_statement(staging: str, target: str, fields: tuple[Field, ...]) -> str:
-    columns = ", ".join(f'"{field.name}"' for field in fields)
-    values = ", ".join(map(_staged_value, fields))
-    return f"INSERT INTO {target} ({columns}) SELECT {values} FROM {staging}"
-
-
-def _fit_to_derby(
-    rows: DataFrame, fields: tuple[Field, ...]
-) -> tuple[int, tuple[Field, ...], tuple[Field, ...]]:
-    """The row count, and the fields of the table and of its staging table.
-
-    Derby counts a character beyond U+FFFF as two, so a column is widened if a permitted value
-    needs that. Staged text has no length, since Derby refuses Spark's nulls for a column with one.
-    """
-    bounded = [field.name for field in fields if field.max_length]
-    units = (f"coalesce(max(octet_length(encode({name}, 'UTF-16BE'))), 0) div 2" for name in bounded)
-    count, *longest = rows.selectExpr("count(*)", *units).first()
-    needed = dict(zip(bounded, longest))
-    widened = (Field(f.name, f.type, f.max_length and max(f.max_length, needed[f.name])) for f in fields)
-    return count, tuple(widened), tuple(Field(field.name, field.type) for field in fields)
+            connect(f"{url};drop=true")

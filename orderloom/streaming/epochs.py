@@ -101,15 +101,20 @@ class RunningTotals:
     def update(self, changes: DataFrame, epoch: int) -> None:
         """Apply changed rows. Every column that is neither a key nor a group is summed."""
         amounts = [name for name in changes.columns if name not in (*self.rows.keys, *self.groups)]
+
+        def signed(rows: DataFrame, sign: str) -> DataFrame:
+            parts = (f"{sign}{name} AS {name}" for name in amounts)
+            return rows.selectExpr(*self.groups, f"{sign}1L AS _rows", *parts)
+
         written = self.rows.upsert(changes, epoch)
-        parts = written.select(*self.groups, F.lit(1).cast("bigint").alias("_rows"), *amounts)
+        entries = signed(written, "+")
         if epoch:
             replaced = self.rows.current(epoch - 1, matching=written.select(*self.rows.keys))
-            taken_back = replaced.select(*self.groups, F.lit(-1), *(-F.col(name) for name in amounts))
-            parts = parts.union(taken_back).union(self._totals_after(epoch - 1))
-        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in parts.schema
-                if field.name not in self.groups)
-        self.totals.write(parts.groupBy(*self.groups).agg(*sums).where(F.col("_rows") > 0), epoch)
+            entries = entries.union(signed(replaced, "-")).union(self._totals_after(epoch - 1))
+        # A sum may have a wider type than its terms, which would otherwise grow with each epoch.
+        types = dict(entries.dtypes)
+        sums = (F.sum(name).cast(types[name]).alias(name) for name in ("_rows", *amounts))
+        self.totals.write(entries.groupBy(*self.groups).agg(*sums).where("_rows > 0"), epoch)
 
     def current(self) -> DataFrame:
         return self._totals_after(self.totals.last_epoch()).drop("_rows")

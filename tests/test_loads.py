@@ -168,12 +168,15 @@ def test_strict_dates_stop_a_load_even_in_a_dropped_row(spark, lake, loaded, tmp
 
 
 def test_a_batch_with_new_members_loads_once_they_are_merged(spark, lake, loaded, tmp_path):
-    news = {"customer_id": 51, "product_card_id": 201, "type": "barter", "order_city": "Newtown"}
+    news = {"customer_id": 51, "type": "barter", "order_city": "Newtown", "product_card_id": 201}
+    news |= {"category_id": 21, "department_id": 3, "department_name": "Sheds"}
     delivery = delivery_of(batch_rows(spark, news), tmp_path / "in")
     arguments = [delivery.path, "--format=parquet", "--lake", lake.root, "--warehouse", loaded.root]
     assert [cli.main([job, *arguments], spark) for job in ("load", "merge", "load")] == [1, 0, 0]
     appended = wide_items(loaded.read_all()).where("customer_id = 51")
-    assert values(appended, "type_name", "city_name", "market_name") == [("Barter", "Newtown", "North")]
+    assert values(appended, "type_name", "city_name", "market_name", "department_name") == [
+        ("Barter", "Newtown", "North", "Sheds")
+    ]
 
 
 def test_a_merge_that_died_while_writing_loses_no_stored_row(spark, lake, loaded):
@@ -184,6 +187,15 @@ def test_a_merge_that_died_while_writing_loses_no_stored_row(spark, lake, loaded
     assert values(loaded.read(ITEMS), "order_item_id") == [7, 8, 101, 102]
 
 
+def test_a_load_finishes_a_dead_merge_before_it_appends(spark, lake, loaded, tmp_path):
+    correction = batch_rows(spark, {"order_item_id": 7})
+    with pytest.raises(OSError):
+        merges.upsert_items(correction, lake, FailsOn(loaded, ITEMS))
+    run_load(delivery_of(batch_rows(spark, {}), tmp_path / "in"), lake, loaded)
+    merges.upsert_items(correction, lake, loaded)
+    assert values(loaded.read(ITEMS), "order_item_id") == [7, 101, 102, 25061503723101]
+
+
 def test_merging_again_changes_nothing(spark, lake, loaded):
     news = {"customer_id": 51, "type": "barter", "order_country": "Beland", "product_price": 30.0}
     batch = batch_rows(spark, news, {"customer_zipcode": "9" * 21})

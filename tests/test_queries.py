@@ -1,6 +1,7 @@
 """Every ready-made query that has a DuckDB statement returns exactly what that statement does."""
 
-import importlib
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
@@ -9,18 +10,27 @@ from tests.comparison import assert_matches_sql
 
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def queries_with_statements():
-    for name, query in all_queries().items():
-        statements = importlib.import_module(f"{query.__module__}_sql")
-        if hasattr(statements, name.upper()):
-            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected queries, a few at a time, since one alone leaves most cores idle."""
+    selected = [item.callspec.id for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query, statement", list(queries_with_statements()))
-def test_query_matches_its_statement(spark, data_dir, query, statement, capsys):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, statement, data_dir)
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(name, running, data_dir, capsys):
+    result = running[name].result()
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in NEVER_PLANNED if step in plan]

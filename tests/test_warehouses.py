@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom import model
 from orderloom.errors import LoadError
-from orderloom.sources.database import configured_database, constraint_statements
+from orderloom.sources.database import configured_database
+from orderloom.sources.dialects import constraint_statements, dialect_of
 from orderloom.sources.run_log import GLOBAL, log_run
 from orderloom.sources.warehouse import CatalogWarehouse
 from tests.builders import RUN, frame, stored_tables, values
@@ -103,3 +104,11 @@ def test_the_database_can_enforce_the_declared_keys(spark, database):
     with pytest.raises(Exception, match="duplicate key"):
         database.append("fact_order", orders(spark, 1, 1, load="a"))
     assert values(database.loads("fact_order")) == []
+
+
+def test_postgresql_tables_are_staged_with_their_declared_types():
+    dialect = dialect_of("jdbc:postgresql://db.example/orders")
+    assert dialect.create("dim_product", dialect.staging_fields(model.PRODUCT.fields)) == (
+        'CREATE TABLE dim_product ("product_id" BIGINT, "category_id" INTEGER, '
+        '"product_name" VARCHAR(255), "product_price" DOUBLE PRECISION)'
+    )
