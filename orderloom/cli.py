@@ -20,7 +20,7 @@ from orderloom.plans.silver import PLACE_LINKS
 from orderloom.queries.catalogue import all_queries
 from orderloom.session import build_session
 from orderloom.sources.bronze import Bronze, new_run_id
-from orderloom.sources.csv_files import ENCODING, read_lines
+from orderloom.sources.csv_files import ENCODING, NULL_TOKENS, read_lines
 from orderloom.sources.database import DatabaseWarehouse, credentials_from_environment
 from orderloom.sources.delivery import FORMATS, Delivery
 from orderloom.sources.lake import Lake
@@ -51,7 +51,14 @@ def _stores(spark: SparkSession, given: Namespace) -> tuple[Lake, Warehouse]:
 
 
 def _delivery(given: Namespace) -> Delivery:
-    return Delivery(given.input, given.format, given.by_position, given.encoding)
+    return Delivery(
+        given.input,
+        given.format,
+        given.by_position,
+        given.encoding,
+        null_tokens=given.null_token or NULL_TOKENS,
+        date_formats=given.date_format or (),
+    )
 
 
 def load(spark: SparkSession, given: Namespace) -> None:
@@ -145,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         option("--format", default="csv", choices=FORMATS)
         option("--encoding", default=ENCODING)
         option("--by-position", action="store_true", help="ignore what the CSV headers say")
+        option("--null-token", action="append", help="a spelling of null, instead of the usual ones")
+        option("--date-format", action="append", help="a further date pattern, such as dd.MM.yyyy")
         option("--run-time", type=datetime.fromisoformat, help="ISO date and time; by default now")
         return option
 

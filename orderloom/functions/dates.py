@@ -1,5 +1,6 @@
 """Zoneless dates and times. No result here depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -29,6 +30,15 @@ def parse_timestamp_strict(text: Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(parse_timestamp(text), failure))
 
 
+def respell_timestamp(text: Column, patterns: Sequence[str]) -> Column:
+    """Rewrite text that fits one of these Spark datetime patterns in an accepted spelling."""
+    # Reading the text as UTC and counting from the epoch keeps the session's zone out of it.
+    as_utc = F.concat(text, F.lit(" Z"))
+    instant = F.coalesce(*(F.try_to_timestamp(as_utc, F.lit(f"{pattern} X")) for pattern in patterns))
+    moment = timestamp_literal(date(1970, 1, 1)) + F.make_dt_interval(secs=F.unix_seconds(instant))
+    return F.coalesce(moment.cast("string"), text)
+
+
 def timestamp_literal(moment: date) -> Column:
     """A Python date or naive datetime as a zoneless timestamp with the same wall-clock reading."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import model
+from orderloom.concurrency import run_together
 from orderloom.errors import LoadError
 from orderloom.feed import RUN_TS
 from orderloom.functions.ids import run_prefix
@@ -29,8 +30,12 @@ class BatchesRefused(LoadError):
 
 def load_batches(batches: DataFrame, lake: Lake, warehouse: Warehouse, run_id: str) -> None:
     """Land every batch, append those that pass all checks, and log one row for each."""
-    lake.bronze.land_batches(batches, unique_names=True)
-    outcomes = append_batches(batches, warehouse)
+    _, (rows, outcomes) = run_together(
+        lake.spark,
+        lambda: lake.bronze.land_batches(batches, unique_names=True),
+        lambda: _judge(batches, warehouse, check_keys=True),
+    )
+    _append_passing(rows, outcomes, warehouse)
     log_runs(warehouse, run_id, INCREMENTAL, outcomes)
     if refused := outcomes.select(RUN_TS, "problem").dropna().orderBy(RUN_TS).first():
         raise BatchesRefused(f"the batch of {refused[RUN_TS]}: {refused.problem}")
@@ -46,34 +51,8 @@ def append_batches(batches: DataFrame, warehouse: Warehouse, check_keys: bool =
     Returns a row per batch: ``run_ts``, its rank ``nth``, the ``orders`` and ``items`` appended,
     and the ``problem`` that kept it out, if any.
     """
-    rows = silver.accepted_batch_rows(batches)
-    stored = warehouse.read_all(
-        stored_keys.REFERENCED_TABLES if check_keys else stored_keys.ORDER_KEY_TABLES
-    )
-    runs = batches.select(RUN_TS).distinct()
-    loaded = _with_load_id(runs).join(warehouse.loads(model.ITEMS.name), LOAD_ID, "left_semi")
-    findings = [
-        _problem(loaded, F.lit("the batch is already loaded")),
-        _problem(
-            silver.unprefixable_batches(rows),
-            F.format_string("%d rows have an id that cannot be prefixed", "row_count"),
-        ),
-    ]
-    if check_keys:
-        findings.append(_unknown_member_problems(stored_keys.unknown_members(rows, stored)))
-        findings += [
-            _taken_id_problems(rows, warehouse, fact)
-            for fact in model.FACTS
-            if warehouse.exists(fact.name)
-        ]
-    outcomes = _outcomes(runs, rows, findings)
-
-    due = outcomes.where(F.col("items") > 0).select(RUN_TS)
-    if not due.isEmpty():
-        key_maps = stored_keys.order_key_maps(stored)
-        facts = silver.build_batch_facts(rows.join(due, RUN_TS, "left_semi"), key_maps)
-        for fact in model.FACTS:
-            _append(warehouse, fact, facts[fact.name])
+    rows, outcomes = _judge(batches, warehouse, check_keys)
+    _append_passing(rows, outcomes, warehouse)
     return outcomes
 
 
@@ -86,6 +65,34 @@ def append_items(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFr
     return skipped
 
 
+def _judge(batches: DataFrame, warehouse: Warehouse, check_keys: bool) -> tuple[DataFrame, DataFrame]:
+    """The batches' accepted rows, and each batch's outcome. Nothing is written to the warehouse."""
+    rows = silver.accepted_batch_rows(batches)
+    runs = batches.select(RUN_TS).distinct()
+    loaded = _with_load_id(runs).join(warehouse.loads(model.ITEMS.name), LOAD_ID, "left_semi")
+    unprefixable = F.format_string("%d rows have an id that cannot be prefixed", "row_count")
+    findings = [
+        _problem(loaded, F.lit("the batch is already loaded")),
+        _problem(silver.unprefixable_batches(rows), unprefixable),
+    ]
+    if check_keys:
+        unknown = stored_keys.unknown_members(rows, warehouse.read_all(stored_keys.REFERENCED_TABLES))
+        findings.append(_unknown_member_problems(unknown))
+        stored_facts = [fact for fact in model.FACTS if warehouse.exists(fact.name)]
+        findings += [_taken_id_problems(rows, warehouse, fact) for fact in stored_facts]
+    return rows, _outcomes(runs, rows, findings)
+
+
+def _append_passing(rows: DataFrame, outcomes: DataFrame, warehouse: Warehouse) -> None:
+    due = outcomes.where(F.col("items") > 0).select(RUN_TS)
+    if due.isEmpty():
+        return
+    key_maps = stored_keys.order_key_maps(warehouse.read_all(stored_keys.ORDER_KEY_TABLES))
+    facts = silver.build_batch_facts(rows.join(due, RUN_TS, "left_semi"), key_maps)
+    for fact in model.FACTS:
+        _append(warehouse, fact, facts[fact.name])
+
+
 def _with_load_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_ID, run_prefix(F.col(RUN_TS)))
 

@@ -6,6 +6,7 @@ one spelling of null. So files are scanned as splittable text and each line goes
 """
 
 import csv
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -20,8 +21,8 @@ from orderloom.sources.positions import FILE_NAME, OPENS_FILE, PATH, SEQUENCE, S
 
 ENCODING = "ISO-8859-1"
 
-# The spellings of a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "null", "NULL", "None", "NaN", "nan")
+# The spellings of a missing value, besides an empty field.
+NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "null", "NULL", "None", "NaN", "nan")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
@@ -60,13 +61,13 @@ def read_lines(
     )
 
 
-def parse_lines(lines: DataFrame, layout: StructType) -> CsvScan:
+def parse_lines(lines: DataFrame, layout: StructType, null_tokens: Sequence[str] = NULL_TOKENS) -> CsvScan:
     """Read ``lines`` by position into ``layout``. Short lines are padded with nulls.
 
     The parse is written once, which also fixes each line's position for good.
     """
     numbered = lines.withColumn(SEQUENCE, F.monotonically_increasing_id())
-    parsed = with_positions(materialize(_with_fields(numbered, layout)))
+    parsed = with_positions(materialize(_with_fields(numbered, layout, null_tokens)))
     body = parsed.where(~F.col(OPENS_FILE))
     slots = [f"_{index}" for index in range(len(layout))]
     records = body.where(F.col("problem").isNull()).select(*slots, FILE_NAME, ROW_NO)
@@ -77,14 +78,14 @@ def parse_lines(lines: DataFrame, layout: StructType) -> CsvScan:
     )
 
 
-def _with_fields(lines: DataFrame, layout: StructType) -> DataFrame:
+def _with_fields(lines: DataFrame, layout: StructType, null_tokens: Sequence[str]) -> DataFrame:
     """Fields ``_0``, ``_1`` and so on, the line's ``problem`` and, if it has one, its text."""
     types = dict(enumerate(field.dataType.simpleString() for field in layout))
     all_text = ", ".join(f"_{index} string" for index in types)
     typed = (f"try_cast(get(texts, {index}) AS {name}) AS _{index}" for index, name in types.items())
     # Testing for null tokens field by field would generate a method too long for the JVM to
     # compile, which runs many times slower than this loop over an array.
-    texts = F.transform(F.expr("array(fields.*)"), _unless_null_token)
+    texts = F.transform(F.expr("array(fields.*)"), lambda text: _unless_among(text, ["", *null_tokens]))
     return (
         lines.withColumn("fields", F.from_csv("line", all_text, _DIALECT))
         .withColumn("texts", texts)
@@ -95,9 +96,9 @@ def _with_fields(lines: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
-def _unless_null_token(text: Column) -> Column:
-    too_long_for_one = F.octet_length(text) > max(map(len, NULL_TOKENS))
-    return F.when(too_long_for_one | ~text.isin(*NULL_TOKENS), text)
+def _unless_among(text: Column, tokens: list[str]) -> Column:
+    longer_than_any = F.octet_length(text) > max(len(token.encode()) for token in tokens)
+    return F.when(longer_than_any | ~text.isin(tokens), text)
 
 
 def _problem(types: dict[int, str]) -> Column:

@@ -1,6 +1,7 @@
 """A delivery of order lines, read under its raw headers with a position for every row."""
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom import feed
+from orderloom.concurrency import run_together
 from orderloom.errors import HeaderError, LoadError
 from orderloom.feed import ROW_NO, RUN_TS
-from orderloom.operators.columns import normalize_name, require_columns
+from orderloom.functions.dates import respell_timestamp
+from orderloom.operators.columns import column, header_of, normalize_name, require_columns
 from orderloom.sources import csv_files
 from orderloom.sources.positions import FILE_NAME, OPENS_FILE, PATH, SEQUENCE, SPLIT, with_positions
 
@@ -24,28 +27,37 @@ class Delivery:
 
     CSV fields are found by their headers, so any order and any extra columns will do. With
     ``by_position`` they must instead follow the standard layout, however they are spelled.
+    ``date_formats`` are Spark datetime patterns to try before the standard spellings.
     """
 
     path: str
     format: str = "csv"
     by_position: bool = False
     encoding: str = csv_files.ENCODING
+    null_tokens: Sequence[str] = csv_files.NULL_TOKENS
+    date_formats: Sequence[str] = ()
 
     def read(self, spark: SparkSession, quarantine: str) -> DataFrame:
         """The rows, with ``row_no``. Bad CSV lines are added to the table at ``quarantine``."""
         if self.format not in FORMATS:
             raise LoadError(f"unknown format {self.format!r}; use one of {', '.join(FORMATS)}")
-        if self.format == "parquet":
-            return self._read_parquet(spark)
+        rows = self._read_csv(spark, quarantine) if self.format == "csv" else self._read_parquet(spark)
+        if not self.date_formats:
+            return rows
+        dates = [header_of(rows, name) for name in feed.DATES]
+        return rows.withColumns({name: respell_timestamp(column(name), self.date_formats) for name in dates})
 
+    def _read_csv(self, spark: SparkSession, quarantine: str) -> DataFrame:
         lines = csv_files.read_lines(spark.read, self.path, self.encoding)
         layout = feed.LAYOUT if self.by_position else _layout_from_header(lines)
-        scan = csv_files.parse_lines(lines, layout)
+        scan = csv_files.parse_lines(lines, layout, self.null_tokens)
         if not self.by_position:
             _require_same_layout(scan.headers, layout)
-        scan.bad_lines.write.mode("append").parquet(quarantine)
-
-        header = csv_files.first_header(scan.headers.orderBy(ROW_NO))
+        _, header = run_together(
+            spark,
+            lambda: scan.bad_lines.write.parquet(quarantine, "append"),
+            lambda: csv_files.first_header(scan.headers.orderBy(ROW_NO)),
+        )
         return scan.records.toDF(*_usable_headers(header, layout.names), FILE_NAME, ROW_NO)
 
     def _read_parquet(self, spark: SparkSession) -> DataFrame:

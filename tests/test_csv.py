@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from orderloom import feed
 from orderloom.errors import HeaderError
+from orderloom.operators.columns import normalize_headers
 from orderloom.quality.raw_feed import header_report
 from orderloom.session import changed_settings
 from orderloom.sources import csv_files, line_archive
@@ -98,8 +99,8 @@ def test_unexpected_and_colliding_headers_are_flagged(spark):
     ]
 
 
-def write_delivery(path, names):
-    line = LINE | {"order_item_id": 101, "shelf_no.": "7"}
+def write_delivery(path, names, **changes):
+    line = LINE | {"order_item_id": 101, "shelf_no.": "7"} | changes
     header = [name.replace("_", " ").title() for name in names]
     path.parent.mkdir(exist_ok=True)
     path.write_text(csv_text([header, [line[name] for name in names]]), "latin-1")
@@ -111,6 +112,16 @@ def test_fields_are_found_by_header_in_any_order(spark, tmp_path):
     assert (row["Shelf No."], row["Customer Zipcode"], row["Order Item Id"]) == ("7", "00420", 101)
 
 
+def test_a_delivery_may_bring_its_own_null_tokens_and_date_formats(spark, tmp_path):
+    changes = {"market": "NA", "type": "?", feed.ORDER_DATE: "09.03.2025 02:30"}
+    write_delivery(tmp_path / "in/a.csv", feed.REQUIRED, **changes)
+    delivery = Delivery(str(tmp_path / "in"), null_tokens=["?"], date_formats=["dd.MM.yyyy HH:mm"])
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        rows = normalize_headers(delivery.read(spark, str(tmp_path / "bad")))
+        found = values(rows, "market", "type", *feed.DATES)
+    assert found == [("NA", None, "2025-03-09 02:30:00", "2025-03-06")]
+
+
 def test_files_that_disagree_on_their_layout_are_refused(spark, tmp_path):
     write_delivery(tmp_path / "in/a.csv", feed.REQUIRED)
     write_delivery(tmp_path / "in/b.csv", sorted(feed.REQUIRED))

@@ -161,6 +161,22 @@ def test_the_command_line_reports_failures_by_status(spark, lake, loaded, tmp_pa
     assert cli.main(["check", *targets], spark) == 1
 
 
+def test_the_command_line_watches_compacts_and_replays(spark, lake, warehouse, tmp_path):
+    inbox, compacted = str(tmp_path / "inbox"), str(tmp_path / "compacted")
+    feed_rows(spark, {}).drop("row_no").coalesce(1).write.csv(inbox, header=True)
+    assert cli.main(["watch", inbox, "--lake", lake.root], spark) == 0
+    assert cli.main(["compact", "--lake", lake.root, "--target", compacted], spark) == 0
+    assert cli.main(["replay", "--lake", compacted, "--warehouse", warehouse.root], spark) == 0
+    [item_id] = values(warehouse.read(ITEMS), "order_item_id")
+    assert str(item_id)[11:] == "101"
+
+
+def test_the_command_line_runs_a_query(spark, data_dir, tmp_path):
+    output = str(tmp_path / "sample")
+    assert cli.main(["query", "sample_rows", "--data", data_dir, "--output", output], spark) == 0
+    assert spark.read.parquet(output).count() == 100
+
+
 def test_strict_dates_stop_a_load_even_in_a_dropped_row(spark, lake, loaded, tmp_path):
     rows = feed_rows(spark, {}, {"order_id": None, "shipping_date_dateorders": "soon"})
     with pytest.raises(LoadError, match="row 2 has an unreadable shipping_date_dateorders: 'soon'"):
