@@ -208,13 +208,13 @@ def credentials_from_environment() -> dict[str, str]:
 
 
 @contextmanager
-def configured_database(spark: SparkSession) -> Iterator[DatabaseWarehouse]:
-    """The database at the JDBC URL in the session's ``spark.orderloom.database.url``.
+def configured_database(spark: SparkSession, url: str | None = None) -> Iterator[DatabaseWarehouse]:
+    """The database at ``url``, by default the session's ``spark.orderloom.database.url``.
 
-    Without that setting, a local session gets an embedded in-memory Derby database that lasts for
+    Without either, a local session gets an embedded in-memory Derby database that lasts for
     the block. Only this JVM can see it, so a cluster must name a real one.
     """
-    if url := spark.conf.get(URL_SETTING, None):
+    if url := url or spark.conf.get(URL_SETTING, None):
         yield DatabaseWarehouse(spark, url, credentials_from_environment())
         return
     if not is_local(spark):
