@@ -18,6 +18,7 @@ from orderloom.functions.numbers import as_flag, safe_ratio
 from orderloom.operators.columns import normalize_headers, require_columns, stack, union_all
 from orderloom.operators.rows import all_present, keep_first, parse_dates, tidy_labels
 from orderloom.operators.skew import with_group_minimum
+from orderloom.sources.positions import ensure_row_no
 
 RATIO = "profit_ratio_calc"
 
@@ -41,6 +42,11 @@ def is_plausible(ratio: Column) -> Column:
     return F.coalesce(ratio >= LOWEST_RATIO, F.lit(False))
 
 
+def standardize(raw: DataFrame) -> DataFrame:
+    """Any frame of order lines as the rules expect it: with warehouse headers and positions."""
+    return ensure_row_no(normalize_headers(raw))
+
+
 def first_copies(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each item's first row among those with all keys, with its profit ratio."""
     firsts = keep_first(rows.where(has_keys()), [*scope, "order_item_id"], [ROW_NO])
@@ -62,7 +68,7 @@ def tidy(rows: DataFrame, strict_dates: bool = False) -> DataFrame:
 
 def clean(raw: DataFrame, scope: Sequence[str] = (), strict_dates: bool = False) -> DataFrame:
     """All of cleaning: warehouse headers, then the accepted rows, tidied."""
-    return tidy(accepted_rows(normalize_headers(raw), scope), strict_dates)
+    return tidy(accepted_rows(standardize(raw), scope), strict_dates)
 
 
 def unreadable_dates(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom import feed, model
+from orderloom import feed, files, model
 from orderloom.concurrency import map_concurrently, run_together
 from orderloom.errors import LoadError
 from orderloom.functions.ids import run_prefix
@@ -34,6 +34,8 @@ def replay_items(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     take it is skipped. Returns the items with their order date and their ``load_name``, which for
     a batch is that prefix.
     """
+    if not files.exists(bronze.spark, bronze.path):
+        raise LoadError(f"there is no Bronze store at {bronze.path}")
     carried = (feed.RUN_TS, feed.ORDER_DATE)
     batches = bronze.read().where(F.col("load_name") != GLOBAL_LOAD)
     history, batch_items = map_concurrently(

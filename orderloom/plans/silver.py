@@ -16,11 +16,11 @@ from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.functions.ids import is_unprefixable, prefixed_id, run_prefix
 from orderloom.functions.numbers import as_flag
 from orderloom.model import Table
-from orderloom.operators.columns import normalize_headers, require_columns
+from orderloom.operators.columns import require_columns
 from orderloom.operators.members import attach_keys, split_members
 from orderloom.operators.numbering import NameNumbering, PathNumbering
 from orderloom.operators.rows import keep_first
-from orderloom.plans.cleaning import PER_BATCH, RATIO, accepted_rows, tidy
+from orderloom.plans.cleaning import PER_BATCH, RATIO, accepted_rows, standardize, tidy
 from orderloom.scratch import materialize
 
 PLACE_LINKS = {"name": NameNumbering, "path": PathNumbering}
@@ -119,8 +119,8 @@ def build_snowflake(raw: DataFrame, link_places_by: str = "name") -> dict[str, D
     The tables are computed here and kept in the shared scratch folder, so they can be checked and
     then written without being built twice.
     """
-    require_columns(raw.columns, (ROW_NO, *feed.REQUIRED))
-    rows = materialize(accepted_rows(normalize_headers(raw)).select(ROW_NO, *feed.REQUIRED, RATIO))
+    require_columns(raw.columns, feed.REQUIRED)
+    rows = materialize(accepted_rows(standardize(raw)).select(ROW_NO, *feed.REQUIRED, RATIO))
     numbering = number_members(rows, link_places_by=link_places_by)
     plans = {
         "members": numbering.members().hint("rebalance", "dim_name"),
@@ -158,7 +158,7 @@ def with_prefixed_ids(facts: DataFrame) -> DataFrame:
 
 def accepted_batch_rows(batches: DataFrame) -> DataFrame:
     """What the facts need of each batch's accepted rows, computed once."""
-    rows = accepted_rows(normalize_headers(batches), PER_BATCH)
+    rows = accepted_rows(standardize(batches), PER_BATCH)
     return materialize(rows.select(RUN_TS, *FACT_INPUT))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.feed import ROW_NO
 from orderloom.operators.ordered import scan_in_order, sum_before
+from orderloom.scratch import materialize
 
 FILE_NAME = "file_name"
 
@@ -45,3 +46,10 @@ def with_positions(rows: DataFrame) -> DataFrame:
         .withColumns(positions)
         .drop(PATH, SPLIT, SEQUENCE, "_first", "_span", "_earlier")
     )
+
+
+def ensure_row_no(rows: DataFrame) -> DataFrame:
+    """Number a frame that has no ``row_no`` in its present order, and fix those numbers."""
+    if ROW_NO in rows.columns:
+        return rows
+    return materialize(rows.withColumn(ROW_NO, F.monotonically_increasing_id()))

@@ -1,5 +1,8 @@
 from pathlib import Path
 
+import pytest
+
+from orderloom.errors import LoadError
 from orderloom.feed import ORDER_DATE
 from orderloom.plans.recovery import replay_items
 from orderloom.sources.bronze import LOAD, Bronze
@@ -80,3 +83,8 @@ def test_replay_recovers_history_and_prefixable_batches(spark, lake, warehouse):
         (101, 1, 100.0),
         (25061503723101, 250615037231, 100.0),
     ]
+
+
+def test_replaying_a_mistyped_lake_empties_nothing(lake, warehouse):
+    with pytest.raises(LoadError, match="no Bronze store"):
+        replay_items(lake.bronze, warehouse)

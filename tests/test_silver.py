@@ -2,6 +2,7 @@ from datetime import datetime
 
 from orderloom import model
 from orderloom.feed import ORDER_DATE
+from orderloom.operators.constraints import foreign_key_violations
 from orderloom.plans import history, identity, silver, stored_keys
 from orderloom.plans.cleaning import accepted_rows
 from tests.builders import batch_rows, feed_rows, frame, stored_tables, values
@@ -24,6 +25,14 @@ def test_two_items_of_one_order_give_one_row_in_every_other_table(spark):
     assert values(tables["fact_item_order"])[1] == (102, 1, 200, 4, 200.0, 0, 0, 100.0, 10.0, 0.1)
 
 
+def test_a_plain_frame_with_raw_headers_is_modelled_in_its_own_order(spark):
+    lines = feed_rows(spark, {"sales": 1.0}, {"order_item_id": 101, "sales": 2.0}).drop("row_no")
+    raw = lines.toDF(*(name.replace("_", " ").title() for name in lines.columns))
+    tables = silver.build_snowflake(raw)
+    assert values(tables["fact_item_order"], "order_item_id", "sales") == [(101, 1.0)]
+    assert values(foreign_key_violations(tables, model.SNOWFLAKE.values())) == []
+
+
 def test_a_delivery_without_usable_rows_gives_empty_tables(spark):
     tables = silver.build_snowflake(feed_rows(spark, {"order_id": None}))
     assert all(rows.isEmpty() for rows in tables.values())
