@@ -1,27 +1,21 @@
 """Checks on a feed as it was delivered, before it is loaded."""
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom import feed
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.functions.dates import month_text
-from orderloom.functions.numbers import SKETCH_BITS, nan_to_null, sum_or_zero
+from orderloom.functions.numbers import nan_to_null, sum_or_zero
 from orderloom.functions.text import tidy_label
-from orderloom.operators.columns import column
 from orderloom.operators.rows import parse_dates
-from orderloom.plans.cleaning import LOWEST_RATIO, RATIO, first_copies, with_verdicts
+from orderloom.plans.cleaning import with_verdicts
 from orderloom.scratch import materialize
 from orderloom.sources.bronze import LOAD, batch_loads
 from orderloom.sources.csv_files import header_fields
 from orderloom.sources.lake import Lake
 from orderloom.sources.positions import FILE_NAME
 
-PERCENTILES = (5, 25, 50, 75, 95)
-
 
 def header_report(headers: DataFrame) -> DataFrame:
     """Each header field, whether it is the ``expected`` one, and whether its name ``collides``."""
@@ -76,70 +70,3 @@ def cleaning_funnel(rows: DataFrame) -> DataFrame:
             sum_or_zero(F.when(is_outlier, revenue)).alias("outlier_revenue"),
         )
     )
-
-
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Each column's nulls, longest text and estimated distinct values, from a single scan."""
-    profiles = []
-    for name, data_type in rows.dtypes:
-        value = column(name)
-        longest = F.max(F.length(value)) if data_type == "string" else F.lit(None).cast("int")
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                (F.count("*") - F.count(value)).alias("null_count"),
-                longest.alias("max_length"),
-                _distinct_estimate(value, data_type).alias("distinct_estimate"),
-            )
-        )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-
-
-def _distinct_estimate(value: Column, data_type: str) -> Column:
-    """Sketches take only whole numbers and text, and they skip empty text."""
-    if data_type not in ("int", "bigint", "string"):
-        value = F.when(value.isNotNull(), F.xxhash64(value))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
-    if data_type == "string":
-        estimate += (F.count_if(value == "") > 0).cast("int")
-    return estimate
-
-
-def profit_quantiles(rows: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Each category's profit ratios before the outlier rule, with ranks within 1/``accuracy``."""
-    shares = [percent / 100 for percent in PERCENTILES]
-    summary = (
-        first_copies(rows)
-        .dropna(subset=RATIO)
-        .groupBy("category_id")
-        .agg(
-            F.count("*").alias("item_count"),
-            F.count_if(F.col(RATIO) < LOWEST_RATIO).alias("below_cutoff"),
-            F.percentile_approx(RATIO, shares, accuracy).alias("quantiles"),
-        )
-    )
-    named = {f"p{percent:02}": F.col("quantiles")[i] for i, percent in enumerate(PERCENTILES)}
-    return summary.withColumns(named).drop("quantiles")
-
-
-def heavy_keys(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
-    """Every value that holds ``share`` of the rows, and none that holds under half of that.
-
-    One scan fills a frequent-items sketch per column, and no key is shuffled. A sketch that tracks
-    k values is off by less than 3.5/k of the rows, which k is chosen to keep far inside the margin.
-    """
-    tracked, listed = math.ceil(50 / share), math.ceil(2 / share)
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", column(name), F.lit(listed), F.lit(tracked)).alias("top"),
-        )
-        for name in names
-    ]
-    return (
-        rows.agg(F.count("*").alias("all_rows"), F.array(*sketches).alias("sketches"))
-        .select("all_rows", F.inline("sketches"))
-        .select("all_rows", "column_name", F.inline("top"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("all_rows") * share * 0.75))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
-    )

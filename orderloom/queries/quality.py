@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import model
 from orderloom.feed import ROW_NO
 from orderloom.plans import cleaning, silver
-from orderloom.quality import modelling, raw_feed, runs
+from orderloom.quality import modelling, profiles, raw_feed, runs
 from orderloom.queries import dataset
 from orderloom.queries.dataset import StoredTables, accepted_batches, accepted_export, export
 
@@ -36,18 +36,18 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's nulls, longest text and estimated distinct values."""
-    return raw_feed.column_profile(export(spark, data_dir).drop(ROW_NO))
+    return profiles.column_profile(export(spark, data_dir).drop(ROW_NO))
 
 
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's estimated profit-ratio quantiles before the outlier rule."""
-    return raw_feed.profit_quantiles(export(spark, data_dir))
+    return profiles.profit_quantiles(export(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products, categories and orders that hold 1% of the export or more."""
     keys = ("customer_id", "product_card_id", "category_id", "order_id")
-    return raw_feed.heavy_keys(export(spark, data_dir), keys)
+    return profiles.heavy_keys(export(spark, data_dir), keys)
 
 
 def keep_first_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import feed, model
+from orderloom.concurrency import run_together
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.operators.conformance import conform
 from orderloom.plans import silver
@@ -14,7 +15,7 @@ from orderloom.plans.run import run_time
 from orderloom.scratch import materialize, short_lived_scratch
 from orderloom.sources import csv_files
 from orderloom.sources.lake import Lake
-from orderloom.streaming.epochs import EPOCH, EpochTable
+from orderloom.streaming.epochs import EPOCH, EpochTable, KeyedTable
 from orderloom.streaming.job import StreamingJob
 
 APPENDED = "appended"
@@ -46,8 +47,9 @@ class CsvToBronze(StreamingJob):
 class ItemAppender(StreamingJob):
     """Appends each batch's accepted items, and parks those that cannot be loaded.
 
-    A batch must arrive whole; if it arrives again, it is ignored. ``tables`` holds the stored
-    customer and product dimensions. A parked row never holds up the rest of its batch.
+    A batch must arrive whole; if it arrives again, it is ignored. A parked row never holds up the
+    rest of its batch. ``tables`` holds the stored customer and product dimensions; after these have
+    been rewritten, start the job again with the new ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]):
@@ -55,22 +57,25 @@ class ItemAppender(StreamingJob):
         self.tables = tables
         self.items = EpochTable(spark, f"{folder}/{model.ITEMS.name}")
         self.parked = EpochTable(spark, f"{folder}/parked")
-        self.batches = EpochTable(spark, f"{folder}/batches")
+        self.batches = KeyedTable(spark, f"{folder}/batches", [RUN_TS])
 
     def publish(self, rows: DataFrame, epoch: int) -> None:
         if epoch:
-            rows = rows.join(self.batches.read(last=epoch - 1), RUN_TS, "left_anti")
+            rows = rows.join(self.batches.current(epoch - 1), RUN_TS, "left_anti")
         with short_lived_scratch(self.spark):
             judged = materialize(self._with_outcomes(rows))
             loadable = F.col("outcome") == APPENDED
             facts = silver.with_prefixed_ids(judged.where(loadable).drop("outcome"))
-            self.items.write(conform(facts, model.ITEMS.fields), epoch)
-            self.parked.write(judged.where(~loadable), epoch)
-            self.batches.write(judged.select(RUN_TS).distinct(), epoch)
+            run_together(
+                self.spark,
+                lambda: self.items.write(conform(facts, model.ITEMS.fields), epoch),
+                lambda: self.parked.write(judged.where(~loadable), epoch),
+            )
+            self.batches.upsert(judged.select(RUN_TS).distinct(), epoch)
 
     def result(self) -> DataFrame:
         """The appended and the parked rows, each with its ``outcome``."""
-        last = self.batches.last_epoch()
+        last = self.batches.epochs.last_epoch()
         appended = self.items.read(last=last).withColumn("outcome", F.lit(APPENDED))
         return appended.unionByName(self.parked.read(last=last)).drop(EPOCH)
 

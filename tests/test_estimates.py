@@ -4,13 +4,23 @@ import random
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from orderloom.analytics.customers import active_customers
-from orderloom.quality import raw_feed
+from orderloom.quality import profiles
+from orderloom.session import changed_settings
 from tests.builders import feed_rows, frame, stored_tables, values
 
 NAN = float("nan")
 
 
+@pytest.fixture(autouse=True)
+def many_partial_sketches(spark):
+    """Keeps small shuffles in several partitions, so that sketches really are merged."""
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def is_close(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
@@ -20,7 +30,7 @@ def test_the_column_profile(spark):
         (n, ["", " ", "a", "A", "😀é!", None][n % 6], [NAN, 0.0, -0.0, None][n % 4], None)
         for n in range(30_000)
     ]
-    profile = raw_feed.column_profile(frame(spark, "id int, text string, x double, none string", data))
+    profile = profiles.column_profile(frame(spark, "id int, text string, x double, none string", data))
     [ids, *others] = values(profile)
     assert ids[:3] == ("id", 0, None) and is_close(ids[3], 30_000)
     assert others == [("none", 30_000, None, 0), ("text", 5_000, 3, 5), ("x", 7_500, None, 2)]
@@ -35,12 +45,12 @@ def test_profit_quantiles_stand_near_their_rank(spark):
         for ratio in found
     ]
     ignored = [{"order_item_total": NAN}, {"order_id": None}, {"order_item_id": 101}]
-    summary = raw_feed.profit_quantiles(feed_rows(spark, *lines, *ignored)).collect()
+    summary = profiles.profit_quantiles(feed_rows(spark, *lines, *ignored)).collect()
     assert len(summary) == len(ratios)
     for row in summary:
         exact = sorted(ratios[row.category_id])
         assert (row.item_count, row.below_cutoff) == (len(exact), sum(r < -1 for r in exact))
-        for percent in raw_feed.PERCENTILES:
+        for percent in profiles.PERCENTILES:
             rank = exact.index(row[f"p{percent:02}"]) + 1
             assert abs(rank - percent / 100 * len(exact)) <= 0.01 * len(exact) + 1
 
@@ -48,8 +58,8 @@ def test_profit_quantiles_stand_near_their_rank(spark):
 def test_heavy_keys_are_found_among_many_rare_ones(spark):
     keys = [-1] * 20_000 + [-2] * 600 + [-3] * 299 + [None] * 9_000 + list(range(30_101))
     random.Random(6).shuffle(keys)
-    table = frame(spark, "key bigint, empty bigint", [(key, None) for key in keys])
-    found = values(raw_feed.heavy_keys(table, ["key", "empty"]), "key_value", "estimated_rows")
+    table = frame(spark, "key bigint, empty bigint", [(key, None) for key in keys]).repartition(5)
+    found = values(profiles.heavy_keys(table, ["key", "empty"]), "key_value", "estimated_rows")
     assert [key for key, _ in found] == [-2, -1]
     assert all(abs(rows - Counter(keys)[key]) <= 0.005 * len(keys) for key, rows in found)
 
