@@ -30,11 +30,22 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small file, such as a marker, with its parent folders."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file with its parent folders."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file, such as a marker."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -52,6 +63,12 @@ def _make_new_folder(spark: SparkSession, path: str):
     return file_system, location
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a new folder and return its qualified path."""
+    _make_new_folder(spark, path)
+    return qualified(spark, path)
+
+
 def make_folder_until_exit(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends."""
     file_system, made = _make_new_folder(spark, path)

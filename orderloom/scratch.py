@@ -36,9 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside a folder that this application made and that ends with it."""
+    """An unused path that lasts until the enclosing :func:`short_lived_scratch` or the application ends."""
     if folder := _short_lived_folder.get():
         return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return new_application_path(spark, purpose)
+
+
+def new_application_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside a folder that this application made and that ends with it."""
     with _lock:
         root = shared_folder(spark)
         owner = (spark.sparkContext.applicationId, root)
@@ -63,23 +68,24 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return that table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
-    return _write_and_read(rows, new_path(rows.sparkSession, "step"))
+    return store(rows, new_path(rows.sparkSession, "step"))
 
 
 def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also return the bytes written, which costs no job."""
     path = new_path(rows.sparkSession, "step")
-    return _write_and_read(rows, path), files.size(rows.sparkSession, path)
+    return store(rows, path), files.size(rows.sparkSession, path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Row]:
     """Like :func:`materialize`, and also return some aggregates of the result."""
     written = materialize(rows)
     return written, written.agg(*(value.alias(name) for name, value in measures.items())).first()
