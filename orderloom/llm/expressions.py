@@ -1,5 +1,6 @@
 """Column expressions that the operators written in pure Spark SQL share."""
 
+import json
 import string
 from collections.abc import Callable
 
@@ -22,6 +23,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal, which the optimiser folds once."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def unpack(record: Column) -> Column:
     """A struct's fields as columns. Later filters do not make Spark compute the struct twice."""
     return F.inline(F.array(record))

@@ -6,7 +6,6 @@ posting votes for the place where its template would begin. Where both postings
 on a place, all its key phrases are verified. Since indexed words are mandatory, no notice is missed.
 """
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import whole_text
-from orderloom.llm.expressions import BARE_WORD, indices, let, lower_ascii, total, unpack, words_of
+from orderloom.llm.expressions import BARE_WORD, constant, indices, let, lower_ascii, total, unpack, words_of
 from orderloom.llm.license_templates import TEMPLATES, Template
 
 MIN_COVERAGE = 0.6
@@ -34,11 +33,6 @@ def _words() -> Column:
     return words_of(lower_ascii(whole_text()), BARE_WORD)
 
 
-def _constant(value, data_type: str) -> Column:
-    """A nested literal, which the optimiser folds once."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def inverse_document_frequencies(docs: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
     """The smoothed IDF, over all documents, of every word of the templates."""
     vocabulary = sorted({word for template in templates for word in template.words})
@@ -82,7 +76,7 @@ def _index_templates(
 
 def _agreed_places(words: Column, postings: Mapping[str, list[dict]]) -> Column:
     """The ``start`` and ``template`` pairs for which both of the template's postings vote."""
-    index = _constant(postings, _POSTINGS)
+    index = constant(postings, _POSTINGS)
 
     def votes_of(at: Column) -> Column:
         return F.transform(
@@ -136,7 +130,7 @@ def find_licenses(
     words away from where the template has them. A text without words has no matches.
     """
     postings, layouts = _index_templates(templates, inverse_document_frequencies(docs, templates), max_drift)
-    layout_of = _constant(layouts, _LAYOUTS)
+    layout_of = constant(layouts, _LAYOUTS)
 
     def scan(words: Column) -> Column:
         verified = F.transform(

@@ -7,19 +7,19 @@ mandatory trigram runs on every document.
 
 import operator
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import document_key, keyed_rows, text_hash, whole_text
-from orderloom.llm.expressions import indices, let, running, unpack
+from orderloom.llm.expressions import constant, indices, let, running, unpack
 from orderloom.llm.trigram_query import ANY_TEXT, is_satisfied, trigram_query, trigrams_of
 from orderloom.scratch import materialize
 
 PLACEHOLDER = "[REDACTED]"
 
-_SPANS = "array<struct<start: int, rule: int, end: int, kind: string, byte_start: int, byte_end: int>>"
+_RULES = "array<struct<kind: string, pattern: string, group: int, min_length: int>>"
 
 
 @dataclass(frozen=True)
@@ -108,45 +108,48 @@ def _needed_trigrams(rules: Sequence[SecretRule]) -> frozenset[str]:
     return frozenset().union(*(trigrams_of(trigram_query(rule.pattern)) for rule in rules))
 
 
-def _verified_spans(text: Column, rule: SecretRule, number: int) -> Column:
+def _verified_spans(text: Column, rule: Column, number: Column) -> Column:
     """The rule's spans. A match ends at the summed length of all gaps and matches up to it."""
 
     def spans(matches: Column) -> Column:
-        steps = F.slice(F.zip_with(F.split(text, rule.pattern), matches, lambda a, b: F.concat(a, b)), 1, F.size(matches))
+        gaps = F.slice(F.split(text, rule["pattern"]), 1, F.size(matches))
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         found = F.arrays_zip(
-            F.regexp_extract_all(text, F.lit(rule.pattern), rule.group).alias("secret"),
+            F.regexp_extract_all(text, rule["pattern"], rule["group"]).alias("secret"),
             running(F.transform(steps, lambda step: F.length(step)), operator.add).alias("end"),
             running(F.transform(steps, lambda step: F.octet_length(step)), operator.add).alias("byte_end"),
         )
-        long_enough = F.filter(found, lambda match: F.length(match["secret"]) >= rule.min_length)
+        long_enough = F.filter(found, lambda match: F.length(match["secret"]) >= rule["min_length"])
         return F.when(F.size(matches) > 0, F.transform(long_enough, span))
 
     def span(match: Column) -> Column:
         return F.struct(
             (match["end"] - F.length(match["secret"])).alias("start"),
-            F.lit(number).alias("rule"),
+            number.alias("rule"),
             match["end"].alias("end"),
-            F.lit(rule.kind).alias("kind"),
+            rule["kind"].alias("kind"),
             (match["byte_end"] - F.octet_length(match["secret"])).alias("byte_start"),
             match["byte_end"].alias("byte_end"),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), spans)
+    return let(F.regexp_extract_all(text, rule["pattern"], 0), spans)
 
 
 def _rows_with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
     if index is None:
         index = trigram_index(docs, _needed_trigrams(rules))
-    text, none = F.col("row.text"), F.array().cast(_SPANS)
-    spans = [none]
-    for number, rule in enumerate(rules):
-        may_match = F.lit(trigram_query(rule.pattern) == ANY_TEXT) | F.array_contains("candidates", number)
-        spans.append(F.coalesce(F.when(may_match, _verified_spans(text, rule, number)), none))
+    unindexed = [number for number, rule in enumerate(rules) if trigram_query(rule.pattern) == ANY_TEXT]
+    always, rule_of = constant(unindexed, "array<int>"), constant(list(map(asdict, rules)), _RULES)
+    per_rule = F.transform(
+        F.coalesce(F.concat("candidates", always), always),
+        lambda number: let(rule_of[number], lambda rule: _verified_spans(F.col("row.text"), rule, number)),
+    )
+    spans = F.sort_array(F.flatten(F.array_compact(per_rule)))
     # Written out, the candidates have a known size, and Spark broadcasts them if they are few.
     return (
         keyed_rows(docs)
         .join(materialize(candidate_rules(index, rules)), "key", "left")
-        .select("row", unpack(F.struct(F.sort_array(F.concat(*spans)).alias("spans"))))
+        .select("row", unpack(F.struct(spans.alias("spans"))))
     )
 
 

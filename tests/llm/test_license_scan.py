@@ -55,7 +55,8 @@ def test_edits_are_tolerated_but_key_phrases_are_mandatory(spark):
         "copy this quirky zebra freely x x x x x on Sundays",
         *["on Sundays"] * 3,
     ]
-    found = {row.doc_id: row.matches for row in find_licenses(frame(spark, "documents", enumerate(texts)), [template]).collect()}
+    docs = frame(spark, "documents", enumerate(texts))
+    found = {row.doc_id: row.matches for row in find_licenses(docs, [template]).collect()}
     assert [len(found[doc_id]) for doc_id in range(len(texts))] == [1, 1, 0, 0, 0, 0, 0, 0]
     assert (found[0][0].word, found[0][0].coverage) == (2, 1.0)
     assert 0.85 < found[1][0].coverage < 1
