@@ -5,8 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PLENTY_PER_CLUSTER = 20
-
 
 def with_clusters(
     rows: DataFrame, point: str, name: str, clusters: int, max_iterations: int, seed: int
@@ -14,17 +12,16 @@ def with_clusters(
     """Replace the array column ``point`` by ``name``, the point's cluster numbered from 0.
 
     Spark's k-means fails if its seeding finds fewer centres than were asked for. So no more are
-    asked for than there are distinct points, and scarce points get one seeding step per centre.
+    asked for than there are distinct points, and seeding takes one step per centre.
     """
-    plenty = clusters * PLENTY_PER_CLUSTER
-    distinct = rows.select(point).distinct().limit(plenty).count()
-    if distinct < 2:
+    clusters = rows.select(point).distinct().limit(clusters).count()
+    if clusters < 2:
         return rows.withColumn(name, F.lit(0)).drop(point)
     k_means = KMeans(
         featuresCol=point,
         predictionCol=name,
-        k=min(clusters, distinct),
-        initSteps=clusters if distinct < plenty else 3,
+        k=clusters,
+        initSteps=clusters,
         maxIter=max_iterations,
         tol=5e-3,
         seed=seed,

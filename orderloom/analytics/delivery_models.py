@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +19,13 @@ from orderloom.analytics.delivery import lead_days
 from orderloom.analytics.views import Tables
 from orderloom.feed import ORDER_DATE
 from orderloom.functions.dates import timestamp_literal
-from orderloom.scratch import materialize_and_measure
+from orderloom.scratch import materialize, materialize_and_measure
 
 FEATURES = ("shipping_mode_id", "region_id", "weekday")
 HASH_SLOTS = 2**14
 
 PENALTY = 4.0
-"""The L2 penalty, in orders. It pulls the effects of rare categories towards zero."""
+"""The effect of a rare category is pulled towards zero as if by this many ordinary orders."""
 
 
 def _split(tables: Tables, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -53,16 +52,6 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return hasher.transform(rows)
 
 
-def _fit_settings(orders: int) -> dict:
-    return {
-        "weightCol": "orders",
-        "regParam": PENALTY / orders,
-        "standardization": False,
-        "maxIter": 50,
-        "tol": 1e-4,
-    }
-
-
 def predict_late_delivery(tables: Tables, cutoff: date) -> DataFrame:
     """Each new order's ``late_probability``, by logistic regression; 0.5 without any history."""
     past, new = _split(tables, cutoff)
@@ -74,30 +63,43 @@ def predict_late_delivery(tables: Tables, cutoff: date) -> DataFrame:
     )
     probability = F.lit(0.5)
     if seen["orders"]:
-        regression = LogisticRegression(family="binomial", **_fit_settings(seen["orders"]))
+        regression = LogisticRegression(
+            family="binomial",
+            weightCol="orders",
+            regParam=PENALTY / seen["orders"],
+            standardization=False,
+            maxIter=50,
+            tol=1e-4,
+        )
         new = regression.fit(_with_features(cells)).transform(_with_features(new))
         probability = 1 - vector_to_array(F.col("probability"))[0]
     return new.select("order_id", "late_delivery_risk", probability.alias("late_probability"))
 
 
 def predict_lead_time(tables: Tables, cutoff: date) -> DataFrame:
-    """Each new order's ``predicted_days`` to shipping, by ridge regression; 0 without history.
+    """Each new order's ``predicted_days`` to shipping, by median polish; 0 without history.
 
-    In training, a lead time counts for no more than twice the 99th percentile, so that one
-    mistyped year cannot move the model.
+    To the overall median, each feature in turn adds the median of what is still unexplained.
+    Medians ignore a mistyped year, yet follow a shipping mode that is rare and really slow.
     """
     past, new = (rows.withColumn("lead_days", lead_days()) for rows in _split(tables, cutoff))
-    timed = past.dropna(subset="lead_days")
-    ceiling = timed.agg(2 * F.percentile_approx("lead_days", 0.99, 1_000)).first()[0]
     cells, seen = materialize_and_measure(
-        timed.groupBy(*FEATURES).agg(
-            F.avg(F.least("lead_days", F.lit(ceiling))).alias("label"), F.count("*").alias("orders")
-        ),
-        orders=F.sum("orders"),
+        past.dropna(subset="lead_days")
+        .groupBy(*FEATURES)
+        .agg(F.percentile_approx("lead_days", 0.5).alias("lead_days"), F.count("*").alias("orders")),
+        typical=F.percentile("lead_days", 0.5, F.col("orders")),
     )
-    days = F.lit(0.0)
-    if seen["orders"]:
-        regression = LinearRegression(solver="l-bfgs", **_fit_settings(seen["orders"]))
-        new = regression.fit(_with_features(cells)).transform(_with_features(new))
-        days = F.greatest("prediction", days)
-    return new.select("order_id", "lead_days", days.alias("predicted_days"))
+    days = F.col("predicted_days")
+    cells, new = (rows.withColumn("predicted_days", F.lit(seen["typical"] or 0.0)) for rows in (cells, new))
+    for feature in FEATURES:
+        penalty = 0 if feature == model.SHIPPING_MODE.key else PENALTY
+        unexplained = F.percentile(F.col("lead_days") - days, 0.5, F.col("orders"))
+        effect = unexplained * F.sum("orders") / (F.sum("orders") + penalty)
+        effects = materialize(cells.groupBy(feature).agg(effect.alias("effect")))
+        cells, new = (
+            rows.join(effects, feature, "left")
+            .withColumn("predicted_days", days + F.coalesce("effect", F.lit(0.0)))
+            .drop("effect")
+            for rows in (cells, new)
+        )
+    return new.select("order_id", "lead_days", F.greatest(days, F.lit(0.0)).alias("predicted_days"))

@@ -1,11 +1,14 @@
 """Weekly demand per category.
 
-The forecast blends two simple ones: the recent mean, and the same season of earlier years scaled
-by the growth of the whole business. The blend is fitted by forecasting the last known weeks from
-the weeks before them, so a season counts only as far as it has just proved useful.
+The forecast blends two simple ones: the recent mean, and the same season of all earlier years,
+scaled by how the whole business has grown since. The blend and the season's width are fitted by
+forecasting each stretch of the past year from the weeks before it, so seasons count as far, and as
+sharply, as they have proved useful.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +17,15 @@ from orderloom.analytics import views
 from orderloom.analytics.views import Tables
 from orderloom.feed import ORDER_DATE
 from orderloom.functions.numbers import sum_or_zero
-from orderloom.scratch import materialize_and_measure
+from orderloom.operators.columns import union_all
+from orderloom.scratch import materialize
 
 YEAR = 52
 RECENT_WEEKS = 12
-SEASON_RADIUS = 6
-"""A season is the mean of the week a year ago and this many weeks on either side of it."""
+SEASON_RADII = (2, 6, 0)
+"""A season is the week some years ago and this many weeks on either side. The first wins a tie."""
 
-SEASONS = 2
-GROWTH_RANGE = (0.5, 2.0)
-
-MAX_SEASONAL_LIFT = 5
-"""A season counts for at most this multiple of recent demand, so an old bulk order does not recur."""
+WIDEST_RADIUS = max(SEASON_RADII)
 
 
 def forecast_demand(tables: Tables, first_week: date, weeks: int = 12) -> DataFrame:
@@ -33,67 +33,96 @@ def forecast_demand(tables: Tables, first_week: date, weeks: int = 12) -> DataFr
 
     Only orders before ``first_week`` are learned from, and only categories with such orders appear.
     """
-    if not 0 < weeks <= YEAR - SEASON_RADIUS:
-        raise ValueError(f"a forecast covers 1 to {YEAR - SEASON_RADIUS} weeks")
+    if not 0 < weeks <= YEAR - WIDEST_RADIUS:
+        raise ValueError(f"a forecast covers 1 to {YEAR - WIDEST_RADIUS} weeks")
     sold = views.items_with_orders(tables, ORDER_DATE).where(F.col(ORDER_DATE).isNotNull())
     week = F.floor(F.datediff(F.col(ORDER_DATE).cast("date"), F.lit(first_week)) / 7)
-    weekly, seen = materialize_and_measure(
+    # A category's map, like the collected totals, has one entry per calendar week.
+    histories = materialize(
         views.with_category(sold, tables)
         .where(F.col("category_id").isNotNull())
         .groupBy("category_id", week.alias("week"))
-        .agg(sum_or_zero("order_item_quantity").alias("units")),
-        oldest=F.min("week"),
-        growth=_growth(origin=0),
-        trial_growth=_growth(origin=-weeks),
+        .agg(sum_or_zero("order_item_quantity").alias("units"))
+        .groupBy("category_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("units"))
     )
-    oldest = seen["oldest"] or 0
+    totals = dict(histories.select(F.explode("units")).groupBy("key").sum("value").collect())
 
-    lift = F.col("seasonal") - F.col("recent")
+    lifts = [F.col("seasonal")[place] - F.col("recent") for place in range(len(SEASON_RADII))]
+    trials = union_all(
+        _components(histories, totals, origin, weeks) for origin in range(-weeks, -YEAR - weeks, -weeks)
+    )
     miss = F.col("actual_units") - F.col("recent")
-    trial = _components(weekly, -weeks, weeks, oldest, seen["trial_growth"])
-    fitted = trial.agg(F.try_divide(F.sum(lift * miss), F.sum(lift * lift))).first()[0]
-    weight = min(1.0, max(0.0, fitted or 0.0))
+    moments = trials.agg(*(F.array(F.sum(lift * miss), F.sum(lift * lift)) for lift in lifts)).first()
+    (_, share_of_season), lift = max(zip(starmap(_fit_share, moments), lifts), key=lambda fit: fit[0][0])
 
-    return _components(weekly, 0, weeks, oldest, seen["growth"]).select(
+    return _components(histories, totals, 0, weeks).select(
         "category_id",
         F.date_add(F.lit(first_week), F.col("target") * 7).alias("week_start"),
         "actual_units",
-        F.greatest(F.col("recent") + weight * lift, F.lit(0.0)).alias("forecast_units"),
+        (F.col("recent") + share_of_season * lift).alias("forecast_units"),
     )
 
 
-def _units_between(first: Column | int, last: Column | int) -> Column:
-    return sum_or_zero(F.when(F.col("week").between(first, last), F.col("units")))
+def _fit_share(agreement: float | None, spread: float | None) -> tuple[float, float]:
+    """The squared error that the best blend saves, and the season's share in it; half if untried."""
+    if not spread:
+        return 0.0, 0.5
+    share = min(1.0, max(0.0, agreement / spread))
+    return share * (2 * agreement - share * spread), share
 
 
-def _growth(origin: int) -> Column:
-    """The year before ``origin`` over the year before that; 1 without two years of history."""
-    ratio = F.try_divide(
-        _units_between(origin - YEAR, origin - 1), _units_between(origin - 2 * YEAR, origin - YEAR - 1)
+def _units_between(first: Column, last: Column) -> Column:
+    return F.transform(
+        F.sequence(first, last), lambda week: F.coalesce(F.try_element_at("units", week), F.lit(0))
     )
-    known = F.coalesce(F.when(F.min("week") <= origin - 2 * YEAR, ratio), F.lit(1.0))
-    return F.least(F.greatest(known, F.lit(GROWTH_RANGE[0])), F.lit(GROWTH_RANGE[1]))
 
 
-def _components(weekly: DataFrame, origin: int, weeks: int, oldest: int, growth: float) -> DataFrame:
-    """Both simple forecasts, made at week ``origin``, for each category and ``target`` week."""
+def _mean(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(values)
+
+
+def _growth_by_year(totals: Mapping[int, int], origin: int) -> dict[int, float]:
+    """For each earlier year on record, the business's latest weeks over the same weeks then."""
+    growth, oldest = {}, min(totals, default=origin)
+    for years_ago in range(1, (origin - WIDEST_RADIUS - oldest) // YEAR + 1):
+        then = origin - years_ago * YEAR
+        if any(totals.get(week) for week in range(then - WIDEST_RADIUS, then + YEAR - WIDEST_RADIUS)):
+            compared = range(max(oldest, then - YEAR), then)
+            before = sum(totals.get(week, 0) for week in compared)
+            now = sum(totals.get(week + years_ago * YEAR, 0) for week in compared)
+            growth[years_ago] = now / before if before > 0 else 1.0
+    return growth
+
+
+def _components(histories: DataFrame, totals: Mapping[int, int], origin: int, weeks: int) -> DataFrame:
+    """Both simple forecasts, made at week ``origin``, for each category and ``target`` week.
+
+    A wide season's highest and lowest week are left out, and the median is taken over the years, so that
+    an old bulk order does not recur. Where returns outweigh sales, demand is none.
+    """
     target = F.col("target")
-    recent = _units_between(origin - RECENT_WEEKS, origin - 1) / RECENT_WEEKS
-    seasons = [
-        _units_between(target - back * YEAR - SEASON_RADIUS, target - back * YEAR + SEASON_RADIUS)
-        * (growth**back / (2 * SEASON_RADIUS + 1))
-        for back in range(1, SEASONS + 1)
-        if oldest <= origin - back * YEAR - SEASON_RADIUS
-    ]
-    seasonal = sum(seasons) / len(seasons) if seasons else recent
+    recent = _mean(_units_between(F.lit(origin - RECENT_WEEKS), F.lit(origin - 1)))
+    growth_by_year = _growth_by_year(totals, origin)
+
+    def season(years_ago: int, radius: int) -> Column:
+        middle = target - years_ago * YEAR
+        units = F.sort_array(_units_between(middle - radius, middle + radius))
+        return _mean(F.slice(units, 2, 2 * radius - 1) if radius else units)
+
+    def seasonal(radius: int) -> Column:
+        years = [season(back, radius) * growth for back, growth in growth_by_year.items()] or [recent]
+        median = _mean(F.slice(F.sort_array(F.array(*years)), (len(years) + 1) // 2, 2 - len(years) % 2))
+        return F.greatest(median, F.lit(0.0))
+
     return (
-        weekly.withColumn("target", F.explode(F.sequence(F.lit(origin), F.lit(origin + weeks - 1))))
-        .groupBy("category_id", "target")
-        .agg(
-            (F.min("week") < origin).alias("has_history"),
-            _units_between(target, target).alias("actual_units"),
-            recent.alias("recent"),
-            F.least(seasonal, MAX_SEASONAL_LIFT * (recent + 1)).alias("seasonal"),
+        histories.where(F.array_min(F.map_keys("units")) < origin)
+        .withColumn("target", F.explode(F.sequence(F.lit(origin), F.lit(origin + weeks - 1))))
+        .select(
+            "category_id",
+            target,
+            _units_between(target, target)[0].alias("actual_units"),
+            F.greatest(recent, F.lit(0.0)).alias("recent"),
+            F.array(*map(seasonal, SEASON_RADII)).alias("seasonal"),
         )
-        .where("has_history")
     )

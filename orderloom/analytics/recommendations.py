@@ -8,16 +8,15 @@ lie within its first (bought + wanted) places. Customers are never paired with t
 
 from datetime import date
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analytics import views
 from orderloom.analytics.clustering import with_clusters
+from orderloom.analytics.tastes import taste_vectors
 from orderloom.analytics.views import Tables
 from orderloom.feed import ORDER_DATE
 from orderloom.functions.dates import timestamp_literal
-from orderloom.functions.numbers import safe_ratio
 from orderloom.operators.ordered import position, scan_in_order
 from orderloom.operators.rows import top_per_key
 from orderloom.scratch import materialize, materialize_and_measure
@@ -26,21 +25,22 @@ TASTE_GROUPS = 16
 PRIOR_CUSTOMERS = 200
 """A group's shares are mixed with the overall shares as if this many average customers joined it."""
 
-PURCHASES_PER_BLOCK = 500_000
+BROADCAST_PLACES = 1_000
+"""Nearly every customer needs the top of a ranking, so that much of it is broadcast."""
 
 
 def recommend_products(tables: Tables, cutoff: date, count: int = 10, seed: int = 42) -> DataFrame:
     """Up to ``count`` unbought products per customer, learned from the orders before ``cutoff``."""
-    purchases, seen = materialize_and_measure(
+    purchases = materialize(
         views.items_with_orders(tables, "customer_id", ORDER_DATE)
         .where((F.col(ORDER_DATE) < timestamp_literal(cutoff)) & F.col("product_id").isNotNull())
         .select("customer_id", "product_id")
-        .distinct(),
-        size=F.count("*"),
+        .distinct()
     )
     per_group = F.array(*(F.count_if(F.col("taste") == group) for group in range(TASTE_GROUPS)))
     customers, seen = materialize_and_measure(
-        _with_taste_groups(purchases, seen["size"], seed), group_sizes=per_group
+        with_clusters(taste_vectors(purchases, seed), "point", "taste", TASTE_GROUPS, 10, seed),
+        group_sizes=per_group,
     )
     group_sizes = seen["group_sizes"]
 
@@ -57,44 +57,12 @@ def recommend_products(tables: Tables, cutoff: date, count: int = 10, seed: int
     rankings = scan_in_order(scores, ["taste"], ["falling", "product_id"], place=position())
 
     places = F.explode(F.sequence(F.lit(1), F.col("bought") + count))
+    asked = customers.select("customer_id", "taste", places.alias("place"))
+    slot, is_top = ["taste", "place"], F.col("place") <= BROADCAST_PLACES
     candidates = (
-        customers.select("customer_id", "taste", places.alias("place"))
-        .join(rankings, ["taste", "place"])
+        asked.join(F.broadcast(rankings.where(is_top)), slot)
+        .union(asked.where(~is_top).join(rankings, slot))
         .join(purchases, ["customer_id", "product_id"], "left_anti")
     )
     best = top_per_key(candidates, ["customer_id"], ["place"], count, "position")
     return best.select("customer_id", "position", "product_id", "score")
-
-
-def _with_taste_groups(purchases: DataFrame, size: int, seed: int) -> DataFrame:
-    """Each customer's number of products ``bought`` and their ``taste`` group."""
-    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
-    if not size:
-        return customers.withColumn("taste", F.lit(0))
-
-    # ALS solves each product in one task, so a very popular one enters as several. It also takes
-    # only 32-bit ids; two ids with the same hash merely share a vector.
-    parts = F.ceil(F.count("*") / PURCHASES_PER_BLOCK).alias("parts")
-    popular = materialize(purchases.groupBy("product_id").agg(parts).where(F.col("parts") > 1))
-    user = F.hash("customer_id")
-    ratings = purchases.join(popular, "product_id", "left").select(
-        user.alias("user"), F.hash("product_id", F.pmod(user, "parts")).alias("item")
-    )
-    blocks = 2 + size // PURCHASES_PER_BLOCK
-    factorisation = ALS(
-        rank=8,
-        maxIter=5,
-        regParam=1.0,
-        implicitPrefs=True,
-        alpha=10.0,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(ratings.withColumn("rating", F.lit(1.0)))
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
-    direction = F.transform("features", lambda x: safe_ratio(x, F.col("length")))
-    points = factorisation.userFactors.withColumn("length", length).select(
-        "id", direction.alias("point")
-    )
-    tastes = with_clusters(points, "point", "taste", TASTE_GROUPS, max_iterations=10, seed=seed)
-    return customers.join(tastes, F.hash("customer_id") == F.col("id")).drop("id")

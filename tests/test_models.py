@@ -12,8 +12,9 @@ import pytest
 from orderloom.analytics import customers, delivery_models, sales
 from orderloom.analytics.forecast import forecast_demand
 from orderloom.analytics.recommendations import recommend_products
+from orderloom.analytics.tastes import taste_vectors
 from orderloom.feed import ORDER_DATE, SHIPPING_DATE
-from tests.builders import stored_tables, values
+from tests.builders import frame, stored_tables, values
 
 CUTOFF = date(2025, 1, 6)
 BEFORE, AFTER = datetime(2024, 6, 3), datetime(2025, 1, 6)
@@ -65,6 +66,19 @@ def test_lead_times_beat_each_modes_mean_and_ignore_new_shipping_dates(spark):
     assert error < 0.7 * baseline
 
 
+def test_a_rare_slow_mode_is_learned_and_a_mistyped_year_is_not(spark):
+    def order(order_id, start):
+        is_slow, placed = order_id % 125 == 0, start + timedelta(days=order_id % 70)
+        days = (40 if is_slow else 1) + random.Random(order_id).random() + 3650 * (order_id == 1)
+        shipped = placed + timedelta(days=days)
+        return {"order_id": order_id, "shipping_mode_id": int(is_slow), ORDER_DATE: placed, SHIPPING_DATE: shipped}
+
+    orders = [order(n, BEFORE if n < 4_000 else AFTER) for n in range(6_000)]
+    rows = values(delivery_models.predict_lead_time(stored_tables(spark, fact_order=orders), CUTOFF))
+    error = sum(abs(days - predicted) for _, days, predicted in rows)
+    assert error < 1.1 * sum(abs(days - (40.5 if n % 125 == 0 else 1.5)) for n, days, _ in rows)
+
+
 @pytest.mark.parametrize("history, chance, days", [(0, 0.5, 0.0), (3, 0.0, 0.0)])
 def test_delivery_models_cope_with_no_or_uniform_history(spark, history, chance, days):
     punctual = {ORDER_DATE: BEFORE, SHIPPING_DATE: BEFORE, "late_delivery_risk": False}
@@ -96,6 +110,21 @@ def test_the_forecast_follows_seasons_and_ignores_the_future(spark):
     assert error < 0.05 * sum((row[2] - recent_mean) ** 2 for row in known)
 
 
+def test_a_peak_after_a_quiet_season_is_forecast_and_a_bulk_order_is_not(spark):
+    weeks = range(-170, 0)
+    seasonal = [(week, 1, 200) for week in weeks if week % 52 < 14]
+    steady = [(week, 2, 5_000 if week == -100 else 500) for week in weeks]
+    tables = stored_tables(
+        spark,
+        dim_product=[(1, 10), (2, 20)],
+        fact_order=[(week, 1, None, AFTER + timedelta(weeks=week)) for week in weeks],
+        fact_item_order=[(n, *line) for n, line in enumerate(seasonal + steady)],
+    )
+    forecasts = values(forecast_demand(tables, CUTOFF), "category_id", "forecast_units")
+    assert 100 < forecasts[0][1] and 190 < forecasts[11][1] < 210
+    assert [units for _, units in forecasts[12:]] == pytest.approx([500] * 12, rel=0.05)
+
+
 def test_customers_lie_nearest_to_their_own_cluster(spark):
     chance = random.Random(8)
     buyers = [int(chance.paretovariate(0.3)) % 400 for _ in range(3_000)]
@@ -156,6 +185,15 @@ def test_recommendations_follow_taste_and_beat_popularity(spark):
     assert hits > 3 * baseline
 
 
+def test_salting_hot_products_and_customers_leaves_the_tastes_unchanged(spark):
+    chance = random.Random(11)
+    pairs = {(n << 32, product) for n in range(60) for product in [0, *chance.sample(range(30), 25 if n == 0 else 4)]}
+    purchases = frame(spark, "customer_id bigint, product_id bigint", pairs)
+    plain, salted = (np.array([row[2] for row in values(taste_vectors(purchases, 1, size))]) for size in (999, 7))
+    assert len(plain) == 60
+    np.testing.assert_allclose(plain @ plain.T, salted @ salted.T, atol=1e-6)
+
+
 @pytest.mark.parametrize("placed, expected", [(AFTER, []), (BEFORE, [(0, 1, 6), (1, 1, 5)])])
 def test_recommendations_from_next_to_no_history(spark, placed, expected):
     found = recommend_products(tables_of_baskets(spark, [[5], [6]], placed), CUTOFF)
