@@ -4,7 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -12,20 +12,21 @@ from orderloom import model
 from orderloom.errors import LoadError
 from orderloom.operators.columns import normalize_headers
 from orderloom.operators.constraints import foreign_key_violations, primary_key_violations
-from orderloom.plans import merges
+from orderloom.plans import merges, sales_summary
+from orderloom.plans.erasure import erase_lapsed_customers
 from orderloom.plans.full_load import ModelOptions, require_whole_warehouse, restart_full_load
-from orderloom.plans.recovery import repair_constraints, replay_items
+from orderloom.plans.recovery import repair_constraints, replay_items, roll_back_torn_runs
 from orderloom.plans.run import as_batches, read_delivery, run_load, run_time
 from orderloom.plans.silver import PLACE_LINKS
 from orderloom.queries.catalogue import all_queries
 from orderloom.session import build_session
 from orderloom.sources.bronze import Bronze, new_run_id
-from orderloom.sources.csv_files import ENCODING, NULL_TOKENS, read_lines
+from orderloom.sources.csv_files import ENCODING, NULL_TOKENS
 from orderloom.sources.database import DatabaseWarehouse, credentials_from_environment
 from orderloom.sources.delivery import FORMATS, Delivery
 from orderloom.sources.lake import Lake
 from orderloom.sources.run_log import INCREMENTAL
-from orderloom.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
+from orderloom.sources.warehouse import CatalogWarehouse, ParquetWarehouse, PartitionedWarehouse, Warehouse
 from orderloom.streaming.loads import CsvToBronze
 
 _PLACES = {
@@ -58,6 +59,8 @@ def _delivery(given: Namespace) -> Delivery:
         given.encoding,
         null_tokens=given.null_token or NULL_TOKENS,
         date_formats=given.date_format or (),
+        multi_line=given.multi_line,
+        decimal_integers=given.decimal_integers,
     )
 
 
@@ -88,8 +91,32 @@ def merge(spark: SparkSession, given: Namespace) -> None:
     batches = normalize_headers(as_batches(raw, run_time(given.run_time)))
     merges.merge_dimensions(batches, lake, warehouse)
     if given.facts:
-        merges.upsert_orders(batches, lake, warehouse)
-        merges.upsert_items(batches, lake, warehouse)
+        if warehouse.exists(sales_summary.TABLE):
+            sales_summary.refresh_sales_summary(batches, warehouse)
+        merges.upsert_orders(batches, warehouse)
+        merges.upsert_items(batches, warehouse)
+
+
+def summarize(spark: SparkSession, given: Namespace) -> None:
+    """Store the sales by month and product. Merging facts then keeps that summary current."""
+    warehouse = open_warehouse(spark, given.warehouse)
+    if not isinstance(warehouse, PartitionedWarehouse):
+        raise LoadError("the summary needs a warehouse in a folder or the catalog")
+    sales_summary.write_sales_summary(warehouse)
+
+
+def erase(spark: SparkSession, given: Namespace) -> None:
+    """Erase lapsed customers' personal details from Bronze and the customer dimension."""
+    lake, warehouse = _stores(spark, given)
+    require_whole_warehouse(lake)
+    print(f"{erase_lapsed_customers(lake.bronze, warehouse, given.cutoff).count()} customers have lapsed.")
+
+
+def rollback(spark: SparkSession, given: Namespace) -> None:
+    """Move the orders of runs that never stored their items to the quarantine."""
+    lake, warehouse = _stores(spark, given)
+    require_whole_warehouse(lake)
+    roll_back_torn_runs(lake, warehouse)
 
 
 def check(spark: SparkSession, given: Namespace) -> None:
@@ -122,8 +149,8 @@ def compact(spark: SparkSession, given: Namespace) -> None:
 
 def watch(spark: SparkSession, given: Namespace) -> None:
     """Land each CSV file that arrives in a folder in Bronze, exactly once."""
-    lines = read_lines(spark.readStream, given.inbox)
-    CsvToBronze(spark, given.lake).start(lines, given.every).awaitTermination()
+    inbox = _delivery(given)
+    CsvToBronze(spark, given.lake, inbox).start(inbox.lines(spark.readStream), given.every).awaitTermination()
 
 
 def query(spark: SparkSession, given: Namespace) -> None:
@@ -146,31 +173,40 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{place}", required=True, help=_PLACES[place])
         return sub.add_argument
 
-    def delivery_command(job: Callable) -> Callable:
-        option = command(job, "lake", "warehouse")
+    def delivery_command(job: Callable, *places: str, formats: Sequence[str] = FORMATS) -> Callable:
+        option = command(job, *places)
         option("input", help="file or folder with the delivery")
-        option("--format", default="csv", choices=FORMATS)
+        option("--format", default="csv", choices=formats)
         option("--encoding", default=ENCODING)
         option("--by-position", action="store_true", help="ignore what the CSV headers say")
         option("--null-token", action="append", help="a spelling of null, instead of the usual ones")
         option("--date-format", action="append", help="a further date pattern, such as dd.MM.yyyy")
+        option("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
+        option("--decimal-integers", action="store_true", help="read 4.0 as the whole number 4")
+        return option
+
+    def loading_command(job: Callable) -> Callable:
+        option = delivery_command(job, "lake", "warehouse")
         option("--run-time", type=datetime.fromisoformat, help="ISO date and time; by default now")
         return option
 
-    option = delivery_command(load)
+    option = loading_command(load)
     option("--mode", default=INCREMENTAL, help="GLOBAL or INCREMENTAL (the default)")
     option("--link-places-by", default="name", choices=list(PLACE_LINKS))
     option("--ignore-limits", action="store_true", help="load values beyond the declared limits")
     option("--strict-dates", action="store_true", help="fail on an unreadable date")
     command(restart, "lake", "warehouse")
-    option = delivery_command(merge)
+    option = loading_command(merge)
     option("--facts", action="store_true", help="also merge orders and items by their source ids")
     command(check, "lake", "warehouse")
     command(repair, "lake", "warehouse", "target")
     command(replay, "lake", "warehouse")
     command(compact, "lake", "target")
-    option = command(watch, "lake")
-    option("inbox", help="the folder to watch")
+    command(rollback, "lake", "warehouse")
+    command(summarize, "warehouse")
+    option = command(erase, "lake", "warehouse")
+    option("--cutoff", required=True, type=date.fromisoformat, help="who last ordered before this day lapses")
+    option = delivery_command(watch, "lake", formats=["csv"])
     option("--every", help='keep running at this interval, such as "1 minute"')
 
     queries = all_queries()

@@ -62,6 +62,8 @@ LAYOUT = (
 
 LAYOUT_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in LAYOUT)
 
+TYPES = {ROW_NO: LongType()} | {field.name: field.dataType for field in LAYOUT}
+
 OPTIONAL = ("customer_city", "customer_state", "product_status", "order_note")
 REQUIRED = tuple(name for name in LAYOUT.names if name not in OPTIONAL)
 

@@ -1,5 +1,6 @@
 """The few file-system calls that jobs need, on any store that Hadoop can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -24,6 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below ``folder`` that match a Hadoop glob."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files at or below ``path``."""
     file_system, location = _locate(spark, path)

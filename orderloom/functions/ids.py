@@ -7,6 +7,8 @@ PREFIX_DIGITS = 11
 SMALLEST_PREFIXED_ID = 10**PREFIX_DIGITS
 """Ids prefixed by a run from 2010 onwards have at least twelve digits."""
 
+_LARGEST_ID = 2**63 - 1
+
 
 def run_prefix(run_ts: Column) -> Column:
     """Eleven digits: the run's ``yyMMdd``, then its second of the day."""
@@ -28,6 +30,16 @@ def is_unprefixable(prefix: Column, *source_ids: Column) -> Column:
     return lost
 
 
+def has_prefix_between(stored_id: Column, lowest: str, highest: str) -> Column:
+    """A condition that every id with one of these prefixes meets. Parquet scans can skip files by it."""
+    possible = F.lit(False)
+    for digits in range(1, 20):
+        first, last = int(lowest) * 10**digits, (int(highest) + 1) * 10**digits - 1
+        if first <= _LARGEST_ID:
+            possible |= stored_id.between(first, min(last, _LARGEST_ID))
+    return possible
+
+
 def prefix_of(stored_id: Column) -> Column:
     """The first eleven digits of a prefixed id."""
     return F.substring(stored_id.cast("string"), 1, PREFIX_DIGITS)

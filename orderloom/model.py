@@ -33,7 +33,7 @@ class Table:
     """A table whose first field is its primary key.
 
     ``label`` is set for member tables, which number the distinct values of that feed column.
-    ``appendable`` tables also grow between full loads.
+    ``appendable`` tables also change between full loads, by appends or upserts.
     """
 
     name: str
@@ -111,6 +111,7 @@ PRODUCT = Table(
         Field("product_price", "double"),
     ),
     (ForeignKey("fk_product_category", "category_id", CATEGORY.name),),
+    appendable=True,
 )
 CUSTOMER = Table(
     "dim_customer",
@@ -126,6 +127,7 @@ CUSTOMER = Table(
         Field("customer_segment_id", "int"),
     ),
     (ForeignKey("fk_customer_segment", "customer_segment_id", SEGMENT.name),),
+    appendable=True,
 )
 ORDERS = Table(
     "fact_order",

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from orderloom.errors import HeaderError
 
+_STANDS_FOR = "stands_for"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
@@ -28,13 +30,25 @@ def normalized_name(header: Column) -> Column:
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Give every column its warehouse spelling, refusing headers that then collide."""
-    names = [normalize_name(header) for header in rows.columns]
+    names = [field.metadata.get(_STANDS_FOR) or normalize_name(field.name) for field in rows.schema]
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
         raise HeaderError(f"headers collide once normalised: {', '.join(repeated)}")
     return rows.toDF(*names)
 
 
+def with_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Rename columns to their raw headers, in a way that :func:`normalize_headers` undoes.
+
+    A column whose header does not normalise to its name carries that name in its metadata.
+    """
+    raw = {name: headers.get(name, name) for name in rows.columns}
+    odd = {name: {_STANDS_FOR: name} for name, header in raw.items() if normalize_name(header) != name}
+    if not odd:
+        return rows.toDF(*raw.values())
+    return rows.select(*(column(name).alias(header, metadata=odd.get(name)) for name, header in raw.items()))
+
+
 def require_columns(headers: Iterable[str], required: Iterable[str]) -> None:
     """Refuse headers that do not include, in some spelling, every required column."""
     present = {normalize_name(header) for header in headers}
@@ -43,20 +57,6 @@ def require_columns(headers: Iterable[str], required: Iterable[str]) -> None:
         raise HeaderError(f"required columns are missing: {', '.join(missing)}")
 
 
-def header_of(rows: DataFrame, name: str) -> str:
-    """How ``rows`` spell the column whose normalised name is ``name``."""
-    require_columns(rows.columns, [name])
-    return next(header for header in rows.columns if normalize_name(header) == name)
-
-
-def merge_spellings(rows: DataFrame) -> DataFrame:
-    """Fold columns that normalise to one name, for files that each filled one spelling of it."""
-    spellings: dict[str, list[Column]] = {}
-    for header in rows.columns:
-        spellings.setdefault(normalize_name(header), []).append(column(header))
-    return rows.select(*(F.coalesce(*found).alias(name) for name, found in spellings.items()))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -85,4 +85,5 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 def listing(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     """A column of fixed values. Stacked under a frame, it makes its empty groups show up."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+    texts = F.lit(list(values)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(texts).alias(name))

@@ -5,7 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType
 
+from orderloom import feed
 from orderloom.model import Field
 
 BREACHES = "breaches"
@@ -69,3 +71,20 @@ def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     for column, problem, _, exceeded in _limits(fields):
         values[column] = f"if({exceeded}, raise_error('{column}: {problem}'), {values[column]})"
     return rows.withColumns({name: F.expr(value) for name, value in values.items()})
+
+
+def with_feed_types(rows: DataFrame) -> DataFrame:
+    """Give the feed's columns, dates aside, their standard types. A value that is lost fails the job."""
+    typed = {}
+    for field in rows.schema:
+        wanted = feed.TYPES.get(field.name, field.dataType)
+        if wanted != field.dataType and field.name not in feed.DATES:
+            value = F.col(field.name)
+            if isinstance(field.dataType, FractionalType) and isinstance(wanted, IntegralType):
+                value = F.when(~F.isnan(value), value)
+                cast = F.when(value.try_cast(wanted) == value, value.try_cast(wanted))
+            else:
+                cast = value.try_cast(wanted)
+            failure = F.concat(F.lit(f"{field.name} is not a {wanted.simpleString()}: "), value.cast("string"))
+            typed[field.name] = F.when(value.isNotNull(), F.coalesce(cast, F.raise_error(failure)))
+    return rows.withColumns(typed) if typed else rows

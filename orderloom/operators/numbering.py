@@ -65,12 +65,16 @@ class NameNumbering:
             listed = _listed(self.blocks).withColumn("parent_id", F.lit(None).cast("int"))
             return listed.select(*self.scope, *MEMBER_COLUMNS)
 
-        namesakes = Window.partitionBy(*self.scope, "dim_name", "member_name").orderBy("member_id")
-        ranked_parents = _listed(self.blocks.where(_is_parent(self.parents))).select(
+        # Namesakes are ranked by their blocks, of which a name has just one per parent name.
+        namesakes = Window.partitionBy(*self.scope, "dim_name", "member_name").orderBy("ids_before")
+        parent_blocks = self.blocks.where(_is_parent(self.parents)).withColumn(
+            "namesakes_before", F.sum("size").over(namesakes) - F.col("size")
+        )
+        ranked_parents = _listed(parent_blocks).select(
             *self.scope,
             F.col("dim_name").alias("parent_dimension"),
             F.col("member_name").alias("parent_name"),
-            F.row_number().over(namesakes).alias("nth_parent"),
+            F.expr("int(namesakes_before + nth_parent)").alias("nth_parent"),
             F.col("member_id").alias("parent_id"),
         )
         # Few blocks can hold many members, so they are spread out before they are listed.
@@ -194,24 +198,29 @@ def _parent_dimension(parents: Mapping[Table, Table]) -> Column:
 
 
 def new_lookup_members(
-    rows: DataFrame, stored: DataFrame, lookups: Sequence[Table], order_by: str
+    rows: DataFrame, stored: DataFrame, lookups: Sequence[Table], order_by: str, admit: Column
 ) -> DataFrame:
-    """The members that ``stored`` lookups lack, by their lowest ``order_by`` and then by name."""
+    """The members that ``stored`` lookups lack, by their lowest ``order_by`` and then by name.
+
+    ``admit`` is a condition on ``dim_name`` and ``member_name`` that a new member must meet.
+    """
     additions = (
         label_pairs(rows, lookups, order_by)
         .join(stored, ["dim_name", "member_name"], "left_anti")
+        .where(admit)
         .withColumn("parent_id", F.lit(None).cast("bigint"))
     )
     return _numbered_after(_highest_id(stored), additions, ["first_seen", "member_name"])
 
 
 def new_hierarchy_members(
-    rows: DataFrame, stored: DataFrame, levels: Sequence[Table], order_by: str
+    rows: DataFrame, stored: DataFrame, levels: Sequence[Table], order_by: str, admit: Column
 ) -> DataFrame:
     """The members that a ``stored`` hierarchy lacks for the label paths in ``rows``.
 
     Each distinct path is walked from the top. A step takes the lowest stored member with its name
     under the member just taken, or else a new one; new members are numbered by first appearance.
+    A path ends where it would need a new member that does not meet ``admit``.
     """
     labels = [level.label for level in levels]
     spellings = rows.groupBy(*labels).agg(F.min(order_by).alias("first_seen"))
@@ -228,6 +237,7 @@ def new_hierarchy_members(
             .agg(F.min("first_seen").alias("first_seen"))
             .join(known, step, "left_anti")
             .withColumn("dim_name", F.lit(level.name))
+            .where(admit)
         )
         added.append(_numbered_after(highest_id, additions, ["first_seen", *step]))
         taken = union_all([known, added[-1]]).groupBy(*step).agg(F.min("member_id").alias("taken"))

@@ -5,6 +5,8 @@ apart. So any number of them is checked and appended in one pass, with the same
 them one by one, oldest first. Each batch passes or fails as a whole.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from orderloom import model
 from orderloom.concurrency import run_together
 from orderloom.errors import LoadError
 from orderloom.feed import RUN_TS
-from orderloom.functions.ids import run_prefix
+from orderloom.functions.ids import has_prefix_between, run_prefix
 from orderloom.functions.numbers import sum_or_zero
 from orderloom.operators.columns import union_all
 from orderloom.operators.conformance import conform
 from orderloom.operators.ordered import position, scan_in_order
 from orderloom.plans import silver, stored_keys
 from orderloom.plans.cleaning import PER_BATCH
+from orderloom.scratch import materialize, materialize_and_measure
 from orderloom.sources.lake import Lake
 from orderloom.sources.run_log import INCREMENTAL, log_runs
 from orderloom.sources.warehouse import LOAD_ID, Warehouse
@@ -28,16 +31,25 @@ class BatchesRefused(LoadError):
     """Some batches were not loaded. The others were, and each has its row in the run log."""
 
 
+@dataclass(frozen=True)
+class _Judged:
+    """The batches' accepted rows, each batch's outcome, and the stored keys for their orders."""
+
+    rows: DataFrame
+    outcomes: DataFrame
+    key_maps: list[DataFrame]
+
+
 def load_batches(batches: DataFrame, lake: Lake, warehouse: Warehouse, run_id: str) -> None:
     """Land every batch, append those that pass all checks, and log one row for each."""
-    _, (rows, outcomes) = run_together(
+    _, judged = run_together(
         lake.spark,
         lambda: lake.bronze.land_batches(batches, unique_names=True),
         lambda: _judge(batches, warehouse, check_keys=True),
     )
-    _append_passing(rows, outcomes, warehouse)
-    log_runs(warehouse, run_id, INCREMENTAL, outcomes)
-    if refused := outcomes.select(RUN_TS, "problem").dropna().orderBy(RUN_TS).first():
+    _append_passing(judged, warehouse)
+    log_runs(warehouse, run_id, INCREMENTAL, judged.outcomes)
+    if refused := judged.outcomes.select(RUN_TS, "problem").dropna().orderBy(RUN_TS).first():
         raise BatchesRefused(f"the batch of {refused[RUN_TS]}: {refused.problem}")
 
 
@@ -51,9 +63,9 @@ def append_batches(batches: DataFrame, warehouse: Warehouse, check_keys: bool =
     Returns a row per batch: ``run_ts``, its rank ``nth``, the ``orders`` and ``items`` appended,
     and the ``problem`` that kept it out, if any.
     """
-    rows, outcomes = _judge(batches, warehouse, check_keys)
-    _append_passing(rows, outcomes, warehouse)
-    return outcomes
+    judged = _judge(batches, warehouse, check_keys)
+    _append_passing(judged, warehouse)
+    return judged.outcomes
 
 
 def append_items(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -65,30 +77,40 @@ def append_items(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFr
     return skipped
 
 
-def _judge(batches: DataFrame, warehouse: Warehouse, check_keys: bool) -> tuple[DataFrame, DataFrame]:
-    """The batches' accepted rows, and each batch's outcome. Nothing is written to the warehouse."""
-    rows = silver.accepted_batch_rows(batches)
-    runs = batches.select(RUN_TS).distinct()
-    loaded = _with_load_id(runs).join(warehouse.loads(model.ITEMS.name), LOAD_ID, "left_semi")
+def _judge(batches: DataFrame, warehouse: Warehouse, check_keys: bool) -> _Judged:
+    """Nothing is written to the warehouse, and no earlier load's rows are aggregated."""
+    rows, (runs, prefixes), tables, paths = run_together(
+        warehouse.spark,
+        lambda: silver.accepted_batch_rows(batches),
+        lambda: materialize_and_measure(
+            _with_load_id(batches.select(RUN_TS).distinct()), lowest=F.min(LOAD_ID), highest=F.max(LOAD_ID)
+        ),
+        lambda: warehouse.read_all(stored_keys.REFERENCED_TABLES if check_keys else stored_keys.ORDER_KEY_TABLES),
+        lambda: stored_keys.city_paths(warehouse),
+    )
+    loaded = runs.join(warehouse.load_ids(model.ITEMS.name), LOAD_ID, "left_semi")
     unprefixable = F.format_string("%d rows have an id that cannot be prefixed", "row_count")
     findings = [
         _problem(loaded, F.lit("the batch is already loaded")),
         _problem(silver.unprefixable_batches(rows), unprefixable),
     ]
-    if check_keys:
-        unknown = stored_keys.unknown_members(rows, warehouse.read_all(stored_keys.REFERENCED_TABLES))
-        findings.append(_unknown_member_problems(unknown))
+    if check_keys and prefixes.lowest:
+        findings.append(_unknown_member_problems(stored_keys.unknown_members(rows, tables, paths)))
         stored_facts = [fact for fact in model.FACTS if warehouse.exists(fact.name)]
-        findings += [_taken_id_problems(rows, warehouse, fact) for fact in stored_facts]
-    return rows, _outcomes(runs, rows, findings)
+        findings += [_taken_id_problems(rows, warehouse, fact, *prefixes) for fact in stored_facts]
+    outcomes, key_maps = run_together(
+        warehouse.spark,
+        lambda: _outcomes(runs, rows, findings),
+        lambda: stored_keys.order_key_maps(tables, paths),
+    )
+    return _Judged(rows, outcomes, key_maps)
 
 
-def _append_passing(rows: DataFrame, outcomes: DataFrame, warehouse: Warehouse) -> None:
-    due = outcomes.where(F.col("items") > 0).select(RUN_TS)
+def _append_passing(judged: _Judged, warehouse: Warehouse) -> None:
+    due = judged.outcomes.where(F.col("items") > 0).select(RUN_TS)
     if due.isEmpty():
         return
-    key_maps = stored_keys.order_key_maps(warehouse.read_all(stored_keys.ORDER_KEY_TABLES))
-    facts = silver.build_batch_facts(rows.join(due, RUN_TS, "left_semi"), key_maps)
+    facts = silver.build_batch_facts(judged.rows.join(due, RUN_TS, "left_semi"), judged.key_maps)
     for fact in model.FACTS:
         _append(warehouse, fact, facts[fact.name])
 
@@ -113,13 +135,14 @@ def _unknown_member_problems(unknown: DataFrame) -> DataFrame:
     return _problem(per_table, message)
 
 
-def _taken_id_problems(rows: DataFrame, warehouse: Warehouse, fact: model.Table) -> DataFrame:
+def _taken_id_problems(
+    rows: DataFrame, warehouse: Warehouse, fact: model.Table, lowest_prefix: str, highest_prefix: str
+) -> DataFrame:
     """Ids that the fact holds although their own batch has not been appended to it."""
     ids = silver.with_prefixed_ids(rows.select(RUN_TS, fact.key).distinct())
-    unsent = _with_load_id(ids).join(warehouse.loads(fact.name), LOAD_ID, "left_anti")
-    # Stored ids are mostly far below the new ones, so this bound lets the scan skip their files.
-    lowest = unsent.agg(F.min(fact.key)).scalar()
-    stored = warehouse.read(fact.name).select(fact.key).where(F.col(fact.key) >= lowest)
+    unsent = _with_load_id(ids).join(warehouse.load_ids(fact.name), LOAD_ID, "left_anti")
+    could_collide = has_prefix_between(F.col(fact.key), lowest_prefix, highest_prefix)
+    stored = warehouse.read_outside_batches(fact.name).select(fact.key).where(could_collide)
     taken = unsent.join(stored, fact.key).groupBy(RUN_TS).agg(F.min(fact.key).alias("example"))
     return _problem(taken, F.format_string(f"{fact.name} already holds id %d", "example"))
 
@@ -139,4 +162,4 @@ def _outcomes(runs: DataFrame, rows: DataFrame, findings: list[DataFrame]) -> Da
             F.when(~passed, problems).alias("problem"),
         )
     )
-    return scan_in_order(verdicts, [], [RUN_TS], nth=position())
+    return materialize(scan_in_order(verdicts, [], [RUN_TS], nth=position()))

@@ -22,12 +22,6 @@ class Journal:
     job: str
     attempt: str
 
-    @classmethod
-    def begin(cls, lake: Lake, job: str, attempt: str) -> "Journal":
-        journal = cls(lake, job, attempt)
-        journal.mark(_BEGUN)
-        return journal
-
     @classmethod
     def interrupted(cls, lake: Lake, job: str) -> "Journal | None":
         """The last attempt that got as far as touching tables, unless it finished."""
@@ -47,6 +41,9 @@ class Journal:
     def mark(self, step: str) -> None:
         files.write_text(self.lake.spark, self._path(step))
 
+    def begin(self) -> None:
+        self.mark(_BEGUN)
+
     def approve(self, **plan: Any) -> None:
         """Record, before the first table is touched, what it takes to finish the attempt."""
         files.write_text(self.lake.spark, self._path(_PLAN), json.dumps(plan))

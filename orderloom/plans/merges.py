@@ -1,7 +1,9 @@
 """Merging batches into a stored warehouse by source id, so that corrections replace rows.
 
-Each job replaces its tables through :func:`orderloom.plans.rewrite.rewrite` and returns the merged
-rows with what happened to each. Merging the same batches again leaves the same tables.
+Facts, customers and products are corrected in place, and those jobs return only the sent and the
+collapsed rows, each with its ``action``. The other, small tables are replaced whole through
+:func:`orderloom.plans.rewrite.rewrite`. Merging the same batches again leaves the same tables and
+the same quarantines, so a merge that died is simply run again.
 """
 
 from collections.abc import Sequence
@@ -10,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import feed, model
-from orderloom.concurrency import map_concurrently
+from orderloom.concurrency import run_together
 from orderloom.feed import ROW_NO, RUN_TS
+from orderloom.functions.ids import run_prefix
 from orderloom.model import Field, Table
 from orderloom.operators.conformance import exceeds_limits, refused_rows
 from orderloom.operators.members import stored_key_maps
-from orderloom.operators.merge import merge_by_key, stored_and_new
+from orderloom.operators.merge import ACTION, merge_by_key, stored_and_new
 from orderloom.operators.numbering import new_hierarchy_members, new_lookup_members
-from orderloom.operators.rows import keep_first
+from orderloom.operators.rows import keep_first, parse_dates
 from orderloom.plans import silver, stored_keys
 from orderloom.plans.cleaning import PER_BATCH, accepted_rows, tidy
 from orderloom.plans.rewrite import finish_interrupted_rewrites, rewrite
@@ -29,106 +32,134 @@ from orderloom.sources.warehouse import Warehouse
 def merge_dimensions(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
     """Bring all 14 dimensions up to date, so that batches with new members can be appended.
 
-    Rows with a value beyond a declared limit are quarantined and add nothing.
+    A value beyond a declared limit keeps its member out of its own dimension, and the rest of its
+    row still counts for the others. Such rows are copied to the quarantine ``oversized_rows``.
     """
     finish_interrupted_rewrites(lake, warehouse)
     rows = materialize(accepted_rows(batches, PER_BATCH).select(RUN_TS, ROW_NO, *feed.REQUIRED))
-    refused = materialize(refused_rows(tidy(rows), model.FEED_LIMITS))
-    lake.quarantine("refused_rows", refused)
-    fitting = rows.join(refused, [RUN_TS, ROW_NO], "left_anti")
     # The lookups come first: they hold the customers' segments and the geography's markets.
-    for jobs in (
-        (extend_lookups, extend_departments, extend_categories),
-        (extend_geography, upsert_customers, upsert_products),
-    ):
-        map_concurrently(lake.spark, lambda job: job(fitting, lake, warehouse), jobs)
+    run_together(
+        lake.spark,
+        lambda: _quarantine("oversized_rows", refused_rows(tidy(rows), model.FEED_LIMITS), lake),
+        lambda: extend_lookups(rows, lake, warehouse, enforce_limits=True),
+        lambda: _add_new_keys(model.DEPARTMENT, rows, lake, warehouse),
+        lambda: _add_new_keys(model.CATEGORY, rows, lake, warehouse),
+    )
+    run_together(
+        lake.spark,
+        lambda: extend_geography(rows, lake, warehouse, enforce_limits=True),
+        lambda: upsert_customers(rows, lake, warehouse),
+        lambda: upsert_products(rows, lake, warehouse),
+    )
 
 
-def upsert_items(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Merge each item's last accepted row in the feed. A rejected correction deletes nothing."""
-    rows = accepted_rows(batches, PER_BATCH)
-    incoming = silver.items(keep_first(rows, [model.ITEMS.key], [F.desc(ROW_NO)]))
-    return _upsert(model.ITEMS, incoming, lake, warehouse)
+def latest_items(batches: DataFrame) -> DataFrame:
+    """Each item's last accepted row in the feed, as a row of the item fact."""
+    return silver.items(keep_first(accepted_rows(batches, PER_BATCH), [model.ITEMS.key], [F.desc(ROW_NO)]))
+
+
+def latest_orders(batches: DataFrame) -> DataFrame:
+    """Each order's first accepted row in its latest batch, with typed dates."""
+    rows = keep_first(accepted_rows(batches, PER_BATCH), [model.ORDERS.key], _latest_batch_first())
+    return parse_dates(rows, feed.DATES)
+
 
+def upsert_items(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge the :func:`latest_items`. A rejected correction deletes nothing."""
+    return _upsert(model.ITEMS, materialize(latest_items(batches)), warehouse)
 
-def upsert_orders(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+
+def upsert_orders(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge each order's first row in its latest batch, keyed by the stored dimensions."""
-    key_maps = stored_keys.order_key_maps(warehouse.read_all(stored_keys.ORDER_KEY_TABLES))
+    tables = warehouse.read_all(stored_keys.ORDER_KEY_TABLES)
+    key_maps = stored_keys.order_key_maps(tables, stored_keys.city_paths(warehouse))
     incoming = silver.orders(accepted_rows(batches, PER_BATCH), key_maps, order_by=_latest_batch_first())
-    return _upsert(model.ORDERS, incoming, lake, warehouse)
+    return _upsert(model.ORDERS, materialize(incoming), warehouse)
 
 
 def upsert_customers(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each customer's first row in their latest batch, unless it exceeds a limit."""
     [segments] = stored_key_maps(warehouse.read_all([model.SEGMENT.name]), [model.SEGMENT])
-    candidates = silver.customers(accepted_rows(batches, PER_BATCH), segments, _latest_batch_first())
+    rows = accepted_rows(batches, PER_BATCH)
+    candidates = silver.customers(rows, segments, _latest_batch_first(), carry=[RUN_TS])
     text = [field for field in model.CUSTOMER.fields if field.max_length]
     incoming = _within_limits(model.CUSTOMER, candidates, text, lake)
-    return _upsert(model.CUSTOMER, incoming, lake, warehouse, compare_values=True)
+    return _upsert(model.CUSTOMER, incoming, warehouse, compare_values=True)
 
 
 def upsert_products(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Merge each product's first row in its latest batch, and show its ``previous_price``."""
-    candidates = silver.products(accepted_rows(batches, PER_BATCH), _latest_batch_first())
-    candidates = candidates.dropna(subset=model.PRODUCT.key)
+    rows = accepted_rows(batches, PER_BATCH).dropna(subset="product_card_id")
+    candidates = silver.products(rows, _latest_batch_first(), carry=[RUN_TS])
     incoming = _within_limits(model.PRODUCT, candidates, model.PRODUCT.fields, lake)
     previous = {"previous_price": "product_price"}
-    return _upsert(model.PRODUCT, incoming, lake, warehouse, compare_values=True, previous=previous)
+    return _upsert(model.PRODUCT, incoming, warehouse, compare_values=True, previous=previous)
 
 
-def extend_lookups(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+def extend_lookups(
+    batches: DataFrame, lake: Lake, warehouse: Warehouse, enforce_limits: bool = False
+) -> DataFrame:
     """Add the batches' new labels to the six lookups. Returns all members with ``is_new``."""
-    rows = accepted_rows(batches, PER_BATCH)
+    rows, admit = accepted_rows(batches, PER_BATCH), _admissible(model.LOOKUPS if enforce_limits else ())
 
     def extended(stored: DataFrame) -> DataFrame:
-        return stored_and_new(stored, new_lookup_members(rows, stored, model.LOOKUPS, RUN_TS))
+        return stored_and_new(stored, new_lookup_members(rows, stored, model.LOOKUPS, RUN_TS, admit))
 
     return rewrite("lookups", lake, warehouse, extended)
 
 
-def extend_geography(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+def extend_geography(
+    batches: DataFrame, lake: Lake, warehouse: Warehouse, enforce_limits: bool = False
+) -> DataFrame:
     """Add the batches' new places under their true parents. Returns all members with ``is_new``."""
-    rows = accepted_rows(batches, PER_BATCH)
+    rows, admit = accepted_rows(batches, PER_BATCH), _admissible(model.PLACES if enforce_limits else ())
 
     def extended(stored: DataFrame) -> DataFrame:
-        return stored_and_new(stored, new_hierarchy_members(rows, stored, model.PLACES, ROW_NO))
+        return stored_and_new(stored, new_hierarchy_members(rows, stored, model.PLACES, ROW_NO, admit))
 
     return rewrite("geography", lake, warehouse, extended)
 
 
-def extend_departments(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Add the departments whose ids are new, each from its first row."""
-    return _add_new_keys(model.DEPARTMENT, batches, lake, warehouse)
-
-
-def extend_categories(batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Add the categories whose ids are new, each from its first row."""
-    return _add_new_keys(model.CATEGORY, batches, lake, warehouse)
+def _admissible(limited: Sequence[Table]) -> Column:
+    """Whether a stacked member's name fits its table, if that is among the ``limited``."""
+    fits = F.lit(True)
+    for table in limited:
+        fits &= (F.col("dim_name") != table.name) | (F.length("member_name") <= table.fields[1].max_length)
+    return fits
 
 
 def _latest_batch_first() -> list[Column]:
     return [F.desc(RUN_TS), F.asc(ROW_NO)]
 
 
+def _quarantine(name: str, rows: DataFrame, lake: Lake) -> None:
+    lake.quarantine_runs(name, rows, run_prefix(F.col(RUN_TS)))
+
+
 def _within_limits(table: Table, candidates: DataFrame, fields: Sequence[Field], lake: Lake) -> DataFrame:
     candidates = materialize(candidates)
-    lake.quarantine(table.name, refused_rows(candidates, fields))
-    return candidates.where(~exceeds_limits(fields))
-
+    _quarantine(table.name, refused_rows(candidates, fields), lake)
+    return candidates.where(~exceeds_limits(fields)).drop(RUN_TS)
 
-def _upsert(table: Table, incoming: DataFrame, lake: Lake, warehouse: Warehouse, **options) -> DataFrame:
-    def merged(stored: DataFrame) -> DataFrame:
-        once = stored.dropna(subset=table.key).dropDuplicates([table.key])
-        return merge_by_key(once, incoming, table.key, **options)
 
-    return rewrite(table.name, lake, warehouse, merged)
+def _upsert(table: Table, incoming: DataFrame, warehouse: Warehouse, **options) -> DataFrame:
+    """Apply ``incoming``, and collapse repeated rows. Of the other stored rows, only keys are shuffled."""
+    stored, key = warehouse.read(table.name), table.key
+    repeated = materialize(stored.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1"))
+    affected = stored.join(incoming.select(key).union(repeated.select(key)), key, "left_semi")
+    merged = merge_by_key(affected.dropDuplicates([key]), incoming, key, **options)
+    merged = materialize(merged.join(repeated, key, "left"))
+    is_due = (F.col(ACTION) != "kept") | F.col("copies").isNotNull()
+    warehouse.upsert(table.name, merged.where(is_due).select(*table.columns))
+    return merged.drop("copies")
 
 
-def _add_new_keys(table: Table, batches: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    rows = accepted_rows(batches, PER_BATCH).dropna(subset=table.key)
-    incoming = tidy(keep_first(rows, [table.key], [ROW_NO]).select(*table.columns))
+def _add_new_keys(table: Table, rows: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
+    """Add the members whose ids are new, each from its first row if that is within the limits."""
+    firsts = keep_first(rows.dropna(subset=table.key), [table.key], [ROW_NO])
+    incoming = tidy(firsts.select(*table.columns)).where(~exceeds_limits(table.fields))
 
     def extended(stored: DataFrame) -> DataFrame:
         return stored_and_new(stored, incoming.join(stored, table.key, "left_anti"))
 
-    return rewrite(table.name, lake, warehouse, extended)
+    rewrite(table.name, lake, warehouse, extended)

@@ -1,14 +1,14 @@
-"""Getting a damaged warehouse back: replaying Bronze, and repairing broken keys."""
+"""Getting a damaged warehouse back: replaying Bronze, rolling back torn runs and repairing keys."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import feed, files, model
 from orderloom.concurrency import map_concurrently, run_together
 from orderloom.errors import LoadError
-from orderloom.functions.ids import run_prefix
+from orderloom.functions.ids import SMALLEST_PREFIXED_ID, prefix_of, run_prefix
 from orderloom.functions.numbers import sum_or_zero
 from orderloom.model import Table
 from orderloom.operators.columns import listing, union_all
@@ -22,7 +22,7 @@ from orderloom.operators.skew import with_group_minimum
 from orderloom.plans import silver
 from orderloom.plans.cleaning import PER_BATCH, accepted_rows
 from orderloom.scratch import materialize
-from orderloom.sources.bronze import GLOBAL_LOAD, Bronze
+from orderloom.sources.bronze import GLOBAL_LOAD, INCREMENTAL_KINDS, Bronze
 from orderloom.sources.lake import Lake
 from orderloom.sources.warehouse import LOAD_ID, Warehouse
 
@@ -37,7 +37,7 @@ def replay_items(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     if not files.exists(bronze.spark, bronze.path):
         raise LoadError(f"there is no Bronze store at {bronze.path}")
     carried = (feed.RUN_TS, feed.ORDER_DATE)
-    batches = bronze.read().where(F.col("load_name") != GLOBAL_LOAD)
+    batches = bronze.read(INCREMENTAL_KINDS)
     history, batch_items = map_concurrently(
         bronze.spark,
         lambda rows: materialize(silver.items(rows, carried)),
@@ -53,6 +53,26 @@ def replay_items(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     return history.withColumn("load_name", F.lit(GLOBAL_LOAD)).unionByName(appended)
 
 
+def run_of_fact() -> Column:
+    """The prefix of the run that appended a fact row, or ``global_load``."""
+    order_id = F.col(model.ORDERS.key)
+    return F.when(order_id >= SMALLEST_PREFIXED_ID, prefix_of(order_id)).otherwise(GLOBAL_LOAD)
+
+
+def roll_back_torn_runs(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Remove the orders of the appended runs that stored no item, so that they can be sent again.
+
+    The orders first go, whole, to the quarantine ``torn_runs``, which is returned.
+    """
+    orders, items = (warehouse.read(fact.name).withColumn(LOAD_ID, run_of_fact()) for fact in model.FACTS)
+    appended_runs = orders.select(LOAD_ID).where(F.col(LOAD_ID) != GLOBAL_LOAD).distinct()
+    torn = materialize(appended_runs.join(items.select(LOAD_ID).distinct(), LOAD_ID, "left_anti"))
+    removed = materialize(orders.join(torn, LOAD_ID, "left_semi"))
+    quarantine = lake.quarantine_runs("torn_runs", removed.drop(LOAD_ID), run_of_fact())
+    warehouse.withdraw(model.ORDERS.name, removed)
+    return quarantine
+
+
 def repair_constraints(tables: Mapping[str, DataFrame], lake: Lake, target: Warehouse) -> DataFrame:
     """Write the 16 tables to ``target`` without the rows that break a key or a reference.
 

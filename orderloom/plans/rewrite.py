@@ -1,4 +1,4 @@
-"""Replacing stored tables with a version that is derived from them, without ever losing them.
+"""Replacing small stored tables with a version that is derived from them, without ever losing them.
 
 The new rows first go to the report ``merge_<name>`` in the lake, and only then to the warehouse.
 If a job dies in between, the tables are restored from that report. ``name`` is a table's name, or
@@ -34,7 +34,7 @@ def rewrite(
 
 def finish_interrupted_rewrites(lake: Lake, warehouse: Warehouse) -> None:
     """Restore every table that a dead job was replacing. Jobs call this before they build on them."""
-    for name in (*MEMBER_GROUPS, *model.SNOWFLAKE):
+    for name in (*MEMBER_GROUPS, model.DEPARTMENT.name, model.CATEGORY.name):
         _finish(name, lake, warehouse)
 
 

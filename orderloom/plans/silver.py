@@ -64,20 +64,25 @@ def categories(rows: DataFrame) -> DataFrame:
     return tidy(rows.select(*model.CATEGORY.columns).distinct()).distinct()
 
 
-def products(rows: DataFrame, order_by: Sequence[Column | str] = (ROW_NO,)) -> DataFrame:
+def products(
+    rows: DataFrame, order_by: Sequence[Column | str] = (ROW_NO,), carry: Sequence[str] = ()
+) -> DataFrame:
     """Each product's first row."""
     firsts = keep_first(rows, ["product_card_id"], order_by)
     renamed = firsts.withColumn("product_id", F.col("product_card_id"))
-    return tidy(renamed.select(*model.PRODUCT.columns))
+    return tidy(renamed.select(*model.PRODUCT.columns, *carry))
 
 
 def customers(
-    rows: DataFrame, segment_keys: DataFrame, order_by: Sequence[Column | str] = (ROW_NO,)
+    rows: DataFrame,
+    segment_keys: DataFrame,
+    order_by: Sequence[Column | str] = (ROW_NO,),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each customer's first row, with the segment replaced by its key."""
     firsts = keep_first(rows, ["customer_id"], order_by)
-    described = tidy(firsts.select(*model.CUSTOMER.columns[:-1], model.SEGMENT.label))
-    return attach_keys(described, [segment_keys]).select(*model.CUSTOMER.columns)
+    described = tidy(firsts.select(*model.CUSTOMER.columns[:-1], model.SEGMENT.label, *carry))
+    return attach_keys(described, [segment_keys]).select(*model.CUSTOMER.columns, *carry)
 
 
 def orders(
@@ -113,14 +118,17 @@ def self_keyed_orders(
     return orders(rows, [numbering.key_map(dimension) for dimension in model.ORDER_KEYS], scope)
 
 
-def build_snowflake(raw: DataFrame, link_places_by: str = "name") -> dict[str, DataFrame]:
+def build_snowflake(
+    raw: DataFrame, link_places_by: str = "name", staged: bool = False
+) -> dict[str, DataFrame]:
     """All 16 tables from a full delivery, parents first.
 
-    The tables are computed here and kept in the shared scratch folder, so they can be checked and
-    then written without being built twice.
+    The accepted rows and the stacked members, which many tables share, are computed here. The other
+    tables are plans on top of them, unless they are ``staged`` so as to be checked before a write.
     """
-    require_columns(raw.columns, feed.REQUIRED)
-    rows = materialize(accepted_rows(standardize(raw)).select(ROW_NO, *feed.REQUIRED, RATIO))
+    rows = standardize(raw)
+    require_columns(rows.columns, feed.REQUIRED)
+    rows = materialize(accepted_rows(rows).select(ROW_NO, *feed.REQUIRED, RATIO))
     numbering = number_members(rows, link_places_by=link_places_by)
     plans = {
         "members": numbering.members().hint("rebalance", "dim_name"),
@@ -130,9 +138,10 @@ def build_snowflake(raw: DataFrame, link_places_by: str = "name") -> dict[str, D
         model.CUSTOMER.name: customers(rows, numbering.key_map(model.SEGMENT)),
         model.ORDERS.name: orders(rows, [numbering.key_map(table) for table in model.ORDER_KEYS]),
     }
-    built = dict(zip(plans, map_concurrently(raw.sparkSession, materialize, plans.values())))
-    member_tables = split_members(built.pop("members"), model.MEMBER_TABLES)
-    return member_tables | built | {model.ITEMS.name: items(rows)}
+    due = list(plans) if staged else ["members"]
+    plans |= zip(due, map_concurrently(raw.sparkSession, lambda name: materialize(plans[name]), due))
+    member_tables = split_members(plans.pop("members"), model.MEMBER_TABLES)
+    return member_tables | plans | {model.ITEMS.name: items(rows)}
 
 
 def has_unprefixable_id() -> Column:

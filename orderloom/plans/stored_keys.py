@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from orderloom import model
 from orderloom.feed import ROW_NO, RUN_TS
-from orderloom.operators.columns import stack, union_all
+from orderloom.operators.columns import listing, stack, union_all
 from orderloom.operators.members import label_pairs, of_dimension, stored_key_maps, stored_names
-from orderloom.plans.cleaning import PER_BATCH
+from orderloom.plans.cleaning import PER_BATCH, tidy
+from orderloom.scratch import materialize
+from orderloom.sources.warehouse import Warehouse
 
 ORDER_KEY_TABLES = tuple(table.name for table in (model.STATE, *model.ORDER_KEYS))
-"""The stored tables that :func:`order_key_maps` reads."""
+"""The stored tables that :func:`order_key_maps` reads where places are linked by name."""
 
 REFERENCED_TABLES = (*ORDER_KEY_TABLES, model.CUSTOMER.name, model.PRODUCT.name)
-"""The stored tables that :func:`unknown_members` reads."""
+"""The stored tables that :func:`unknown_members` reads where places are linked by name."""
 
 CHECKED_INPUT = (
     RUN_TS,
@@ -26,17 +28,61 @@ CHECKED_INPUT = (
 )
 """The columns of the accepted rows that :func:`unknown_members` reads, twice."""
 
+PLACE_LINKS_TABLE = "place_links"
+"""One row that says how the warehouse's places are linked. Without it, they are linked by name."""
 
-def order_key_maps(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """The stored keys for an order's city, matched together with its state, and its four labels."""
-    return stored_key_maps(tables, model.ORDER_KEYS)
 
+def record_place_links(warehouse: Warehouse, link_places_by: str) -> None:
+    if link_places_by != "name" or warehouse.exists(PLACE_LINKS_TABLE):
+        warehouse.replace(PLACE_LINKS_TABLE, listing(warehouse.spark, "link_places_by", [link_places_by]))
 
-def unknown_members(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+
+def city_paths(warehouse: Warehouse) -> DataFrame | None:
+    """If places are linked by path, the lowest stored city id for each path of five labels."""
+    if not warehouse.exists(PLACE_LINKS_TABLE) or warehouse.read(PLACE_LINKS_TABLE).first()[0] != "path":
+        return None
+    places = warehouse.read_all(level.name for level in model.PLACES)
+    paths = places[model.CITY.name]
+    for level in reversed(model.PLACES[:-1]):
+        paths = paths.join(places[level.name], level.key)
+    labels = (F.col(level.name_column).alias(level.label) for level in model.PLACES)
+    return materialize(paths.groupBy(*labels).agg(F.min(model.CITY.key).alias(model.CITY.key)))
+
+
+def order_key_maps(tables: Mapping[str, DataFrame], paths: DataFrame | None = None) -> list[DataFrame]:
+    """The stored keys for an order's city and its four labels.
+
+    A city is matched by its :func:`city_paths` if these are given, and else together with its state.
+    """
+    if paths is None:
+        return stored_key_maps(tables, model.ORDER_KEYS)
+    return [paths, *stored_key_maps(tables, model.ORDER_LOOKUPS)]
+
+
+def _unknown_cities(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    labels = paths.columns[:-1]
+    spellings = rows.groupBy(RUN_TS, *labels).agg(F.count("*").alias("rows"), F.min(ROW_NO).alias(ROW_NO))
+    return (
+        tidy(spellings)
+        .join(paths, labels, "left_anti")
+        .groupBy(
+            RUN_TS,
+            F.lit(model.CITY.name).alias("dim_name"),
+            F.col(model.CITY.label).alias("member_name"),
+            F.col(model.STATE.label).alias("parent_name"),
+        )
+        .agg(F.sum("rows").alias("row_count"), F.min(ROW_NO).alias("first_seen"))
+    )
+
+
+def unknown_members(
+    rows: DataFrame, tables: Mapping[str, DataFrame], paths: DataFrame | None = None
+) -> DataFrame:
     """The customers, products, cities and labels in each batch that the stored tables lack.
 
     One row per ``run_ts``, ``dim_name``, ``member`` and, for cities, ``state_name``, with its
-    ``item_count`` and ``first_row_no``. Rows are counted first, so no join meets a hot value.
+    ``item_count`` and ``first_row_no``. Cities are matched as in :func:`order_key_maps`. Rows are
+    counted first, so no join meets a hot value.
     """
     entities = {model.CUSTOMER: "customer_id", model.PRODUCT: "product_card_id"}
     stored_ids = union_all(
@@ -62,6 +108,9 @@ def unknown_members(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
         .withColumn("names", names)
         .join(stored.select(names.alias("names")), "names", "left_anti")
     )
+    if paths is not None:
+        unknown_labels = unknown_names.where(F.col("dim_name") != model.CITY.name)
+        unknown_names = union_all([unknown_labels, _unknown_cities(rows, paths)])
     return union_all([unknown_names, unknown_ids]).select(
         RUN_TS,
         "dim_name",

@@ -62,10 +62,22 @@ FROM runs"""
 
 INCREMENTAL_LOAD_RUN = _batch_outcomes("unknown_rows")
 
+_PLACE_LIMITS = model.FEED_LIMITS[: len(model.PLACES)]
+
+
+def _refused_candidates(key: str, fields) -> str:
+    latest = f"SELECT DISTINCT ON ({key}) * FROM clean ORDER BY run_ts DESC, row_no"
+    return f"SELECT {key}::VARCHAR FROM ({latest}) WHERE {beyond_limits(fields)}"
+
+
 MERGE_THEN_APPEND_RUN = _batch_outcomes(f"""(
-    FROM unknown_rows
-    QUALIFY bool_and(row_no IN (SELECT row_no FROM clean WHERE {beyond_limits(model.FEED_LIMITS)}))
-        OVER (PARTITION BY dim_name, member, state_name))""")
+    FROM unknown_rows WHERE CASE dim_name
+        WHEN 'dim_customer' THEN member IN ({_refused_candidates("customer_id", model.CUSTOMER.fields[:-1])})
+        WHEN 'dim_product' THEN member IN ({_refused_candidates("product_card_id", model.PRODUCT.fields)})
+        WHEN 'dim_city' THEN NOT EXISTS (
+            FROM clean
+            WHERE order_city = member AND order_state = state_name AND NOT {beyond_limits(_PLACE_LIMITS)})
+        ELSE length(member) > {model.PAYMENT_TYPE.fields[1].max_length} END)""")
 
 INCREMENTAL_LOAD_RESUME = f"""
 WITH {PREFIXABLE_BATCHES}

@@ -1,5 +1,7 @@
 """Merging batches into the stored warehouse, and checking and repairing it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,32 +9,35 @@ from orderloom import model
 from orderloom.feed import ROW_NO
 from orderloom.functions.numbers import as_flag
 from orderloom.model import Table
+from orderloom.operators.columns import union_all
 from orderloom.operators.conformance import BREACHES, fitting_rows, refused_rows
 from orderloom.operators.constraints import foreign_key_violations, primary_key_violations
 from orderloom.operators.members import stack_members
-from orderloom.plans import cleaning, merges, recovery, silver, stored_keys
+from orderloom.operators.merge import ACTION
+from orderloom.plans import cleaning, erasure, merges, recovery, sales_summary, silver, stored_keys
 from orderloom.queries import dataset
 from orderloom.queries.dataset import StoredTables, batches, scratch_lake, warehouse_copy
 from orderloom.scratch import materialize
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import LOAD_ID, Warehouse
 
 
 def _read_back(warehouse: Warehouse, table: Table, merged: DataFrame) -> DataFrame:
-    """The table as it is now stored, with what the merge reported for each row."""
-    return warehouse.read(table.name).join(merged.drop(*table.columns[1:]), table.key)
+    """The table as it is now stored, with what the merge reported. The other rows were kept."""
+    stored = warehouse.read(table.name).dropna(subset=table.key)
+    return stored.join(merged.drop(*table.columns[1:]), table.key, "left").fillna("kept", ACTION)
 
 
 def fact_item_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored item fact with the batches' corrections and new items merged in."""
     warehouse = warehouse_copy(spark, data_dir, [model.ITEMS.name])
-    merged = merges.upsert_items(batches(spark, data_dir), scratch_lake(spark), warehouse)
+    merged = merges.upsert_items(batches(spark, data_dir), warehouse)
     return _read_back(warehouse, model.ITEMS, merged)
 
 
 def fact_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order fact with the batches' corrections and new orders merged in."""
     warehouse = warehouse_copy(spark, data_dir, [model.ORDERS.name, *stored_keys.ORDER_KEY_TABLES])
-    merged = merges.upsert_orders(batches(spark, data_dir), scratch_lake(spark), warehouse)
+    merged = merges.upsert_orders(batches(spark, data_dir), warehouse)
     return _read_back(warehouse, model.ORDERS, merged)
 
 
@@ -47,7 +52,8 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored products with the batches' new ones, prices and categories merged in."""
     warehouse = warehouse_copy(spark, data_dir, [model.PRODUCT.name])
     merged = merges.upsert_products(batches(spark, data_dir), scratch_lake(spark), warehouse)
-    return _read_back(warehouse, model.PRODUCT, merged)
+    previous = F.when(F.col(ACTION) == "kept", F.col("product_price")).otherwise(F.col("previous_price"))
+    return _read_back(warehouse, model.PRODUCT, merged).withColumn("previous_price", previous)
 
 
 def dim_lookup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +110,43 @@ def constraint_cascade_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored warehouse without its bad keys and orphans, and count what was removed."""
     stored, target = StoredTables(spark, data_dir), dataset.scratch_warehouse(spark)
     return recovery.repair_constraints(stored, scratch_lake(spark), target)
+
+
+def torn_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll back the runs that stored orders but no items, and count every run's rows afterwards."""
+    warehouse = warehouse_copy(spark, data_dir, [fact.name for fact in model.FACTS])
+    counted = {"order_rows_removed": recovery.roll_back_torn_runs(scratch_lake(spark), warehouse)}
+    counted |= zip(("order_rows_after", "item_rows_after"), (warehouse.read(fact.name) for fact in model.FACTS))
+    run = recovery.run_of_fact().alias("load_name")
+    counts = [F.count_if(F.col("counted") == name) for name in counted]
+    return (
+        union_all(rows.select(run, F.lit(name).alias("counted")) for name, rows in counted.items())
+        .groupBy("load_name")
+        .agg((counts[0] > 0).alias("rolled_back"), *(count.alias(name) for name, count in zip(counted, counts)))
+    )
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+    """Erase lapsed customers' details from Bronze and the dimension, and list the rows of both."""
+    bronze = scratch_lake(spark).bronze
+    bronze.land_full(dataset.export(spark, data_dir), dataset.RUN_TIME)
+    bronze.land_batches(batches(spark, data_dir), unique_names=True)
+    warehouse = warehouse_copy(spark, data_dir, [model.CUSTOMER.name, model.ORDERS.name])
+    lapsed = erasure.erase_lapsed_customers(bronze, warehouse, cutoff)
+
+    stores = {"bronze": bronze.read(), model.CUSTOMER.name: warehouse.read(model.CUSTOMER.name)}
+    return (
+        union_all(rows.withColumn("store", F.lit(name)) for name, rows in stores.items())
+        .join(lapsed.withColumn("erased", F.lit(True)), "customer_id", "left")
+        .select("store", ROW_NO, "customer_id", *erasure.PERSONAL_DETAILS, "order_item_total", "erased")
+        .fillna(False, "erased")
+    )
+
+
+def sales_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a monthly product summary, refresh the months that the batches touch, and read it back."""
+    warehouse = warehouse_copy(spark, data_dir, [fact.name for fact in model.FACTS])
+    sales_summary.write_sales_summary(warehouse)
+    months = sales_summary.refresh_sales_summary(batches(spark, data_dir), warehouse)
+    summary = warehouse.read_with_loads(sales_summary.TABLE)
+    return summary.withColumn("refreshed", F.col(LOAD_ID).isin(months)).drop(LOAD_ID)

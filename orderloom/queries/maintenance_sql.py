@@ -1,7 +1,9 @@
 """What the queries in :mod:`orderloom.queries.maintenance` return, in DuckDB SQL."""
 
 from orderloom import model
+from orderloom.plans.erasure import PERSONAL_DETAILS
 from orderloom.queries.sql_parts import (
+    AMOUNT,
     CLEAN_BATCHES,
     CLEAN_EXPORT,
     ITEM_AMOUNTS,
@@ -12,6 +14,7 @@ from orderloom.queries.sql_parts import (
     UNKNOWN_ROWS,
     beyond_limits,
     each,
+    parsed,
     union,
 )
 
@@ -176,3 +179,62 @@ counts AS ({union(
 SELECT table_name, rows_before, rows_before - keyed AS removed_for_key,
     keyed - rows_after AS removed_as_orphan, rows_after
 FROM counts"""
+
+CUSTOMER_ERASURE = f"""
+WITH bronze AS (FROM order_export UNION ALL BY NAME FROM order_batches),
+lapsed AS (
+    SELECT customer_id
+    FROM (SELECT customer_id, {parsed("order_date_dateorders")} AS placed FROM bronze
+          UNION ALL SELECT customer_id, order_date_dateorders FROM stored_fact_order)
+    GROUP BY ALL HAVING max(placed) < '2024-07-01'
+),
+stores AS (
+    SELECT *, coalesce(customer_id IN (FROM lapsed), false) AS erased
+    FROM (SELECT 'bronze' AS store, * FROM bronze
+          UNION ALL BY NAME SELECT 'dim_customer' AS store, * FROM stored_dim_customer)
+)
+SELECT store, row_no, customer_id, {each("if(erased, NULL, @) AS @", PERSONAL_DETAILS)},
+    order_item_total, erased
+FROM stores"""
+
+SALES_SUMMARY_REFRESH = f"""
+WITH {CLEAN_BATCHES}, {STORED},
+sent_items AS (
+    SELECT DISTINCT ON (order_item_id)
+        order_item_id, order_id, product_card_id AS product_id, {ITEM_AMOUNTS}
+    FROM clean ORDER BY row_no DESC
+),
+sent_orders AS (
+    SELECT DISTINCT ON (order_id) order_id, order_date_dateorders FROM clean ORDER BY run_ts DESC, row_no
+),
+merged AS (
+    FROM (FROM sent_items UNION ALL FROM stored_items ANTI JOIN sent_items USING (order_item_id))
+    JOIN (FROM sent_orders UNION ALL
+          SELECT order_id, order_date_dateorders FROM stored_orders ANTI JOIN sent_orders USING (order_id))
+        USING (order_id)
+),
+touched AS (
+    SELECT date_trunc('month', order_date_dateorders)::DATE
+    FROM (FROM merged UNION ALL BY NAME FROM stored_items JOIN stored_orders USING (order_id))
+    WHERE order_item_id IN (SELECT order_item_id FROM sent_items)
+        OR order_id IN (SELECT order_id FROM sent_orders)
+)
+SELECT *, coalesce(month IN (FROM touched), false) AS refreshed
+FROM (SELECT date_trunc('month', order_date_dateorders)::DATE AS month, product_id,
+          count(*) AS item_count, count(DISTINCT order_id) AS order_count,
+          coalesce(sum(order_item_quantity), 0)::BIGINT AS units, coalesce(sum({AMOUNT}), 0) AS revenue,
+          coalesce(sum(benefit_per_order) FILTER (NOT isnan(benefit_per_order)), 0) AS profit
+      FROM merged WHERE order_date_dateorders IS NOT NULL GROUP BY ALL)"""
+
+TORN_RUN_ROLLBACK = """
+WITH runs AS (
+    SELECT if(order_id >= 100000000000, left(order_id::VARCHAR, 11), 'global_load') AS load_name,
+        count(*) FILTER (is_order) AS orders, count(*) FILTER (NOT is_order) AS items
+    FROM (SELECT order_id, true AS is_order FROM stored_fact_order
+          UNION ALL SELECT order_id, false FROM stored_fact_item)
+    GROUP BY ALL
+)
+SELECT load_name, load_name <> 'global_load' AND items = 0 AS rolled_back,
+    if(rolled_back, orders, 0) AS order_rows_removed, orders - order_rows_removed AS order_rows_after,
+    items AS item_rows_after
+FROM runs"""

@@ -8,6 +8,7 @@ from orderloom.functions.dates import month_text
 from orderloom.functions.numbers import sum_or_zero
 from orderloom.queries import dataset
 from orderloom.scratch import new_path
+from orderloom.sources.delivery import Delivery
 from orderloom.sources.positions import FILE_NAME
 from orderloom.streaming.backfill import backfill_feed, backfill_files
 from orderloom.streaming.job import StreamingJob
@@ -22,8 +23,8 @@ def _over_batches(job: StreamingJob, data_dir: str, together: str = ROW_NO) -> D
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files as they arrive, and count each file's records per month."""
-    job = CsvToBronze(spark, new_path(spark, "lake"))
-    landed = backfill_files(job, dataset.csv_lines(spark, data_dir), new_path(spark, "inbox"))
+    job = CsvToBronze(spark, new_path(spark, "lake"), Delivery(new_path(spark, "inbox"), by_position=True))
+    landed = backfill_files(job, dataset.csv_lines(spark, data_dir))
     return landed.groupBy(FILE_NAME, month_text(F.col(ORDER_DATE)).alias("month")).agg(
         F.count("*").alias("record_count"),
         F.count_distinct("order_item_id").alias("item_count"),

@@ -13,11 +13,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom import files
 from orderloom.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -89,3 +91,9 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     """Like :func:`materialize`, and also return some aggregates of the result."""
     written = materialize(rows)
     return written, written.agg(*(value.alias(name) for name, value in measures.items())).first()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a join's small side once, and have it broadcast if it takes at most 64 MiB of Parquet."""
+    written, size = materialize_and_weigh(rows)
+    return F.broadcast(written) if size <= MAX_BROADCAST_BYTES else written

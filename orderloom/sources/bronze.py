@@ -3,26 +3,38 @@
 A *load* is one folder ``year=YYYY/month=MM/load_name=NAME``. Writing a load replaces exactly that
 folder, so a rerun doubles nothing and a full reload keeps the batches and the months it lacks.
 Rows without an order date go to Spark's default partition, whose year and month read as null.
+
+Files keep a delivery's raw headers. The folder ``_layouts`` says, for each set of headers, which
+column and type each stands for. A read thus knows its schema, and opens only the loads it wants.
 """
 
+import hashlib
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from orderloom import feed, files
+from orderloom.errors import LoadError
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.functions.dates import timestamp_literal, two_digits
 from orderloom.functions.ids import run_prefix
-from orderloom.operators.columns import column, empty_frame, header_of, merge_spellings
+from orderloom.operators.columns import column, empty_frame, normalize_headers, union_all
+from orderloom.operators.conformance import with_feed_types
 from orderloom.operators.rows import keep_first, parse_dates
 from orderloom.scratch import materialize
 from orderloom.sources.positions import FILE_NAME
 
 FOLDER = "bronze/supply_chain"
 LOAD = ("year", "month", "load_name")
-GLOBAL_LOAD = "global_load"
-COMPACTED_LOAD = "compacted"
+
+GLOBAL_LOAD, BATCH_LOAD, STREAM_LOAD, COMPACTED_LOAD = KINDS = ("global_load", "batch", "stream", "compacted")
+"""Every load's name starts with one of these."""
+
+INCREMENTAL_KINDS = KINDS[1:]
 
 RUN_ID = "run_id"
 """Tells the rows of one full delivery from those that earlier ones left in other months."""
@@ -30,6 +42,9 @@ RUN_ID = "run_id"
 # Columns that only some loads have. They read as null for the others.
 _LINEAGE = {FILE_NAME: "string", RUN_ID: "string", "filed_year": "int", "filed_month": "string"}
 
+_LAYOUT = "layout_id"
+_OWN_COLUMNS = (ROW_NO, RUN_TS, _LAYOUT, *_LINEAGE, *LOAD)
+
 
 def new_run_id() -> str:
     """An id that sorts after all earlier ones."""
@@ -47,19 +62,32 @@ def batch_loads(batches: DataFrame, unique_names: bool = False) -> DataFrame:
     ``batch_DD_HHMM``: that day and the run's hour and minute. Two batches can share such a name;
     ``unique_names`` appends the run prefix, so that they cannot.
     """
-    order_date = column(header_of(batches, feed.ORDER_DATE)).alias("dated")
-    first_rows = keep_first(batches.select(RUN_TS, ROW_NO, order_date), [RUN_TS], [ROW_NO])
+    dates = normalize_headers(batches).select(RUN_TS, ROW_NO, F.col(feed.ORDER_DATE).alias("dated"))
+    first_rows = keep_first(dates, [RUN_TS], [ROW_NO])
     run = F.col(RUN_TS)
     dated = F.coalesce("dated", run)
-    name = F.format_string("batch_%02d_%02d%02d", F.dayofmonth(dated), F.hour(run), F.minute(run))
+    name = F.format_string(f"{BATCH_LOAD}_%02d_%02d%02d", F.dayofmonth(dated), F.hour(run), F.minute(run))
     if unique_names:
         name = F.concat_ws("_", name, run_prefix(run))
     filed = parse_dates(first_rows, ["dated"]).withColumns(month_columns(dated) | {"load_name": name})
     return filed.select(RUN_TS, *LOAD)
 
 
-def _with_typed_dates(rows: DataFrame) -> DataFrame:
-    return parse_dates(rows, [header_of(rows, name) for name in feed.DATES])
+def _standardized(raw: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The rows under normalised names, and the raw header of each name.
+
+    The feed's columns get their standard types and all others become text, so that the loads of
+    any two deliveries can be read together.
+    """
+    rows = normalize_headers(raw)
+    headers = {
+        name: header
+        for name, header in zip(rows.columns, raw.columns)
+        if name not in _OWN_COLUMNS and header.lower() not in _OWN_COLUMNS
+    }
+    kinds = {name: "string" for name in rows.columns if name not in (*feed.TYPES, RUN_TS)} | _LINEAGE
+    others = {name: column(name).try_cast(kinds[name]) for name in rows.columns if name in kinds}
+    return parse_dates(with_feed_types(rows), [*feed.DATES, RUN_TS]).withColumns(others), headers
 
 
 class Bronze:
@@ -69,16 +97,16 @@ class Bronze:
         self.spark = spark
         self.path = f"{lake}/{FOLDER}"
 
-    def land_full(self, rows: DataFrame, run_ts: datetime, run_id: str | None = None) -> None:
+    def land_full(self, raw: DataFrame, run_ts: datetime, run_id: str | None = None) -> None:
         """File every row under its order date's month, as that month's global load."""
-        tagged = rows.withColumn(RUN_ID, F.lit(run_id or new_run_id()))
-        self.land_by_month(tagged, run_ts, GLOBAL_LOAD)
+        self.land_by_month(raw, run_ts, GLOBAL_LOAD, **{RUN_ID: F.lit(run_id or new_run_id())})
 
-    def land_by_month(self, rows: DataFrame, run_ts: datetime, load_name: str) -> None:
+    def land_by_month(self, raw: DataFrame, run_ts: datetime, load_name: str, **lineage: Column) -> None:
         """File every row under its order date's month, as that month's load of this name."""
-        month = month_columns(column(header_of(rows, feed.ORDER_DATE)))
-        lineage = {RUN_TS: timestamp_literal(run_ts), "load_name": F.lit(load_name)}
-        self._write(_with_typed_dates(rows).withColumns(lineage | month))
+        rows, headers = _standardized(raw)
+        lineage |= {RUN_TS: timestamp_literal(run_ts), "load_name": F.lit(load_name)}
+        [kind] = filter(load_name.startswith, KINDS)
+        self._write(rows.withColumns(lineage | month_columns(F.col(feed.ORDER_DATE))), kind, headers)
 
     def land_batches(self, batches: DataFrame, unique_names: bool = False) -> None:
         """File each batch whole as one load (see :func:`batch_loads`), all in one write.
@@ -89,7 +117,8 @@ class Bronze:
         loads = batch_loads(batches, unique_names)
         if not unique_names:
             loads = loads.groupBy(*LOAD).agg(F.max(RUN_TS).alias(RUN_TS))
-        self._write(_with_typed_dates(batches).join(materialize(loads), RUN_TS))
+        rows, headers = _standardized(batches)
+        self._write(rows.join(materialize(loads), RUN_TS), BATCH_LOAD, headers)
 
     def compact_batches_into(self, target: "Bronze") -> None:
         """Rewrite all batch loads as one load per true order month in ``target``.
@@ -97,36 +126,64 @@ class Bronze:
         Rows delivered twice are kept once. ``filed_year`` and ``filed_month`` remember where each
         row first lay, so compacting the result again changes nothing. This store stays as it is.
         """
-        rows = self.read().where(F.col("load_name") != GLOBAL_LOAD)
+        rows = self.read(INCREMENTAL_KINDS)
         filed = {f"filed_{part}": F.coalesce(f"filed_{part}", part) for part in ("year", "month")}
         once = keep_first(rows.withColumns(filed), [RUN_TS, FILE_NAME, ROW_NO], list(filed))
         refiled = month_columns(F.col(feed.ORDER_DATE)) | {"load_name": F.lit(COMPACTED_LOAD)}
-        target._write(once.withColumns(refiled))
-
-    def read(self) -> DataFrame:
-        """All loads under normalised headers. Filters on ``LOAD`` columns skip whole folders."""
-        if any(name.startswith("year=") for name in files.list_names(self.spark, self.path)):
-            loads = merge_spellings(self.spark.read.option("mergeSchema", True).parquet(self.path))
-        else:
-            loads = self._nothing()
+        target._write(once.withColumns(refiled), COMPACTED_LOAD, {})
+
+    def rewrite(self, loads: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the listed ``loads`` with what ``change`` makes of their rows, under their own headers."""
+        chosen = loads.select(F.struct(*LOAD).alias("_load"))
+        for kind in KINDS:
+            for rows, headers in self._by_layout(kind):
+                self._write(change(rows.join(chosen, F.struct(*LOAD) == chosen["_load"], "left_semi")), kind, headers)
+
+    def read(self, kinds: Sequence[str] = KINDS) -> DataFrame:
+        """The loads of these kinds under normalised headers. Filters on ``LOAD`` skip whole folders."""
+        loads = union_all([rows for kind in kinds for rows, _ in self._by_layout(kind)] or [self._nothing()])
         absent = {n: F.lit(None).cast(kind) for n, kind in _LINEAGE.items() if n not in loads.columns}
-        return loads.withColumns(
-            absent | {"year": F.col("year").cast("int"), "month": two_digits(F.col("month"))}
-        )
+        return loads.withColumns(absent)
 
     def read_full_delivery(self, run_id: str | None = None) -> DataFrame:
         """The rows of one full delivery, by default the latest."""
-        rows = self.read().where(F.col("load_name") == GLOBAL_LOAD)
+        rows = self.read([GLOBAL_LOAD])
         return rows.where(F.col(RUN_ID) == (run_id or rows.agg(F.max(RUN_ID)).first()[0]))
 
+    def _layouts(self, kind: str) -> str:
+        return f"{self.path}/_layouts/{kind}"
+
+    def _by_layout(self, kind: str) -> Iterator[tuple[DataFrame, dict[str, str]]]:
+        """For each layout of this kind of load, its rows under normalised names, and their headers."""
+        if not (folders := files.glob(self.spark, self.path, f"year=*/month=*/load_name={kind}*")):
+            return
+        if not (layout_ids := files.list_names(self.spark, self._layouts(kind))):
+            raise LoadError(f"{self.path} has {kind} loads, but their layouts are missing")
+        for layout_id in layout_ids:
+            layout = json.loads(files.read_text(self.spark, f"{self._layouts(kind)}/{layout_id}"))
+            schema, headers = StructType.fromJson(layout["schema"]), layout["headers"]
+            stored = StructType([StructField(headers.get(f.name, f.name), f.dataType) for f in schema])
+            stored.add(_LAYOUT, "string").add("year", "integer").add("month", "string").add("load_name", "string")
+            rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+            yield rows.where(F.col(_LAYOUT) == layout_id).drop(_LAYOUT).toDF(*schema.names, *LOAD), headers
+
     def _nothing(self) -> DataFrame:
         added = f"{ROW_NO} bigint, {RUN_TS} timestamp_ntz, year int, month string, load_name string"
-        return _with_typed_dates(empty_frame(self.spark, f"{feed.LAYOUT_DDL}, {added}"))
-
-    def _write(self, rows: DataFrame) -> None:
+        return parse_dates(empty_frame(self.spark, f"{feed.LAYOUT_DDL}, {added}"), feed.DATES)
+
+    def _write(self, rows: DataFrame, kind: str, headers: Mapping[str, str]) -> None:
+        fields = (StructField(f.name, f.dataType) for f in rows.schema if f.name not in LOAD)
+        places = {name: place for place, name in enumerate(feed.TYPES)}
+        schema = StructType(sorted(fields, key=lambda f: (places.get(f.name, len(places)), f.name)))
+        layout = json.dumps({"schema": schema.jsonValue(), "headers": headers}, sort_keys=True)
+        layout_id = hashlib.sha256(layout.encode()).hexdigest()[:16]
+        if not files.exists(self.spark, f"{self._layouts(kind)}/{layout_id}"):
+            files.write_text(self.spark, f"{self._layouts(kind)}/{layout_id}", layout)
         # Rebalancing gives a small load one file and spreads a huge one over many tasks.
         (
-            rows.hint("rebalance", *LOAD)
+            rows.toDF(*(headers.get(name, name) for name in rows.columns))
+            .withColumn(_LAYOUT, F.lit(layout_id))
+            .hint("rebalance", *LOAD)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*LOAD)

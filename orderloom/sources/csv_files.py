@@ -2,35 +2,63 @@
 
 Spark's CSV reader cannot tell a short line from a long or badly quoted one, and it knows only
 one spelling of null. So files are scanned as splittable text and each line goes through
-``from_csv``, which keeps the raw line at hand. Fields may therefore not hold line breaks.
+``from_csv``, which keeps the raw line at hand.
 """
 
 import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from orderloom.errors import HeaderError
 from orderloom.feed import ROW_NO
 from orderloom.operators.columns import normalized_name
-from orderloom.scratch import materialize
-from orderloom.sources.positions import FILE_NAME, OPENS_FILE, PATH, SEQUENCE, SPLIT, with_positions
+from orderloom.scratch import broadcast_if_small, materialize
+from orderloom.sources.positions import (
+    FILE_NAME,
+    OPENS_FILE,
+    PATH,
+    SEQUENCE,
+    SPLIT,
+    file_name_of,
+    with_positions,
+)
 
 ENCODING = "ISO-8859-1"
 
 # The spellings of a missing value, besides an empty field.
 NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "null", "NULL", "None", "NaN", "nan")
 
+MAX_HEADER_VARIANTS = 100
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 _DIALECT = {"escape": '"'}
 
 # Java would read "3d", "2f" and hexadecimal text as floating-point numbers.
 _JAVA_ONLY_NUMBER = "[xXdD]|(?<![nN])[fF]"
 
+_VARIANT = "_variant"
+
+
+@dataclass(frozen=True)
+class CsvOptions:
+    """How a delivery's files are written.
+
+    With ``multi_line``, quoted fields may hold line breaks; each file is then put together in one
+    task, so such files should be of moderate size. With ``decimal_integers``, ``4.0`` is a whole number.
+    """
+
+    encoding: str = ENCODING
+    null_tokens: Sequence[str] = NULL_TOKENS
+    multi_line: bool = False
+    decimal_integers: bool = False
+
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -47,50 +75,127 @@ class CsvScan:
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, encoding: str = ENCODING
+    reader: DataFrameReader | DataStreamReader, path: str, options: CsvOptions = CsvOptions()
 ) -> DataFrame:
     """The decoded lines of all files at or below ``path``, as a batch or as a stream."""
-    return (
-        reader.option("recursiveFileLookup", True)
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias(PATH),
-            F.col("_metadata.file_block_start").alias(SPLIT),
-            F.decode(F.col("value").cast("binary"), encoding).alias("line"),
-        )
+    return reader.text(path, recursiveFileLookup=True, lineSep="\n" if options.multi_line else None).select(
+        F.col("_metadata.file_path").alias(PATH),
+        F.col("_metadata.file_block_start").alias(SPLIT),
+        F.decode(F.col("value").cast("binary"), options.encoding).alias("line"),
     )
 
 
-def parse_lines(lines: DataFrame, layout: StructType, null_tokens: Sequence[str] = NULL_TOKENS) -> CsvScan:
-    """Read ``lines`` by position into ``layout``. Short lines are padded with nulls.
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number the lines in the order of the scan, which must come before any join."""
+    return lines if SEQUENCE in lines.columns else lines.withColumn(SEQUENCE, F.monotonically_increasing_id())
 
-    The parse is written once, which also fixes each line's position for good.
+
+def with_header_variants(lines: DataFrame) -> tuple[DataFrame, list[list[str]]]:
+    """The files' distinct headers, first file first, and the lines marked with which one is theirs."""
+    first_lines = materialize(
+        _numbered(lines.where(F.col(SPLIT) == 0))
+        .groupBy(PATH)
+        .agg(F.min_by("line", SEQUENCE).alias("header"))
+    )
+    first_files = first_lines.groupBy("header").agg(F.min(file_name_of(F.col(PATH))).alias(FILE_NAME))
+    headers = [row.header for row in first_files.orderBy(FILE_NAME, "header").take(MAX_HEADER_VARIANTS + 1)]
+    if len(headers) > MAX_HEADER_VARIANTS:
+        raise HeaderError(f"the files begin with more than {MAX_HEADER_VARIANTS} different lines")
+    if len(headers) > 1:
+        variant = F.array_position(F.lit(headers), F.col("header")) - 1
+        variants = broadcast_if_small(first_lines.select(PATH, variant.alias(_VARIANT)))
+        lines = _numbered(lines).join(variants, PATH)
+    return lines, [split_header(header) for header in headers]
+
+
+def parse_lines(
+    lines: DataFrame,
+    layout: StructType,
+    options: CsvOptions = CsvOptions(),
+    orders: Sequence[Sequence[str]] = (),
+) -> CsvScan:
+    """Read ``lines`` into ``layout``. Short lines, and files that lack a column, give nulls.
+
+    ``orders`` lists the columns of each of the :func:`with_header_variants`; without it, fields are
+    taken by position. The parse is written once, which also fixes each line's position for good. If
+    the layout has a ``row_no`` of its own, records keep that instead.
     """
-    numbered = lines.withColumn(SEQUENCE, F.monotonically_increasing_id())
-    parsed = with_positions(materialize(_with_fields(numbered, layout, null_tokens)))
+    lines = _join_quoted_breaks(_numbered(lines)) if options.multi_line else _numbered(lines)
+    parsed = with_positions(materialize(_with_fields(lines, layout, options, orders or [layout.names])))
     body = parsed.where(~F.col(OPENS_FILE))
     slots = [f"_{index}" for index in range(len(layout))]
-    records = body.where(F.col("problem").isNull()).select(*slots, FILE_NAME, ROW_NO)
+    added = [name for name in (FILE_NAME, ROW_NO) if name not in layout.names]
     return CsvScan(
         headers=parsed.where(OPENS_FILE).select(FILE_NAME, ROW_NO, "line"),
-        records=records.toDF(*layout.names, FILE_NAME, ROW_NO),
+        records=body.where(F.col("problem").isNull()).select(*slots, *added).toDF(*layout.names, *added),
         bad_lines=body.where("problem != 'empty'").select(FILE_NAME, ROW_NO, "problem", "line"),
     )
 
 
-def _with_fields(lines: DataFrame, layout: StructType, null_tokens: Sequence[str]) -> DataFrame:
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Make one ``line`` of each run of lines that a quoted field holds together.
+
+    A line ends inside quotes or not, depending on how it began: it keeps that state, flips it or
+    sets it. The state after a line thus follows from the last line that set it and the flips since.
+    """
+    in_order = Window.partitionBy(PATH).orderBy(SPLIT, SEQUENCE)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    set_state = F.when(from_outside == from_inside, from_outside.cast("int") + flips)
+    is_open = (F.coalesce(F.last(set_state, ignorenulls=True).over(so_far), F.lit(0)) + flips) % 2
+    carried = [name for name in lines.columns if name not in (SPLIT, SEQUENCE, "line")]
+    return (
+        lines.withColumn("from_outside", F.col("line").rlike(_ENDS_IN_QUOTES))
+        .withColumn("from_inside", F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES))
+        .withColumn("flips", F.count_if(from_outside & ~from_inside).over(so_far))
+        .withColumn("is_open", is_open)
+        .withColumn("record", F.count_if(F.col("is_open") == 0).over(earlier))
+        .groupBy(*carried, "record")
+        .agg(F.sort_array(F.collect_list(F.struct(SPLIT, SEQUENCE, "line"))).alias("parts"))
+        .select(
+            *carried,
+            *(F.col("parts")[0][name].alias(name) for name in (SPLIT, SEQUENCE)),
+            F.regexp_replace(F.array_join("parts.line", "\n"), r"\r\z", "").alias("line"),
+        )
+    )
+
+
+def _by_variant(choices: Sequence[Column]) -> Column:
+    chosen = choices[0]
+    for variant, choice in enumerate(choices[1:], 1):
+        chosen = F.when(F.col(_VARIANT) == variant, choice).otherwise(chosen)
+    return chosen
+
+
+def _with_fields(
+    lines: DataFrame, layout: StructType, options: CsvOptions, orders: Sequence[Sequence[str]]
+) -> DataFrame:
     """Fields ``_0``, ``_1`` and so on, the line's ``problem`` and, if it has one, its text."""
     types = dict(enumerate(field.dataType.simpleString() for field in layout))
-    all_text = ", ".join(f"_{index} string" for index in types)
-    typed = (f"try_cast(get(texts, {index}) AS {name}) AS _{index}" for index, name in types.items())
+
+    def typed(index: int) -> str:
+        text = f"get(texts, {index})"
+        if options.decimal_integers and types[index] in ("int", "bigint"):
+            text = f"regexp_replace({text}, '(?<=[0-9])[.]0+ *$', '')"
+        return f"try_cast({text} AS {types[index]}) AS _{index}"
+
+    def in_layout_order(order: Sequence[str]) -> Column:
+        fields = (f"fields._{order.index(name)}" if name in order else "NULL" for name in layout.names)
+        return F.expr(f"array({', '.join(fields)})")
+
+    all_text = ", ".join(f"_{index} string" for index in range(max(map(len, orders))))
     # Testing for null tokens field by field would generate a method too long for the JVM to
     # compile, which runs many times slower than this loop over an array.
-    texts = F.transform(F.expr("array(fields.*)"), lambda text: _unless_among(text, ["", *null_tokens]))
+    texts = F.transform(
+        _by_variant([in_layout_order(order) for order in orders]),
+        lambda text: _unless_among(text, ["", *options.null_tokens]),
+    )
     return (
         lines.withColumn("fields", F.from_csv("line", all_text, _DIALECT))
         .withColumn("texts", texts)
-        .selectExpr("*", *typed)
-        .withColumn("problem", _problem(types))
+        .selectExpr("*", *map(typed, types))
+        .withColumn("problem", _problem(types, [len(order) for order in orders]))
         .withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
         .drop("fields", "texts")
     )
@@ -101,15 +206,15 @@ def _unless_among(text: Column, tokens: list[str]) -> Column:
     return F.when(longer_than_any | ~text.isin(tokens), text)
 
 
-def _problem(types: dict[int, str]) -> Column:
-    """What is wrong with a line, given the types of its fields by position; null if nothing."""
+def _problem(types: dict[int, str], widths: Sequence[int]) -> Column:
+    """What is wrong with a line, given its fields' types and each header's width; null if nothing."""
     numbers = [index for index, name in types.items() if name != "string"]
     lost_in_cast = (f"(_{index} IS NULL AND get(texts, {index}) IS NOT NULL)" for index in numbers)
     doubles = F.concat_ws(",", *(F.get("texts", index) for index in numbers if types[index] == "double"))
     unreadable = F.expr(" OR ".join(lost_in_cast) or "false") | doubles.rlike(_JAVA_ONLY_NUMBER)
 
     line = F.col("line")
-    fits_layout = line.rlike(_record_pattern(f"{{0,{len(types) - 1}}}"))
+    fits_layout = _by_variant([line.rlike(_record_pattern(f"{{0,{width - 1}}}")) for width in widths])
     is_a_record = line.rlike(_record_pattern("*"))
     return (
         F.when(line == "", "empty")
@@ -141,7 +246,5 @@ def header_fields(headers: DataFrame) -> DataFrame:
     )
 
 
-def first_header(lines: DataFrame) -> list[str]:
-    """The fields of the first ``line`` in ``lines``; none if there is no such line."""
-    row = lines.select("line").first()
-    return next(csv.reader([row.line])) if row and row.line else []
+def split_header(line: str) -> list[str]:
+    return next(csv.reader([line])) if line else []

@@ -38,8 +38,8 @@ LEDGER = "appended_loads"
 _LOAD_ID_FIELD = Field(LOAD_ID, "string", 64)
 _LEDGER_FIELDS = (Field("table_name", "string", 128), _LOAD_ID_FIELD, Field("row_count", "bigint"))
 
-Publish = Callable[[JavaObject, str, Sequence[Field]], int]
-"""Given a JDBC statement, a staging table and its fields, puts its rows in place and counts them."""
+Publish = Callable[[JavaObject, str], int]
+"""Given a JDBC statement and a staging table, puts that table's rows in place and counts them."""
 
 
 class _Miscount(LoadError):
@@ -103,27 +103,25 @@ class DatabaseWarehouse(Warehouse):
         return statistics.withColumns({name: F.col(name).cast("bigint") for name in numbers})
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        clearing = []
+        fields, clearing = _fields(name, rows), []
         if self.exists(name):
             clearing.append(self.dialect.drop(name))
         if self.exists(LEDGER):
             clearing.append(f"""DELETE FROM {LEDGER} WHERE "table_name" = '{name}'""")
 
-        def publish(statement: JavaObject, staging: str, fields: Sequence[Field]) -> int:
+        def publish(statement: JavaObject, staging: str) -> int:
             for sql in (*clearing, *self.dialect.promote(staging, name, fields)):
                 statement.execute(sql)
-            counted = statement.executeQuery(f"SELECT COUNT(*) FROM {name}")
-            counted.next()
-            return counted.getLong(1)
+            return _count(statement, name)
 
-        self._send(rows, _fields(name, rows), publish)
+        self._send(rows, fields, publish)
 
     def append(self, name: str, rows: DataFrame) -> None:
         fields = _fields(name, rows.drop(LOAD_ID))
         self._create_if_missing(name, fields)
         self._create_if_missing(LEDGER, _LEDGER_FIELDS)
 
-        def publish(statement: JavaObject, staging: str, _: Sequence[Field]) -> int:
+        def publish(statement: JavaObject, staging: str) -> int:
             sent = f"(SELECT {self.dialect.staged_value(_LOAD_ID_FIELD)} AS id FROM {staging}) sent"
             statement.execute(f"INSERT INTO {LEDGER} SELECT '{name}', id, COUNT(*) FROM {sent} GROUP BY id")
             return statement.executeLargeUpdate(self.dialect.copy(staging, name, fields))
@@ -131,25 +129,46 @@ class DatabaseWarehouse(Warehouse):
         unsent = rows.join(self.loads(name), LOAD_ID, "left_anti")
         self._send(unsent, (*fields, _LOAD_ID_FIELD), publish)
 
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        table = model.TABLES[name]
+
+        def publish(statement: JavaObject, staging: str) -> int:
+            statement.execute(self.dialect.delete_staged_keys(staging, name, table.key))
+            return statement.executeLargeUpdate(self.dialect.copy(staging, name, table.fields))
+
+        self._send(rows, table.fields, publish)
+
+    def withdraw(self, name: str, keys: DataFrame) -> None:
+        key = model.TABLES[name].fields[0]
+        self._create_if_missing(LEDGER, _LEDGER_FIELDS)
+
+        def publish(statement: JavaObject, staging: str) -> int:
+            loads = f"SELECT {self.dialect.staged_value(_LOAD_ID_FIELD)} FROM {staging}"
+            statement.execute(f"""DELETE FROM {LEDGER} WHERE "table_name" = '{name}' AND "{LOAD_ID}" IN ({loads})""")
+            statement.execute(self.dialect.delete_staged_keys(staging, name, key.name))
+            return _count(statement, staging)
+
+        self._send(keys, (key, _LOAD_ID_FIELD), publish)
+
     def execute(self, *statements: str) -> None:
         """Run SQL statements, such as the model's constraints, in one transaction."""
         with self._transaction() as statement:
             for sql in statements:
                 statement.execute(sql)
 
-    def _send(self, rows: DataFrame, declared: Sequence[Field], publish: Publish) -> None:
+    def _send(self, rows: DataFrame, fields: Sequence[Field], publish: Publish) -> None:
         """Fill a staging table in parallel, with NaN as null, and hand it to ``publish``."""
-        typed = conform(rows.select(*(field.name for field in declared)), declared).withColumns(
-            {field.name: nan_to_null(F.col(field.name)) for field in declared if field.type == "double"}
+        typed = conform(rows.select(*(field.name for field in fields)), fields).withColumns(
+            {field.name: nan_to_null(F.col(field.name)) for field in fields if field.type == "double"}
         )
         options = {"batchsize": str(ROWS_PER_CHUNK), "numPartitions": str(self.connections)}
-        due, fields = self.dialect.measure(typed, declared)
+        due = typed.count()
         for attempts_left in reversed(range(SEND_ATTEMPTS)):
             try:
                 with self._staging_table(fields) as staging:
                     typed.write.jdbc(self.url, staging, "append", self.properties | options)
                     with self._transaction() as statement:
-                        if (arrived := publish(statement, staging, fields)) != due:
+                        if (arrived := publish(statement, staging)) != due:
                             raise _Miscount(f"{due} rows were sent to the database, but {arrived} arrived")
                 return
             except _Miscount:
@@ -195,6 +214,12 @@ class DatabaseWarehouse(Warehouse):
         return {"preferTimestampNTZ": "true", "fetchsize": str(ROWS_PER_CHUNK)} | self.properties
 
 
+def _count(statement: JavaObject, table: str) -> int:
+    counted = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+    counted.next()
+    return counted.getLong(1)
+
+
 def _fields(name: str, rows: DataFrame) -> Sequence[Field]:
     """The declared fields of a table or, for an undeclared one, those of its rows."""
     if name in model.TABLES:

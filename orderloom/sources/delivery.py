@@ -1,11 +1,13 @@
 """A delivery of order lines, read under its raw headers with a position for every row."""
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom import feed
@@ -13,21 +15,25 @@ from orderloom.concurrency import run_together
 from orderloom.errors import HeaderError, LoadError
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.functions.dates import respell_timestamp
-from orderloom.operators.columns import column, header_of, normalize_name, require_columns
+from orderloom.operators.columns import normalize_headers, normalize_name, require_columns, with_headers
+from orderloom.operators.conformance import with_feed_types
 from orderloom.sources import csv_files
+from orderloom.sources.csv_files import CsvOptions
 from orderloom.sources.positions import FILE_NAME, OPENS_FILE, PATH, SEQUENCE, SPLIT, with_positions
 
 FORMATS = ("csv", "parquet")
-_ADDED_COLUMNS = (FILE_NAME, ROW_NO, RUN_TS)
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Delivery:
     """A file or folder of order lines.
 
-    CSV fields are found by their headers, so any order and any extra columns will do. With
+    CSV fields are found by each file's own header, so any order and any extra columns will do. With
     ``by_position`` they must instead follow the standard layout, however they are spelled.
-    ``date_formats`` are Spark datetime patterns to try before the standard spellings.
+    ``date_formats`` are Spark datetime patterns to try before the standard spellings. For the other
+    settings, see :class:`orderloom.sources.csv_files.CsvOptions`.
     """
 
     path: str
@@ -36,74 +42,84 @@ class Delivery:
     encoding: str = csv_files.ENCODING
     null_tokens: Sequence[str] = csv_files.NULL_TOKENS
     date_formats: Sequence[str] = ()
+    multi_line: bool = False
+    decimal_integers: bool = False
 
     def read(self, spark: SparkSession, quarantine: str) -> DataFrame:
-        """The rows, with ``row_no``. Bad CSV lines are added to the table at ``quarantine``."""
+        """The rows, with ``row_no``. Bad CSV lines are added to the table at ``quarantine``.
+
+        A delivery that has bad lines and no others is refused.
+        """
         if self.format not in FORMATS:
             raise LoadError(f"unknown format {self.format!r}; use one of {', '.join(FORMATS)}")
-        rows = self._read_csv(spark, quarantine) if self.format == "csv" else self._read_parquet(spark)
-        if not self.date_formats:
-            return rows
-        dates = [header_of(rows, name) for name in feed.DATES]
-        return rows.withColumns({name: respell_timestamp(column(name), self.date_formats) for name in dates})
-
-    def _read_csv(self, spark: SparkSession, quarantine: str) -> DataFrame:
-        lines = csv_files.read_lines(spark.read, self.path, self.encoding)
-        layout = feed.LAYOUT if self.by_position else _layout_from_header(lines)
-        scan = csv_files.parse_lines(lines, layout, self.null_tokens)
-        if not self.by_position:
-            _require_same_layout(scan.headers, layout)
-        _, header = run_together(
-            spark,
-            lambda: scan.bad_lines.write.parquet(quarantine, "append"),
-            lambda: csv_files.first_header(scan.headers.orderBy(ROW_NO)),
-        )
-        return scan.records.toDF(*_usable_headers(header, layout.names), FILE_NAME, ROW_NO)
+        if self.format == "parquet":
+            return self._read_parquet(spark)
+        rows, bad_lines = self.parse(self.lines(spark.read))
+        _, set_aside = run_together(spark, lambda: bad_lines.write.parquet(quarantine, "append"), bad_lines.count)
+        if set_aside:
+            report = f"{set_aside} unreadable lines were quarantined at {quarantine}"
+            if rows.isEmpty():
+                raise LoadError(f"the delivery has no readable line; {report}")
+            logger.warning(report)
+        return rows
+
+    def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The lines of the CSV files, as a batch or as a stream."""
+        return csv_files.read_lines(reader, self.path, self._csv)
+
+    def parse(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows and the bad lines among the :meth:`lines` of whole files."""
+        if self.by_position:
+            scan = csv_files.parse_lines(lines, feed.LAYOUT, self._csv)
+            first = scan.headers.orderBy(ROW_NO).first()
+            headers = _distinct_headers(csv_files.split_header(first.line if first else ""))
+        else:
+            lines, variants = csv_files.with_header_variants(lines)
+            orders = [_column_names(variant) for variant in variants or [[]]]
+            headers = {}
+            for names, variant in zip(orders, variants):
+                headers |= {name: raw or name for name, raw in zip(names, variant) if name not in headers}
+            layout = StructType([StructField(name, feed.TYPES.get(name, StringType())) for name in headers])
+            scan = csv_files.parse_lines(lines, layout, self._csv, orders)
+        return with_headers(self._respell_dates(scan.records), headers), scan.bad_lines
+
+    @property
+    def _csv(self) -> CsvOptions:
+        return CsvOptions(self.encoding, self.null_tokens, self.multi_line, self.decimal_integers)
 
     def _read_parquet(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.path)
-        if ROW_NO in map(normalize_name, rows.columns):
+        raw = spark.read.parquet(self.path)
+        if ROW_NO not in map(normalize_name, raw.columns):
+            found_at = {
+                PATH: F.col("_metadata.file_path"),
+                SPLIT: F.lit(0),
+                SEQUENCE: F.col("_metadata.row_index"),
+            }
+            raw = with_positions(raw.withColumns(found_at)).drop(OPENS_FILE)
+        rows = normalize_headers(raw)
+        return with_headers(self._respell_dates(with_feed_types(rows)), dict(zip(rows.columns, raw.columns)))
+
+    def _respell_dates(self, rows: DataFrame) -> DataFrame:
+        if not self.date_formats:
             return rows
-        found_at = {
-            PATH: F.col("_metadata.file_path"),
-            SPLIT: F.lit(0),
-            SEQUENCE: F.col("_metadata.row_index"),
-        }
-        return with_positions(rows.withColumns(found_at)).drop(OPENS_FILE)
+        require_columns(rows.columns, feed.DATES)
+        return rows.withColumns({name: respell_timestamp(F.col(name), self.date_formats) for name in feed.DATES})
 
 
-def _layout_from_header(lines: DataFrame) -> StructType:
-    """The layout that one of the files declares. Columns that the feed does not know are text."""
-    header = csv_files.first_header(lines.where(F.col(SPLIT) == 0))
+def _column_names(header: list[str]) -> list[str]:
+    """The normalised names of a file's columns, if it has all that are required, each once."""
     require_columns(header, feed.REQUIRED)
     names = [normalize_name(raw) or f"unnamed_{place}" for place, raw in enumerate(header, 1)]
-    taken = Counter([*names, *_ADDED_COLUMNS])
+    taken = Counter([*names, FILE_NAME, RUN_TS])
     if repeated := sorted(name for name, count in taken.items() if count > 1):
         raise HeaderError(f"headers collide once normalised: {', '.join(repeated)}")
-    known = {field.name: field.dataType for field in feed.LAYOUT}
-    return StructType([StructField(name, known.get(name, StringType())) for name in names])
-
-
-def _require_same_layout(headers: DataFrame, layout: StructType) -> None:
-    """Refuse the delivery if some file does not hold every required column where ``layout`` does."""
-    declared = F.get(F.lit(layout.names), F.col("position") - 1)
-    in_place = (F.col("name") == declared) & F.col("name").isin(*feed.REQUIRED)
-    agreeing = (
-        csv_files.header_fields(headers)
-        .groupBy(ROW_NO)
-        .agg(F.count_if(in_place).alias("found"))
-        .where(F.col("found") == len(feed.REQUIRED))
-    )
-    if odd := headers.join(agreeing, ROW_NO, "left_anti").first():
-        raise HeaderError(f"{odd[FILE_NAME]} does not order its columns as the other files do")
-
-
-def _usable_headers(header: list[str], names: list[str]) -> list[str]:
-    """The raw headers, except where one is absent, ambiguous or hides a required column."""
-    raw = (header + [""] * len(names))[: len(names)]
-    uses = Counter([*map(normalize_name, raw), *names, *_ADDED_COLUMNS, ""])
+    return names
 
-    def usable(found: str, name: str) -> bool:
-        return found == name or (name not in feed.REQUIRED and uses[found] == 1)
 
-    return [text if usable(normalize_name(text), name) else name for text, name in zip(raw, names)]
+def _distinct_headers(header: list[str]) -> dict[str, str]:
+    """Each standard column's raw header, unless that is empty or could also be another column's."""
+    raw = dict(zip(feed.LAYOUT.names, header))
+    claims = Counter(["", FILE_NAME, ROW_NO, RUN_TS])
+    for name in feed.LAYOUT.names:
+        claims.update({name, raw.get(name, name).lower()})
+    return {name: text for name, text in raw.items() if claims[text.lower()] == 1}

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from orderloom.sources.bronze import Bronze
 
@@ -28,6 +28,16 @@ class Lake:
         """Add rows that were set aside to a quarantine table, and return that whole table."""
         return self._save(self.quarantine_path(name), rows, "append")
 
+    def quarantine_runs(self, name: str, rows: DataFrame, run: Column) -> DataFrame:
+        """Like :meth:`quarantine`, with a partition per ``run``, so that repeating a run doubles nothing."""
+        path, labelled = self.quarantine_path(name), rows.withColumn("run", run)
+        labelled.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", ["run"])
+        return self.spark.read.schema(labelled.schema).parquet(path)
+
+    def refused_delivery(self, run_id: str) -> Bronze:
+        """A Bronze store of its own for a delivery that failed its checks. No replay reads it."""
+        return Bronze(self.spark, self.quarantine_path(f"refused_deliveries/{run_id}"))
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report, replacing an earlier one of that name, and return it read back."""
         return self._save(f"{self.root}/reports/{name}", rows, "overwrite")

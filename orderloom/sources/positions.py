@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.feed import ROW_NO
 from orderloom.operators.ordered import scan_in_order, sum_before
-from orderloom.scratch import materialize
+from orderloom.scratch import broadcast_if_small, materialize
 
 FILE_NAME = "file_name"
 
@@ -28,7 +28,8 @@ def file_name_of(path: Column) -> Column:
 def with_positions(rows: DataFrame) -> DataFrame:
     """Turn ``PATH``, ``SPLIT`` and ``SEQUENCE`` into ``file_name``, ``row_no`` and ``OPENS_FILE``.
 
-    Only one summary per split is sorted; the rows themselves just look up their split's offset.
+    Only one summary per split is sorted. Up to a few million splits, these short summaries are
+    broadcast, and the rows themselves are numbered where they lie.
     """
     splits = rows.groupBy(PATH, SPLIT).agg(
         file_name_of(F.col(PATH)).alias(FILE_NAME),
@@ -42,7 +43,8 @@ def with_positions(rows: DataFrame) -> DataFrame:
         OPENS_FILE: (F.col(SPLIT) == 0) & (place_in_split == 0),
     }
     return (
-        rows.join(offsets, [PATH, SPLIT])
+        rows.withColumn(PATH, F.xxhash64(PATH))
+        .join(broadcast_if_small(offsets.withColumn(PATH, F.xxhash64(PATH))), [PATH, SPLIT])
         .withColumns(positions)
         .drop(PATH, SPLIT, SEQUENCE, "_first", "_span", "_earlier")
     )

@@ -1,7 +1,9 @@
-"""Warehouses: named tables that can be read, replaced and appended to exactly once."""
+"""Warehouses: named tables that can be read, replaced, corrected and appended to exactly once."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 from orderloom import files, model
 from orderloom.concurrency import map_concurrently
 from orderloom.errors import LoadError
-from orderloom.operators.columns import empty_frame
+from orderloom.functions.ids import PREFIX_DIGITS
+from orderloom.operators.columns import empty_frame, listing
+from orderloom.scratch import materialize_and_measure
 
 LOAD_ID = "load_id"
 """The text column by which appended rows name their load."""
@@ -46,10 +50,26 @@ class Warehouse(ABC):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows``, which carry a ``load_id``. Sending a load again does not double it."""
 
+    @abstractmethod
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of all stored rows with their keys. They are read several times."""
+
+    @abstractmethod
+    def withdraw(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows with these keys, so that their ``load_id`` can be appended anew."""
+
     @abstractmethod
     def loads(self, name: str) -> DataFrame:
         """``load_id`` and ``row_count`` of each load appended since the last replacement."""
 
+    def load_ids(self, name: str) -> DataFrame:
+        """The ``load_id`` of each appended load, without reading any of the table's rows."""
+        return self.loads(name).select(LOAD_ID)
+
+    def read_outside_batches(self, name: str) -> DataFrame:
+        """At least the rows that did not come with an appended batch, whose load id is its run prefix."""
+        return self.read(name)
+
     def read_all(self, names: Iterable[str] = tuple(model.SNOWFLAKE)) -> dict[str, DataFrame]:
         names = list(names)
         return dict(zip(names, map_concurrently(self.spark, self.read, names)))
@@ -68,10 +88,17 @@ class Warehouse(ABC):
             map_concurrently(self.spark, write, generation)
 
 
+def _typed_like(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored columns may be wider than declared, and all files of a table must agree."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in stored.schema))
+
+
 class PartitionedWarehouse(Warehouse):
     """Parquet tables in which every appended load is a partition of its own.
 
     Appending touches no stored file, and repeating it only rewrites the load's own partition.
+    A correction rewrites just the partitions that hold its keys. Spark writes their new version
+    beside the old one, once, and swaps it in when the job has succeeded.
     """
 
     @abstractmethod
@@ -84,6 +111,12 @@ class PartitionedWarehouse(Warehouse):
     @abstractmethod
     def _overwrite_loads(self, name: str, rows: DataFrame) -> None: ...
 
+    @abstractmethod
+    def _empty_load(self, name: str, load_id: str) -> None: ...
+
+    @abstractmethod
+    def _partition_names(self, name: str) -> list[str]: ...
+
     def read(self, name: str) -> DataFrame:
         return self.read_with_loads(name).drop(LOAD_ID)
 
@@ -91,6 +124,9 @@ class PartitionedWarehouse(Warehouse):
         """The rows appended since the last replacement, with their ``load_id``."""
         return self._appendable(name).where(F.col(LOAD_ID) != BASE_LOAD)
 
+    def read_outside_batches(self, name: str) -> DataFrame:
+        return self._appendable(name).where(~F.col(LOAD_ID).rlike(f"^[0-9]{{{PREFIX_DIGITS}}}$")).drop(LOAD_ID)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         if name in model.TABLES and model.TABLES[name].appendable:
             self._overwrite_table(name, rows.withColumn(LOAD_ID, F.lit(BASE_LOAD)), [LOAD_ID])
@@ -101,9 +137,44 @@ class PartitionedWarehouse(Warehouse):
         if not self.exists(name):
             self._overwrite_table(name, rows.hint("rebalance", LOAD_ID), [LOAD_ID])
             return
-        # Stored columns may be wider than declared, and all files of a table must agree.
-        casts = (F.col(field.name).cast(field.dataType) for field in self._appendable(name).schema)
-        self._overwrite_loads(name, rows.select(*casts).hint("rebalance", LOAD_ID))
+        self._overwrite_loads(name, _typed_like(self._appendable(name), rows).hint("rebalance", LOAD_ID))
+
+    def replace_loads(self, name: str, rows: DataFrame, load_ids: Collection[str]) -> None:
+        """Like :meth:`append`, and also empty those of ``load_ids`` for which there are no rows."""
+        rows, seen = materialize_and_measure(rows, filled=F.collect_set(LOAD_ID))
+        self.append(name, rows)
+        for load_id in set(load_ids) - set(seen["filled"]):
+            self._empty_load(name, load_id)
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        self._correct(name, rows, rows.withColumn(LOAD_ID, F.lit(f"merge-{uuid.uuid4().hex[:12]}")))
+
+    def withdraw(self, name: str, keys: DataFrame) -> None:
+        self._correct(name, keys, None)
+
+    def _correct(self, name: str, outdated: DataFrame, added: DataFrame | None) -> None:
+        """Only keys are read to find the touched loads, of which one row each is collected."""
+        stored, key = self._appendable(name), model.TABLES[name].key
+        keys = outdated.select(key, F.lit(True).alias("_outdated"))
+        keeps_rows = dict(
+            stored.join(keys, key, "left")
+            .groupBy(LOAD_ID)
+            .agg(F.count("_outdated").alias("outdated"), F.count("*").alias("rows"))
+            .where("outdated > 0")
+            .selectExpr(LOAD_ID, "rows > outdated")
+            .collect()
+        )
+        touched = stored.where(F.col(LOAD_ID).isin(list(keeps_rows)))
+        version = touched.join(keys, key, "left_anti").select(*stored.columns)
+        self._overwrite_loads(name, version if added is None else version.union(_typed_like(stored, added)))
+        for load_id in keeps_rows:
+            if not keeps_rows[load_id]:
+                self._empty_load(name, load_id)
+
+    def load_ids(self, name: str) -> DataFrame:
+        folders = self._partition_names(name) if self.exists(name) else []
+        ids = {unquote(folder.partition("=")[2]) for folder in folders if folder.startswith(f"{LOAD_ID}=")}
+        return listing(self.spark, LOAD_ID, sorted(ids - {BASE_LOAD}))
 
     def loads(self, name: str) -> DataFrame:
         if not self.exists(name):
@@ -148,6 +219,13 @@ class ParquetWarehouse(PartitionedWarehouse):
         writer = rows.write.partitionBy(LOAD_ID).option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.root}/{name}", "overwrite")
 
+    def _empty_load(self, name: str, load_id: str) -> None:
+        nothing = empty_frame(self.spark, self.read(name).schema.toDDL())
+        nothing.write.parquet(f"{self.root}/{name}/{LOAD_ID}={load_id}", "overwrite")
+
+    def _partition_names(self, name: str) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/{name}")
+
 
 class CatalogWarehouse(PartitionedWarehouse):
     """Tables in an existing ``database`` of the session's catalog, ready for Spark SQL."""
@@ -169,3 +247,9 @@ class CatalogWarehouse(PartitionedWarehouse):
 
     def _overwrite_loads(self, name: str, rows: DataFrame) -> None:
         rows.write.insertInto(f"{self.database}.{name}", overwrite=True)
+
+    def _empty_load(self, name: str, load_id: str) -> None:
+        self.spark.sql(f"TRUNCATE TABLE {self.database}.{name} PARTITION ({LOAD_ID} = '{load_id}')")
+
+    def _partition_names(self, name: str) -> list[str]:
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.database}.{name}").collect()]

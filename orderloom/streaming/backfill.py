@@ -7,24 +7,26 @@ in the delivery and stops, just as it would under a scheduler.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.csv_files import read_lines
 from orderloom.sources.line_archive import restore_files
 from orderloom.sources.positions import FILE_NAME
 from orderloom.streaming.job import StreamingJob
-
-MIN_ROWS_PER_PARTITION = 10_000
-"""Each state partition costs files in every epoch, so a small feed gets only a few."""
+from orderloom.streaming.loads import CsvToBronze
 
 
 def backfill_feed(
-    job: StreamingJob, rows: DataFrame, inbox: str, together: str, deliveries: int = 3
+    job: StreamingJob,
+    rows: DataFrame,
+    inbox: str,
+    together: str,
+    deliveries: int = 3,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Send all ``rows`` through ``job`` and return its result.
 
-    Rows with the same value in the column ``together`` arrive in the same delivery.
+    Rows with the same value in the column ``together`` arrive in the same delivery. The job's state
+    is split into ``state_partitions`` for good, by default one per core of the cluster.
     """
-    most_partitions = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most_partitions, 2 + rows.count() // MIN_ROWS_PER_PARTITION)
+    partitions = state_partitions or job.spark.sparkContext.defaultParallelism
     delivery_of_row = F.pmod(F.xxhash64(together), F.lit(deliveries))
     for delivery in range(deliveries):
         rows.where(delivery_of_row == delivery).write.parquet(inbox, "append")
@@ -32,10 +34,10 @@ def backfill_feed(
     return job.result()
 
 
-def backfill_files(job: StreamingJob, lines: DataFrame, inbox: str) -> DataFrame:
+def backfill_files(job: CsvToBronze, lines: DataFrame) -> DataFrame:
     """Send an archive's CSV files through ``job``, the last one after a restart."""
     is_last = F.col(FILE_NAME) == lines.agg(F.max(FILE_NAME)).first()[0]
     for delivery in (~is_last, is_last):
-        restore_files(lines.where(delivery), inbox)
-        job.catch_up(read_lines(job.spark.readStream, inbox))
+        restore_files(lines.where(delivery), job.inbox.path)
+        job.catch_up(job.inbox.lines(job.spark.readStream))
     return job.result()

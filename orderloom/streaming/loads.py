@@ -1,11 +1,12 @@
 """Streams that land CSV files in Bronze and append item facts."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom import feed, model
+from orderloom import model
 from orderloom.concurrency import run_together
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.operators.conformance import conform
@@ -13,7 +14,8 @@ from orderloom.plans import silver
 from orderloom.plans.cleaning import PER_BATCH, accepted_rows
 from orderloom.plans.run import run_time
 from orderloom.scratch import materialize, short_lived_scratch
-from orderloom.sources import csv_files
+from orderloom.sources.bronze import STREAM_LOAD
+from orderloom.sources.delivery import Delivery
 from orderloom.sources.lake import Lake
 from orderloom.streaming.epochs import EPOCH, EpochTable, KeyedTable
 from orderloom.streaming.job import StreamingJob
@@ -22,26 +24,29 @@ APPENDED = "appended"
 
 
 class CsvToBronze(StreamingJob):
-    """Lands each CSV file once, by order month, in the lake at ``folder``.
+    """Lands each CSV file of ``inbox`` once, by order month, in the lake at ``folder``.
 
-    Start it on :func:`orderloom.sources.csv_files.read_lines` of a watched folder. Each epoch is
-    a Bronze load of its own in every month that it touches.
+    Start it on ``inbox.lines(spark.readStream)``. Each epoch is a Bronze load of its own in every
+    month that it touches. A file whose header is unusable stops the stream before anything lands.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox: Delivery):
         super().__init__(spark, folder)
         lake = Lake(spark, folder)
+        self.inbox = inbox
         self.bronze = lake.bronze
         self.bad_lines = EpochTable(spark, lake.quarantine_path("streamed_lines"))
 
     def publish(self, rows: DataFrame, epoch: int) -> None:
+        # Files of no bytes have no header to go by.
+        inbox = self.inbox if self.inbox.by_position else replace(self.inbox, by_position=rows.isEmpty())
         with short_lived_scratch(self.spark):
-            scan = csv_files.parse_lines(rows, feed.LAYOUT)
-            self.bad_lines.write(scan.bad_lines, epoch)
-            self.bronze.land_by_month(scan.records, run_time(), f"stream_{epoch}")
+            records, bad_lines = inbox.parse(rows)
+            self.bad_lines.write(bad_lines, epoch)
+            self.bronze.land_by_month(records, run_time(), f"{STREAM_LOAD}_{epoch}")
 
     def result(self) -> DataFrame:
-        return self.bronze.read().where(F.col("load_name").startswith("stream_"))
+        return self.bronze.read([STREAM_LOAD])
 
 
 class ItemAppender(StreamingJob):

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.errors import LoadError
 from orderloom.feed import ORDER_DATE
@@ -41,6 +42,24 @@ def test_loads_with_differently_spelled_headers_read_as_one_table(spark, lake):
     assert values(lake.bronze.read(), "type", "order_item_id") == [("a", 101), ("b", 101)]
 
 
+def test_loads_with_different_column_types_read_as_one_table(spark, lake):
+    lake.bronze.land_full(feed_rows(spark, {}).withColumn("Depot", F.lit("North")), RUN)
+    lake.bronze.land_batches(batch_rows(spark, {"run_ts": LATER_RUN}))
+    retyped = {"order_item_quantity": F.lit(5).cast("bigint"), "order_id": F.lit(2.0), "depot": F.lit(7)}
+    lake.bronze.land_batches(batch_rows(spark, {}).withColumns(retyped))
+    assert values(lake.bronze.read(), *retyped) == [(4, 1, None), (4, 1, "North"), (5, 2, "7")]
+    with pytest.raises(Exception, match="order_id is not a bigint: 2.5"):
+        lake.bronze.land_batches(batch_rows(spark, {}).withColumn("order_id", F.lit(2.5)))
+
+
+def test_a_read_opens_only_the_wanted_loads(spark, lake):
+    lake.bronze.land_full(feed_rows(spark, {}), RUN)
+    lake.bronze.land_batches(batch_rows(spark, {}))
+    for file in Path(lake.root).glob("**/load_name=batch*/*.parquet"):
+        file.write_text("damaged on purpose")
+    assert values(lake.bronze.read_full_delivery(), "order_item_id") == [101]
+
+
 def test_batches_of_one_minute_share_a_name_unless_names_are_unique(spark, tmp_path):
     batches = batch_rows(
         spark, {}, JANUARY, {"run_ts": RUN.replace(second=40)}, UNDATED | {"run_ts": LATER_RUN}

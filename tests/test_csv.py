@@ -9,18 +9,19 @@ import pytest
 from pyspark.sql.types import StructType
 
 from orderloom import feed
-from orderloom.errors import HeaderError
+from orderloom.errors import HeaderError, LoadError
 from orderloom.operators.columns import normalize_headers
 from orderloom.quality.raw_feed import header_report
 from orderloom.session import changed_settings
 from orderloom.sources import csv_files, line_archive
+from orderloom.sources.csv_files import CsvOptions
 from orderloom.sources.delivery import Delivery
 from tests.builders import LINE, feed_rows, frame, values
 
 
-def scan(spark, folder, layout):
-    lines = csv_files.read_lines(spark.read, str(folder))
-    return csv_files.parse_lines(lines, StructType.fromDDL(layout))
+def scan(spark, folder, layout, **options):
+    lines = csv_files.read_lines(spark.read, str(folder), CsvOptions(**options))
+    return csv_files.parse_lines(lines, StructType.fromDDL(layout), CsvOptions(**options))
 
 
 def csv_text(rows, **dialect):
@@ -68,6 +69,33 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path, quoting):
     assert values(records, "n", "a", "b", "c") == expected
 
 
+def test_quoted_line_breaks_survive_across_splits_if_allowed(spark, tmp_path):
+    chance = random.Random(5)
+    rows = [(n, *("".join(chance.choices('ab",\n\r', k=chance.randint(1, 6))) for _ in "ab")) for n in range(600)]
+    odd = '600,6" nail,"two\nlines"\r\n601,"never closed\n602,x,y'
+    (tmp_path / "text.csv").write_bytes((csv_text([["n"], *rows]) + odd).encode())
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = scan(spark, tmp_path, "n int, a string, b string", multi_line=True)
+    in_order = [row[1:] for row in values(found.records, "row_no", "n", "a", "b")]
+    assert in_order == [*rows, (600, '6" nail', "two\nlines")]
+    assert values(found.bad_lines, "problem") == ["unclosed_quote"]
+
+
+def test_whole_numbers_may_end_in_point_zero_only_if_allowed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n4.0\n-9007199254740993.00\n4.5\n.0")
+    assert values(scan(spark, tmp_path, "n bigint").records) == []
+    lenient = scan(spark, tmp_path, "n bigint", decimal_integers=True)
+    assert values(lenient.records, "n") == [-9007199254740993, 4]
+    assert values(lenient.bad_lines, "line") == [".0", "4.5"]
+
+
+def test_numbering_shuffles_no_rows_even_without_automatic_broadcasts(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("n\n1\n2")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scan(spark, tmp_path, "n int").records.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_positions_follow_names_and_lines_across_splits(spark, tmp_path):
     (tmp_path / "b.csv").write_text(csv_text([["n"], *([n] for n in range(10, 900))]))
     (tmp_path / "a.csv").write_text("\n" + csv_text([n] for n in range(10)))
@@ -122,13 +150,34 @@ def test_a_delivery_may_bring_its_own_null_tokens_and_date_formats(spark, tmp_pa
     assert found == [("NA", None, "2025-03-09 02:30:00", "2025-03-06")]
 
 
-def test_files_that_disagree_on_their_layout_are_refused(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_delivery(tmp_path / "in/a.csv", [*feed.REQUIRED, "customer_city"])
+    write_delivery(tmp_path / "in/b.csv", ["shelf_no.", *sorted(feed.REQUIRED)], order_id=2)
+    rows = normalize_headers(Delivery(str(tmp_path / "in")).read(spark, str(tmp_path / "bad")))
+    assert values(rows, "file_name", "order_id", "customer_id", "customer_city", "`shelf_no.`") == [
+        ("a.csv", 1, 50, "PORTSIDE", None),
+        ("b.csv", 2, 50, None, "7"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "names, fault", [(feed.REQUIRED[1:], "missing: order_id"), (["sales", *feed.REQUIRED], "collide")]
+)
+def test_one_file_with_an_unusable_header_refuses_the_delivery(spark, tmp_path, names, fault):
     write_delivery(tmp_path / "in/a.csv", feed.REQUIRED)
-    write_delivery(tmp_path / "in/b.csv", sorted(feed.REQUIRED))
-    with pytest.raises(HeaderError, match="does not order its columns"):
+    write_delivery(tmp_path / "in/b.csv", names)
+    with pytest.raises(HeaderError, match=fault):
         Delivery(str(tmp_path / "in")).read(spark, str(tmp_path / "bad"))
 
 
+def test_only_bad_lines_are_refused_but_no_lines_are_not(spark, tmp_path):
+    write_delivery(tmp_path / "bad/a.csv", feed.REQUIRED, sales="many")
+    with pytest.raises(LoadError, match="no readable line; 1 unreadable"):
+        Delivery(str(tmp_path / "bad")).read(spark, str(tmp_path / "quarantine"))
+    (tmp_path / "header.csv").write_text(",".join(feed.REQUIRED) + "\n\n")
+    assert Delivery(str(tmp_path / "header.csv")).read(spark, str(tmp_path / "quarantine")).isEmpty()
+
+
 def test_parquet_rows_without_positions_are_numbered_in_file_order(spark, tmp_path):
     feed_rows(spark, {}, {}, {}, {}).drop("row_no").write.parquet(str(tmp_path / "in"))
     rows = Delivery(str(tmp_path / "in"), "parquet").read(spark, str(tmp_path / "bad"))

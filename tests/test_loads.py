@@ -3,14 +3,16 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from orderloom import cli, model
 from orderloom.analytics.views import wide_items
 from orderloom.errors import LimitError, LoadError
 from orderloom.plans import merges
-from orderloom.plans.full_load import restart_full_load
+from orderloom.plans.full_load import ModelOptions, restart_full_load
 from orderloom.plans.incremental_load import BatchesRefused, append_batches
-from orderloom.plans.recovery import repair_constraints
+from orderloom.plans.recovery import repair_constraints, replay_items
 from orderloom.plans.run import run_load
 from orderloom.sources.delivery import Delivery
 from orderloom.sources.lake import Lake
@@ -55,6 +57,18 @@ class FailsOn(ParquetWarehouse):
             raise OSError("disk full")
 
 
+class DiesWhileCorrecting(ParquetWarehouse):
+    """A warehouse in which the job that rewrites loads fails part of the way through."""
+
+    def _overwrite_loads(self, name, rows):
+        super()._overwrite_loads(name, rows.where(F.assert_true(F.col("order_item_id") != 7, "disk full").isNull()))
+
+
+def csv_delivery_of(rows, folder, **options):
+    rows.drop("row_no").coalesce(1).write.csv(str(folder), header=True, ignoreTrailingWhiteSpace=False)
+    return Delivery(str(folder), **options)
+
+
 @pytest.fixture(scope="module")
 def first_load(spark, tmp_path_factory):
     home = tmp_path_factory.mktemp("first_load")
@@ -92,6 +106,53 @@ def test_a_value_beyond_its_limit_fails_the_load_before_any_write(spark, lake, l
     assert not restart_full_load(lake, loaded)
 
 
+def test_a_replay_after_a_refused_load_restores_the_last_good_items(spark, first_load, lake, loaded, tmp_path):
+    shutil.copytree(first_load / "lake", lake.root)
+    delivery = delivery_of(feed_rows(spark, {"type": "x" * 51, "order_item_id": 7}), tmp_path / "in")
+    with pytest.raises(LimitError):
+        run_load(delivery, lake, loaded, "GLOBAL", LATER_RUN)
+    replay_items(lake.bronze, loaded)
+    assert values(loaded.read(ITEMS), "order_item_id") == [101, 102]
+    [refused] = Path(lake.quarantine_path("refused_deliveries")).iterdir()
+    assert values(lake.refused_delivery(refused.name).read(), "order_item_id") == [7]
+
+
+def test_a_delivery_of_only_bad_lines_fails_and_leaves_the_tables(spark, lake, loaded, tmp_path):
+    before = table_files(loaded)
+    delivery = csv_delivery_of(feed_rows(spark, {}, {}).withColumn("sales", F.lit("many")), tmp_path / "in")
+    with pytest.raises(LoadError):
+        run_load(delivery, lake, loaded, "GLOBAL")
+    status, message = logged(loaded, "estado", "mensaje_error")[-1]
+    assert status == "FAILED" and "2 unreadable lines were quarantined" in message
+    assert table_files(loaded) == before
+
+
+def test_odd_raw_headers_stay_in_bronze_and_a_restart_reads_them(spark, lake, loaded, tmp_path):
+    odd = {"customer_zipcode": "Customer Zip Code", "sales": "Sales ", "order_date_dateorders": "Placed"}
+    delivery = csv_delivery_of(feed_rows(spark, {}).withColumnsRenamed(odd), tmp_path / "in", by_position=True)
+    with pytest.raises(OSError):
+        run_load(delivery, lake, FailsOn(loaded, "dim_market"), "GLOBAL")
+    assert set(odd.values()) < set(spark.read.parquet(lake.bronze.path).columns)
+    assert restart_full_load(lake, loaded)
+    assert values(loaded.read("dim_customer"), "customer_zipcode") == ["00420"]
+    assert values(loaded.read(ITEMS), "sales") == [100.0]
+
+
+def test_appends_and_merges_follow_the_paths_of_a_warehouse_built_by_path(spark, lake, warehouse, tmp_path):
+    abroad = {"order_country": "Beland"}
+    history = delivery_of(feed_rows(spark, {}, abroad | {"order_id": 2}), tmp_path / "in")
+    run_load(history, lake, warehouse, "GLOBAL", options=ModelOptions(link_places_by="path"))
+    batches = batch_rows(spark, abroad, {"run_ts": LATER_RUN, "order_country": "Celand"})
+    outcomes = append_batches(batches, warehouse)
+    assert values(outcomes, "problem") == [None, "dim_city lacks 1 members, such as 'Portside'"]
+    merges.upsert_orders(batch_rows(spark, abroad), warehouse)
+    assert values(wide_items(warehouse.read_all()), "order_id", "country_name") == [
+        (1, "Beland"),
+        (2, "Beland"),
+        (250615037231, "Beland"),
+    ]
+
+
 def test_a_restart_needs_only_the_lake_and_logs_success_once(spark, lake, loaded, tmp_path):
     delivery = delivery_of(feed_rows(spark, {"order_id": 9, "order_city": "Newtown"}), tmp_path / "in")
     with pytest.raises(OSError):
@@ -145,6 +206,13 @@ def test_an_interrupted_append_is_completed_exactly_once(spark, loaded):
     assert [loaded.read_appended(fact.name).count() for fact in model.FACTS] == [1, 2]
 
 
+def test_an_append_reads_no_rows_of_earlier_batches(spark, loaded):
+    append_batches(batch_rows(spark, {}, {"run_ts": RUN + timedelta(hours=1)}), loaded)
+    for file in Path(loaded.root).glob("fact*/load_id=25061507323/*.parquet"):
+        file.write_text("damaged on purpose")
+    assert values(append_batches(batch_rows(spark, {"run_ts": LATER_RUN}), loaded), "items") == [1]
+
+
 def test_a_failure_to_log_changes_no_outcome(spark, lake, loaded, tmp_path):
     delivery, unlogged = delivery_of(feed_rows(spark, {}), tmp_path / "in"), FailsOn(loaded, "audit_logs")
     run_load(delivery, lake, unlogged, run_ts=RUN)
@@ -163,8 +231,10 @@ def test_the_command_line_reports_failures_by_status(spark, lake, loaded, tmp_pa
 
 def test_the_command_line_watches_compacts_and_replays(spark, lake, warehouse, tmp_path):
     inbox, compacted = str(tmp_path / "inbox"), str(tmp_path / "compacted")
-    feed_rows(spark, {}).drop("row_no").coalesce(1).write.csv(inbox, header=True)
+    rows = feed_rows(spark, {})
+    csv_delivery_of(rows.select(sorted(rows.columns)), inbox)
     assert cli.main(["watch", inbox, "--lake", lake.root], spark) == 0
+    assert values(lake.bronze.read(), "order_id", "customer_id") == [(1, 50)]
     assert cli.main(["compact", "--lake", lake.root, "--target", compacted], spark) == 0
     assert cli.main(["replay", "--lake", compacted, "--warehouse", warehouse.root], spark) == 0
     [item_id] = values(warehouse.read(ITEMS), "order_item_id")
@@ -195,23 +265,56 @@ def test_a_batch_with_new_members_loads_once_they_are_merged(spark, lake, loaded
     ]
 
 
-def test_a_merge_that_died_while_writing_loses_no_stored_row(spark, lake, loaded):
-    with pytest.raises(OSError):
-        merges.upsert_items(batch_rows(spark, {"order_item_id": 7}), lake, FailsOn(loaded, ITEMS))
-    loaded.replace(ITEMS, stored_tables(spark)[ITEMS])
-    merges.upsert_items(batch_rows(spark, {"order_item_id": 8}), lake, loaded)
-    assert values(loaded.read(ITEMS), "order_item_id") == [7, 8, 101, 102]
+def test_a_long_street_keeps_only_its_customer_from_being_merged(spark, lake, loaded):
+    newest = {"run_ts": LATER_RUN, "customer_street": "x" * 256, "order_city": "Newtown"}
+    too_long = {"run_ts": RUN - timedelta(days=1), "order_state": "x" * 101, "type": "barter"}
+    batches = batch_rows(spark, {"customer_street": "2 Older Lane"}, newest, too_long)
+    merges.merge_dimensions(batches, lake, loaded)
+    assert values(loaded.read("dim_customer"), "customer_street") == ["1 Quay Row"]
+    assert values(loaded.read("dim_city"), "city_name") == ["Newtown", "Portside"]
+    assert values(loaded.read("dim_type"), "type_name") == ["Barter", "Cash", "Debit"]
+    assert values(append_batches(batches, loaded), "nth", "items") == [(1, 0), (2, 1), (3, 1)]
 
 
-def test_a_load_finishes_a_dead_merge_before_it_appends(spark, lake, loaded, tmp_path):
-    correction = batch_rows(spark, {"order_item_id": 7})
-    with pytest.raises(OSError):
-        merges.upsert_items(correction, lake, FailsOn(loaded, ITEMS))
+def test_an_upsert_writes_a_touched_load_once_and_no_other(spark, loaded, monkeypatch):
+    append_batches(batch_rows(spark, {}), loaded)
+    appended = table_files(loaded, "fact_item_order/load_id=2*")
+    write, bystanders = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, *arguments):
+        if "sales" in writer._df.columns:
+            bystanders.extend(values(writer._df.where("order_item_id != 101"), "order_item_id"))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    merged = merges.upsert_items(batch_rows(spark, {"sales": 7.0}), loaded)
+    assert values(merged, "order_item_id", "action") == [(101, "updated")]
+    assert bystanders == [102] and appended < table_files(loaded)
+    assert values(loaded.read(ITEMS), "sales") == [7.0, 100.0, 100.0]
+
+
+def test_a_merge_that_died_while_writing_loses_no_stored_row(spark, lake, loaded, tmp_path):
+    correction, before = batch_rows(spark, {"sales": 7.0}, {"order_item_id": 7}), table_files(loaded)
+    with pytest.raises(Exception, match="disk full"):
+        merges.upsert_items(correction, DiesWhileCorrecting(spark, loaded.root))
+    assert table_files(loaded) >= before
+    assert values(loaded.read(ITEMS), "order_item_id", "sales") == [(101, 100.0), (102, 100.0)]
+
     run_load(delivery_of(batch_rows(spark, {}), tmp_path / "in"), lake, loaded)
-    merges.upsert_items(correction, lake, loaded)
+    merges.upsert_items(correction, loaded)
     assert values(loaded.read(ITEMS), "order_item_id") == [7, 101, 102, 25061503723101]
 
 
+def test_a_load_finishes_a_dead_merge_before_it_appends(spark, lake, loaded, tmp_path):
+    batch = batch_rows(spark, {"type": "barter"})
+    with pytest.raises(OSError):
+        merges.extend_lookups(batch, lake, FailsOn(loaded, "dim_type"))
+    loaded.replace("dim_type", stored_tables(spark)["dim_type"])
+    run_load(delivery_of(batch, tmp_path / "in"), lake, loaded)
+    assert values(loaded.read("dim_type")) == [(1, "Cash"), (2, "Debit"), (3, "Barter")]
+    assert values(loaded.read_appended("fact_order"), "type_id") == [3]
+
+
 def test_merging_again_changes_nothing(spark, lake, loaded):
     news = {"customer_id": 51, "type": "barter", "order_country": "Beland", "product_price": 30.0}
     batch = batch_rows(spark, news, {"customer_zipcode": "9" * 21})
@@ -220,8 +323,8 @@ def test_merging_again_changes_nothing(spark, lake, loaded):
         "dim_city": lambda: merges.extend_geography(batch, lake, loaded),
         "dim_customer": lambda: merges.upsert_customers(batch, lake, loaded),
         "dim_product": lambda: merges.upsert_products(batch, lake, loaded),
-        "fact_order": lambda: merges.upsert_orders(batch, lake, loaded),
-        "fact_item_order": lambda: merges.upsert_items(batch, lake, loaded),
+        "fact_order": lambda: merges.upsert_orders(batch, loaded),
+        "fact_item_order": lambda: merges.upsert_items(batch, loaded),
     }
     merged = {}
     for name, job in jobs.items():
@@ -233,7 +336,7 @@ def test_merging_again_changes_nothing(spark, lake, loaded):
     assert merged["dim_city"] == [(1, "Portside", 1), (2, "Portside", 2)]
     assert [(row[0], row[5]) for row in merged["dim_customer"]] == [(50, "00420"), (51, "00420")]
     assert merged["dim_product"] == [(200, 20, "Trowel", 30.0)]
-    assert set(values(spark.read.parquet(lake.quarantine_path("dim_customer")), "customer_id")) == {50}
+    assert values(spark.read.parquet(lake.quarantine_path("dim_customer")), "customer_id") == [50]
 
 
 def test_a_repair_takes_an_orphans_descendants_with_it(spark, lake, warehouse):

@@ -57,6 +57,19 @@ def test_loads_are_appended_once_and_forgotten_by_a_replacement(spark, any_wareh
     assert values(any_warehouse.read("fact_order")) == values(any_warehouse.loads("fact_order")) == []
 
 
+def test_corrections_replace_all_copies_and_a_withdrawn_load_can_come_again(spark, any_warehouse):
+    any_warehouse.replace("fact_order", orders(spark, 1, 1, 2))
+    any_warehouse.append("fact_order", orders(spark, 3, load="a").union(orders(spark, 4, load="b")))
+    assert values(any_warehouse.load_ids("fact_order")) == ["a", "b"]
+
+    any_warehouse.upsert("fact_order", orders(spark, 1, 3, 5).withColumn("customer_id", F.lit(9)))
+    any_warehouse.withdraw("fact_order", orders(spark, 4, load="b"))
+    corrected = [(1, 9), (2, None), (3, 9), (5, 9)]
+    assert values(any_warehouse.read("fact_order"), "order_id", "customer_id") == corrected
+    any_warehouse.append("fact_order", orders(spark, 6, load="b"))
+    assert values(any_warehouse.read("fact_order"), "order_id") == [1, 2, 3, 5, 6]
+
+
 def test_text_nulls_and_undeclared_tables_survive(spark, any_warehouse):
     names = [(1, None), (2, ""), (3, " Décor "), (4, "😀" * 50)]
     notes = frame(spark, "id int, note string", names)
