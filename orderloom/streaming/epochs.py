@@ -4,50 +4,68 @@ Each micro-batch, or *epoch*, overwrites a partition of its own. An epoch that i
 a crash reads only earlier epochs, and so writes the same content to the same place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import files
+from orderloom.operators.columns import union_all
 from orderloom.operators.rows import keep_first
+from orderloom.scratch import materialize, short_lived_scratch
 
 EPOCH = "epoch"
 EPOCHS_PER_SNAPSHOT = 50
 
+_WRITTEN = "_written-epoch-"
+_PART = "_part"
+_KEYS_PER_PART = 2**16
+_MAX_PARTS_IN_FILTER = 1000
+
 
 class EpochTable:
-    """A table that grows by one partition per epoch."""
+    """A table with one partition per epoch.
+
+    With ``kept``, the partitions form a ring of that size, in which each epoch takes the place of
+    an expired one. Otherwise the table grows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, kept: int | None = None):
         self.spark = spark
         self.path = path
+        self.kept = kept
 
     def write(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Make ``rows`` the epoch's content and return it read back."""
-        rows.write.parquet(f"{self.path}/{EPOCH}={epoch}", "overwrite")
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{EPOCH}={epoch}")
+        rows.withColumn(EPOCH, F.lit(epoch)).write.parquet(self._folder(epoch), "overwrite")
+        files.write_text(self.spark, f"{self._folder(epoch)}/{_WRITTEN}{epoch}")
+        return self.spark.read.schema(rows.schema).parquet(self._folder(epoch))
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the epochs from ``first`` to ``last``, by default of all, with their epoch."""
         last = self.last_epoch() if last is None else last
-        folders = [f"{self.path}/{EPOCH}={epoch}" for epoch in range(first, last + 1)]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        if not files.exists(self.spark, f"{self._folder(first)}/{_WRITTEN}{first}"):
+            raise FileNotFoundError(f"epoch {first} of {self.path} has expired or was never written")
+        return self.spark.read.parquet(*map(self._folder, range(first, last + 1)))
 
     def last_epoch(self) -> int:
         """The latest epoch that has been written completely."""
-        names = files.list_names(self.spark, self.path)
-        for epoch in sorted((int(name.removeprefix(f"{EPOCH}=")) for name in names), reverse=True):
-            if files.exists(self.spark, f"{self.path}/{EPOCH}={epoch}/_SUCCESS"):
-                return epoch
+        if markers := files.glob(self.spark, self.path, f"*/{_WRITTEN}*"):
+            return max(int(marker.rpartition(_WRITTEN)[2]) for marker in markers)
         raise FileNotFoundError(f"nothing has been written to {self.path} yet")
 
+    def _folder(self, epoch: int) -> str:
+        return f"{self.path}/slot={epoch % self.kept if self.kept else epoch}"
+
 
 class KeyedTable:
     """A table of one row per key that a stream updates.
 
     An epoch normally writes only the rows that changed, and readers take each key's latest. Now
-    and then an epoch writes all rows instead, so that reading never goes further back than that.
+    and then an epoch also carries over all other rows, so that reading never goes further back than
+    that snapshot. Two snapshots are kept, and older epochs expire.
+
+    Files are sorted into *parts*, ranges of the first key, so that a look-up skips the others.
     """
 
     def __init__(
@@ -57,33 +75,60 @@ class KeyedTable:
         keys: Sequence[str],
         epochs_per_snapshot: int = EPOCHS_PER_SNAPSHOT,
     ):
-        self.epochs = EpochTable(spark, path)
+        self.epochs = EpochTable(spark, path, kept=2 * epochs_per_snapshot)
         self.keys = list(keys)
         self.epochs_per_snapshot = epochs_per_snapshot
 
     def upsert(self, changes: DataFrame, epoch: int) -> DataFrame:
-        """Apply the epoch's changes. Returns the rows written, which include them all."""
-        if epoch and epoch % self.epochs_per_snapshot == 0:
-            changes = self._latest(
-                changes.withColumn(EPOCH, F.lit(epoch)).unionByName(self._versions(epoch - 1))
-            )
-        return self.epochs.write(changes, epoch)
+        """Apply the epoch's changes, and return them read back."""
+        rows = changes.withColumns({_PART: self._part(changes), "_changed": F.lit(True)})
+        with short_lived_scratch(self.epochs.spark):
+            if epoch and epoch % self.epochs_per_snapshot == 0:
+                unchanged = {"_changed": F.lit(False)}
+                rows = self._merged(epoch - 1, lambda old: old.withColumns(unchanged), materialize(rows))
+            written = self.epochs.write(rows.sortWithinPartitions("_changed", _PART), epoch)
+        return written.where("_changed").select(*changes.columns)
 
     def current(self, epoch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table after ``epoch``, by default the latest.
 
-        ``matching`` holds values of some key columns, and limits the work to those rows.
+        ``matching`` holds values of the first and any further keys, and limits the work to those rows.
         """
-        versions = self._versions(self.epochs.last_epoch() if epoch is None else epoch)
+        wanted = F.lit(True)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        return self._latest(versions)
-
-    def _versions(self, epoch: int) -> DataFrame:
-        return self.epochs.read(epoch - epoch % self.epochs_per_snapshot, epoch)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, self.keys, [F.desc(EPOCH)]).drop(EPOCH)
+            parts = matching.select(self._part(matching)).distinct().take(_MAX_PARTS_IN_FILTER + 1)
+            if len(parts) <= _MAX_PARTS_IN_FILTER:
+                wanted = F.col(_PART).isin([part for (part,) in parts])
+
+        def narrowed(stored: DataFrame) -> DataFrame:
+            if matching is None:
+                return stored
+            return stored.where(wanted).join(matching, matching.columns, "left_semi").select(*stored.columns)
+
+        last = self.epochs.last_epoch() if epoch is None else epoch
+        return self._merged(last, narrowed).drop(_PART, "_changed")
+
+    def _merged(
+        self, epoch: int, prepare: Callable[[DataFrame], DataFrame], newest: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's latest row. Only the changes since the snapshot are ranked; it is just filtered."""
+        base = epoch - epoch % self.epochs_per_snapshot
+        snapshot = prepare(self.epochs.read(base, base)).drop(EPOCH)
+        later = [prepare(self.epochs.read(base + 1, epoch))] if epoch > base else []
+        if newest is not None:
+            later.append(newest.withColumn(EPOCH, F.lit(epoch + 1)))
+        if not later:
+            return snapshot
+        versions = union_all(later)
+        untouched = snapshot.join(versions, self.keys, "left_anti")
+        return keep_first(versions, self.keys, [F.desc(EPOCH)]).drop(EPOCH).unionByName(untouched)
+
+    def _part(self, rows: DataFrame) -> Column:
+        """A range of ids, or the minute of a run."""
+        first = F.col(self.keys[0])
+        if dict(rows.dtypes)[self.keys[0]].startswith("timestamp"):
+            return F.unix_date(first.cast("date")).cast("bigint") * 1440 + F.hour(first) * 60 + F.minute(first)
+        return F.floor(first / _KEYS_PER_PART)
 
 
 class RunningTotals:
@@ -93,9 +138,16 @@ class RunningTotals:
     so only changed rows are shuffled. Summed columns should be integers or decimals.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], groups: Sequence[str]):
-        self.rows = KeyedTable(spark, f"{path}/rows", keys)
-        self.totals = EpochTable(spark, f"{path}/totals")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        groups: Sequence[str],
+        epochs_per_snapshot: int = EPOCHS_PER_SNAPSHOT,
+    ):
+        self.rows = KeyedTable(spark, f"{path}/rows", keys, epochs_per_snapshot)
+        self.totals = EpochTable(spark, f"{path}/totals", kept=3)
         self.groups = list(groups)
 
     def update(self, changes: DataFrame, epoch: int) -> None:

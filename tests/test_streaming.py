@@ -1,12 +1,13 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom import feed
 from orderloom.feed import ORDER_DATE
-from orderloom.sources.csv_files import read_lines
-from orderloom.streaming.epochs import KeyedTable
+from orderloom.sources.delivery import Delivery
+from orderloom.streaming.epochs import KeyedTable, RunningTotals
 from orderloom.streaming.loads import CsvToBronze, ItemAppender
 from orderloom.streaming.monitors import BatchQuality, CleanItems, DailySales, OrderStatus
 from tests.builders import LATER_RUN, RUN, batch_rows, frame, stored_tables, values
@@ -91,12 +92,13 @@ def test_bad_rows_are_parked_and_a_batch_sent_twice_is_appended_once(spark, fold
 
 
 def test_each_csv_file_lands_once(spark, folder, tmp_path):
-    job, inbox = CsvToBronze(spark, folder), tmp_path / "inbox"
+    inbox = tmp_path / "inbox"
+    job = CsvToBronze(spark, folder, Delivery(str(inbox), by_position=True))
     inbox.mkdir()
     # The second line of b.csv is damaged on purpose.
     for name, lines in {"b.csv": "1,11,50,2025-03-04\nx,12", "a.csv": "2,13,50,never"}.items():
         (inbox / name).write_text(",".join(feed.LAYOUT.names) + "\n" + lines)
-        job.catch_up(read_lines(spark.readStream, str(inbox)))
+        job.catch_up(job.inbox.lines(spark.readStream))
     assert values(job.result(), "file_name", "month", "order_item_id") == [
         ("a.csv", None, 13),
         ("b.csv", "03", 11),
@@ -110,4 +112,28 @@ def test_a_keyed_table_is_read_from_its_last_snapshot(spark, folder):
         table.upsert(frame(spark, "id int, text string", changes), epoch)
     assert values(table.current()) == [(1, None), (2, "b"), (3, "c")]
     assert values(table.current(epoch=1)) == [(1, "a"), (2, "b")]
-    assert not any("epoch=1" in path for path in table.current().inputFiles())
+    assert {Path(path).parent.name for path in table.current().inputFiles()} == {"slot=2", "slot=3"}
+
+
+def test_totals_stay_right_across_snapshots_while_old_epochs_expire(spark, folder):
+    totals, truth = RunningTotals(spark, folder, ["id"], ["shelf"], epochs_per_snapshot=2), {}
+    for epoch in (0, 1, 2, 3, 4, 4, 5, 6):
+        changes = {epoch % 3 << 20: ("ab"[epoch % 2], epoch + 1), 100 + epoch: ("c", 10)}
+        truth |= changes
+        rows = [(key, *value) for key, value in changes.items()]
+        totals.update(frame(spark, "id bigint, shelf string, units bigint", rows), epoch)
+    assert values(totals.current()) == [("a", 5 + 7), ("b", 6), ("c", 70)]
+    assert values(totals.rows.current()) == sorted((key, *value) for key, value in truth.items())
+    assert set(values(spark.read.parquet(f"{folder}/rows"), "epoch")) == {3, 4, 5, 6}
+    assert set(values(spark.read.parquet(f"{folder}/totals"), "epoch")) == {4, 5, 6}
+    with pytest.raises(FileNotFoundError, match="expired"):
+        totals.rows.current(epoch=1)
+
+
+def test_a_snapshot_reports_only_changes_and_a_lookup_skips_other_key_ranges(spark, folder, capsys):
+    table = KeyedTable(spark, folder, ["id"], epochs_per_snapshot=1)
+    table.upsert(frame(spark, "id bigint", [(1,), (5 << 16,)]), 0)
+    changed = table.upsert(frame(spark, "id bigint", [(2,)]), 1)
+    assert values(changed) == values(table.current(matching=changed)) == [2]
+    table.current(matching=changed).explain("formatted")
+    assert "EqualTo(_part,0)" in capsys.readouterr().out
