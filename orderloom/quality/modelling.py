@@ -108,18 +108,30 @@ def batch_key_drift(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     )
 
 
+def _decoded(tables: Mapping[str, DataFrame], table: model.Table) -> DataFrame:
+    """The table with each surrogate reference replaced by the names that it leads to."""
+    rows = tables[table.name]
+    for reference in table.foreign_keys:
+        parent = model.SNOWFLAKE[reference.parent]
+        if parent.label:
+            names = _decoded(tables, parent).select(parent.key, F.struct(*parent.columns[1:]).alias("_names"))
+            rows = rows.join(names, parent.key, "left").withColumn(parent.key, F.col("_names")).drop("_names")
+    return rows.select(*table.columns)
+
+
 def rebuild_impact(stored: Mapping[str, DataFrame], rebuilt: Mapping[str, DataFrame]) -> DataFrame:
     """What replacing the stored tables with rebuilt ones would do to each table's keys.
 
     Every distinct key is ``added``, ``removed``, ``changed`` (it would stand for other values) or
-    ``unchanged``. Both sides are grouped together instead of being joined.
+    ``unchanged``. A rebuild renumbers members, so references count by the label or the path of
+    places that they stand for. Both sides are grouped together instead of being joined.
     """
     old, new = F.col("in_old"), F.col("in_new")
     presence = (F.bool_or(old).alias("in_old"), F.bool_or(new).alias("in_new"))
 
     def distinct_rows(table: model.Table) -> DataFrame:
-        before = stored[table.name].selectExpr(*table.columns, "true AS in_old", "false AS in_new")
-        after = rebuilt[table.name].selectExpr(*table.columns, "false", "true")
+        before = _decoded(stored, table).selectExpr("*", "true AS in_old", "false AS in_new")
+        after = _decoded(rebuilt, table).selectExpr("*", "false", "true")
         versions = before.union(after).groupBy(*table.columns).agg(*presence)
         key = F.col(table.key).cast("bigint").alias("key")
         return versions.select(F.lit(table.name).alias("table_name"), key, old, new)

@@ -102,18 +102,32 @@ BATCH_KEY_DRIFT = f"WITH {CLEAN_BATCHES}, {SNOWFLAKE}, {STORED}\n" + union(
 )
 
 
+def _spelled_out(table: model.Table, prefix: str) -> str:
+    """A row's values besides its key, with each surrogate reference followed to its names."""
+    parents = {key.column: model.SNOWFLAKE[key.parent] for key in table.foreign_keys}
+
+    def value(name: str) -> str:
+        own, parent = f"{prefix}{table.name}.{name}", parents.get(name)
+        if not (parent and parent.label):
+            return own
+        source = f"{prefix}{parent.name}"
+        return f"(SELECT {_spelled_out(parent, prefix)} FROM {source} WHERE {source}.{name} = {own})"
+
+    return f"row({', '.join(map(value, table.columns[1:]))})::VARCHAR"
+
+
 def _key_changes(table: model.Table) -> str:
-    def meanings(source: str) -> str:
-        values = f"list_sort(list(DISTINCT row({', '.join(table.columns)})))"
-        return f"(SELECT {table.key} AS id, {values} AS meaning FROM {source} GROUP BY ALL)"
+    def meanings(prefix: str) -> str:
+        rows = f"SELECT {table.key} AS id, {_spelled_out(table, prefix)} AS text FROM {prefix}{table.name}"
+        return f"(SELECT id, list_sort(list(DISTINCT text)) AS meaning FROM ({rows}) GROUP BY ALL)"
 
     return f"""SELECT '{table.name}' AS table_name,
         count(*) FILTER (held.meaning IS NULL) AS added,
         count(*) FILTER (built.meaning IS NULL) AS removed,
         count(*) FILTER (held.meaning::VARCHAR <> built.meaning::VARCHAR) AS changed,
         count(*) FILTER (held.meaning::VARCHAR = built.meaning::VARCHAR) AS unchanged
-    FROM {meanings(f"stored_{table.name}")} held
-    FULL JOIN {meanings(table.name)} built ON held.id IS NOT DISTINCT FROM built.id"""
+    FROM {meanings("stored_")} held
+    FULL JOIN {meanings("")} built ON held.id IS NOT DISTINCT FROM built.id"""
 
 
 REBUILD_IMPACT = f"WITH {CLEAN_EXPORT}, {SNOWFLAKE}, {STORED}\n" + "\nUNION ALL ".join(

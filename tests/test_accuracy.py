@@ -16,8 +16,8 @@ LEAD_DAYS = """CASE WHEN shipping_date_dateorders >= order_date_dateorders
 
 
 @pytest.fixture(scope="module")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def large_dir(data_root):
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.queries.catalogue import all_queries
 from tests.comparison import assert_matches_sql
@@ -18,8 +19,27 @@ STATEMENTS = {
 }
 
 
+def assert_sound_plan(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in NEVER_PLANNED if step in plan]
+
+
 @pytest.fixture(scope="module")
-def running(request, spark, data_dir):
+def checked_writes():
+    """Checks the plan of every table that a query writes on its way, intermediate ones included."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_sound_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir, checked_writes):
     """The selected queries, a few at a time, since one alone leaves most cores idle."""
     selected = [item.callspec.id for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(3)
@@ -28,9 +48,7 @@ def running(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(name, running, data_dir, capsys):
+def test_query_matches_its_statement(name, running, data_dir):
     result = running[name].result()
     assert_matches_sql(result, STATEMENTS[name], data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in NEVER_PLANNED if step in plan]
+    assert_sound_plan(result)
