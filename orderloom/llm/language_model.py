@@ -22,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom import files
 from orderloom.llm.arrays import (
+    binary_array,
+    binary_parts,
     mix,
     offsets_of,
     owners_of,
@@ -48,15 +49,24 @@ from orderloom.llm.ngram_counts import (
 from orderloom.llm.ngram_trie import Level, NgramTrie, quantize
 from orderloom.llm.tasks import batch_of, map_groups, map_partitions, shuffles_freed
 from orderloom.llm.vocabulary import BOUNDARY, EncodedCorpus, encode_corpus
-from orderloom.scratch import new_path, store
+from orderloom.scratch import new_path
 
 ORDER = 3
 SHARD_TOKENS = 2**21
 
 _PACKED_BYTES_AT_ONCE = 3 * 2**20
 _SHARDS = pa.schema([("shard", pa.int64()), ("ngrams", pa.int64())])
-_REQUESTS = pa.schema([("shard", pa.int64()), ("ids", pa.binary()), ("rows", pa.binary()), ("tokens", pa.binary())])
-_PARTIAL_SCORES = pa.schema([("row", pa.int64()), ("score", pa.float64())])
+_REQUESTS = pa.schema(
+    [
+        ("shard", pa.int64()),
+        ("block", pa.int64()),
+        ("ids", pa.binary()),
+        ("rows", pa.binary()),
+        ("tokens", pa.binary()),
+    ]
+)
+_REPLIES = pa.schema([("block", pa.int64()), ("rows", pa.binary()), ("scores", pa.binary())])
+_SCORES = pa.schema([("row", pa.int64()), ("score", pa.float64())])
 _UNIGRAM_SCORES = pa.schema(
     [
         ("row", pa.int64()),
@@ -93,7 +103,8 @@ class _TrieBuilder:
         is_deepest = len(self.levels) == self._order - 1
         backoffs = np.empty(0) if is_deepest else -np.log10(1 + paths["seen"] / paths["own_m"])
         links = Level.link(parents, ids, len(self.levels[-1].probability_codes) if self.levels else 1)
-        self.levels.append(Level(*links, *quantize(np.log10(paths["probability"]), counts), *quantize(backoffs, counts)))
+        probabilities = np.log10(paths["probability"])
+        self.levels.append(Level(*links, *quantize(probabilities, counts), *quantize(backoffs, counts)))
         self._paths = {name: values.astype(np.float32, copy=False) for name, values in paths.items()}
 
 
@@ -149,22 +160,24 @@ class _Tries:
                 _REQUESTS,
                 len(offsets) - 1,
                 shard=shards[offsets[:-1]],
+                block=block["row"][0].as_py(),
                 ids=pack_lists(paths.take(by_shard, axis=0).ravel(), self.order * offsets),
                 rows=pack_rising_lists(rows[runs[:-1]], runs_of_shards),
                 tokens=pack_lists(np.diff(runs), runs_of_shards),
             )
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For requests sorted by shard, the part of each text's score that the shard holds."""
+        """One reply per request, sorted by shard: the part of each text's score that the shard holds."""
         frequent, open_shard = NgramTrie.open(self.path()), lru_cache(1)(NgramTrie.open)
         for batch in batches:
             for start, stop in pairwise(run_offsets(batch["shard"].to_numpy())):
                 trie = open_shard(self.path(batch["shard"][start].as_py()))
                 for asked in _in_portions(batch[start:stop]):
-                    scores = self._token_scores(trie, frequent, unpack_lists(asked["ids"])[0].reshape(-1, self.order))
-                    rows, tokens = unpack_rising_lists(asked["rows"])[0], unpack_lists(asked["tokens"])[0]
-                    sums = np.add.reduceat(scores, offsets_of(tokens)[:-1])
-                    yield batch_of(_PARTIAL_SCORES, len(rows), row=rows, score=sums)
+                    paths = unpack_lists(asked["ids"])[0].reshape(-1, self.order)
+                    tokens, text_offsets = unpack_lists(asked["tokens"])
+                    sums = np.add.reduceat(self._token_scores(trie, frequent, paths), offsets_of(tokens)[:-1])
+                    scores = binary_array(sums.view(np.uint8), sums.itemsize * text_offsets)
+                    yield batch_of(_REPLIES, len(asked), block=asked["block"], rows=asked["rows"], scores=scores)
 
     def _token_scores(self, trie: NgramTrie, frequent: NgramTrie, paths: np.ndarray) -> np.ndarray:
         matches = trie.longest_match(paths)
@@ -183,6 +196,12 @@ def _in_portions(packed: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.Re
         yield packed[rows]
 
 
+def _add_up(first_backoff: float, replies: pa.Table) -> Iterator[pa.RecordBatch]:
+    rows, row_of = np.unique(unpack_rising_lists(replies["rows"])[0], return_inverse=True)
+    sums = np.bincount(row_of, binary_parts(replies["scores"])[0].view(np.float64))
+    yield batch_of(_SCORES, len(rows), row=rows, score=first_backoff + sums)
+
+
 def _score_unigrams(unigrams: Unigrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, ids, offsets in token_blocks(batches):
         counts = unigrams.count(ids)
@@ -208,7 +227,8 @@ class LanguageModel:
         stored = json.loads(files.read_text(spark, f"{folder}/model.json"), object_hook=with_arrays)
         self.unigrams = Unigrams(**stored["unigrams"])
         self.vocabulary = spark.read.schema("word binary, id bigint, count bigint").parquet(f"{folder}/vocabulary")
-        self._tries = _Tries(files.qualified(spark, folder), stored["order"], self.unigrams, Sharding(**stored["sharding"]))
+        sharding = Sharding(**stored["sharding"])
+        self._tries = _Tries(files.qualified(spark, folder), stored["order"], self.unigrams, sharding)
 
     @classmethod
     def train(
@@ -246,10 +266,10 @@ class LanguageModel:
         requests = map_partitions(texts.select("row", "n_tokens", "ids"), self._tries.request, _REQUESTS)
         # Shards are only read, so Spark is free to split the requests for a popular one.
         dealt = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-        sums = map_partitions(dealt, self._tries.answer, _PARTIAL_SCORES).groupBy("row")
+        replies = map_partitions(dealt, self._tries.answer, _REPLIES)
 
         starts = self.unigrams.counts[BOUNDARY]
         first_backoff = float(-np.log10(1 + (self._tries.order - 1) * starts / prior_strength(starts)))
-        scores = sums.agg((F.sum("score") + first_backoff).alias("score"))
+        scores = map_groups(replies, "block", partial(_add_up, first_backoff), _SCORES)
         unigram_scores = map_partitions(texts, partial(_score_unigrams, self.unigrams), _UNIGRAM_SCORES)
         return unigram_scores.join(scores, "row").drop("row")
