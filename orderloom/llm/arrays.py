@@ -35,6 +35,33 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative ``keys`` sorted, and where each came from.
+
+    If key and index fit into one word, such words are sorted, several times faster than ``argsort``.
+    """
+    index_bits = max(len(keys) - 1, 0).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 64:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    words = keys.astype(np.uint64)
+    words <<= index_bits
+    words |= np.arange(len(keys), dtype=np.uint64)
+    words.sort()
+    order = (words & ((1 << index_bits) - 1)).view(np.int64)
+    words >>= index_bits
+    return words.view(np.int64), order
+
+
+def distinct_and_codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative ``keys``, and each key's index among them."""
+    keys, order = sort_with_order(keys)
+    is_new, codes = np.ones(len(keys), bool), np.empty(len(keys), np.int32)
+    is_new[1:] = keys[1:] != keys[:-1]
+    codes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return keys[np.flatnonzero(is_new)], codes
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit`` or hold a single item."""
     offsets, start = offsets_of(weights), 0

@@ -9,6 +9,9 @@ from functools import cached_property
 
 import numpy as np
 
+_MAX_WIDTH = 56
+"""So many bits can be fetched with one unaligned 64-bit read."""
+
 _PLACES_OF_ONES = np.argsort(
     1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable"
 ).astype(np.uint8)
@@ -37,7 +40,7 @@ class EliasFano:
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
         """``values`` are non-negative, never fall, and are at least one."""
-        width = max(int(values[-1] // len(values)).bit_length() - 1, 0)
+        width = min(int(values[-1] // len(values) // 2).bit_length(), _MAX_WIDTH)
         places = np.arange(len(values), dtype=np.uint64) * width
         lows = values.astype(np.uint64) & ((1 << width) - 1)
         low = np.zeros(len(values) * width // 64 + 2, np.uint64)
@@ -71,9 +74,8 @@ class EliasFano:
 
     def _lows(self, indices: np.ndarray) -> np.ndarray:
         places = indices * self._width
-        at, shift = 2 + (places >> 6), (places & 63).view(np.uint64)
-        joined = (self.words[at] >> shift) | (self.words[at + 1] << 1 << (63 - shift))
-        return joined.view(np.int64) & ((1 << self._width) - 1)
+        from_each_byte = np.ndarray(8 * int(self.words[1]) - 7, "<i8", self.words, offset=16, strides=(1,))
+        return (from_each_byte[places >> 3] >> (places & 7)) & ((1 << self._width) - 1)
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         highs = _select(self._high, self._ones_before, indices, invert=False) - indices
@@ -88,12 +90,13 @@ class EliasFano:
         """The index of the first value that is at least each target, and whether it equals it."""
         highs, lows = targets >> self._width, targets & ((1 << self._width) - 1)
         first, end = self._count_below(highs), self._count_below(highs + 1)
-        last, open_ = end.copy(), np.flatnonzero(first < end)
-        while len(open_):
-            lower, upper = first[open_], last[open_]
-            middle = (lower + upper) >> 1
-            is_below = self._lows(middle) < lows[open_]
-            first[open_] = lower = np.where(is_below, middle + 1, lower)
-            last[open_] = upper = np.where(is_below, upper, middle)
-            open_ = open_[lower < upper]
+        searching = np.flatnonzero(first < end)
+        lower, count, wanted = first[searching], (end - first)[searching], lows[searching]
+        while len(searching):
+            half = count >> 1
+            is_below = self._lows(lower + half) < wanted
+            first[searching] = lower = lower + is_below * (half + 1)
+            count = (count - is_below) >> 1
+            go_on = np.flatnonzero(count > 0)
+            searching, lower, count, wanted = searching[go_on], lower[go_on], count[go_on], wanted[go_on]
         return first, (first < end) & (self._lows(first) == lows)

@@ -27,6 +27,7 @@ from orderloom import files
 from orderloom.llm.arrays import (
     binary_array,
     binary_parts,
+    distinct_and_codes,
     mix,
     offsets_of,
     owners_of,
@@ -134,12 +135,12 @@ class _Tries:
         shard, id_range = packed["shard"][0].as_py(), self.unigrams.distinct + 2
         id_type = np.min_scalar_type(-id_range)
         paths = np.concatenate([unpack_lists(part["ids"])[0].astype(id_type) for part in _in_portions(packed)])
-        weights = unpack_lists(packed["counts"])[0]
+        weights = unpack_lists(packed["counts"])[0].astype(np.int32)
         builder, nodes, hashes = _TrieBuilder(self.unigrams, self.order), np.int64(0), np.zeros(1, np.uint64)
         for depth in range(self.order):
-            keys, nodes = np.unique(nodes * id_range + paths[depth :: self.order], return_inverse=True)
+            keys, nodes = distinct_and_codes(nodes * np.int64(id_range) + paths[depth :: self.order])
             parents, ids = np.divmod(keys, id_range)
-            counts = np.bincount(nodes, weights)
+            counts = np.bincount(nodes, weights).astype(np.float32)
             if depth < self.order - 1:
                 # A shard sees every occurrence of its nodes, except of the frequent ones.
                 hashes = mix(hashes[parents], ids)

@@ -8,14 +8,22 @@ one shard, while those ending in a frequent word or word pair are spread over al
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import list_array, mix, pack_lists, run_offsets, slices_by_weight, unpack_lists
+from orderloom.llm.arrays import (
+    list_array,
+    mix,
+    pack_lists,
+    run_offsets,
+    slices_by_weight,
+    sort_with_order,
+    unpack_lists,
+)
 from orderloom.llm.tasks import batch_of, map_partitions
 from orderloom.llm.vocabulary import BOUNDARY, UNKNOWN, EncodedCorpus
 
@@ -73,10 +81,11 @@ def paths_of(ids: np.ndarray, order: int) -> np.ndarray:
 
 
 def _tally(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and how often each occurs."""
-    columns = pa.table({str(depth): np.ascontiguousarray(ids) for depth, ids in enumerate(paths.T)})
-    tally = columns.group_by(columns.column_names, use_threads=False).aggregate([([], "count_all")])
-    return np.stack([tally[name] for name in columns.column_names], axis=1), tally["count_all"].to_numpy()
+    """Rows and counts that add up to how often each row occurs. A hash brings equal rows together."""
+    _, order = sort_with_order((reduce(mix, paths.T, 0) >> 24).view(np.int64))
+    paths = paths.take(order, axis=0)
+    runs = run_offsets(*paths.T)
+    return paths.take(runs[:-1], axis=0), np.diff(runs)
 
 
 def frequent_suffixes(texts: DataFrame, unigrams: Unigrams, order: int, shard_tokens: int) -> SuffixCounts:

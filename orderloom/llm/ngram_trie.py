@@ -11,7 +11,7 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pyarrow as pa
 
-from orderloom.llm.arrays import offsets_of
+from orderloom.llm.arrays import distinct_and_codes, offsets_of, run_offsets
 from orderloom.llm.elias_fano import EliasFano
 from orderloom.llm.task_files import map_file, publish_file
 
@@ -69,12 +69,13 @@ class NgramTrie:
         """The node below each parent that has the given id, or -1. Equal questions are asked once."""
         pointers, labels = self._sequences[depth]
         id_range = ids.max() + 1
-        questions, question_of = np.unique(parents * id_range + ids, return_inverse=True)
-        parents, ids = np.divmod(questions, id_range)
-        contexts, context_of = np.unique(parents, return_inverse=True)
-        bases, ends = labels[pointers[contexts]], pointers[contexts + 1]
-        found, is_equal = labels.successor(bases[context_of] + ids + 1)
-        return np.where(is_equal & (found <= ends[context_of]), found - 1, -1)[question_of]
+        questions, question_of = distinct_and_codes(parents * id_range + ids)
+        parents = questions // id_range
+        runs = run_offsets(parents)
+        contexts, asked = parents[runs[:-1]], np.diff(runs)
+        bases, ends = labels[pointers[contexts]].repeat(asked), pointers[contexts + 1].repeat(asked)
+        found, is_equal = labels.successor(bases + (questions - parents * id_range) + 1)
+        return (found * (is_equal & (found <= ends)) - 1).take(question_of)
 
     def longest_match(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Follow each row of ids as far as the trie has it.
@@ -89,9 +90,10 @@ class NgramTrie:
             if not len(matched):
                 break
             nodes = self._children(depth, nodes, ids[matched])
-            matched, nodes = matched[nodes >= 0], nodes[nodes >= 0]
+            found = np.flatnonzero(nodes >= 0)
+            matched, nodes = matched[found], nodes[found]
             depths[matched] = depth + 1
-            probabilities[matched] = level.probabilities[level.probability_codes[nodes]]
+            probabilities[matched] = level.probabilities.take(level.probability_codes[nodes])
             if len(level.backoff_codes):
-                backoffs[matched] = level.backoffs[level.backoff_codes[nodes]]
+                backoffs[matched] = level.backoffs.take(level.backoff_codes[nodes])
         return depths, probabilities, backoffs

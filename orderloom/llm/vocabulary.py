@@ -20,12 +20,14 @@ from orderloom.llm.tasks import batch_of, map_cogroups, map_partitions, shuffles
 from orderloom.llm.words import split_words
 from orderloom.operators.ordered import position, scan_in_order
 from orderloom.scratch import materialize, new_path, short_lived_scratch, store
+from orderloom.session import changed_settings
 
 BOUNDARY = 0
 """The id of the token that ends every text, and of the context before its first word."""
 UNKNOWN = 1
 
 _BLOCK_BYTES = 16 * 2**20
+_HASH_JOIN_WHERE_IT_FITS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 _BLOCKS = pa.schema(
     [
         ("block", pa.int64()),
@@ -117,7 +119,9 @@ def encode_corpus(
         if vocabulary is None:
             with short_lived_scratch(spark):
                 vocabulary = store(_rank_words(block_words), vocabulary_path)
-        known = materialize(block_words.join(vocabulary.select("word", "id"), "word").select("block", "code", "id"))
+        with changed_settings(spark, _HASH_JOIN_WHERE_IT_FITS):
+            known = block_words.join(vocabulary.select("word", "id"), "word").select("block", "code", "id")
+            known = materialize(known)
         coded = blocks.where(F.col("row").isNotNull()).select("block", "row", "doc_id", "learned", "codes")
         encoded = store(map_cogroups(coded, known, ["block"], _translate_block, _TEXTS), texts_path)
     return EncodedCorpus(vocabulary, encoded)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm.arrays import offsets_of, pack_lists, slices_by_weight, unpack_lists
+from orderloom.llm.arrays import distinct_and_codes, offsets_of, pack_lists, slices_by_weight, unpack_lists
 from orderloom.llm.elias_fano import EliasFano
 from orderloom.llm.expressions import BARE_WORD, SPACED_WORD
 from orderloom.llm.words import split_words
@@ -54,4 +54,13 @@ def test_splitting_bytes_agrees_with_the_word_patterns(texts):
 
 
 def test_an_item_over_the_limit_is_a_slice_of_its_own():
-    assert list(slices_by_weight(np.array([2, 3, 9, 0, 5, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    slices = slices_by_weight(np.array([2, 3, 9, 0, 5, 1]), limit=5)
+    assert list(slices) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+
+
+@settings(deadline=None)
+@given(st.lists(NUMBERS))
+def test_distinct_keys_and_their_codes_are_those_of_numpy(keys):
+    keys = np.array(keys, np.int64)
+    for ours, theirs in zip(distinct_and_codes(keys), np.unique(keys, return_inverse=True)):
+        assert ours.tolist() == theirs.tolist()
