@@ -6,6 +6,7 @@ forecasting each stretch of the past year from the weeks before it, so seasons c
 sharply, as they have proved useful.
 """
 
+import statistics
 from collections.abc import Mapping
 from datetime import date
 from itertools import starmap
@@ -83,14 +84,14 @@ def _mean(values: Column) -> Column:
 
 
 def _growth_by_year(totals: Mapping[int, int], origin: int) -> dict[int, float]:
-    """For each earlier year on record, the business's latest weeks over the same weeks then."""
+    """For each earlier year on record, the business's typical week now over its typical week then."""
     growth, oldest = {}, min(totals, default=origin)
     for years_ago in range(1, (origin - WIDEST_RADIUS - oldest) // YEAR + 1):
         then = origin - years_ago * YEAR
         if any(totals.get(week) for week in range(then - WIDEST_RADIUS, then + YEAR - WIDEST_RADIUS)):
             compared = range(max(oldest, then - YEAR), then)
-            before = sum(totals.get(week, 0) for week in compared)
-            now = sum(totals.get(week + years_ago * YEAR, 0) for week in compared)
+            before = statistics.median(totals.get(week, 0) for week in compared)
+            now = statistics.median(totals.get(week + years_ago * YEAR, 0) for week in compared)
             growth[years_ago] = now / before if before > 0 else 1.0
     return growth
 
