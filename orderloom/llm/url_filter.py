@@ -19,6 +19,9 @@ from orderloom.scratch import materialize
 MAX_LABELLED_ROWS = 100_000
 THRESHOLD = 0.5
 
+TRAINING = Ftrl(learning_rate=3.0, l1=2.0, passes=10)
+"""Few of a URL's n-grams tell anything, so a strong L1 penalty keeps the others at zero."""
+
 _SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 5
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -66,7 +69,7 @@ def url_features(addresses: pa.Array) -> SparseRows:
 
 
 def train_url_classifier(
-    labelled: DataFrame, max_labelled_rows: int = MAX_LABELLED_ROWS, settings: Ftrl = Ftrl()
+    labelled: DataFrame, max_labelled_rows: int = MAX_LABELLED_ROWS, settings: Ftrl = TRAINING
 ) -> LogisticModel:
     """Learn from at most ``max_labelled_rows`` distinct rows of ``url`` and a boolean ``blocked``.
 
