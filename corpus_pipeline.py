@@ -15,7 +15,7 @@ from orderloom.llm.decontamination import drop_contaminated
 from orderloom.llm.packing import pack_documents
 from orderloom.llm.quality_classifier import drop_low_quality, train_quality_classifier
 from orderloom.llm.queries import describe_pieces, read_table, training_labels
-from orderloom.llm.secret_scan import redact_secrets
+from orderloom.llm.secret_scan import PLACEHOLDER, redact_secrets
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.scratch import new_path, short_lived_scratch, store
 
@@ -36,12 +36,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, replace its secrets, and recount ``n_chars`` where that is filled in."""
+    """Keep every row, replace its secrets, and recount ``n_chars`` in the rows that changed."""
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
-    n_chars = F.col("n_chars")
-    return redacted.withColumn("n_chars", F.when(n_chars.isNotNull(), F.coalesce(F.length("text"), n_chars)))
+    n_chars = F.when(F.col("text").contains(PLACEHOLDER), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
