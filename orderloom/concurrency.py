@@ -1,7 +1,7 @@
 """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -14,18 +14,37 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable, *arguments: Any) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply ``action`` to every item. An error is raised once no action is running any more."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
+        futures = [_submit(pool, spark, action, item) for item in items]
     return [future.result() for future in futures]
 
 
+def run_when_ready(
+    spark: SparkSession, action: Callable[[Item], None], prerequisites: Mapping[Item, Iterable[Item]]
+) -> None:
+    """Apply ``action`` to each item once it has succeeded for its prerequisites, which are listed earlier."""
+
+    def wait_and_act(item: Item, awaited: list[Future]) -> None:
+        for future in awaited:
+            future.result()
+        action(item)
+
+    futures: dict[Item, Future] = {}
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        for item, needed in prerequisites.items():
+            futures[item] = _submit(pool, spark, wait_and_act, item, [futures[other] for other in needed])
+    for future in futures.values():
+        future.result()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run different actions concurrently and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)

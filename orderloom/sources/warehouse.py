@@ -3,13 +3,14 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Mapping
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import files, model
-from orderloom.concurrency import map_concurrently
+from orderloom.concurrency import map_concurrently, run_when_ready
 from orderloom.errors import LoadError
 from orderloom.functions.ids import PREFIX_DIGITS
 from orderloom.operators.columns import empty_frame, listing
@@ -77,15 +78,18 @@ class Warehouse(ABC):
     def replace_all(
         self, tables: Mapping[str, DataFrame], on_written: Callable[[str], None] | None = None
     ) -> None:
-        """Replace several tables, parents first; those of one generation are written together."""
+        """Replace several tables, each as soon as its parents have been written."""
 
         def write(name: str) -> None:
             self.replace(name, tables[name])
             if on_written:
                 on_written(name)
 
-        for generation in model.generations(tables):
-            map_concurrently(self.spark, write, generation)
+        def parents(name: str) -> list[str]:
+            references = model.TABLES[name].foreign_keys if name in model.TABLES else ()
+            return [reference.parent for reference in references if reference.parent in tables]
+
+        run_when_ready(self.spark, write, {name: parents(name) for name in chain(*model.generations(tables))})
 
 
 def _typed_like(stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -241,6 +241,15 @@ def test_the_command_line_watches_compacts_and_replays(spark, lake, warehouse, t
     assert str(item_id)[11:] == "101"
 
 
+def test_the_command_line_summarizes_rolls_back_and_erases(spark, lake, loaded):
+    targets = ["--lake", lake.root, "--warehouse", loaded.root]
+    commands = (["summarize", *targets[2:]], ["rollback", *targets], ["erase", "--cutoff=2026-01-01", *targets])
+    assert [cli.main(command, spark) for command in commands] == [0, 0, 0]
+    assert values(loaded.read("sales_summary"), "item_count", "revenue") == [(2, 200.0)]
+    assert values(loaded.read("fact_order"), "order_id") == [1, TAKEN_ID]
+    assert values(loaded.read("dim_customer"), "customer_id", "customer_email") == [(50, None)]
+
+
 def test_the_command_line_runs_a_query(spark, data_dir, tmp_path):
     output = str(tmp_path / "sample")
     assert cli.main(["query", "sample_rows", "--data", data_dir, "--output", output], spark) == 0
