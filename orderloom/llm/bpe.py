@@ -2,7 +2,7 @@
 
 The tokenizer's split pattern always starts a new token where white space follows something else.
 Texts are cut there, and each distinct chunk of a block is encoded once. Ordinary chunks go through
-tiktoken, loaded with the same vocabulary. All others (long ones, other scripts, added tokens) go
+tiktoken, loaded with the same merges. All others (long ones, other scripts, added tokens) go
 through the ``tokenizers`` library, so the ids are always the ones that it gives for the whole text.
 """
 
@@ -33,8 +33,8 @@ def read_definition(path: str | None = None) -> str:
     """A tokenizer's JSON file; by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
     text = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
     definition = json.loads(text)
-    splitter = definition["pre_tokenizer"] or {}
-    if definition["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+    splitter = [(definition["pre_tokenizer"] or {}).get(key) for key in ("type", "add_prefix_space", "use_regex")]
+    if definition["normalizer"] or splitter != ["ByteLevel", False, True]:
         raise ValueError("only byte-level BPE without a normaliser or a prefix space is supported")
     return text
 
@@ -64,14 +64,12 @@ class BlockEncoder:
         added = {token.content for token in self._general.get_added_tokens_decoder().values()}
         self._added_token = "|".join(map(re.escape, added)) or r"\z."
         byte_of = _bytes_by_symbol()
-        ranks = {
-            bytes(map(byte_of.get, token)): rank
-            for token, rank in self._general.get_vocab().items()
-            if token not in added
-        }
+        merges = json.loads(definition)["model"]["merges"]
+        by_rank = list(dict.fromkeys([*byte_of, *("".join(pair).replace(" ", "") for pair in merges)]))
+        ranks = {bytes(map(byte_of.get, token)): rank for rank, token in enumerate(by_rank)}
         self._fast = tiktoken.Encoding("own", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self._id_of_rank = np.array(list(map(self._general.token_to_id, by_rank)), np.uint32)
+        self._bytes_of_rank = np.array(list(map(len, by_rank)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, laid end to end, and each text's offset among them."""
@@ -94,8 +92,8 @@ class BlockEncoder:
     def _encode_ordinary(self, chunks: pa.Array) -> pa.Array:
         """Each starts with white space and ends without, so they can be encoded as one text."""
         data, offsets = binary_parts(chunks)
-        ids = self._fast.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
-        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        ranks = self._fast.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        return list_array(self._id_of_rank[ranks], np.searchsorted(offsets_of(self._bytes_of_rank[ranks]), offsets))
 
     def _encode_any(self, chunks: pa.Array) -> pa.Array:
         ids = [self._general.encode(chunk, add_special_tokens=False).ids for chunk in chunks.to_pylist()]

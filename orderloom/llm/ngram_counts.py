@@ -30,6 +30,7 @@ from orderloom.llm.vocabulary import BOUNDARY, UNKNOWN, EncodedCorpus
 BLOCK_TOKENS = 2**19
 
 _FREQUENT_PER_SHARD = 5
+_MAX_FREQUENT = 2**21
 _SUFFIX_COUNTS = pa.schema([("path", pa.list_(pa.int64())), ("count", pa.int64())])
 _PACKED_COUNTS = pa.schema([("shard", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary())])
 
@@ -91,9 +92,10 @@ def _tally(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def frequent_suffixes(texts: DataFrame, unigrams: Unigrams, order: int, shard_tokens: int) -> SuffixCounts:
     """The paths shorter than ``order`` that would fill a fifth of a shard, with their exact counts.
 
-    There are at most five of each length per shard. Only paths of frequent words need counting.
+    Every task gets them, so in a huge corpus the bar is raised until at most two million of each
+    length can pass it. That only makes shards less even. Just paths of frequent words are counted.
     """
-    least = shard_tokens / _FREQUENT_PER_SHARD
+    least = max(shard_tokens / _FREQUENT_PER_SHARD, unigrams.tokens / _MAX_FREQUENT)
     rare_runs = unigrams.first_ids[(unigrams.counts <= least) & (unigrams.first_ids > UNKNOWN)]
     first_rare_id = rare_runs.min(initial=unigrams.distinct + UNKNOWN)
 

@@ -71,10 +71,10 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
         def trigram_at(start: Column) -> Column:
             return F.substring(data, start + 1, 3).cast("string")
 
-        starts = indices(F.length(data) - 2)
-        if only is not None:
-            starts = F.filter(starts, lambda start: trigram_at(start).isin(sorted(only)))
-        return F.array_distinct(F.transform(starts, trigram_at))
+        def is_wanted(start: Column) -> Column:
+            return F.is_valid_utf8(trigram_at(start)) if only is None else trigram_at(start).isin(sorted(only))
+
+        return F.array_distinct(F.transform(F.filter(indices(F.length(data) - 2), is_wanted), trigram_at))
 
     # Substrings of bytes take constant time, while those of text are counted from its start.
     trigrams = let(F.lower(whole_text()).cast("binary"), distinct_trigrams)
