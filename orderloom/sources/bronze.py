@@ -102,7 +102,7 @@ class Bronze:
         self.land_by_month(raw, run_ts, GLOBAL_LOAD, **{RUN_ID: F.lit(run_id or new_run_id())})
 
     def land_by_month(self, raw: DataFrame, run_ts: datetime, load_name: str, **lineage: Column) -> None:
-        """File every row under its order date's month, as that month's load of this name."""
+        """File every row under its order date's month, as its load of this name (see ``KINDS``)."""
         rows, headers = _standardized(raw)
         lineage |= {RUN_TS: timestamp_literal(run_ts), "load_name": F.lit(load_name)}
         [kind] = filter(load_name.startswith, KINDS)
