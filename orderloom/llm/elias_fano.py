@@ -12,6 +12,7 @@ import numpy as np
 _MAX_WIDTH = 56
 """So many bits can be fetched with one unaligned 64-bit read."""
 
+_VALUES_AT_ONCE = 2**16
 _PLACES_OF_ONES = np.argsort(
     1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable"
 ).astype(np.uint8)
@@ -41,15 +42,15 @@ class EliasFano:
     def encode(cls, values: np.ndarray) -> "EliasFano":
         """``values`` are non-negative, never fall, and are at least one."""
         width = min(int(values[-1] // len(values) // 2).bit_length(), _MAX_WIDTH)
-        places = np.arange(len(values), dtype=np.uint64) * width
-        lows = values.astype(np.uint64) & ((1 << width) - 1)
         low = np.zeros(len(values) * width // 64 + 2, np.uint64)
-        np.add.at(low, places >> 6, lows << (places & 63))
-        np.add.at(low, (places >> 6) + 1, lows >> 1 >> (63 - (places & 63)))
-
-        ones = (values >> width) + np.arange(len(values))
-        bits = np.zeros(64 * (ones[-1] // 64 + 2), bool)
-        bits[ones] = True
+        bits = np.zeros(64 * (((values[-1] >> width) + len(values)) // 64 + 2), bool)
+        for start in range(0, len(values), _VALUES_AT_ONCE):
+            some = values[start : start + _VALUES_AT_ONCE].astype(np.uint64)
+            indices = np.arange(start, start + len(some), dtype=np.uint64)
+            places, lows = indices * width, some & ((1 << width) - 1)
+            np.add.at(low, places >> 6, lows << (places & 63))
+            np.add.at(low, (places >> 6) + 1, lows >> 1 >> (63 - (places & 63)))
+            bits[(some >> width) + indices] = True
         high = np.packbits(bits, bitorder="little").view("<u8")
         return cls(np.concatenate([np.array([width, len(low)], np.uint64), low, high]))
 

@@ -93,7 +93,8 @@ class _TrieBuilder:
         self.levels: list[Level] = []
 
     def add_level(self, parents: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
-        paths = {name: values[parents] for name, values in self._paths.items()}
+        links = Level.link(parents, ids, len(self.levels[-1].probability_codes) if self.levels else 1)
+        paths = {name: self._paths.pop(name)[parents] for name in list(self._paths)}
         if not self.levels:
             paths = {"probability": self._unigrams.probability(counts), "seen": 0, "own_m": prior_strength(counts)}
         else:
@@ -103,7 +104,6 @@ class _TrieBuilder:
         paths["seen"] += counts
         is_deepest = len(self.levels) == self._order - 1
         backoffs = np.empty(0) if is_deepest else -np.log10(1 + paths["seen"] / paths["own_m"])
-        links = Level.link(parents, ids, len(self.levels[-1].probability_codes) if self.levels else 1)
         probabilities = np.log10(paths["probability"])
         self.levels.append(Level(*links, *quantize(probabilities, counts), *quantize(backoffs, counts)))
         self._paths = {name: values.astype(np.float32, copy=False) for name, values in paths.items()}
@@ -133,13 +133,13 @@ class _Tries:
 
     def build_shard(self, packed: pa.Table) -> Iterator[pa.RecordBatch]:
         shard, id_range = packed["shard"][0].as_py(), self.unigrams.distinct + 2
-        id_type = np.min_scalar_type(-id_range)
+        id_type = np.min_scalar_type(-id_range - 1)
         paths = np.concatenate([unpack_lists(part["ids"])[0].astype(id_type) for part in _in_portions(packed)])
         weights = unpack_lists(packed["counts"])[0].astype(np.int32)
         builder, nodes, hashes = _TrieBuilder(self.unigrams, self.order), np.int64(0), np.zeros(1, np.uint64)
         for depth in range(self.order):
             keys, nodes = distinct_and_codes(nodes * np.int64(id_range) + paths[depth :: self.order])
-            parents, ids = np.divmod(keys, id_range)
+            parents, ids = (keys // id_range).astype(np.int32), (keys % id_range).astype(id_type)
             counts = np.bincount(nodes, weights).astype(np.float32)
             if depth < self.order - 1:
                 # A shard sees every occurrence of its nodes, except of the frequent ones.

@@ -42,9 +42,9 @@ class Level:
     def link(parents: np.ndarray, ids: np.ndarray, parent_count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``pointers`` and ``labels`` of nodes that are sorted by parent and id."""
         pointers = offsets_of(np.bincount(parents, minlength=parent_count))
-        is_first_child = np.diff(parents, prepend=-1) > 0
-        labels = offsets_of(np.where(is_first_child, ids + 1, np.diff(ids, prepend=0)))
-        return EliasFano.encode(pointers).words, EliasFano.encode(labels).words
+        steps, first_children = np.diff(ids, prepend=ids[:1]), run_offsets(parents)[:-1]
+        steps[first_children] = ids[first_children] + 1
+        return EliasFano.encode(pointers).words, EliasFano.encode(offsets_of(steps)).words
 
 
 class NgramTrie:

@@ -44,6 +44,12 @@ def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
     return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def _then_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Workers are reused, and Arrow would otherwise keep one step's memory while NumPy needs it."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def map_partitions(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -51,7 +57,7 @@ def map_partitions(
 ) -> DataFrame:
     """Stream each partition through ``work``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, from_arrow_schema(schema))
+    return rows.mapInArrow(lambda batches: _then_release(work(batches)), from_arrow_schema(schema))
 
 
 def map_groups(
@@ -60,7 +66,7 @@ def map_groups(
     """Hand each group to ``work`` whole. The caller sees to it that groups are of bounded size."""
     ship_library(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(
-        lambda group: pa.Table.from_batches(work(group), schema), from_arrow_schema(schema)
+        lambda group: pa.Table.from_batches(_then_release(work(group)), schema), from_arrow_schema(schema)
     )
 
 
@@ -75,7 +81,7 @@ def map_cogroups(
     ship_library(left.sparkSession)
     paired = left.groupBy(*keys).cogroup(right.groupBy(*keys))
     return paired.applyInArrow(
-        lambda ours, theirs: pa.Table.from_batches(work(ours, theirs), schema), from_arrow_schema(schema)
+        lambda ours, theirs: pa.Table.from_batches(_then_release(work(ours, theirs)), schema), from_arrow_schema(schema)
     )
 
 

@@ -34,14 +34,18 @@ def _translation(word: str) -> bytes:
     return bytes(byte if re.fullmatch(word, chr(byte)) else _SPACE for byte in lowered)
 
 
+def _spare_spaces(data: np.ndarray) -> np.ndarray:
+    """The places of the spaces that do not directly follow a word."""
+    is_spare = data == _SPACE
+    is_spare[1:] &= data[:-1] == _SPACE
+    return np.flatnonzero(is_spare)
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, word: str) -> Words:
     """The matches of ``word``, a repeated character class that leaves out only ASCII characters."""
-    raw, text_ends = binary_parts(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
-    data = np.frombuffer(raw.tobytes().translate(_translation(word)), np.uint8)
-    is_space = data == _SPACE
-    is_spare = is_space.copy()
-    is_spare[1:] &= is_space[:-1]
-    data = data[~is_spare]
-    byte_offsets = np.concatenate([[0], np.flatnonzero(data == _SPACE) + 1])
-    text_ends = text_ends - np.searchsorted(np.flatnonzero(is_spare), text_ends)
-    return Words(data, byte_offsets, np.searchsorted(byte_offsets, text_ends))
+    data, text_ends = binary_parts(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
+    data = np.frombuffer(data.tobytes().translate(_translation(word)), np.uint8)
+    spare = _spare_spaces(data)
+    data = np.delete(data, spare)
+    byte_offsets = np.flatnonzero(np.concatenate([[True], data == _SPACE]))
+    return Words(data, byte_offsets, np.searchsorted(byte_offsets, text_ends - np.searchsorted(spare, text_ends)))
