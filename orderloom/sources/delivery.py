@@ -55,10 +55,12 @@ class Delivery:
         if self.format == "parquet":
             return self._read_parquet(spark)
         rows, bad_lines = self.parse(self.lines(spark.read))
-        _, set_aside = run_together(spark, lambda: bad_lines.write.parquet(quarantine, "append"), bad_lines.count)
+        _, set_aside, has_no_rows = run_together(
+            spark, lambda: bad_lines.write.parquet(quarantine, "append"), bad_lines.count, rows.isEmpty
+        )
         if set_aside:
             report = f"{set_aside} unreadable lines were quarantined at {quarantine}"
-            if rows.isEmpty():
+            if has_no_rows:
                 raise LoadError(f"the delivery has no readable line; {report}")
             logger.warning(report)
         return rows
