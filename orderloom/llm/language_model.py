@@ -47,7 +47,7 @@ from orderloom.llm.ngram_counts import (
     paths_of,
     token_blocks,
 )
-from orderloom.llm.ngram_trie import Level, NgramTrie, quantize
+from orderloom.llm.ngram_trie import Level, Matches, NgramTrie, quantize
 from orderloom.llm.tasks import batch_of, map_groups, map_partitions, shuffles_freed
 from orderloom.llm.vocabulary import BOUNDARY, EncodedCorpus, encode_corpus
 from orderloom.scratch import new_path
@@ -85,28 +85,34 @@ def prior_strength(counts: np.ndarray) -> np.ndarray:
 
 
 class _TrieBuilder:
-    """Smooths and encodes nodes level by level, keeping the sums along each node's path."""
+    """Smooths and encodes nodes level by level.
+
+    For each node (w, v, u) of the last level it keeps the formula's numerator over m(v), the
+    counts in the next word's denominator, m(w) and m(v).
+    """
 
     def __init__(self, unigrams: Unigrams, order: int):
         self._unigrams, self._order = unigrams, order
-        self._paths: dict[str, np.ndarray] = {}
+        self._numerator = self._next_counts = self._word_prior = self._context_prior = np.empty(0, np.float32)
         self.levels: list[Level] = []
 
     def add_level(self, parents: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
-        links = Level.link(parents, ids, len(self.levels[-1].probability_codes) if self.levels else 1)
-        paths = {name: self._paths.pop(name)[parents] for name in list(self._paths)}
-        if not self.levels:
-            paths = {"probability": self._unigrams.probability(counts), "seen": 0, "own_m": prior_strength(counts)}
+        """Add the nodes of the next depth, sorted by parent and id."""
+        depth, counts = len(self.levels) + 1, counts.astype(np.float32, copy=False)
+        links = Level.link(parents, ids, parent_count=max(len(self._numerator), 1))
+        if depth == 1:
+            self._numerator = self._unigrams.probability(counts)
+            self._next_counts, self._word_prior = counts, prior_strength(counts)
         else:
-            if len(self.levels) == 1:
-                paths["context_m"] = prior_strength(self._unigrams.count(ids))
-            paths["probability"] += counts / paths["context_m"]
-        paths["seen"] += counts
-        is_deepest = len(self.levels) == self._order - 1
-        backoffs = np.empty(0) if is_deepest else -np.log10(1 + paths["seen"] / paths["own_m"])
-        probabilities = np.log10(paths["probability"])
-        self.levels.append(Level(*links, *quantize(probabilities, counts), *quantize(backoffs, counts)))
-        self._paths = {name: values.astype(np.float32, copy=False) for name, values in paths.items()}
+            self._context_prior = (
+                prior_strength(self._unigrams.count(ids).astype(np.float32))
+                if depth == 2
+                else self._context_prior[parents]
+            )
+            self._numerator = self._numerator[parents] + counts / self._context_prior
+            self._next_counts, self._word_prior = self._next_counts[parents] + counts, self._word_prior[parents]
+        backoffs = -np.log10(1 + self._next_counts / self._word_prior) if depth < self._order else np.empty(0)
+        self.levels.append(Level(*links, *quantize(np.log10(self._numerator), counts), *quantize(backoffs, counts)))
 
 
 @dataclass(frozen=True)
@@ -180,16 +186,19 @@ class _Tries:
                     scores = binary_array(sums.view(np.uint8), sums.itemsize * text_offsets)
                     yield batch_of(_REPLIES, len(asked), block=asked["block"], rows=asked["rows"], scores=scores)
 
-    def _token_scores(self, trie: NgramTrie, frequent: NgramTrie, paths: np.ndarray) -> np.ndarray:
-        matches = trie.longest_match(paths)
-        short = np.flatnonzero(matches[0] < self.order - 1)
-        of_frequent = frequent.longest_match(paths[short])
-        is_longer = of_frequent[0] > matches[0][short]
-        for own, other in zip(matches, of_frequent):
-            own[short[is_longer]] = other[is_longer]
-        depths, probabilities, backoffs = matches
-        probabilities[depths == 0] = np.log10(self.unigrams.probability(0))
-        return probabilities + backoffs * (paths[:, 0] != BOUNDARY)
+    def _token_scores(self, shard: NgramTrie, frequent: NgramTrie, paths: np.ndarray) -> np.ndarray:
+        """Score by the longest match. A shard may lack a frequent suffix, so short matches try those too."""
+
+        def score(matches: Matches, words: np.ndarray) -> np.ndarray:
+            known = matches.probabilities + matches.backoffs * (words != BOUNDARY)
+            return np.where(matches.depths > 0, known, np.log10(self.unigrams.probability(0)))
+
+        in_shard = shard.longest_match(paths)
+        scores, short = score(in_shard, paths[:, 0]), np.flatnonzero(in_shard.depths < self.order - 1)
+        in_frequent = frequent.longest_match(paths[short])
+        is_longer = in_frequent.depths > in_shard.depths[short]
+        scores[short[is_longer]] = score(in_frequent, paths[short, 0])[is_longer]
+        return scores
 
 
 def _in_portions(packed: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
@@ -215,17 +224,16 @@ def _score_unigrams(unigrams: Unigrams, batches: Iterator[pa.RecordBatch]) -> It
         )
 
 
+def _with_arrays(fields: dict) -> dict:
+    lists = {name: value for name, value in fields.items() if isinstance(value, list)}
+    return fields | {name: np.array(value, "u8" if name == "hashes" else "i8") for name, value in lists.items()}
+
+
 class LanguageModel:
     """A model in the folder that :meth:`train` wrote, which all executors must be able to read."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def with_arrays(fields: dict) -> dict:
-            return {
-                name: np.array(value, np.uint64 if name == "hashes" else np.int64) if isinstance(value, list) else value
-                for name, value in fields.items()
-            }
-
-        stored = json.loads(files.read_text(spark, f"{folder}/model.json"), object_hook=with_arrays)
+        stored = json.loads(files.read_text(spark, f"{folder}/model.json"), object_hook=_with_arrays)
         self.unigrams = Unigrams(**stored["unigrams"])
         self.vocabulary = spark.read.schema("word binary, id bigint, count bigint").parquet(f"{folder}/vocabulary")
         sharding = Sharding(**stored["sharding"])

@@ -7,6 +7,7 @@ successor search relative to its context's base.
 """
 
 from dataclasses import dataclass, fields
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,14 @@ class Level:
         return EliasFano.encode(pointers).words, EliasFano.encode(offsets_of(steps)).words
 
 
+class Matches(NamedTuple):
+    """Per path: the depth reached, the probability stored there and the last back-off weight on the way."""
+
+    depths: np.ndarray
+    probabilities: np.ndarray
+    backoffs: np.ndarray
+
+
 class NgramTrie:
     def __init__(self, levels: list[Level]):
         self.levels = levels
@@ -77,12 +86,8 @@ class NgramTrie:
         found, is_equal = labels.successor(bases + (questions - parents * id_range) + 1)
         return (found * (is_equal & (found <= ends)) - 1).take(question_of)
 
-    def longest_match(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Follow each row of ids as far as the trie has it.
-
-        Returns the depth reached, the probability stored there and the last back-off weight on the
-        way. All three are 0 for a path whose first id is missing.
-        """
+    def longest_match(self, paths: np.ndarray) -> Matches:
+        """Follow each row of ids as far as the trie has it. If its first id is missing, all is 0."""
         count = len(paths)
         depths, probabilities, backoffs = np.zeros(count, np.int8), np.zeros(count), np.zeros(count)
         matched, nodes = np.arange(count), np.zeros(count, np.int64)
@@ -96,4 +101,4 @@ class NgramTrie:
             probabilities[matched] = level.probabilities.take(level.probability_codes[nodes])
             if len(level.backoff_codes):
                 backoffs[matched] = level.backoffs.take(level.backoff_codes[nodes])
-        return depths, probabilities, backoffs
+        return Matches(depths, probabilities, backoffs)
