@@ -4,6 +4,8 @@ Two fixed rules reject texts that are too short or too repetitive. Further rules
 labelled documents as a decision list.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,19 @@ def _extra_copies(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _may_repeat_a_window(words: Column) -> Column:
+    """A cheap test that clears most texts. It hashes runs of 2, 4 and 8 words, each from two halves."""
+
+    def doubled(length: int, runs: Column) -> Column:
+        following = F.slice(runs, length + 1, F.size(runs))
+        return F.zip_with(runs, following, lambda first, second: F.xxhash64(first, second))
+
+    runs = words
+    for doubling in range(REPEAT_WINDOW.bit_length() - 1):
+        runs = let(runs, partial(doubled, 1 << doubling))
+    return let(runs, _extra_copies) > 0
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more."""
 
@@ -44,12 +59,12 @@ def _words_in_repeated_windows(words: Column) -> Column:
             F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         )
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        starts = let(F.sort_array(placed), repeated_starts)
-        return F.when(_extra_copies(windows) > 0, let(starts, covered)).otherwise(0)
-
-    return let(F.transform(indices(F.size(words) - (REPEAT_WINDOW - 1)), window_at), count)
+    windows = F.transform(
+        indices(F.size(words) - (REPEAT_WINDOW - 1)),
+        lambda start: F.struct(window_at(start).alias("window"), start.alias("start")),
+    )
+    count = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when(_may_repeat_a_window(words), count).otherwise(0)
 
 
 def text_statistics(text: Column) -> Column:
