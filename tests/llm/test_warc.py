@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from orderloom.llm.queries import archived_pages
+from orderloom.llm.queries_sql import ARCHIVED_PAGES
 from orderloom.llm.warc import normalize_archives, read_index, read_records, write_archives
 from orderloom.llm.warc_records import copy_as_members
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import assert_rows, frame, read_rows
 
 
@@ -28,7 +30,9 @@ def brute_force(pages):
 
 
 def test_pages_come_back_from_the_archives(spark, tables):
-    assert_rows(archived_pages(spark, tables), brute_force(read_rows(tables, "pages")))
+    records = archived_pages(spark, tables)
+    assert_rows(records, brute_force(read_rows(tables, "pages")))
+    assert_matches_sql(records, ARCHIVED_PAGES, tables)
 
 
 def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
