@@ -50,8 +50,8 @@ _VARIANT = "_variant"
 class CsvOptions:
     """How a delivery's files are written.
 
-    With ``multi_line``, quoted fields may hold line breaks; each file is then put together in one
-    task, so such files should be of moderate size. With ``decimal_integers``, ``4.0`` is a whole number.
+    With ``multi_line``, quoted fields may hold line breaks, which costs two shuffles of the lines.
+    With ``decimal_integers``, ``4.0`` is a whole number.
     """
 
     encoding: str = ENCODING
@@ -137,20 +137,34 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
 
     A line ends inside quotes or not, depending on how it began: it keeps that state, flips it or
     sets it. The state after a line thus follows from the last line that set it and the flips since.
+    Each split counts its records for both states that it could begin in. One summary per split then
+    settles which it is, so no task needs a whole file.
     """
-    in_order = Window.partitionBy(PATH).orderBy(SPLIT, SEQUENCE)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    in_split, in_file = Window.partitionBy(PATH, SPLIT).orderBy(SEQUENCE), Window.partitionBy(PATH).orderBy(SPLIT)
+    earlier_lines, earlier_splits = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (in_split, in_file))
     from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
     set_state = F.when(from_outside == from_inside, from_outside.cast("int") + flips)
-    is_open = (F.coalesce(F.last(set_state, ignorenulls=True).over(so_far), F.lit(0)) + flips) % 2
-    carried = [name for name in lines.columns if name not in (SPLIT, SEQUENCE, "line")]
-    return (
+    ends_record = [F.count_if((F.coalesce("last_set", F.lit(state)) + flips) % 2 == 0) for state in (0, 1)]
+    marked = materialize(
         lines.withColumn("from_outside", F.col("line").rlike(_ENDS_IN_QUOTES))
         .withColumn("from_inside", F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES))
-        .withColumn("flips", F.count_if(from_outside & ~from_inside).over(so_far))
-        .withColumn("is_open", is_open)
-        .withColumn("record", F.count_if(F.col("is_open") == 0).over(earlier))
+        .withColumn("flips", F.count_if(from_outside & ~from_inside).over(in_split))
+        .withColumn("last_set", F.last(set_state, ignorenulls=True).over(in_split))
+        .withColumn("records_in_split", F.array(*(ended.over(earlier_lines) for ended in ends_record)))
+    )
+    last_set_before = F.last(F.col("last_set") + flips, ignorenulls=True).over(earlier_splits)
+    beginnings = (
+        marked.groupBy(PATH, SPLIT)
+        .agg(F.max(flips), F.max_by("last_set", SEQUENCE), F.array(*ends_record))
+        .toDF(PATH, SPLIT, "own_flips", "last_set", "records")
+        .withColumn("flips", F.coalesce(F.sum("own_flips").over(earlier_splits), F.lit(0)))
+        .withColumn("state", ((F.coalesce(last_set_before, F.lit(0)) + flips) % 2).cast("int"))
+        .withColumn("records_before", F.coalesce(F.sum(F.get("records", "state")).over(earlier_splits), F.lit(0)))
+    )
+    carried = [name for name in lines.columns if name not in (SPLIT, SEQUENCE, "line")]
+    return (
+        marked.join(broadcast_if_small(beginnings.select(PATH, SPLIT, "state", "records_before")), [PATH, SPLIT])
+        .withColumn("record", F.col("records_before") + F.get("records_in_split", "state"))
         .groupBy(*carried, "record")
         .agg(F.sort_array(F.collect_list(F.struct(SPLIT, SEQUENCE, "line"))).alias("parts"))
         .select(
