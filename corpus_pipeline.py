@@ -8,6 +8,8 @@ All stages but the last return the columns that they were given. A null text cou
 without an id are treated like any others, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from orderloom.llm.queries import describe_pieces, read_table, training_labels
 from orderloom.llm.secret_scan import PLACEHOLDER, redact_secrets
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.scratch import new_path, short_lived_scratch, store
+from orderloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with short_lived_scratch(spark):
             docs = store(stage(spark, docs, sf_dir), result_path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    given = parser.parse_args()
+    run(build_session(), given.tables).write.parquet(given.output)
