@@ -2,8 +2,8 @@
 
 Each task keeps a fixed number of windows open and puts every piece into the one that it fits best.
 When it fits none, the fullest window is emitted to make room (Csirik and Johnson, "Bounded Space
-On-Line Bin Packing: Best Is Better than First", 2001). What the tasks are left with is merged by
-the same rule, a bounded number of tasks at a time.
+On-Line Bin Packing: Best Is Better than First", 2001). At the end, a task pours its half-empty
+windows together, and the one window that each task is left with is merged with those of others.
 """
 
 import bisect
@@ -83,14 +83,14 @@ class Window:
 
 
 def best_fit(pieces: Iterable[Piece], length: int, open_windows: int, max_padding: int) -> Iterator[Window]:
-    """Pack pieces of at most ``length`` ids.
+    """Pack pieces of at most ``length`` ids. One that fills a window needs no open one.
 
     Only the windows that are open when the pieces end can have more room than ``max_padding``.
     """
     by_room: list[Window] = []
     room = attrgetter("room")
     for piece in pieces:
-        if len(by_room) == open_windows and by_room[-1].room < piece.length:
+        if len(by_room) == open_windows and by_room[-1].room < piece.length < length:
             fullest = by_room.pop(0)
             if (spare := fullest.room) > max_padding:
                 fullest.add(piece.part(0, spare))
@@ -106,6 +106,17 @@ def best_fit(pieces: Iterable[Piece], length: int, open_windows: int, max_paddin
     yield from by_room
 
 
+def _pack(pieces: Iterable[Piece], settings: Packing) -> Iterator[Window]:
+    """Pack by best fit, then pour the windows that stayed too empty through a single one."""
+    loose: list[Piece] = []
+    for window in best_fit(pieces, settings.length, settings.open_windows, settings.max_padding):
+        if window.room > settings.max_padding:
+            loose += window.pieces
+        else:
+            yield window
+    yield from best_fit(loose, settings.length, 1, settings.max_padding)
+
+
 def _emit(windows: Iterable[Window], level: int, group: int, max_room: int) -> Iterator[pa.RecordBatch]:
     """Number the windows that are full enough, and mark the pieces of the others as left over."""
 
@@ -132,23 +143,15 @@ def _tokenize(batches: Iterable[pa.RecordBatch], tokenizer: str, settings: Packi
 
 
 def _pack_partition(tokenizer: str, settings: Packing, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = _tokenize(batches, tokenizer, settings)
-    windows = best_fit(pieces, settings.length, settings.open_windows, settings.max_padding)
+    windows = _pack(_tokenize(batches, tokenizer, settings), settings)
     return _emit(windows, 0, TaskContext.get().partitionId(), settings.max_padding)
 
 
 def _merge_leftovers(settings: Packing, level: int, is_last: bool, leftovers: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Pack longest first, then pour the windows that stay too empty through a single one."""
     pieces = map(Piece, *(leftovers[name].to_pylist() for name in Piece._fields))
     longest_first = sorted(pieces, key=lambda piece: (-piece.length, piece.doc_id or 0, piece.start))
-    windows = list(best_fit(longest_first, settings.length, len(longest_first), settings.max_padding))
-    loose = [piece for window in windows if window.room > settings.max_padding for piece in window.pieces]
-    merged = itertools.chain(
-        (window for window in windows if window.room <= settings.max_padding),
-        best_fit(loose, settings.length, 1, settings.max_padding),
-    )
     max_room = settings.length if is_last else settings.max_padding
-    return _emit(merged, level, leftovers["left_by"][0].as_py(), max_room)
+    return _emit(_pack(longest_first, settings), level, leftovers["left_by"][0].as_py(), max_room)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, settings: Packing = Packing()) -> DataFrame:

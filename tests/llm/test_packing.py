@@ -1,3 +1,4 @@
+import json
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
@@ -16,7 +17,7 @@ from tests.llm.corpora import frame, prose, read_rows
 
 DEFINITION = read_definition()
 TOKENIZER = Tokenizer.from_str(DEFINITION)
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "\x1c", "'s", "'", "the", "É", "ß", "42", "!!", "漢", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u0085\u2003\x1c'Éß漢", "  ", "'s", "the", "42", "!!", "<|endoftext|>"]
 
 
 def ids_of(text):
@@ -41,6 +42,14 @@ def test_block_encoding_equals_encoding_each_text(texts):
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [ids_of(text)[:-1].tolist() for text in texts]
 
 
+def test_ids_need_not_follow_the_order_of_the_merges():
+    definition, text = json.loads(DEFINITION), prose(1, 200)
+    vocabulary = definition["model"]["vocab"]
+    vocabulary |= {token: 50_000 - number for token, number in vocabulary.items() if number <= 50_000}
+    ids, _ = block_encoder(json.dumps(definition)).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(json.dumps(definition)).encode(text).ids
+
+
 def test_every_id_lies_in_exactly_one_piece(spark, tables):
     pieces = packing_layout(spark, tables).collect()
     docs, depth = defaultdict(list), Counter()
@@ -78,8 +87,9 @@ def test_leftovers_of_many_tasks_are_merged_level_by_level(spark):
         ([5, 7, 3, 5], 9, [[7, 3], [5, 5]]),
         ([6, 8, 7, 4], 9, [[8], [6, 4], [7]]),
         ([6, 8, 7, 4], 1, [[8, 2], [6, 4], [5]]),
+        ([6, 8, 10, 2], 1, [[10], [8, 2], [6]]),
     ],
-    ids=["tightest window", "fullest is emitted", "cut to fill"],
+    ids=["tightest window", "fullest is emitted", "cut to fill", "full piece"],
 )
 def test_two_open_windows_by_hand(lengths, max_padding, windows):
     pieces = [Piece(n, 0, length, bytes(4 * length)) for n, length in enumerate(lengths)]
