@@ -5,7 +5,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -17,7 +17,7 @@ from orderloom.llm.tasks import batch_of, map_partitions, text_blocks
 from orderloom.llm.words import split_words
 from orderloom.operators.components import connected_components
 from orderloom.operators.rows import keep_first
-from orderloom.operators.skew import SALTS, with_group_minimum
+from orderloom.operators.skew import SALTS
 from orderloom.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -80,22 +80,25 @@ def near_duplicate_groups(
     """
     printed = materialize(fingerprints(docs, shingle_words))
     components = connected_components(hamming_links(printed, max_distance), "high", "low")
-
-    # Copies share a fingerprint, so they are salted, and only one row per salt looks up the group.
-    spread = ["fingerprint", "salt"]
-    salted = printed.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
-    groups = components.select(F.col("node").alias("fingerprint"), F.col("component").alias("group"))
-    lookup = materialize(salted.select(*spread).distinct().join(groups, "fingerprint"))
-    grouped = salted.join(lookup, spread, "left").select(
-        *printed.columns, F.coalesce("group", "fingerprint").alias("group")
+    grouped = _look_up(printed, components.toDF("fingerprint", "group"), default="fingerprint")
+    least_ids = (
+        grouped.groupBy("group")
+        .agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+        .drop("members")
     )
-    least = with_group_minimum(grouped.withColumn("rank", _id_rank()), ["group"], "rank", "least")
-    return least.select(*grouped.columns, F.col("least.doc_id").alias("component_id"))
+    return _look_up(grouped, materialize(least_ids), default="doc_id")
+
 
+def _look_up(docs: DataFrame, pairs: DataFrame, default: str) -> DataFrame:
+    """Add the second column of ``pairs``, matching on the first, or else the column ``default``.
 
-def _id_rank() -> Column:
-    """Orders documents by id, those without one last."""
-    return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id")
+    Very many documents may share a key, so they are salted, and each salt gets a copy of the pair.
+    """
+    key, value = pairs.columns
+    salted = docs.withColumn("salt", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SALTS)))
+    copies = materialize(salted.select(key, "salt").distinct().join(pairs, key))
+    return salted.join(copies, [key, "salt"], "left").select(*docs.columns, F.coalesce(value, default).alias(value))
 
 
 def drop_near_duplicates(
