@@ -23,13 +23,14 @@ from orderloom.llm.arrays import (
     ranges,
     run_offsets,
     slices_by_weight,
+    sort_with_order,
     unpack_rising_lists,
 )
 from orderloom.llm.documents import text_hash, whole_text
 from orderloom.llm.expressions import BARE_WORD
 from orderloom.llm.tasks import batch_of, map_cogroups, map_partitions, text_blocks
 from orderloom.llm.words import split_words
-from orderloom.scratch import materialize, materialize_and_measure, new_path, store
+from orderloom.scratch import broadcast_if_small, materialize, materialize_and_measure, new_path, store
 
 SHARD_BYTES = 8 * 2**20
 PHRASES_PER_TASK = 200_000
@@ -72,7 +73,7 @@ def _invert(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for shard, block in enumerate(text_blocks(batches, shard_bytes), TaskContext.get().partitionId() << 32):
         words = split_words(block["text"], BARE_WORD)
         terms, codes = words.encode()
-        by_term = np.sort((codes.astype(np.int64) << _POSITION_BITS) | np.arange(len(codes))).astype(np.int32)
+        _, by_term = sort_with_order(codes)
         yield _posting_lists(shard, terms, by_term, offsets_of(np.bincount(codes)))
         yield _posting_lists(shard, pa.array([_DOCUMENT_START]), words.text_offsets[:-1], offsets_of([len(block)]))
         yield batch_of(
@@ -224,7 +225,7 @@ class PositionalIndex:
         frequencies = lists.groupBy("block", "term").agg(F.sum("frequency").alias("frequency"))
         by_rarest_term = materialize(
             phrases.withColumn("term", F.explode("terms"))
-            .join(frequencies, ["block", "term"], "left")
+            .join(broadcast_if_small(frequencies), ["block", "term"], "left")
             .groupBy(*phrases.columns)
             .agg(F.min_by("term", F.coalesce("frequency", F.lit(0))).alias("term"))
         )
