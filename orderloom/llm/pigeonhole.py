@@ -31,7 +31,6 @@ _ROWS_PER_BATCH = 2**18
 
 _BIT_PAIRS = pa.schema([("pair", pa.int32()), ("both_set", pa.int64())])
 _PROBES = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("fingerprint", pa.int64())])
-_LINKS = pa.schema([("high", pa.int64()), ("low", pa.int64())])
 
 Part = tuple[int, ...]
 
@@ -187,25 +186,8 @@ def _meet_half_way(fingerprints: DataFrame, distance: int) -> DataFrame:
     )
 
 
-def _spanning_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge a batch's linked sets and tie each member to the least one that it reaches."""
-    for batch in batches:
-        linked = batch["linked"]
-        sizes = linked.value_lengths().to_numpy()
-        nodes, members = np.unique(linked.flatten().to_numpy(), return_inverse=True)
-        firsts = members[np.cumsum(sizes) - sizes].repeat(sizes)
-        root = np.arange(len(nodes))
-        while (root[members] != root[firsts]).any():
-            ends = root[members], root[firsts]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-            while (root != root[root]).any():
-                root = root[root]
-        tied = np.flatnonzero(root != np.arange(len(nodes)))
-        yield batch_of(_LINKS, len(tied), high=nodes[tied], low=nodes[root[tied]])
-
-
 def hamming_links(rows: DataFrame, distance: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """Edges ``high``, ``low`` that connect what chains of close ``fingerprint`` values connect.
+    """Arrays of ``linked`` values that connect just what chains of close ``fingerprint`` values do.
 
     Equal fingerprints are one node. Probes are verified against buckets of at most ``max_bucket``
     members. The fingerprints that lie in or probe a larger bucket are linked by enumeration
@@ -237,7 +219,7 @@ def hamming_links(rows: DataFrame, distance: int, max_bucket: int = MAX_BUCKET)
         .where(F.exists("members", is_close_and_lower))
         .select(F.array_append(F.filter("members", is_close_and_lower), fingerprint).alias("linked"))
     )
-    if not crowded.isEmpty():
-        dense = index.unionByName(probes).join(crowded, bucket, "left_semi").select(fingerprint).distinct()
-        linked = linked.unionByName(_meet_half_way(dense, distance))
-    return map_partitions(linked, _spanning_stars, _LINKS)
+    if crowded.isEmpty():
+        return linked
+    dense = index.unionByName(probes).join(crowded, bucket, "left_semi").select(fingerprint).distinct()
+    return linked.unionByName(_meet_half_way(dense, distance))

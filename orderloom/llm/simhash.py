@@ -12,10 +12,10 @@ from xxhash import xxh64_intdigest
 from orderloom.llm.arrays import ranges
 from orderloom.llm.documents import document_key, keyed_rows, text_hash, whole_text
 from orderloom.llm.expressions import SPACED_WORD
+from orderloom.llm.link_groups import link_groups
 from orderloom.llm.pigeonhole import hamming_links
 from orderloom.llm.tasks import batch_of, map_partitions, text_blocks
 from orderloom.llm.words import split_words
-from orderloom.operators.components import connected_components
 from orderloom.operators.rows import keep_first
 from orderloom.operators.skew import SALTS
 from orderloom.scratch import materialize
@@ -79,7 +79,7 @@ def near_duplicate_groups(
     ``component_id`` its least ``doc_id``, which is null only if no member has an id.
     """
     printed = materialize(fingerprints(docs, shingle_words))
-    components = connected_components(hamming_links(printed, max_distance), "high", "low")
+    components = link_groups(hamming_links(printed, max_distance))
     grouped = _look_up(printed, components.toDF("fingerprint", "group"), default="fingerprint")
     least_ids = (
         grouped.groupBy("group")

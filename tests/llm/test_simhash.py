@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from orderloom.llm.link_groups import link_groups
 from orderloom.llm.pigeonhole import allocate_thresholds, group_correlated_bits, hamming_links
 from orderloom.llm.queries import read_table, simhash_groups
 from orderloom.llm.simhash import drop_near_duplicates
+from orderloom.session import changed_settings
 from tests.llm.corpora import ODD_DOCUMENTS, assert_rows, lowered, read_rows, spaced_words
 
 
@@ -68,10 +70,21 @@ def test_no_link_is_lost_among_skewed_fingerprints(spark, distance, max_bucket):
         values.append(near ^ sum(1 << bit for bit in draw.sample(range(3, 64, 3), draw.randint(1, 4))))
     signed = {value - (value >> 63 << 64) for value in values}
     rows = spark.createDataFrame([(value,) for value in signed] * 2, "fingerprint bigint")
-    links = hamming_links(rows, distance, max_bucket).collect()
+    links = link_groups(hamming_links(rows, distance, max_bucket)).collect()
     assert groups_of(signed, links) == groups_of(signed, close_pairs(signed, distance))
 
 
+def test_chains_and_hubs_that_span_many_tasks_become_groups(spark):
+    draw = random.Random(7)
+    nodes = [draw.randrange(-(2**63), 2**63) for _ in range(900)]
+    chain, (hub, *spokes) = nodes[:600], nodes[600:]
+    links = [*zip(chain, chain[1:]), *((hub, spoke) for spoke in spokes)]
+    sets = spark.createDataFrame([(link,) for link in links], "linked array<bigint>").repartition(9)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        groups = link_groups(sets, nodes_per_task=100)
+    assert_rows(groups, [(node, min(own)) for own in (chain, nodes[600:]) for node in own if node > min(own)])
+
+
 def test_thresholds_are_the_cheapest_that_the_pigeonhole_principle_allows():
     costs = np.random.default_rng(0).random((3, 5, 50)).cumsum(axis=1)
     costs[:, 0] = 0
