@@ -215,19 +215,20 @@ class PositionalIndex:
         phrases' terms are shuffled. More than ``phrases_per_task`` phrases are searched in blocks.
         """
         typed = phrases.select(F.col("item_id").cast("string"), F.col("terms").cast("array<binary>"))
-        phrases, seen = materialize_and_measure(typed.distinct(), rows=F.count("*"))
+        phrases, seen = materialize_and_measure(typed, rows=F.count("*"))
         blocks = max(math.ceil(seen["rows"] / phrases_per_task), 1)
         phrases = phrases.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
 
         with_starts = F.array_append("terms", F.lit(_DOCUMENT_START).cast("binary"))
-        wanted = materialize(phrases.select("block", F.explode(with_starts).alias("term")).distinct())
-        lists = materialize(self.postings.join(wanted, "term"))
+        wanted = phrases.select("block", F.explode(with_starts).alias("term")).distinct()
+        lists = materialize(self.postings.join(materialize(wanted.coalesce(blocks)), "term"))
         frequencies = lists.groupBy("block", "term").agg(F.sum("frequency").alias("frequency"))
         by_rarest_term = materialize(
             phrases.withColumn("term", F.explode("terms"))
-            .join(broadcast_if_small(frequencies), ["block", "term"], "left")
+            .join(broadcast_if_small(frequencies.coalesce(blocks)), ["block", "term"], "left")
             .groupBy(*phrases.columns)
             .agg(F.min_by("term", F.coalesce("frequency", F.lit(0))).alias("term"))
+            .coalesce(blocks)
         )
         shards = lists.select(*(F.col(name).alias(name) for name in ("shard", "block", "term")))
         asked = shards.join(by_rarest_term, ["block", "term"]).drop("term")
