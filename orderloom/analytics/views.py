@@ -1,5 +1,6 @@
 """The joins through the snowflake that the reports share."""
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from orderloom.feed import ORDER_DATE
 from orderloom.functions.numbers import sum_or_zero
 from orderloom.model import Table
 from orderloom.operators.rows import keep_first
+from orderloom.operators.skew import look_up
 
 Tables = Mapping[str, DataFrame]
 
@@ -84,15 +86,17 @@ def with_names(items_and_orders: DataFrame, tables: Tables) -> DataFrame:
         **{lookup.key: tables[lookup.name] for lookup in model.ORDER_LOOKUPS},
     }
     for key, branch in branches.items():
-        items_and_orders = items_and_orders.join(branch, key, "left")
+        items_and_orders = look_up(items_and_orders, branch, [key], [model.ITEMS.key])
     return items_and_orders
 
 
 def wide_items(tables: Tables) -> DataFrame:
     """One row per item with every name that its references lead to; none is dropped or doubled."""
-    wide = with_names(items_with_orders(tables, *model.ORDERS.columns[1:], how="left"), tables)
+    customers = tables[model.CUSTOMER.name].select(model.CUSTOMER.key, model.SEGMENT.key)
+    facts = items_with_orders(tables, *model.ORDERS.columns[1:], how="left")
+    wide = with_names(facts, ChainMap({model.CUSTOMER.name: customers}, tables))
     for table in (model.CATEGORY, model.DEPARTMENT):
-        wide = wide.join(_one_row_per_key(tables, table), table.key, "left")
+        wide = look_up(wide, _one_row_per_key(tables, table), [table.key], [model.ITEMS.key])
     named = (*model.ORDER_LOOKUPS, *reversed(model.PLACES), model.SEGMENT)
     return wide.select(
         "order_item_id",

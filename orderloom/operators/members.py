@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import tidy_label
 from orderloom.model import SNOWFLAKE, Table
 from orderloom.operators.columns import stack, union_all
+from orderloom.operators.skew import look_up
 from orderloom.scratch import materialize
 
 MEMBER_COLUMNS = ("dim_name", "member_id", "member_name", "parent_id")
@@ -131,12 +132,11 @@ def key_map(
     )
 
 
-def attach_keys(rows: DataFrame, key_maps: Sequence[DataFrame]) -> DataFrame:
+def attach_keys(rows: DataFrame, key_maps: Sequence[DataFrame], row_id: str) -> DataFrame:
     """Add each map's last column, matching on its other columns. No match gives null.
 
-    Spark broadcasts a map whose files are small enough; otherwise it shuffles both sides and
-    splits the partitions of hot labels.
+    A small map is broadcast. With a large one, the rows of a hot label are spread out by ``row_id``.
     """
     for keys in key_maps:
-        rows = rows.join(keys, keys.columns[:-1], "left")
+        rows = look_up(rows, keys, keys.columns[:-1], [row_id])
     return rows

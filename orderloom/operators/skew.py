@@ -1,15 +1,21 @@
-"""Handing a group's minimum back to its rows without gathering the group in one task."""
+"""Joins that hand a value to all rows of a key without gathering those rows in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.scratch import materialize
+from orderloom import files
+from orderloom.operators.rows import all_present
+from orderloom.scratch import materialize, materialize_and_measure
 
 SALTS = 4096
 """A hot group is spread over this many join keys."""
 
+LOOK_UP_BYTES_SETTING = "spark.orderloom.lookUp.broadcastBytes"
+_LOOK_UP_BYTES = 16 * 2**20
+
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the column ``name``: the least ``value`` among the rows with the same ``keys``.
@@ -37,3 +43,43 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: s
     return salted.join(materialize(answers), [*keys, "_salt"], "left").select(
         *rows.columns, F.coalesce("_least", value).alias(name)
     )
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` of few rows per key, however many of ``rows`` share a key.
+
+    The table is broadcast if the files that it reads, or else those that it makes when written
+    out, take at most ``spark.orderloom.lookUp.broadcastBytes``. Beyond that, hot keys are salted by
+    the columns ``spread_by``, which should vary within a key. Both ways give the same rows, and
+    a null key matches nothing.
+    """
+    if not _reads_few_bytes(table):
+        table = materialize(table)
+        if not _reads_few_bytes(table):
+            return _salted_join(rows, table, list(keys), spread_by)
+    return rows.join(F.broadcast(table), list(keys), "left")
+
+
+def _reads_few_bytes(table: DataFrame) -> bool:
+    """False for a table without files, such as one in a database, since its size is unknown."""
+    spark, paths = table.sparkSession, table.inputFiles()
+    limit = int(spark.conf.get(LOOK_UP_BYTES_SETTING, str(_LOOK_UP_BYTES)))
+    return bool(paths) and all(total <= limit for total in accumulate(files.size(spark, path) for path in paths))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
+    """Give each key its share of the ``SALTS`` salts, and the table a copy of the key's rows per salt.
+
+    Fewer than ``SALTS`` keys can get more than one. That bounds both their list, which is
+    broadcast, and the number of copies. Null keys need no copy and take all salts.
+    """
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts, seen = materialize_and_measure(counted, rows=F.sum("_rows"))
+    shares = counts.select(*keys, F.ceil(SALTS * F.col("_rows") / (seen["rows"] or 1)).alias("_salts"))
+    hot = F.broadcast(shares.where(F.col("_salts") > 1))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*spread_by), F.when(all_present(keys), salts).otherwise(SALTS))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
+    copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")

@@ -82,7 +82,7 @@ def customers(
     """Each customer's first row, with the segment replaced by its key."""
     firsts = keep_first(rows, ["customer_id"], order_by)
     described = tidy(firsts.select(*model.CUSTOMER.columns[:-1], model.SEGMENT.label, *carry))
-    return attach_keys(described, [segment_keys]).select(*model.CUSTOMER.columns, *carry)
+    return attach_keys(described, [segment_keys], model.CUSTOMER.key).select(*model.CUSTOMER.columns, *carry)
 
 
 def orders(
@@ -101,7 +101,7 @@ def orders(
         *labels,
         as_flag(F.col("late_delivery_risk")).alias("late_delivery_risk"),
     )
-    return attach_keys(tidy(firsts), key_maps).select(*scope, *model.ORDERS.columns)
+    return attach_keys(tidy(firsts), key_maps, model.ORDERS.key).select(*scope, *model.ORDERS.columns)
 
 
 def items(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -74,7 +74,7 @@ def misplaced_orders(rows: DataFrame) -> DataFrame:
     ]
     orders = tidy(keep_first(rows, ["order_id"], [ROW_NO]))
     return (
-        attach_keys(orders, steps_up)
+        attach_keys(orders, steps_up, model.ORDERS.key)
         .where(F.array(*labels) != F.array(*chain))
         .select("order_id", *labels, *chain[1:])
     )

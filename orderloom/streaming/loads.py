@@ -10,6 +10,7 @@ from orderloom import model
 from orderloom.concurrency import run_together
 from orderloom.feed import ROW_NO, RUN_TS
 from orderloom.operators.conformance import conform
+from orderloom.operators.skew import look_up
 from orderloom.plans import silver
 from orderloom.plans.cleaning import PER_BATCH, accepted_rows
 from orderloom.plans.run import run_time
@@ -89,7 +90,7 @@ class ItemAppender(StreamingJob):
         checked = items
         for table in (model.CUSTOMER, model.PRODUCT):
             known = self.tables[table.name].select(table.key, F.lit(True).alias(table.name))
-            checked = checked.join(known, table.key, "left")
+            checked = look_up(checked, known, [table.key], [ROW_NO])
         unknown_product = F.col("product_id").isNotNull() & F.col(model.PRODUCT.name).isNull()
         outcome = (
             F.when(silver.has_unprefixable_id(), "bad_id")

@@ -11,7 +11,8 @@ from orderloom.model import Field
 from orderloom.operators import columns, conformance, constraints, ordered, rows
 from orderloom.operators.components import connected_components
 from orderloom.operators.merge import merge_by_key
-from orderloom.operators.skew import with_group_minimum
+from orderloom.operators.skew import LOOK_UP_BYTES_SETTING, look_up, with_group_minimum
+from orderloom.session import changed_settings
 from tests.builders import frame, stored_tables, values
 
 
@@ -183,3 +184,17 @@ def test_every_table_is_written_after_its_parents():
         written.update(generation)
     assert len(written) == 16
     assert sum(len(table.foreign_keys) for table in model.SNOWFLAKE.values()) == 15
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+@pytest.mark.parametrize("fact_count, member_count", [(60, 5), (0, 5), (60, 0)])
+def test_a_look_up_gives_the_rows_of_a_left_join(spark, broadcast_bytes, fact_count, member_count):
+    keys = itertools.cycle([(1, "a"), (1, "a"), (1, None), (2, "b"), (None, None), (3, "c")])
+    facts = frame(spark, "id int, key int, name string", [(n, *next(keys)) for n in range(fact_count)] * 2)
+    listed = [(1, "a", 10), (1, None, 11), (2, "b", 12), (2, "b", None), (4, "d", 14)]
+    members = frame(spark, "key bigint, name string, count int", listed[:member_count])
+    with changed_settings(spark, {LOOK_UP_BYTES_SETTING: broadcast_bytes}):
+        found = look_up(facts, members, ["key", "name"], ["id"])
+    expected = facts.join(members, ["key", "name"], "left")
+    assert found.dtypes == expected.dtypes
+    assert values(found) == values(expected)

@@ -7,16 +7,30 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics import views
 from orderloom.operators import ordered
-from orderloom.operators.skew import with_group_minimum
-from orderloom.queries import ingestion, maintenance, modelling, quality
+from orderloom.operators.skew import LOOK_UP_BYTES_SETTING, look_up, with_group_minimum
+from orderloom.queries import (
+    ingestion,
+    maintenance,
+    modelling,
+    modelling_sql,
+    quality,
+    quality_sql,
+    reports,
+    reports_sql,
+    streams,
+    streams_sql,
+)
+from orderloom.scratch import materialize
 from orderloom.session import changed_settings
 from tests.builders import values
+from tests.comparison import assert_matches_sql
 
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "16",
     ordered.ONE_RANGE_SETTING: "1000",
+    LOOK_UP_BYTES_SETTING: "0",
 }
 
 
@@ -67,6 +81,36 @@ def test_a_hot_group_gets_its_minimum_in_many_tasks(spark, skewed):
         assert largest_share(with_group_minimum(skewed, ["key"], "id", "least"), "least") < 0.1
 
 
+@pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
+def test_a_hot_or_null_key_is_looked_up_in_many_tasks(spark, skewed, hot_key):
+    table = spark.range(20_000).selectExpr("id AS key", "id AS found")
+    with changed_settings(spark, NO_SHORTCUTS | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = look_up(skewed.withColumn("key", F.expr(hot_key)), table, ["key"], ["id"])
+        assert largest_share(joined.fillna(0, "found"), "found") < 0.1
+
+
+def test_a_small_cut_of_a_large_table_is_broadcast(spark, skewed, plan_of):
+    large = materialize(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS found"))
+    with changed_settings(spark, NO_SHORTCUTS | {LOOK_UP_BYTES_SETTING: "20000"}):
+        assert "SortMergeJoin" in plan_of(look_up(skewed, large, ["key"], ["id"]))
+        assert "SortMergeJoin" not in plan_of(look_up(skewed, large.where("key < 5"), ["key"], ["id"]))
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (modelling.fact_order, modelling_sql.FACT_ORDER),
+        (quality.misplaced_orders, quality_sql.MISPLACED_ORDERS),
+        (reports.order_item_wide_view, reports_sql.ORDER_ITEM_WIDE_VIEW),
+        (streams.stream_fact_append, streams_sql.STREAM_FACT_APPEND),
+    ],
+    ids=["orders", "places", "view", "stream"],
+)
+def test_results_hold_when_no_dimension_can_be_broadcast(spark, data_dir, query, sql):
+    with changed_settings(spark, {LOOK_UP_BYTES_SETTING: "0"}):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
 def test_a_hot_group_is_scanned_in_many_tasks(spark, skewed):
     with changed_settings(spark, NO_SHORTCUTS):
         scanned = ordered.scan_in_order(skewed, ["key"], ["id"], place=ordered.position())
