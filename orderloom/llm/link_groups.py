@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.llm.tasks import batch_of, map_partitions
+from orderloom.operators.skew import look_up
 from orderloom.scratch import materialize_and_measure
 
 NODES_PER_TASK = 250_000
@@ -69,7 +70,7 @@ def link_groups(sets: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFr
         before, tasks = seen, math.ceil(seen.nodes / nodes_per_task)
         next_step = forest.select(F.col("node").alias("least"), F.col("least").alias("beyond"))
         linked = F.concat("lower", F.array("node", F.coalesce("beyond", "least"))).alias("linked")
-        jumped = forest.join(next_step, "least", "left").select(linked).coalesce(tasks)
+        jumped = look_up(forest, next_step, ["least"], ["node"]).select(linked).coalesce(tasks)
         forest, seen = _save(_contract(jumped).coalesce(tasks))
         if seen == before and not seen.forks:
             break

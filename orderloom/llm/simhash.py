@@ -17,7 +17,7 @@ from orderloom.llm.pigeonhole import hamming_links
 from orderloom.llm.tasks import batch_of, map_partitions, text_blocks
 from orderloom.llm.words import split_words
 from orderloom.operators.rows import keep_first
-from orderloom.operators.skew import SALTS
+from orderloom.operators.skew import look_up
 from orderloom.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -80,25 +80,21 @@ def near_duplicate_groups(
     """
     printed = materialize(fingerprints(docs, shingle_words))
     components = link_groups(hamming_links(printed, max_distance))
-    grouped = _look_up(printed, components.toDF("fingerprint", "group"), default="fingerprint")
+    grouped = _mapped(printed, components.toDF("fingerprint", "group"), default="fingerprint")
     least_ids = (
         grouped.groupBy("group")
         .agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
         .drop("members")
     )
-    return _look_up(grouped, materialize(least_ids), default="doc_id")
+    return _mapped(grouped, materialize(least_ids), default="doc_id")
 
 
-def _look_up(docs: DataFrame, pairs: DataFrame, default: str) -> DataFrame:
-    """Add the second column of ``pairs``, matching on the first, or else the column ``default``.
-
-    Very many documents may share a key, so they are salted, and each salt gets a copy of the pair.
-    """
+def _mapped(docs: DataFrame, pairs: DataFrame, default: str) -> DataFrame:
+    """Add the second column of ``pairs``, matching on the first, or else the column ``default``."""
     key, value = pairs.columns
-    salted = docs.withColumn("salt", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SALTS)))
-    copies = materialize(salted.select(key, "salt").distinct().join(pairs, key))
-    return salted.join(copies, [key, "salt"], "left").select(*docs.columns, F.coalesce(value, default).alias(value))
+    found = look_up(docs, pairs, [key], ["doc_id", "text_hash"])
+    return found.select(*docs.columns, F.coalesce(value, default).alias(value))
 
 
 def drop_near_duplicates(

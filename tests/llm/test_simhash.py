@@ -9,6 +9,7 @@ from orderloom.llm.link_groups import link_groups
 from orderloom.llm.pigeonhole import allocate_thresholds, group_correlated_bits, hamming_links
 from orderloom.llm.queries import read_table, simhash_groups
 from orderloom.llm.simhash import drop_near_duplicates
+from orderloom.operators.skew import LOOK_UP_BYTES_SETTING
 from orderloom.session import changed_settings
 from tests.llm.corpora import ODD_DOCUMENTS, assert_rows, lowered, read_rows, spaced_words
 
@@ -49,6 +50,11 @@ def test_groups_match_brute_force(spark, tables):
     assert_rows(simhash_groups(spark, tables), brute_force(read_rows(tables, "documents")))
 
 
+def test_groups_are_the_same_when_nothing_can_be_broadcast(spark, odd_tables):
+    with changed_settings(spark, {LOOK_UP_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(simhash_groups(spark, odd_tables), brute_force(ODD_DOCUMENTS))
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark, odd_tables):
     docs = read_table(spark, odd_tables, "documents")
     kept = drop_near_duplicates(docs)
@@ -74,13 +80,14 @@ def test_no_link_is_lost_among_skewed_fingerprints(spark, distance, max_bucket):
     assert groups_of(signed, links) == groups_of(signed, close_pairs(signed, distance))
 
 
-def test_chains_and_hubs_that_span_many_tasks_become_groups(spark):
+@pytest.mark.parametrize("look_ups", [{}, {LOOK_UP_BYTES_SETTING: "0"}], ids=["broadcast", "salted"])
+def test_chains_and_hubs_that_span_many_tasks_become_groups(spark, look_ups):
     draw = random.Random(7)
     nodes = [draw.randrange(-(2**63), 2**63) for _ in range(900)]
     chain, (hub, *spokes) = nodes[:600], nodes[600:]
     links = [*zip(chain, chain[1:]), *((hub, spoke) for spoke in spokes)]
     sets = spark.createDataFrame([(link,) for link in links], "linked array<bigint>").repartition(9)
-    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"} | look_ups):
         groups = link_groups(sets, nodes_per_task=100)
     assert_rows(groups, [(node, min(own)) for own in (chain, nodes[600:]) for node in own if node > min(own)])
 
