@@ -82,8 +82,7 @@ def active_customers(tables: Tables) -> DataFrame:
     One sketch is built per market and month, and longer periods merge those sketches.
     """
     monthly = (
-        views.dated_orders(tables)
-        .join(views.places(tables), "city_id", "left")
+        views.with_places(views.dated_orders(tables), tables)
         .groupBy("market_name", month_start(F.col(ORDER_DATE)).alias("month"))
         .agg(
             F.count("*").alias("order_count"),

@@ -26,9 +26,8 @@ def delivery_performance(tables: Tables) -> DataFrame:
     """
     group = ["shipping_mode_name", "region_name"]
     histogram = (
-        views.orders(tables)
+        views.with_places(views.orders(tables), tables, top=model.REGION)
         .join(tables[model.SHIPPING_MODE.name], model.SHIPPING_MODE.key, "left")
-        .join(views.places(tables, top=model.REGION), "city_id", "left")
         .withColumn("lead_days", lead_days())
         .groupBy(*group, "lead_days")
         .agg(

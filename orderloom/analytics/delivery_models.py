@@ -19,6 +19,7 @@ from orderloom.analytics.delivery import lead_days
 from orderloom.analytics.views import Tables
 from orderloom.feed import ORDER_DATE
 from orderloom.functions.dates import timestamp_literal
+from orderloom.operators.skew import look_up
 from orderloom.scratch import materialize, materialize_and_measure
 
 FEATURES = ("shipping_mode_id", "region_id", "weekday")
@@ -31,13 +32,10 @@ PENALTY = 4.0
 def _split(tables: Tables, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The orders before the cutoff and the others, each with what is known when ordering."""
     regions = views.places(tables, top=model.COUNTRY).select("city_id", "region_id")
+    orders = tables[model.ORDERS.name].withColumn("weekday", F.weekday(ORDER_DATE))
     is_past = F.col(ORDER_DATE) < timestamp_literal(cutoff)
     past, new = (
-        tables[model.ORDERS.name]
-        .where(period)
-        .dropDuplicates([model.ORDERS.key])
-        .join(regions, "city_id", "left")
-        .withColumn("weekday", F.weekday(ORDER_DATE))
+        look_up(orders.where(period).dropDuplicates([model.ORDERS.key]), regions, ["city_id"], [model.ORDERS.key])
         for period in (is_past, ~is_past)
     )
     return past, new

@@ -12,7 +12,7 @@ from orderloom.functions.dates import month_index, month_start
 from orderloom.functions.numbers import cents, safe_ratio, sum_or_zero
 from orderloom.operators.columns import listing, stack, union_all
 from orderloom.operators.ordered import group_total, position, scan_in_order, sum_before
-from orderloom.operators.rows import top_per_key
+from orderloom.operators.rows import all_present, top_per_key
 from orderloom.scratch import materialize, materialize_and_measure
 
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -40,12 +40,8 @@ def geography_rollup(tables: Tables) -> DataFrame:
     per_order = views.items(tables).groupBy("order_id").agg(
         F.count("*").alias("item_count"), _revenue(), _profit()
     )
-    located = (
-        views.orders(tables)
-        .join(per_order, "order_id")
-        .withColumn("order_count", F.lit(1))
-        .join(views.places(tables), "city_id", "left")
-    )
+    totalled = views.orders(tables).join(per_order, "order_id").withColumn("order_count", F.lit(1))
+    located = views.with_places(totalled, tables)
     no_member = {"member_id": F.lit(None).cast("bigint"), "member_name": F.lit(None).cast("string")}
     levels = {
         level.name: {
@@ -84,11 +80,10 @@ def monthly_category_sales(tables: Tables) -> DataFrame:
 
 def top_products(tables: Tables, count: int = 10) -> DataFrame:
     """The products with most units in each market and year; ties go to the lower id."""
-    markets = views.places(tables).where(F.col("market_name").isNotNull())
+    sold = views.items_with_orders(tables, ORDER_DATE, "city_id")
     totals = (
-        views.items_with_orders(tables, ORDER_DATE, "city_id")
-        .where(F.col("product_id").isNotNull() & F.col(ORDER_DATE).isNotNull())
-        .join(markets, "city_id")
+        views.with_places(sold, tables, fact=model.ITEMS)
+        .where(all_present(["product_id", ORDER_DATE, "market_name"]))
         .groupBy("market_id", "market_name", F.year(ORDER_DATE).alias("year"), "product_id")
         .agg(_units(), _revenue())
     )

@@ -43,9 +43,9 @@ def items_with_orders(tables: Tables, *order_columns: str, how: str = "inner") -
 
 
 def with_category(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the ``category_id`` of each row's product, null if there is none."""
+    """Add the ``category_id`` of each item's product, null if there is none."""
     categories = tables[model.PRODUCT.name].select(model.PRODUCT.key, model.CATEGORY.key)
-    return rows.join(categories, model.PRODUCT.key, "left")
+    return look_up(rows, categories, [model.PRODUCT.key], [model.ITEMS.key])
 
 
 def places(tables: Tables, top: Table = model.MARKET) -> DataFrame:
@@ -56,6 +56,11 @@ def places(tables: Tables, top: Table = model.MARKET) -> DataFrame:
     return chain
 
 
+def with_places(rows: DataFrame, tables: Tables, top: Table = model.MARKET, fact: Table = model.ORDERS) -> DataFrame:
+    """Add the :func:`places` of each row's city. The rows carry the key of ``fact``."""
+    return look_up(rows, places(tables, top), [model.CITY.key], [fact.key])
+
+
 def customer_activity(tables: Tables, spend: Column) -> DataFrame:
     """Per customer with dated orders: ``order_count``, total item ``spend`` and ``last_day``."""
     per_order = items(tables).groupBy("order_id").agg(F.sum(spend).alias("spend"))

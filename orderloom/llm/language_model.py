@@ -43,12 +43,13 @@ from orderloom.llm.ngram_counts import (
     SuffixCounts,
     Unigrams,
     frequent_suffixes,
+    gather_counts,
     packed_counts,
     paths_of,
     token_blocks,
 )
 from orderloom.llm.ngram_trie import Level, Matches, NgramTrie, quantize
-from orderloom.llm.tasks import batch_of, map_groups, map_partitions, shuffles_freed
+from orderloom.llm.tasks import batch_of, map_groups, map_partitions, shuffles_freed, stream_groups
 from orderloom.llm.vocabulary import BOUNDARY, EncodedCorpus, encode_corpus
 from orderloom.scratch import new_path
 
@@ -137,14 +138,18 @@ class _Tries:
             node_of = {path: node for node, path in enumerate(paths)}
         NgramTrie(builder.levels).save(self.path())
 
-    def build_shard(self, packed: pa.Table) -> Iterator[pa.RecordBatch]:
-        shard, id_range = packed["shard"][0].as_py(), self.unigrams.distinct + 2
+    def build_shard(self, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        id_range = self.unigrams.distinct + 2
         id_type = np.min_scalar_type(-id_range - 1)
-        paths = np.concatenate([unpack_lists(part["ids"])[0].astype(id_type) for part in _in_portions(packed)])
-        weights = unpack_lists(packed["counts"])[0].astype(np.int32)
+
+        def unpacked(packed: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            ids = unpack_lists(packed["ids"])[0].astype(id_type)
+            return ids.reshape(-1, self.order), unpack_lists(packed["counts"])[0].astype(np.int32)
+
+        paths, weights = gather_counts(unpacked(part) for batch in batches for part in _in_portions(batch))
         builder, nodes, hashes = _TrieBuilder(self.unigrams, self.order), np.int64(0), np.zeros(1, np.uint64)
         for depth in range(self.order):
-            keys, nodes = distinct_and_codes(nodes * np.int64(id_range) + paths[depth :: self.order])
+            keys, nodes = distinct_and_codes(nodes * np.int64(id_range) + paths[:, depth])
             parents, ids = (keys // id_range).astype(np.int32), (keys % id_range).astype(id_type)
             counts = np.bincount(nodes, weights).astype(np.float32)
             if depth < self.order - 1:
@@ -201,7 +206,7 @@ class _Tries:
         return scores
 
 
-def _in_portions(packed: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
+def _in_portions(packed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for rows in slices_by_weight(pc.binary_length(packed["ids"]).to_numpy(), _PACKED_BYTES_AT_ONCE):
         yield packed[rows]
 
@@ -257,7 +262,7 @@ class LanguageModel:
         tries.build_frequent(frequent)
         with shuffles_freed(spark):
             counts = packed_counts(texts, order, tries.sharding)
-            map_groups(counts, "shard", tries.build_shard, _SHARDS).write.parquet(f"{folder}/shards")
+            stream_groups(counts, "shard", tries.build_shard, _SHARDS).write.parquet(f"{folder}/shards")
         corpus.vocabulary.write.parquet(f"{folder}/vocabulary")
         files.write_text(spark, f"{folder}/model.json", json.dumps(asdict(tries), default=np.ndarray.tolist))
         return cls(spark, folder)

@@ -31,6 +31,7 @@ BLOCK_TOKENS = 2**19
 
 _FREQUENT_PER_SHARD = 5
 _MAX_FREQUENT = 2**21
+_UNMERGED_PATHS = 2**22
 _SUFFIX_COUNTS = pa.schema([("path", pa.list_(pa.int64())), ("count", pa.int64())])
 _PACKED_COUNTS = pa.schema([("shard", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary())])
 
@@ -81,12 +82,31 @@ def paths_of(ids: np.ndarray, order: int) -> np.ndarray:
     return paths
 
 
-def _tally(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tally(paths: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Rows and counts that add up to how often each row occurs. A hash brings equal rows together."""
     _, order = sort_with_order((reduce(mix, paths.T, 0) >> 24).view(np.int64))
     paths = paths.take(order, axis=0)
     runs = run_offsets(*paths.T)
-    return paths.take(runs[:-1], axis=0), np.diff(runs)
+    totals = np.diff(runs) if counts is None else np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
+    return paths.take(runs[:-1], axis=0), totals
+
+
+def gather_counts(
+    portions: Iterable[tuple[np.ndarray, np.ndarray]], max_paths: int = _UNMERGED_PATHS
+) -> tuple[np.ndarray, np.ndarray]:
+    """The paths and partial counts of one or more portions, laid end to end.
+
+    Every block of the corpus may send a count for the same path. Beyond ``max_paths``, such counts
+    are added up as they arrive, so memory follows the distinct paths and not the number of blocks.
+    """
+    held, size = [], 0
+    for paths, counts in portions:
+        held.append((paths, counts))
+        if (size := size + len(counts)) > max_paths:
+            held = [_tally(*map(np.concatenate, zip(*held)))]
+            size = len(held[0][1])
+            max_paths = max(max_paths, 2 * size)
+    return tuple(map(np.concatenate, zip(*held)))
 
 
 def frequent_suffixes(texts: DataFrame, unigrams: Unigrams, order: int, shard_tokens: int) -> SuffixCounts:

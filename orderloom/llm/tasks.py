@@ -70,6 +70,21 @@ def map_groups(
     )
 
 
+def stream_groups(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[int, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Hand ``work`` each integer key, and its group batch by batch, so a group may be of any size."""
+
+    def each(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _then_release(work(keys[0].as_py(), batches))
+
+    ship_library(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(each, from_arrow_schema(schema))
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,

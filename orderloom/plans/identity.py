@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import match_form
 from orderloom.operators.components import connected_components
-from orderloom.operators.skew import with_group_minimum
+from orderloom.operators.skew import look_up, with_group_minimum
 from orderloom.scratch import materialize
 
 HOME = ("customer_lname", "customer_street", "customer_zipcode")
@@ -33,9 +33,9 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         "customer_id", "master_id"
     )
     sizes = materialize(followers.groupBy("master_id").agg((F.count("*") + 1).alias("group_size")))
-    return (
-        customers.join(followers, "customer_id", "left")
-        .select("customer_id", F.coalesce("master_id", "customer_id").alias("master_id"))
-        .join(sizes, "master_id", "left")
-        .select("customer_id", "master_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    mastered = customers.join(followers, "customer_id", "left").select(
+        "customer_id", F.coalesce("master_id", "customer_id").alias("master_id")
+    )
+    return look_up(mastered, sizes, ["master_id"], ["customer_id"]).select(
+        "customer_id", "master_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from orderloom.llm.language_model import LanguageModel
+from orderloom.llm.ngram_counts import gather_counts
 from orderloom.llm.ngram_trie import NgramTrie
 from orderloom.llm.queries import language_model_scores
 from orderloom.llm.vocabulary import encode_corpus
@@ -83,3 +84,15 @@ def test_hot_words_and_pairs_are_spread_over_shards_without_changing_scores(spar
 
     level = NgramTrie.open(str(tmp_path / "model" / "shard-000000.trie")).levels[-1]
     assert not level.labels.flags.owndata and level.probability_codes.itemsize == 1
+
+
+def test_counts_that_every_block_sends_are_added_up_as_they_arrive():
+    draw, expected, found = np.random.default_rng(0), Counter(), Counter()
+    portions = [(draw.integers(3, size=(20, 3), dtype=np.int8), np.full(20, 2**30, np.int32)) for _ in range(500)]
+    gathered = gather_counts(iter(portions), max_paths=100)
+    for totals, parts in ((expected, portions), (found, [gathered])):
+        for paths, counts in parts:
+            for path, count in zip(paths.tolist(), counts.tolist()):
+                totals[tuple(path)] += count
+    assert len(gathered[0]) <= 100
+    assert found == expected

@@ -102,9 +102,10 @@ def test_a_small_cut_of_a_large_table_is_broadcast(spark, skewed, plan_of):
         (modelling.fact_order, modelling_sql.FACT_ORDER),
         (quality.misplaced_orders, quality_sql.MISPLACED_ORDERS),
         (reports.order_item_wide_view, reports_sql.ORDER_ITEM_WIDE_VIEW),
+        (reports.top_products_per_market, reports_sql.TOP_PRODUCTS_PER_MARKET),
         (streams.stream_fact_append, streams_sql.STREAM_FACT_APPEND),
     ],
-    ids=["orders", "places", "view", "stream"],
+    ids=["orders", "places", "view", "ranking", "stream"],
 )
 def test_results_hold_when_no_dimension_can_be_broadcast(spark, data_dir, query, sql):
     with changed_settings(spark, {LOOK_UP_BYTES_SETTING: "0"}):
