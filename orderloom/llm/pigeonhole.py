@@ -214,8 +214,10 @@ def hamming_links(rows: DataFrame, distance: int, max_bucket: int = MAX_BUCKET)
     def is_close_and_lower(member: Column) -> Column:
         return (member < fingerprint) & (F.bit_count(member.bitwiseXOR(fingerprint)) <= distance)
 
+    # Spark sizes both sides by the files of the fingerprints, though each has dozens of probes. Left to
+    # itself, it would gather all probes on the driver to broadcast them.
     linked = (
-        probes.join(buckets, bucket)
+        probes.join(buckets.hint("merge"), bucket)
         .where(F.exists("members", is_close_and_lower))
         .select(F.array_append(F.filter("members", is_close_and_lower), fingerprint).alias("linked"))
     )

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -80,6 +81,15 @@ def test_no_link_is_lost_among_skewed_fingerprints(spark, distance, max_bucket):
     assert groups_of(signed, links) == groups_of(signed, close_pairs(signed, distance))
 
 
+def test_probes_are_not_broadcast_however_small_they_look(spark, capsys):
+    rows = spark.range(2000).selectExpr("xxhash64(id) AS fingerprint")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        links = hamming_links(rows, 2)
+        assert links.collect() == []
+        links.explain()
+    assert set(re.findall(r"(\w+Join).*Inner", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("look_ups", [{}, {LOOK_UP_BYTES_SETTING: "0"}], ids=["broadcast", "salted"])
 def test_chains_and_hubs_that_span_many_tasks_become_groups(spark, look_ups):
     draw = random.Random(7)
