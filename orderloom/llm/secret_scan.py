@@ -19,7 +19,7 @@ from orderloom.scratch import materialize
 
 PLACEHOLDER = "[REDACTED]"
 
-_RULES = "array<struct<kind: string, pattern: string, group: int, min_length: int>>"
+_RULES = "array<struct<kind: string, pattern: string, group: int, min_length: int, whole_match: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -27,13 +27,15 @@ class SecretRule:
     """The secret is group ``group`` of ``pattern``, if it has ``min_length`` characters or more.
 
     The group must end where the match does, and a match must not be empty. Matches are leftmost and
-    do not overlap; one that is too short is dropped but still uses up its text.
+    do not overlap; one that is too short is dropped but still uses up its text. A span covers
+    just the secret or, with ``whole_match``, also what the pattern matched before it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -116,6 +118,7 @@ def _verified_spans(text: Column, rule: Column, number: Column) -> Column:
         steps = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         found = F.arrays_zip(
             F.regexp_extract_all(text, rule["pattern"], rule["group"]).alias("secret"),
+            matches.alias("whole"),
             running(F.transform(steps, lambda step: F.length(step)), operator.add).alias("end"),
             running(F.transform(steps, lambda step: F.octet_length(step)), operator.add).alias("byte_end"),
         )
@@ -123,12 +126,13 @@ def _verified_spans(text: Column, rule: Column, number: Column) -> Column:
         return F.when(F.size(matches) > 0, F.transform(long_enough, span))
 
     def span(match: Column) -> Column:
+        covered = F.when(rule["whole_match"], match["whole"]).otherwise(match["secret"])
         return F.struct(
-            (match["end"] - F.length(match["secret"])).alias("start"),
+            (match["end"] - F.length(covered)).alias("start"),
             number.alias("rule"),
             match["end"].alias("end"),
             rule["kind"].alias("kind"),
-            (match["byte_end"] - F.octet_length(match["secret"])).alias("byte_start"),
+            (match["byte_end"] - F.octet_length(covered)).alias("byte_start"),
             match["byte_end"].alias("byte_end"),
         )
 

@@ -31,7 +31,7 @@ FRAGMENTS = [
 
 def spans_of(text):
     return sorted(
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.kind == "assign" else rule.group), number, match.end(rule.group), rule.kind)
         for number, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -69,6 +69,12 @@ def test_spans_cover_the_value_and_count_code_points(spark):
     assert [tuple(span) for span in found] == [("assign", 11, 43), ("hex", 11, 43)]
 
 
+def test_the_report_lists_an_assignment_from_its_name_but_judges_its_value(spark, tmp_path):
+    tables = write_tables(tmp_path, documents=[(1, f'😀 token = "{HEX}" password=1234567')])
+    listed = "assign:2:43,hex:11:43"
+    assert_rows(secret_report(spark, tables), [(1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)])
+
+
 def test_redaction_merges_overlaps_and_keeps_everything_else(spark, tmp_path):
     texts = {
         f'😀 token = "{HEX}" é': '😀 token = "[REDACTED]" é',
