@@ -27,6 +27,7 @@ from orderloom.sources.positions import (
     file_name_of,
     with_positions,
 )
+from orderloom.sources.quoted_breaks import UNSETTLED, join_in_place, join_unsettled
 
 ENCODING = "ISO-8859-1"
 
@@ -50,7 +51,7 @@ _VARIANT = "_variant"
 class CsvOptions:
     """How a delivery's files are written.
 
-    With ``multi_line``, quoted fields may hold line breaks, which costs two shuffles of the lines.
+    With ``multi_line``, quoted fields may hold line breaks, which costs a pass through Arrow.
     With ``decimal_integers``, ``4.0`` is a whole number.
     """
 
@@ -92,10 +93,11 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 def with_header_variants(lines: DataFrame) -> tuple[DataFrame, list[list[str]]]:
     """The files' distinct headers, first file first, and the lines marked with which one is theirs."""
+    # Beside a collecting aggregate, min_by is computed by hashing. Alone, it would have all lines sorted.
     first_lines = materialize(
         _numbered(lines.where(F.col(SPLIT) == 0))
         .groupBy(PATH)
-        .agg(F.min_by("line", SEQUENCE).alias("header"))
+        .agg(F.min_by("line", SEQUENCE).alias("header"), F.collect_set(SPLIT).alias("splits"))
     )
     first_files = first_lines.groupBy("header").agg(F.min(file_name_of(F.col(PATH))).alias(FILE_NAME))
     headers = [row.header for row in first_files.orderBy(FILE_NAME, "header").take(MAX_HEADER_VARIANTS + 1)]
@@ -120,8 +122,17 @@ def parse_lines(
     taken by position. The parse is written once, which also fixes each line's position for good. If
     the layout has a ``row_no`` of its own, records keep that instead.
     """
-    lines = _join_quoted_breaks(_numbered(lines)) if options.multi_line else _numbered(lines)
-    parsed = with_positions(materialize(_with_fields(lines, layout, options, orders or [layout.names])))
+
+    def parse(records: DataFrame) -> DataFrame:
+        return materialize(_with_fields(records, layout, options, orders or [layout.names]))
+
+    if options.multi_line:
+        joined = join_in_place(_numbered(lines), _ENDS_IN_QUOTES)
+        most = parse(joined)
+        rest = parse(join_unsettled(most.select(joined.columns)))
+        parsed = with_positions(most.where(F.col(UNSETTLED).isNull()).drop(UNSETTLED).unionByName(rest))
+    else:
+        parsed = with_positions(parse(_numbered(lines)))
     body = parsed.where(~F.col(OPENS_FILE))
     slots = [f"_{index}" for index in range(len(layout))]
     added = [name for name in (FILE_NAME, ROW_NO) if name not in layout.names]
@@ -132,49 +143,6 @@ def parse_lines(
     )
 
 
-def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Make one ``line`` of each run of lines that a quoted field holds together.
-
-    A line ends inside quotes or not, depending on how it began: it keeps that state, flips it or
-    sets it. The state after a line thus follows from the last line that set it and the flips since.
-    Each split counts its records for both states that it could begin in. One summary per split then
-    settles which it is, so no task needs a whole file.
-    """
-    in_split, in_file = Window.partitionBy(PATH, SPLIT).orderBy(SEQUENCE), Window.partitionBy(PATH).orderBy(SPLIT)
-    earlier_lines, earlier_splits = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (in_split, in_file))
-    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
-    set_state = F.when(from_outside == from_inside, from_outside.cast("int") + flips)
-    ends_record = [F.count_if((F.coalesce("last_set", F.lit(state)) + flips) % 2 == 0) for state in (0, 1)]
-    marked = materialize(
-        lines.withColumn("from_outside", F.col("line").rlike(_ENDS_IN_QUOTES))
-        .withColumn("from_inside", F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES))
-        .withColumn("flips", F.count_if(from_outside & ~from_inside).over(in_split))
-        .withColumn("last_set", F.last(set_state, ignorenulls=True).over(in_split))
-        .withColumn("records_in_split", F.array(*(ended.over(earlier_lines) for ended in ends_record)))
-    )
-    last_set_before = F.last(F.col("last_set") + flips, ignorenulls=True).over(earlier_splits)
-    beginnings = (
-        marked.groupBy(PATH, SPLIT)
-        .agg(F.max(flips), F.max_by("last_set", SEQUENCE), F.array(*ends_record))
-        .toDF(PATH, SPLIT, "own_flips", "last_set", "records")
-        .withColumn("flips", F.coalesce(F.sum("own_flips").over(earlier_splits), F.lit(0)))
-        .withColumn("state", ((F.coalesce(last_set_before, F.lit(0)) + flips) % 2).cast("int"))
-        .withColumn("records_before", F.coalesce(F.sum(F.get("records", "state")).over(earlier_splits), F.lit(0)))
-    )
-    carried = [name for name in lines.columns if name not in (SPLIT, SEQUENCE, "line")]
-    return (
-        marked.join(broadcast_if_small(beginnings.select(PATH, SPLIT, "state", "records_before")), [PATH, SPLIT])
-        .withColumn("record", F.col("records_before") + F.get("records_in_split", "state"))
-        .groupBy(*carried, "record")
-        .agg(F.sort_array(F.collect_list(F.struct(SPLIT, SEQUENCE, "line"))).alias("parts"))
-        .select(
-            *carried,
-            *(F.col("parts")[0][name].alias(name) for name in (SPLIT, SEQUENCE)),
-            F.regexp_replace(F.array_join("parts.line", "\n"), r"\r\z", "").alias("line"),
-        )
-    )
-
-
 def _by_variant(choices: Sequence[Column]) -> Column:
     chosen = choices[0]
     for variant, choice in enumerate(choices[1:], 1):

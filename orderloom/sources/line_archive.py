@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.scratch import broadcast_if_small, materialize_and_measure
 from orderloom.sources.csv_files import ENCODING
 from orderloom.sources.positions import FILE_NAME
 
@@ -17,7 +18,7 @@ def _file_summaries(lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
     )
     candidates = lines.select(F.col("line_id").alias("first_id"), F.col("content").alias("header"))
-    return extents.join(candidates, "first_id")
+    return broadcast_if_small(extents).join(candidates, "first_id")
 
 
 def header_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
@@ -25,15 +26,18 @@ def header_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
     return _file_summaries(lines).select(FILE_NAME, F.decode("header", encoding).alias("line"))
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE, compression: str | None = None
+) -> None:
     """Add the archived files to ``folder``, byte for byte, each in a folder ``file_name=NAME``.
 
     A long file is cut into consecutive pieces that each repeat the header, so that no single task
-    has to write it.
+    has to write it. The lines are shuffled once, to about one task per piece. ``compression`` is a
+    codec for the pieces, such as ``gzip``, which readers undo by themselves.
     """
-    files = _file_summaries(lines).withColumn(
-        "pieces", F.ceil(F.col("line_count") / lines_per_piece)
-    )
+    summaries, seen = materialize_and_measure(_file_summaries(lines), lines=F.sum("line_count"))
+    tasks = max((seen["lines"] or 0) // lines_per_piece, lines.sparkSession.sparkContext.defaultParallelism)
+    files = summaries.withColumn("pieces", F.ceil(F.col("line_count") / lines_per_piece))
     headers = files.select(
         FILE_NAME,
         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
@@ -44,17 +48,17 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     progress = F.try_divide(F.col("line_id") - first, F.col("last_id") - first)
     piece = F.least(F.floor(progress * F.col("pieces")), F.col("pieces") - 1)
     bodies = (
-        lines.join(files.drop("header"), FILE_NAME)
+        lines.join(broadcast_if_small(files.drop("header")), FILE_NAME)
         .where(F.col("line_id") > F.col("first_id"))
         .select(FILE_NAME, piece.alias("piece"), "line_id", "content")
     )
     (
         headers.unionByName(bodies)
         .withColumn("piece", F.lpad(F.col("piece").cast("string"), 10, "0"))
-        .repartition(FILE_NAME, "piece")
+        .repartition(tasks, FILE_NAME, "piece")
         .sortWithinPartitions(FILE_NAME, "piece", "line_id")
         .select(FILE_NAME, "piece", F.col("content").cast("string"))
         .write.mode("append")
         .partitionBy(FILE_NAME, "piece")
-        .text(folder)
+        .text(folder, compression)
     )

@@ -12,7 +12,8 @@ from orderloom.llm.queries import read_table, simhash_groups
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.operators.skew import LOOK_UP_BYTES_SETTING
 from orderloom.session import changed_settings
-from tests.llm.corpora import ODD_DOCUMENTS, assert_rows, lowered, read_rows, spaced_words
+from tests.llm.corpora import ODD_DOCUMENTS, assert_rows, lowered, read_rows, spaced_words, write_tables
+from tests.metrics import shuffled_bytes
 
 
 def simhash(text):
@@ -56,6 +57,16 @@ def test_groups_are_the_same_when_nothing_can_be_broadcast(spark, odd_tables):
         assert_rows(simhash_groups(spark, odd_tables), brute_force(ODD_DOCUMENTS))
 
 
+def test_grouping_stays_on_the_executors_when_broadcasts_are_allowed(spark, tmp_path):
+    tables = write_tables(tmp_path, documents=[(n, f"text number {n}") for n in range(2000)])
+
+    def shuffled(threshold):
+        with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            return shuffled_bytes(spark, lambda: simhash_groups(spark, tables).collect())
+
+    assert shuffled("10m") > 0.8 * shuffled("-1")
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark, odd_tables):
     docs = read_table(spark, odd_tables, "documents")
     kept = drop_near_duplicates(docs)

@@ -17,6 +17,7 @@ from orderloom.sources import csv_files, line_archive
 from orderloom.sources.csv_files import CsvOptions
 from orderloom.sources.delivery import Delivery
 from tests.builders import LINE, feed_rows, frame, values
+from tests.metrics import shuffled_bytes
 
 
 def scan(spark, folder, layout, **options):
@@ -81,6 +82,33 @@ def test_quoted_line_breaks_survive_across_splits_if_allowed(spark, tmp_path):
     assert values(found.bad_lines, "problem") == ["unclosed_quote"]
 
 
+@pytest.mark.parametrize("lines_at_once", [1, 3, 50])
+def test_records_are_the_same_however_the_lines_are_batched(spark, tmp_path, lines_at_once):
+    chance = random.Random(lines_at_once)
+    texts = ["plain", "plain", "a\nb", "\n", '"\n"', ",\n,", "x\r\n\ny", "long\n" * 70]
+    rows = [(n, *chance.choices(texts, k=2)) for n in range(200)]
+    for name, own in (("a.csv", rows[:120]), ("b.csv", rows[120:])):
+        (tmp_path / name).write_bytes(csv_text([["n"], *own]).encode())
+    small = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_at_once),
+    }
+    with changed_settings(spark, small):
+        found = scan(spark, tmp_path, "n int, a string, b string", multi_line=True)
+    assert [row[1:] for row in values(found.records, "row_no", "n", "a", "b")] == rows
+    assert values(found.headers, "file_name", "line") == [("a.csv", "n"), ("b.csv", "n")]
+    assert values(found.bad_lines) == []
+
+
+@pytest.mark.parametrize("gap", ["\n", " "], ids=["quoted_breaks", "no_quotes"])
+def test_allowing_line_breaks_does_not_shuffle_the_text(spark, tmp_path, gap):
+    chance = random.Random(1)
+    text = csv_text([["n"], *((n, gap.join(chance.randbytes(100).hex() for _ in "ab")) for n in range(3000))])
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    assert shuffled_bytes(spark, lambda: scan(spark, tmp_path, "n int, a string", multi_line=True)) < len(text) / 20
+
+
 def test_whole_numbers_may_end_in_point_zero_only_if_allowed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n\n4.0\n-9007199254740993.00\n4.5\n.0")
     assert values(scan(spark, tmp_path, "n bigint").records) == []
@@ -117,6 +145,14 @@ def test_archived_files_are_restored_whole_and_in_order(spark, tmp_path):
     assert [row[1:] for row in found] == [(name, n, "é") for n in range(50)]
 
 
+def test_restoring_shuffles_each_line_once(spark, tmp_path):
+    chance = random.Random(2)
+    lines = [(n, "a.csv", chance.randbytes(250).hex().encode()) for n in range(2000)]
+    archive = frame(spark, "line_id bigint, file_name string, content binary", lines)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, lambda: line_archive.restore_files(archive, str(tmp_path))) < 1.5 * 2000 * 500
+
+
 def test_unexpected_and_colliding_headers_are_flagged(spark):
     headers = [("a", 'Order Id,"order_(id)","say ""hi"", ok",'), ("empty", "")]
     assert values(header_report(frame(spark, "file_name string, line string", headers))) == [
