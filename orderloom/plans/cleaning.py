@@ -5,7 +5,7 @@ their labels, dates and flags. Tidying is by far the dearer half and never affec
 the jobs reduce the accepted rows as far as they can before they tidy what is left.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ LOWEST_RATIO = -1.0
 PER_BATCH = (feed.RUN_TS,)
 """The ``scope`` under which each batch of a feed is treated as if it were alone."""
 
+KeepFirst = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+"""A way to choose each key's first row, given the rows, the keys and the order."""
+
 
 def has_keys() -> Column:
     return all_present(feed.KEYS)
@@ -47,15 +50,15 @@ def standardize(raw: DataFrame) -> DataFrame:
     return ensure_row_no(normalize_headers(raw))
 
 
-def first_copies(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def first_copies(rows: DataFrame, scope: Sequence[str] = (), keep: KeepFirst = keep_first) -> DataFrame:
     """Each item's first row among those with all keys, with its profit ratio."""
-    firsts = keep_first(rows.where(has_keys()), [*scope, "order_item_id"], [ROW_NO])
+    firsts = keep(rows.where(has_keys()), [*scope, "order_item_id"], [ROW_NO])
     return firsts.withColumn(RATIO, profit_ratio())
 
 
-def accepted_rows(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def accepted_rows(rows: DataFrame, scope: Sequence[str] = (), keep: KeepFirst = keep_first) -> DataFrame:
     """The first copies with a plausible ratio. If an item's first copy fails, the item is lost."""
-    return first_copies(rows, scope).where(is_plausible(F.col(RATIO)))
+    return first_copies(rows, scope, keep).where(is_plausible(F.col(RATIO)))
 
 
 def tidy(rows: DataFrame, strict_dates: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from orderloom.model import Table
 from orderloom.operators.columns import require_columns
 from orderloom.operators.members import attach_keys, split_members
 from orderloom.operators.numbering import NameNumbering, PathNumbering
-from orderloom.operators.rows import keep_first
+from orderloom.operators.rows import keep_first, keep_first_in_place
 from orderloom.plans.cleaning import PER_BATCH, RATIO, accepted_rows, standardize, tidy
 from orderloom.scratch import materialize
 
@@ -128,7 +128,7 @@ def build_snowflake(
     """
     rows = standardize(raw)
     require_columns(rows.columns, feed.REQUIRED)
-    rows = materialize(accepted_rows(rows).select(ROW_NO, *feed.REQUIRED, RATIO))
+    rows = materialize(accepted_rows(rows, keep=keep_first_in_place).select(ROW_NO, *feed.REQUIRED, RATIO))
     numbering = number_members(rows, link_places_by=link_places_by)
     plans = {
         "members": numbering.members().hint("rebalance", "dim_name"),

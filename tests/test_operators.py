@@ -198,3 +198,15 @@ def test_a_look_up_gives_the_rows_of_a_left_join(spark, broadcast_bytes, fact_co
     expected = facts.join(members, ["key", "name"], "left")
     assert found.dtypes == expected.dtypes
     assert values(found) == values(expected)
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**19])
+def test_first_rows_kept_in_place_are_exact_however_crowded_the_filter(spark, filter_words):
+    chance = random.Random(4)
+    lines = [(chance.choice([None, *range(300)]), chance.choice([None, 1]), place) for place in range(400)]
+    lines += [lines[0], (None, None, 401), (None, None, 400), (None, 1, 402), (1, None, 403)]
+    firsts = {line[:2]: line for line in sorted(lines, key=lambda line: -line[2])}
+    table = frame(spark, "a int, b int, place int", lines)
+    kept = values(rows.keep_first_in_place(table, ["a", "b"], ["place"], filter_words))
+    assert len(kept) == len(firsts)
+    assert set(kept) == set(firsts.values())

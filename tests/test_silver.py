@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 from orderloom import model
@@ -6,6 +7,7 @@ from orderloom.operators.constraints import foreign_key_violations
 from orderloom.plans import history, identity, silver, stored_keys
 from orderloom.plans.cleaning import accepted_rows
 from tests.builders import batch_rows, feed_rows, frame, stored_tables, values
+from tests.metrics import shuffled_bytes
 
 NAMESAKES = (
     {"order_id": 1, "market": "South", "order_region": "West", "order_country": "Beland"},
@@ -38,6 +40,15 @@ def test_a_delivery_without_usable_rows_gives_empty_tables(spark):
     assert all(rows.isEmpty() for rows in tables.values())
 
 
+def test_items_without_copies_are_accepted_without_shuffling_their_text(spark):
+    chance = random.Random(6)
+    streets = [chance.randbytes(500).hex() for _ in range(1010)]
+    raw = feed_rows(spark, *({"order_item_id": n % 1000, "customer_street": text} for n, text in enumerate(streets)))
+    tables = {}
+    assert shuffled_bytes(spark, lambda: tables.update(silver.build_snowflake(raw))) < sum(map(len, streets)) / 5
+    assert values(tables["fact_item_order"], "order_item_id") == list(range(1000))
+
+
 def test_by_name_a_city_hangs_under_every_state_of_its_states_name(spark, any_range_count):
     rows = accepted_rows(feed_rows(spark, *NAMESAKES))
     assert values(silver.number_members(rows, model.PLACES).members()) == [
