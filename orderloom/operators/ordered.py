@@ -6,6 +6,7 @@ A group that spans many ranges is thus worked on by many tasks, and only one sum
 range and group passes through a per-group window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from orderloom.scratch import materialize, materialize_and_weigh
 ONE_RANGE_SETTING = "spark.orderloom.maxBytesInOneRange"
 DEFAULT_ONE_RANGE_BYTES = 4 * 2**20
 
+RANGE_ROWS_SETTING = "spark.orderloom.rowsPerRange"
+DEFAULT_RANGE_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -99,15 +103,17 @@ def scan_in_order(
 
     ``order_by`` must tell the rows of a group apart. ``rows`` are computed once and written; if
     they take no more than ``spark.orderloom.maxBytesInOneRange``, they form a single range.
+    Otherwise there is a range, and a task, for about every ``spark.orderloom.rowsPerRange`` rows.
     """
     limit = int(rows.sparkSession.conf.get(ONE_RANGE_SETTING, str(DEFAULT_ONE_RANGE_BYTES)))
     ranged, size = materialize_and_weigh(rows.withColumn("_range", F.lit(0)))
     carries = {name: F.lit(None) for name in measures}
     if size > limit:
+        ranges = _range_count(ranged)
         # Range bounds come from a sample, so the ranges are written before anything relies on them.
-        spread = ranged.repartitionByRange(*group_by, *order_by)
+        spread = ranged.repartitionByRange(ranges, *group_by, *order_by)
         ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
-        ranged = _with_carries(ranged, group_by, order_by, measures)
+        ranged = _with_carries(ranged, group_by, order_by, measures).repartitionById(ranges, "_range")
         carries = {name: F.col("_carry")[name] for name in measures}
 
     inside = Window.partitionBy(*group_by, "_range").orderBy(*order_by)
@@ -115,6 +121,13 @@ def scan_in_order(
     return ranged.select(*rows.columns, *finished)
 
 
+def _range_count(rows: DataFrame) -> int:
+    """Enough ranges to keep all cores busy, and more where a task would have too many rows to sort."""
+    spark = rows.sparkSession
+    rows_per_range = int(spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+    return max(math.ceil(rows.count() / rows_per_range), 2 * spark.sparkContext.defaultParallelism)
+
+
 def _with_carries(
     ranged: DataFrame, group_by: Sequence[str], order_by: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:

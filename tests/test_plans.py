@@ -118,6 +118,15 @@ def test_a_hot_group_is_scanned_in_many_tasks(spark, skewed):
         assert largest_share(scanned, "place") < 0.25
 
 
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_the_rows_that_one_task_scans_do_not_grow_with_the_input(spark, count):
+    rows = spark.range(count).withColumn("key", F.col("id") % 7)
+    with changed_settings(spark, {ordered.ONE_RANGE_SETTING: "0", "spark.orderloom.rowsPerRange": "1000"}):
+        scanned = ordered.scan_in_order(rows, ["key"], ["id"], place=ordered.position())
+        assert largest_share(scanned, "place") * count < 2000
+        assert scanned.where("place = id DIV 7 + 1").count() == count
+
+
 def test_the_items_of_a_huge_order_are_joined_in_several_tasks(spark, skewed, plan_of):
     tables = {
         "fact_item_order": skewed.toDF("order_item_id", "order_id"),
