@@ -15,6 +15,11 @@ SALTS = 4096
 
 LOOK_UP_BYTES_SETTING = "spark.orderloom.lookUp.broadcastBytes"
 _LOOK_UP_BYTES = 16 * 2**20
+_ROW_BYTES = 48
+"""About what a row takes in a join's hash table, besides its values."""
+_VALUE_BYTES = 8
+_SAFE_MARGIN = 64
+"""Files this many times smaller than the limit are not worth a job that measures their rows."""
 
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -48,25 +53,33 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: s
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to a ``table`` of few rows per key, however many of ``rows`` share a key.
 
-    The table is broadcast if the files that it reads, or else those that it makes when written
-    out, take at most ``spark.orderloom.lookUp.broadcastBytes``. Beyond that, hot keys are salted by
-    the columns ``spread_by``, which should vary within a key. Both ways give the same rows, and
-    a null key matches nothing.
+    The table is broadcast if it takes at most ``spark.orderloom.lookUp.broadcastBytes``, both in
+    files and unpacked in memory. Beyond that, hot keys are salted by the columns ``spread_by``,
+    which should vary within a key. Both ways give the same rows, and a null key matches nothing.
     """
-    if not _reads_few_bytes(table):
+    limit = int(table.sparkSession.conf.get(LOOK_UP_BYTES_SETTING, str(_LOOK_UP_BYTES)))
+    if not _reads_at_most(table, limit):
         table = materialize(table)
-        if not _reads_few_bytes(table):
-            return _salted_join(rows, table, list(keys), spread_by)
-    return rows.join(F.broadcast(table), list(keys), "left")
+    is_tiny = _reads_at_most(table, limit // _SAFE_MARGIN)
+    if is_tiny or (_reads_at_most(table, limit) and _bytes_in_memory(table) <= limit):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return _salted_join(rows, table, list(keys), spread_by)
 
 
-def _reads_few_bytes(table: DataFrame) -> bool:
+def _reads_at_most(table: DataFrame, limit: int) -> bool:
     """False for a table without files, such as one in a database, since its size is unknown."""
     spark, paths = table.sparkSession, table.inputFiles()
-    limit = int(spark.conf.get(LOOK_UP_BYTES_SETTING, str(_LOOK_UP_BYTES)))
     return bool(paths) and all(total <= limit for total in accumulate(files.size(spark, path) for path in paths))
 
 
+def _bytes_in_memory(table: DataFrame) -> int:
+    """The estimated size of a hash table of these flat rows, which is several times that of their files."""
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(_ROW_BYTES + _VALUE_BYTES * len(table.columns))
+    size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return table.agg(F.sum(size)).first()[0] or 0
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
     """Give each key its share of the ``SALTS`` salts, and the table a copy of the key's rows per salt.
 
@@ -82,4 +95,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
     own_salt = F.pmod(F.xxhash64(*spread_by), F.when(all_present(keys), salts).otherwise(SALTS))
     salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt)
     copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")
+    # Without hot keys, Spark would size the copies by the table's compressed files and broadcast them after all.
+    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], "left").drop("_salt")

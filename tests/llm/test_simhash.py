@@ -67,6 +67,16 @@ def test_grouping_stays_on_the_executors_when_broadcasts_are_allowed(spark, tmp_
     assert shuffled("10m") > 0.8 * shuffled("-1")
 
 
+def test_many_groups_are_not_broadcast_however_well_they_compress(spark, tmp_path, capsys):
+    tables = write_tables(tmp_path, documents=[(n, f"text number {n // 2}") for n in range(4000)])
+    with changed_settings(spark, {LOOK_UP_BYTES_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        groups = simhash_groups(spark, tables)
+        found = sorted((row.doc_id, row.component_id) for row in groups.collect())
+        groups.explain()
+    assert found == [(n, n - n % 2) for n in range(4000)]
+    assert "SortMergeJoin [group" in capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark, odd_tables):
     docs = read_table(spark, odd_tables, "documents")
     kept = drop_near_duplicates(docs)

@@ -96,6 +96,20 @@ def test_a_small_cut_of_a_large_table_is_broadcast(spark, skewed, plan_of):
         assert "SortMergeJoin" not in plan_of(look_up(skewed, large.where("key < 5"), ["key"], ["id"]))
 
 
+@pytest.mark.parametrize(
+    "count, found, shuffled",
+    [(20_000, "id % 7", True), (2_000, "repeat('x', 1000)", True), (2_000, "xxhash64(id)", False)],
+    ids=["many_rows", "long_texts", "truly_small"],
+)
+def test_a_table_in_small_files_is_broadcast_only_if_it_is_small_in_memory(spark, plan_of, count, found, shuffled):
+    table = materialize(spark.range(count).selectExpr("id AS key", f"{found} AS found"))
+    with changed_settings(spark, {LOOK_UP_BYTES_SETTING: "500000", "spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = look_up(spark.range(count).selectExpr("id AS key", "id"), table, ["key"], ["id"])
+        assert sorted((row.key, row.found) for row in joined.collect()) == sorted(map(tuple, table.collect()))
+        final_plan = plan_of(joined).partition("== Initial Plan ==")[0]
+    assert ("SortMergeJoin" in final_plan) == shuffled
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
