@@ -4,7 +4,7 @@ Every builder takes the output of :func:`orderloom.plans.cleaning.accepted_rows`
 what it keeps. An entity is described by its first row; later rows never fill in or change it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ PLACE_LINKS = {"name": NameNumbering, "path": PathNumbering}
 """How a place finds its parent. By name alone, namesakes in different countries are confused."""
 
 ORDER_DIMENSIONS = (*model.PLACES, *model.ORDER_LOOKUPS)
+PRODUCT_DIMENSIONS = (model.DEPARTMENT, model.CATEGORY, model.PRODUCT)
 
 ORDER_INPUT = (
     ROW_NO,
@@ -54,6 +55,20 @@ def number_members(
     return PLACE_LINKS[link_places_by].of(rows, dimensions, ROW_NO, scope)
 
 
+def product_descriptions(rows: DataFrame) -> DataFrame:
+    """Each product's distinct names, categories and departments, with their first position and price.
+
+    Departments, categories and products come out of these few rows just as out of all ``rows``.
+    """
+    description = ("product_card_id", "product_name", *model.CATEGORY.columns, "department_name")
+    # Rows without a position come first, but a minimum would skip them, so they are grouped apart.
+    return (
+        rows.groupBy(*description, F.isnull(ROW_NO).alias("_unplaced"))
+        .agg(F.min(ROW_NO).alias(ROW_NO), F.min_by("product_price", F.zeroifnull(ROW_NO)).alias("product_price"))
+        .drop("_unplaced")
+    )
+
+
 def departments(rows: DataFrame) -> DataFrame:
     """Distinct ids and untouched names. An id with two names gives two rows."""
     return rows.select(*model.DEPARTMENT.columns).distinct()
@@ -119,22 +134,25 @@ def self_keyed_orders(
 
 
 def build_snowflake(
-    raw: DataFrame, link_places_by: str = "name", staged: bool = False
+    raw: DataFrame, link_places_by: str = "name", staged: bool = False, written: Collection[str] = ()
 ) -> dict[str, DataFrame]:
     """All 16 tables from a full delivery, parents first.
 
-    The accepted rows and the stacked members, which many tables share, are computed here. The other
-    tables are plans on top of them, unless they are ``staged`` so as to be checked before a write.
+    The accepted rows and the stacked members, which many tables share, are computed here. So are the
+    product descriptions, if several of their tables are not yet ``written``. The other tables are
+    plans on top of them, unless they are ``staged`` so as to be checked before a write.
     """
     rows = standardize(raw)
     require_columns(rows.columns, feed.REQUIRED)
     rows = materialize(accepted_rows(rows, keep=keep_first_in_place).select(ROW_NO, *feed.REQUIRED, RATIO))
     numbering = number_members(rows, link_places_by=link_places_by)
+    readers = [table for table in PRODUCT_DIMENSIONS if table.name not in written]
+    described = materialize(product_descriptions(rows)) if len(readers) > 1 else rows
     plans = {
         "members": numbering.members().hint("rebalance", "dim_name"),
-        model.DEPARTMENT.name: departments(rows),
-        model.CATEGORY.name: categories(rows),
-        model.PRODUCT.name: products(rows),
+        model.DEPARTMENT.name: departments(described),
+        model.CATEGORY.name: categories(described),
+        model.PRODUCT.name: products(described),
         model.CUSTOMER.name: customers(rows, numbering.key_map(model.SEGMENT)),
         model.ORDERS.name: orders(rows, [numbering.key_map(table) for table in model.ORDER_KEYS]),
     }

@@ -1,13 +1,15 @@
 import random
 from datetime import datetime
 
+import pytest
+
 from orderloom import model
 from orderloom.feed import ORDER_DATE
 from orderloom.operators.constraints import foreign_key_violations
 from orderloom.plans import history, identity, silver, stored_keys
 from orderloom.plans.cleaning import accepted_rows
 from tests.builders import batch_rows, feed_rows, frame, stored_tables, values
-from tests.metrics import shuffled_bytes
+from tests.metrics import rows_read, shuffled_bytes
 
 NAMESAKES = (
     {"order_id": 1, "market": "South", "order_region": "West", "order_country": "Beland"},
@@ -49,6 +51,40 @@ def test_items_without_copies_are_accepted_without_shuffling_their_text(spark):
     assert values(tables["fact_item_order"], "order_item_id") == list(range(1000))
 
 
+@pytest.mark.parametrize("written, scans", [(0, 1), (1, 1), (2, 1), (3, 0)])
+def test_the_product_dimensions_that_are_due_share_one_scan(spark, written, scans):
+    names, raw = ["dim_department", "dim_category", "dim_product"], feed_rows(spark, *[{}] * 1000)
+
+    def build():
+        tables = silver.build_snowflake(raw, written=names[:written])
+        assert all(len(tables[name].collect()) == 1 for name in names[written:])
+
+    # One more scan numbers the members.
+    assert rows_read(spark, build) // 1000 == scans + 1
+
+
+def test_product_dimensions_are_those_of_all_rows_however_odd_these_are(spark):
+    chance = random.Random(7)
+    choices = {
+        "product_card_id": [None, *range(12)],
+        "product_name": [None, "", "trowel", " TROWEL"],
+        "product_price": [None, float("nan"), -0.0, 0.0, 25.0],
+        "category_id": [None, 20],
+        "category_name": [None, "tools", "TOOLS "],
+        "department_id": [None, 2],
+        "department_name": [None, "Garden"],
+    }
+    lines = [{name: chance.choice(options) for name, options in choices.items()} for _ in range(200)]
+    lines += [line | {"product_price": 99.0} for line in lines]
+    lines += [lines[0] | {"row_no": 1, "order_item_id": 101}, lines[150] | {"row_no": None, "product_price": 7.0}]
+    raw = feed_rows(spark, *lines)
+    tables, rows = silver.build_snowflake(raw), accepted_rows(raw)
+    builders = {"dim_department": silver.departments, "dim_category": silver.categories, "dim_product": silver.products}
+    for name, build in builders.items():
+        assert sorted(map(repr, tables[name].collect())) == sorted(map(repr, build(rows).collect()))
+    assert 7.0 in values(tables["dim_product"], "product_price")
+
+
 def test_by_name_a_city_hangs_under_every_state_of_its_states_name(spark, any_range_count):
     rows = accepted_rows(feed_rows(spark, *NAMESAKES))
     assert values(silver.number_members(rows, model.PLACES).members()) == [
