@@ -1,14 +1,18 @@
 """Primary and foreign key checks, each over all tables together."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model import Table
+from orderloom.model import ForeignKey, Table
 from orderloom.operators.columns import stack, union_all
 from orderloom.scratch import materialize_and_measure
 
+_OWN_KEY = 0
+
 
 def stacked_keys(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
     """``table_name`` and ``key_value`` of every row of every table."""
@@ -20,23 +24,62 @@ def stacked_keys(tables: Mapping[str, DataFrame], declared: Iterable[Table]) ->
     )
 
 
+def _roles(children: Iterable[Table]) -> dict[ForeignKey, int]:
+    """Number the foreign keys that refer to the same table, from 1."""
+    numbers = defaultdict(lambda: count(1))
+    return {key: next(numbers[key.parent]) for table in children for key in table.foreign_keys}
+
+
+def key_faults(tables: Mapping[str, DataFrame], keyed: Iterable[Table], children: Iterable[Table] = ()) -> DataFrame:
+    """The null and repeated keys of the ``keyed`` tables, and the keys that ``children`` miss in them.
+
+    ``row_count`` rows of ``table_name`` have the key ``key_value``, and ``references_N`` rows refer
+    to it by the Nth foreign key to that table. Keys and references are counted under the same
+    grouping key instead of being joined, so each column is read once and a hot value shrinks to
+    one row per task before the shuffle.
+    """
+    keyed, children = list(keyed), [table for table in children if table.foreign_keys]
+    roles = _roles(children)
+    parents = {key.parent for key in roles}
+    # There is a group for every key, so groups carry a table's place in this list and not its name.
+    names = sorted(parents | {table.name for table in keyed})
+    # A table that nothing refers to is the longest, and no task should hold both its keys and its references.
+    apart = [table for table in keyed if table not in children or table.name not in parents]
+
+    def entry(name: str, column: str, role: int) -> dict[str, Column]:
+        return {"table_no": F.lit(names.index(name)), "key_value": F.expr(f"bigint({column})"), "role": F.lit(role)}
+
+    sides = [stacked_keys(tables, [table]).withColumns(entry(table.name, "key_value", _OWN_KEY)) for table in apart]
+    for table in children:
+        variants = {key.name: entry(key.parent, key.column, roles[key]) for key in table.foreign_keys}
+        if table in keyed and table not in apart:
+            variants[table.name] = entry(table.name, table.key, _OWN_KEY)
+        sides.append(stack(tables[table.name], [], "variant", variants))
+
+    counts = {_OWN_KEY: "row_count"} | {role: f"references_{role}" for role in roles.values()}
+    rightful_rows = F.when(F.col("key_value").isNull(), 0).otherwise(1)
+    return (
+        union_all(sides)
+        .groupBy("table_no", "key_value")
+        .agg(*(F.count_if(F.col("role") == role).alias(name) for role, name in counts.items()))
+        .where(F.col("row_count") != rightful_rows)
+        .select(F.get(F.lit(names), "table_no").alias("table_name"), "key_value", *counts.values())
+    )
+
+
 def bad_keys(
-    tables: Mapping[str, DataFrame], declared: Iterable[Table]
+    tables: Mapping[str, DataFrame], declared: Iterable[Table], faults: DataFrame | None = None
 ) -> tuple[DataFrame, dict[Table, DataFrame]]:
     """The null and repeated keys with their ``row_count``: all together, and per offending table.
 
-    Only keys are read and shuffled.
+    Only keys are read and shuffled, and not even those if the tables' :func:`key_faults` are given.
     """
     declared = list(declared)
-    is_null = F.col("key_value").isNull()
+    if faults is None:
+        faults = key_faults(tables, declared)
+    problem = F.when(F.col("key_value").isNull(), "null_key").otherwise("duplicate")
     found, seen = materialize_and_measure(
-        stacked_keys(tables, declared)
-        .groupBy("table_name", "key_value")
-        .agg(
-            F.when(is_null, "null_key").otherwise("duplicate").alias("problem"),
-            F.count("*").alias("row_count"),
-        )
-        .where(is_null | (F.col("row_count") > 1)),
+        faults.where("row_count > 0").select("table_name", "key_value", problem.alias("problem"), "row_count"),
         tables=F.collect_set("table_name"),
     )
     offenders = (table for table in declared if table.name in seen["tables"])
@@ -48,13 +91,15 @@ def has_bad_key(table: Table) -> Column:
     return F.col(table.key).eqNullSafe(F.col("key_value"))
 
 
-def primary_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
+def primary_key_violations(
+    tables: Mapping[str, DataFrame], declared: Iterable[Table], faults: DataFrame | None = None
+) -> DataFrame:
     """One row per table and key value that is null or repeated.
 
     ``row_count`` counts the rows with that key and ``distinct_rows`` the different ones among
     them, which tells a retried write from a real conflict. Only those rows are compared whole.
     """
-    found, per_table = bad_keys(tables, declared)
+    found, per_table = bad_keys(tables, declared, faults)
     if not per_table:
         return found.withColumn("distinct_rows", F.col("row_count"))
     offending_rows = union_all(
@@ -67,29 +112,23 @@ def primary_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[T
     return versions.agg(F.count("*").alias("distinct_rows"))
 
 
-def foreign_key_violations(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
+def foreign_key_violations(
+    tables: Mapping[str, DataFrame], declared: Iterable[Table], faults: DataFrame | None = None
+) -> DataFrame:
     """One row per constraint and non-null value without a parent, with the rows that hold it.
 
-    Children and parents are counted under the same grouping key instead of being joined, so each
-    table is scanned once and a hot value shrinks to one row per task before the shuffle.
+    Each table is scanned once, or not at all if the tables' :func:`key_faults` are given.
     """
     declared = list(declared)
-    constraints = [key for table in declared for key in table.foreign_keys]
-
-    def side(name: str, is_child: bool) -> dict:
-        return {"missing_key": F.expr(f"bigint({name})"), "is_child": F.lit(is_child)}
-
-    sides = []
-    for table in declared:
-        roles = {key.name: side(key.column, True) for key in table.foreign_keys}
-        roles |= {key.name: side(table.key, False) for key in constraints if key.parent == table.name}
-        if roles:
-            sides.append(stack(tables[table.name], [], "constraint_name", roles))
-    return (
-        union_all(sides)
-        .where(F.col("missing_key").isNotNull())
-        .groupBy("constraint_name", "missing_key")
-        .agg(F.count("*").alias("row_count"), F.every("is_child").alias("no_parent"))
-        .where("no_parent")
-        .drop("no_parent")
-    )
+    roles = _roles(declared)
+    if faults is None:
+        parents = {key.parent for key in roles}
+        faults = key_faults(tables, [table for table in declared if table.name in parents], declared)
+    orphans = {
+        key.name: {
+            "missing_key": F.col("key_value"),
+            "row_count": F.when(F.col("table_name") == key.parent, F.col(f"references_{role}")).otherwise(0),
+        }
+        for key, role in roles.items()
+    }
+    return stack(faults.where("row_count = 0"), [], "constraint_name", orphans).where("row_count > 0")

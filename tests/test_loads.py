@@ -10,7 +10,7 @@ from orderloom import cli, model
 from orderloom.analytics.views import wide_items
 from orderloom.errors import LimitError, LoadError
 from orderloom.plans import merges
-from orderloom.plans.full_load import ModelOptions, restart_full_load
+from orderloom.plans.full_load import ModelOptions, load_in_full, restart_full_load
 from orderloom.plans.incremental_load import BatchesRefused, append_batches
 from orderloom.plans.recovery import repair_constraints, replay_items
 from orderloom.plans.run import run_load
@@ -18,6 +18,7 @@ from orderloom.sources.delivery import Delivery
 from orderloom.sources.lake import Lake
 from orderloom.sources.warehouse import ParquetWarehouse
 from tests.builders import LATER_RUN, RUN, batch_rows, feed_rows, stored_tables, values
+from tests.metrics import rows_read
 
 ITEMS = model.ITEMS.name
 TAKEN_ID = 250620037239
@@ -93,6 +94,16 @@ def test_a_full_load_writes_declared_types_reports_keys_and_logs(spark, first_lo
     assert values(report) == [("dim_department", 2, "duplicate", 2, 2)]
 
 
+def test_both_key_reports_of_a_full_load_come_from_one_count(spark, lake, warehouse):
+    raw = feed_rows(spark, *({"order_id": n, "product_card_id": n % 2 or None} for n in range(2000)))
+    item_scans = ("members", "products", "customers", "orders", "keys", "references", "write")
+    order_scans = ("keys and references", "write", "log")
+    read = rows_read(spark, lambda: load_in_full(raw, lake, warehouse, "run", RUN))
+    assert read // 2000 == len(item_scans) + len(order_scans)
+    assert values(lake.read_report("run/primary_keys")) == [("dim_product", None, "null_key", 1, 1)]
+    assert values(lake.read_report("run/foreign_keys")) == []
+
+
 def test_a_value_beyond_its_limit_fails_the_load_before_any_write(spark, lake, loaded, tmp_path):
     before = table_files(loaded)
     delivery = delivery_of(feed_rows(spark, {"type": "x" * 51}), tmp_path / "in")

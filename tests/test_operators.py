@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom import model
 from orderloom.errors import HeaderError
-from orderloom.model import Field
+from orderloom.model import Field, ForeignKey, Table
 from orderloom.operators import columns, conformance, constraints, ordered, rows
 from orderloom.operators.components import connected_components
 from orderloom.operators.merge import merge_by_key
@@ -176,6 +176,34 @@ def test_key_checks_tell_copies_from_conflicts_and_let_null_references_pass(spar
     assert values(constraints.foreign_key_violations(tables, declared)) == [("fk_category_dept", 9, 2)]
 
 
+@pytest.mark.parametrize("shared", [False, True])
+def test_key_checks_keep_a_tables_keys_and_each_reference_to_it_apart(spark, shared):
+    def table(name, **parents):
+        keys = tuple(ForeignKey(f"fk_{column}", column, parent) for column, parent in parents.items())
+        return Table(name, tuple(Field(column, "int") for column in ("id", *parents)), keys)
+
+    contents = {
+        table("port", hub="port"): [(1, 1), (2, 9), (2, 9), (None, None)],
+        table("ship"): [],
+        table("trip", start="port", finish="port", ship="ship"): [(9, 9, 2, None), (9, 9, 9, 1), (1, None, 8, None)],
+    }
+    declared = list(contents)
+    tables = {table.name: frame(spark, table.schema, lines) for table, lines in contents.items()}
+    faults = constraints.key_faults(tables, declared, declared) if shared else None
+    assert values(constraints.primary_key_violations(tables, declared, faults)) == [
+        ("port", None, "null_key", 1, 1),
+        ("port", 2, "duplicate", 2, 1),
+        ("trip", 9, "duplicate", 2, 2),
+    ]
+    assert values(constraints.foreign_key_violations(tables, declared, faults)) == [
+        ("fk_finish", 8, 1),
+        ("fk_finish", 9, 1),
+        ("fk_hub", 9, 2),
+        ("fk_ship", 1, 1),
+        ("fk_start", 9, 2),
+    ]
+
+
 def test_every_table_is_written_after_its_parents():
     written = set()
     for generation in model.generations(model.SNOWFLAKE):
