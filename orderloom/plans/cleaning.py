silver_clean: shuffle only the items that may have a copy

Symptom: Cleaning 1 million rows, 0.06 GB of Parquet, wrote and read 327 MB of shuffle.
Evidence: To pick each item's first copy, all 41 columns of 966,157 rows were sorted and shuffled, although few items have a second copy.
Fix: clean now uses keep_first_in_place, as the full load does. It counts the ids first and shuffles only the rows that may repeat (58,108 here). Its one broadcast has at most 524,288 rows of two numbers, whatever the input.
Effect: at 1 GB of input CPU 738 -> 618 s, shuffle 3.45 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.24 GB, longest task 19 -> 32 s, peak JVM execution memory of a task 638 -> 134 MB; at 6 GB of input CPU 2792 -> 2355 s, shuffle 20.66 -> 3.22 GB, spill 10.96 -> 0.00 GB, read 3.47 -> 7.42 GB, longest task 28 -> 44 s, peak JVM execution memory of a task 1107 -> 541 MB; with hot keys, at 1 GB of input CPU 652 -> 524 s, shuffle 3.45 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.23 GB, longest task 14 -> 27 s, peak JVM execution memory of a task 638 -> 134 MB.

@@ -16,7 +16,7 @@ from orderloom.feed import ROW_NO
 from orderloom.functions.dates import is_unreadable_timestamp
 from orderloom.functions.numbers import as_flag, safe_ratio
 from orderloom.operators.columns import normalize_headers, require_columns, stack, union_all
-from orderloom.operators.rows import all_present, keep_first, parse_dates, tidy_labels
+from orderloom.operators.rows import all_present, keep_first, keep_first_in_place, parse_dates, tidy_labels
 from orderloom.operators.skew import with_group_minimum
 from orderloom.sources.positions import ensure_row_no
 
@@ -70,8 +70,12 @@ def tidy(rows: DataFrame, strict_dates: bool = False) -> DataFrame:
 
 
 def clean(raw: DataFrame, scope: Sequence[str] = (), strict_dates: bool = False) -> DataFrame:
-    """All of cleaning: warehouse headers, then the accepted rows, tidied."""
-    return tidy(accepted_rows(standardize(raw), scope), strict_dates)
+    """All of cleaning: warehouse headers, then the accepted rows, tidied.
+
+    Every column is kept, so only the items that may have a copy are shuffled. To find them, the
+    keys of ``raw`` are counted here; the result then reads it twice more.
+    """
+    return tidy(accepted_rows(standardize(raw), scope, keep_first_in_place), strict_dates)
 
 
 def unreadable_dates(rows: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 import pytest
@@ -6,6 +7,7 @@ from orderloom.errors import HeaderError
 from orderloom.feed import ORDER_DATE
 from orderloom.plans import cleaning
 from tests.builders import LATER_RUN, batch_rows, feed_rows, values
+from tests.metrics import shuffled_bytes
 
 NAN = float("nan")
 
@@ -56,6 +58,38 @@ def test_cleaning_types_and_tidies_only_what_it_should(spark):
     assert (row[ORDER_DATE], row.product_status) == (datetime(2025, 3, 4, 9, 5), True)
 
 
+def test_items_without_copies_are_cleaned_without_shuffling_their_text(spark):
+    chance = random.Random(8)
+    notes = [chance.randbytes(500).hex() for _ in range(1010)]
+    raw = feed_rows(spark, *({"order_item_id": n % 1000, "order_note": text} for n, text in enumerate(notes)))
+    kept = []
+    shuffled = shuffled_bytes(spark, lambda: kept.extend(values(cleaning.clean(raw), "order_item_id", "order_note")))
+    assert shuffled < sum(map(len, notes)) / 5
+    assert kept == list(enumerate(notes[:1000]))
+
+
+@pytest.mark.parametrize("scope, kept", [((), [None, 2, 7]), (cleaning.PER_BATCH, [None, 2, 3, 7])])
+def test_cleaning_keeps_the_first_whole_copy_among_odd_rows(spark, scope, kept):
+    raw = batch_rows(
+        spark,
+        {"order_item_id": 1, "customer_id": None},
+        {"order_item_id": 1, "order_city": None, "market": ""},
+        {"order_item_id": 1, "run_ts": LATER_RUN},
+        {"order_item_id": 2} | amounts(10.0, -20.0),
+        {"order_item_id": 2},
+        {"order_item_id": None},
+        {"order_item_id": 3},
+        {"order_item_id": 3, "row_no": 7},
+        {"order_item_id": 4, "run_ts": None},
+        {"order_item_id": 4, "run_ts": None, "row_no": None},
+        amounts(NAN, 1.0),
+    )
+    cleaned = cleaning.clean(raw, scope)
+    assert values(cleaned, "row_no") == kept
+    assert values(cleaned) == values(cleaning.tidy(cleaning.accepted_rows(raw, scope)))
+    assert cleaning.clean(batch_rows(spark), scope).isEmpty()
+
+
 def test_optional_columns_may_be_absent(spark):
     raw = feed_rows(spark, {}).drop("customer_city", "customer_state", "product_status")
     assert cleaning.clean(raw).columns == [*raw.columns, cleaning.RATIO]
